@@ -1,90 +1,96 @@
 """How common diagnoses are, alone and together."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartlake.functions.links import SUBJECT_ID
+from chartlake.functions.links import patient_pointer
 from chartlake.functions.times import age_in
-from chartlake.operators.frames import add_columns, aggregate
 from chartlake.operators.sequences import Walk
 from chartlake.operators.skew import salted_join
 from chartlake.sources.scratch import materialize
-from chartlake.versions import current_records
+from chartlake.versions import current_records, hot_subjects
 
 CODES_PER_BLOCK = 32
 
 
 def prevalence(patients: DataFrame, conditions: DataFrame, year: int) -> DataFrame:
     """The share of patients with each active diagnosis, by gender and age decade."""
-    aged = add_columns(
-        current_records(patients, "gender", "birth_date"), age=age_in(year, "birth_date")
+    age = age_in(year)
+    cohort = F.struct("gender", F.when(age >= 0, age - age % 10).alias("age_decade"))
+    people = current_records(patients, "gender", "birth_date").select(
+        patient_pointer().alias("subject_reference"), cohort.alias("cohort")
     )
-    cohort = "struct(gender, if(age >= 0, age - age % 10, NULL) AS age_decade)"
-    people = materialize(aged.selectExpr("id AS patient_id", f"{cohort} AS cohort"))
     diagnoses = (
         current_records(conditions, "subject_reference", "code_code", "clinical_status")
         .where("clinical_status = 'active' AND code_code IS NOT NULL")
-        .selectExpr(f"{SUBJECT_ID} AS patient_id", "code_code")
+        .select("subject_reference", "code_code")
         .distinct()
     )
-    subjects = conditions.where("is_current").selectExpr(f"{SUBJECT_ID} AS patient_id")
-    diagnosed = salted_join(diagnoses, people, ["patient_id"], sized_by=subjects)
-    affected = aggregate(diagnosed, ["code_code", "cohort"], patients="count(*)")
-    shares = affected.join(aggregate(people, ["cohort"], population="count(*)"), "cohort")
-    return shares.selectExpr(
-        "code_code", "cohort.*", "patients", "population", "patients / population AS prevalence"
+    affected = (
+        salted_join(diagnoses, people, ["subject_reference"], hot=hot_subjects(conditions))
+        .groupBy("code_code", "cohort")
+        .agg(F.count("*").alias("patients"))
+    )
+    population = people.groupBy("cohort").agg(F.count("*").alias("population"))
+    share = F.col("patients") / F.col("population")
+    return affected.join(population, "cohort").select(
+        "code_code", "cohort.*", "patients", "population", share.alias("prevalence")
     )
 
 
 def co_occurrence(conditions: DataFrame) -> DataFrame:
     """For each two codes that meet in a patient, how many have both and the lift over chance."""
-    diagnoses = materialize(
-        conditions.where("is_current AND subject_reference IS NOT NULL AND code_code IS NOT NULL")
-        .selectExpr("subject_reference AS subject", "code_code AS code")
-        .distinct()
-    )
-    per_code = aggregate(diagnoses, ["code"], patients="count(*)")
-    everyone = aggregate(diagnoses, [], patients="count(DISTINCT subject)").scalar()
+    blocks = materialize(_code_blocks(conditions))
+    per_code = blocks.select(F.explode("codes").alias("code")).groupBy("code").count()
+    everyone = blocks.agg(F.count_if(F.col("block") == 1).cast("double")).scalar()
     counted = (
-        _count_code_pairs(diagnoses)
+        _count_code_pairs(blocks)
         .join(per_code.toDF("code_a", "patients_a"), "code_a")
         .join(per_code.toDF("code_b", "patients_b"), "code_b")
-        .withColumn("everyone", everyone)
     )
-    return counted.selectExpr(
-        "code_a",
-        "code_b",
-        "patients_both",
-        "patients_a",
-        "patients_b",
-        "double(patients_both) * everyone / (double(patients_a) * patients_b) AS lift",
+    by_chance = F.col("patients_a").cast("double") * F.col("patients_b")
+    lift = F.col("patients_both") * everyone / by_chance
+    return counted.select(
+        "code_a", "code_b", "patients_both", "patients_a", "patients_b", lift.alias("lift")
     )
 
 
-def _count_code_pairs(diagnoses: DataFrame) -> DataFrame:
+def _code_blocks(conditions: DataFrame) -> DataFrame:
+    """Each patient's sorted distinct codes, cut into numbered blocks; most have just one."""
+    subject = "subject_reference"
+    diagnoses = conditions.where("is_current").select(subject, "code_code").dropna().distinct()
+    walk = Walk([subject], ["code_code"], number="place", size="code_count")
+    return (
+        walk.over(diagnoses, hot_subjects(conditions))
+        .groupBy(subject, F.ceil(F.col("place") / CODES_PER_BLOCK).alias("block"))
+        .agg(
+            F.sort_array(F.collect_list("code_code")).alias("codes"),
+            F.ceil(F.max("code_count") / CODES_PER_BLOCK).alias("last_block"),
+        )
+    )
+
+
+def _count_code_pairs(blocks: DataFrame) -> DataFrame:
     """Count the patients per code pair without ever listing one patient's pairs in one task.
 
-    A patient's sorted codes are cut into blocks; most patients have just one. Two blocks form a
-    tile of bounded size. Equal tiles of different patients are counted together, which also
-    scatters a heavy patient's tiles, and only then does a tile add its count to its code pairs.
+    Two blocks of a patient form a tile of bounded size. Equal tiles of different patients are
+    counted together, which also scatters a heavy patient's tiles, and only then does a tile add
+    its count to its code pairs. Each of those pairs is a row of the result.
     """
-    numbered = Walk(["subject"], ["code"], totals={"number": "1"}, size="size").over(diagnoses)
-    blocks = aggregate(
-        add_columns(numbered, block=f"(number - 1) DIV {CODES_PER_BLOCK}"),
-        ["subject", "block"],
-        codes="sort_array(collect_list(code))",
-        last_block=f"(max(size) - 1) DIV {CODES_PER_BLOCK}",
-    )
-    within = blocks.where("array_size(codes) > 1").selectExpr("codes AS lesser", "codes AS greater")
+    lesser, greater = F.col("codes").alias("lesser"), F.col("codes").alias("greater")
+    later_block = F.explode(F.sequence(F.col("block") + 1, "last_block")).alias("block")
+    within = blocks.where(F.size("codes") > 1).select(lesser, greater)
     across = (
         blocks.where("block < last_block")
-        .selectExpr("subject", "codes AS lesser", "explode(sequence(block + 1, last_block)) AS at")
-        .join(blocks.selectExpr("subject", "block AS at", "codes AS greater"), ["subject", "at"])
-        .select("lesser", "greater")
+        .select("subject_reference", lesser, later_block)
+        .join(blocks, ["subject_reference", "block"])
+        .select("lesser", greater)
     )
-    tiles = aggregate(within.unionByName(across), ["lesser", "greater"], patients="count(*)")
-    pairs = (
-        tiles.selectExpr("patients", "greater", "explode(lesser) AS code_a")
-        .selectExpr("patients", "code_a", "explode(greater) AS code_b")
+    tiles = within.unionByName(across).groupBy("lesser", "greater").count()
+    return (
+        tiles.select("count", "greater", F.explode("lesser").alias("code_a"))
+        .select("count", "code_a", F.explode("greater").alias("code_b"))
         .where("code_a < code_b")
+        .groupBy("code_a", "code_b")
+        .agg(F.sum("count").alias("patients_both"))
     )
-    return aggregate(pairs, ["code_a", "code_b"], patients_both="sum(patients)")

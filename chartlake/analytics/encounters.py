@@ -1,173 +1,112 @@
-"""Encounters in context: their patient, their observations, their episode and what followed."""
+"""Encounters in context: their patient, their observations, their episode and their volume."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartlake.functions.links import linked_id, pointer_in
-from chartlake.functions.times import hours_between, utc_date
-from chartlake.operators.frames import add_columns, aggregate, named
+from chartlake.functions.links import linked_id, patient_pointer, pointer_in_json
+from chartlake.functions.times import utc_date
 from chartlake.operators.graphs import trace_roots
-from chartlake.operators.skew import has_hot_key, salted_join
+from chartlake.operators.skew import salted_join
 from chartlake.operators.temporal import as_of_join, validity_timeline
-from chartlake.sources.scratch import materialize
-from chartlake.versions import current_ids, current_records
-
-READMISSION_HOURS = 720
-
-IS_ADMISSION = """
-    class_code = 'IMP' AND status IN ('finished', 'in-progress')
-    AND subject_reference IS NOT NULL AND period_start IS NOT NULL"""
-
-IS_COMPLETED = "status = 'finished' AND period_end >= period_start"
+from chartlake.versions import current_ids, current_records, hot_subjects
 
 
 def with_patient_as_of(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Each encounter with its patient's attributes as recorded on the UTC day it started."""
     attributes = ["gender", "address_city", "address_state"]
     timeline = validity_timeline(
-        add_columns(patients, subject_reference="concat('Patient/', id)"),
-        "subject_reference",
-        ["extraction_timestamp", "raw_json"],
-        attributes,
+        patients.withColumn("subject_reference", patient_pointer()),
+        key="subject_reference",
+        tie_break=["extraction_timestamp", "raw_json"],
+        columns=attributes,
     )
     visits = current_records(encounters, "subject_reference", "period_start")
     matched = as_of_join(
-        add_columns(visits, day=utc_date("period_start")),
+        visits.withColumn("day", utc_date("period_start")),
         timeline,
         key="subject_reference",
         time="day",
         state="version",
-        hot=has_hot_subject(encounters),
+        hot=hot_subjects(encounters),
     )
-    return matched.selectExpr(
-        "id AS encounter_id",
+    return matched.select(
+        F.col("id").alias("encounter_id"),
         "subject_reference",
         "period_start",
-        "version.valid_from AS patient_valid_from",
+        F.col("version.valid_from").alias("patient_valid_from"),
         *(f"version.{name}" for name in attributes),
     )
 
 
 def observation_facts(encounters: DataFrame, observations: DataFrame) -> DataFrame:
     """Each encounter with the number, codes and time span of the observations made in it."""
-    visits = materialize(
-        current_records(encounters, "class_code", "period_start", "period_end").withColumnRenamed(
-            "id", "encounter_id"
-        )
-    )
-    readings = materialize(
-        current_records(
-            observations,
-            "code_code",
-            "effective_datetime",
-            pointer=pointer_in("raw_json", "encounter"),
-        )
-        .selectExpr(
-            f"{linked_id('pointer', 'Encounter')} AS encounter_id",
-            "code_code",
-            "effective_datetime AS taken",
+    visits = current_records(encounters, "class_code", "period_start", "period_end")
+    readings = current_records(
+        observations, "code_code", "effective_datetime", pointer=pointer_in_json("encounter")
+    ).withColumn("id", linked_id("pointer", "Encounter"))
+    taken = F.col("effective_datetime")
+    is_outside = (taken < F.col("period_start")) | (taken > F.col("period_end"))
+    facts = (
+        salted_join(readings.where("id IS NOT NULL"), visits, ["id"])
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("observation_count"),
+            F.count_distinct("code_code").alias("distinct_codes"),
+            F.min(taken).alias("first_observation"),
+            F.max(taken).alias("last_observation"),
+            F.count_if(is_outside).alias("outside_period"),
         )
-        .where("encounter_id IS NOT NULL")
     )
-    facts = aggregate(
-        salted_join(readings, visits, ["encounter_id"]),
-        ["encounter_id"],
-        observation_count="count(*)",
-        distinct_codes="count(DISTINCT code_code)",
-        first_observation="min(taken)",
-        last_observation="max(taken)",
-        outside_period="count_if(taken < period_start OR taken > period_end)",
-    )
-    everyone = visits.select("encounter_id", "class_code").join(facts, "encounter_id", "left")
-    return everyone.fillna(0, ["observation_count", "distinct_codes", "outside_period"])
+    everyone = visits.select("id", "class_code").join(facts, "id", "left")
+    return everyone.fillna(0).withColumnRenamed("id", "encounter_id")
 
 
 def volume_rollup(encounters: DataFrame) -> DataFrame:
     """Encounters, patients and mean length per UTC month and class, per month and overall."""
-    columns = ("class_code", "subject_reference", "period_start", "period_end")
-    days = f"datediff({utc_date('period_end')}, {utc_date('period_start')})"
-    started = add_columns(
-        current_records(encounters, *columns).where("period_start IS NOT NULL"),
-        start_month=f"trunc({utc_date('period_start')}, 'month')",
-        days=f"if(period_end >= period_start, {days}, NULL)",
+    first_day, last_day = utc_date("period_start"), utc_date("period_end")
+    days = F.when(F.col("period_end") >= F.col("period_start"), F.datediff(last_day, first_day))
+    started = (
+        current_records(encounters, "class_code", "subject_reference", "period_start", "period_end")
+        .where("period_start IS NOT NULL")
+        .withColumns({"start_month": F.trunc(first_day, "month"), "days": days})
     )
 
     # A rollup of nothing has no total row, so one blank row, which counts nowhere, is added.
-    blank = encounters.sparkSession.range(1).drop("id")
+    blank = encounters.sparkSession.range(1, numPartitions=1).drop("id")
+    level = F.grouping("start_month") + F.grouping("class_code")
     totals = (
         started.unionByName(blank, allowMissingColumns=True)
         .rollup("start_month", "class_code")
         .agg(
-            *named(
-                total_level="cast(grouping(start_month) + grouping(class_code) AS int)",
-                encounters="count(id)",
-                unique_patients="count(DISTINCT subject_reference)",
-                avg_duration_days="avg(days)",
-            )
+            level.cast("int").alias("total_level"),
+            F.count("id").alias("encounters"),
+            F.count_distinct("subject_reference").alias("unique_patients"),
+            F.avg("days").alias("avg_duration_days"),
         )
         .where("encounters > 0 OR total_level = 2")
     )
     return totals.select("total_level", *totals.drop("total_level").columns)
 
 
-def readmissions(encounters: DataFrame) -> DataFrame:
-    """Each finished inpatient stay with the patient's first admission after its end."""
-    columns = ("status", "class_code", "subject_reference", "period_start", "period_end")
-    admissions = materialize(current_records(encounters, *columns).where(IS_ADMISSION))
-    starts = aggregate(
-        add_columns(admissions, time="period_start"),
-        ["subject_reference", "time"],
-        admission="min(struct(id, period_start))",
-    )
-    stays = admissions.where(IS_COMPLETED).selectExpr(
-        "id", "subject_reference", "period_end AS time"
-    )
-    followed = as_of_join(
-        stays,
-        starts,
-        key="subject_reference",
-        time="time",
-        state="admission",
-        forward=True,
-        hot=has_hot_key(admissions, ["subject_reference"]),
-    )
-    return followed.selectExpr(
-        "id AS encounter_id",
-        "subject_reference",
-        "time AS period_end",
-        "admission.id AS next_encounter_id",
-        "admission.period_start AS next_start",
-        f"{is_readmission('time', 'admission.period_start')} AS readmitted",
-    )
-
-
-def is_readmission(discharge: str, next_start: str) -> str:
-    return f"coalesce({hours_between(discharge, next_start)} <= {READMISSION_HOURS}, false)"
-
-
 def episodes(encounters: DataFrame) -> DataFrame:
     """Each encounter with the outermost encounter that encloses it, or marked as in a loop."""
     ids = current_ids(encounters)
-    stated = materialize(
-        current_records(encounters, pointer=pointer_in("raw_json", "partOf"))
-        .selectExpr("id AS node", f"{linked_id('pointer', 'Encounter')} AS parent")
+    stated = (
+        current_records(encounters, pointer=pointer_in_json("partOf"))
+        .select(F.col("id").alias("node"), linked_id("pointer", "Encounter").alias("parent"))
         .where("parent IS NOT NULL")
     )
     nested = trace_roots(salted_join(stated, ids.toDF("parent"), ["parent"]))
-    sizes = aggregate(nested.where("root IS NOT NULL"), ["root"], size="count(*) + 1")
-    tops = sizes.selectExpr("root AS node", "root", "0L AS depth", "size")
+    sizes = nested.where("root IS NOT NULL").groupBy("root").agg((F.count("*") + 1).alias("size"))
+    tops = sizes.withColumns({"node": F.col("root"), "depth": F.lit(0)})
     placed = salted_join(nested, sizes, ["root"], "left").unionByName(tops)
-    known = placed.selectExpr("node AS id", "struct(root, depth, size) AS place")
-    alone = "struct(id AS root, 0L AS depth, 1L AS size)"
-    everyone = add_columns(ids.join(known, "id", "left"), place=f"coalesce(place, {alone})")
-    return everyone.selectExpr(
-        "id AS encounter_id",
-        "place.root AS root_id",
-        "cast(place.depth AS int) AS depth",
-        "place.size AS episode_size",
-        "place.root IS NULL AS in_loop",
-    )
 
-
-def has_hot_subject(history: DataFrame) -> bool:
-    """Whether one subject holds so many current rows that they must be walked in slices."""
-    return has_hot_key(history.where("is_current"), ["subject_reference"])
+    stands_alone = F.isnull("node")
+    root = F.when(stands_alone, F.col("id")).otherwise(F.col("root"))
+    return ids.join(placed, F.col("id") == F.col("node"), "left").select(
+        F.col("id").alias("encounter_id"),
+        root.alias("root_id"),
+        F.when(stands_alone, 0).otherwise(F.col("depth")).cast("int").alias("depth"),
+        F.when(stands_alone, 1).otherwise(F.col("size")).alias("episode_size"),
+        root.isNull().alias("in_loop"),
+    )

@@ -1,12 +1,11 @@
 """Measured values per patient and per code."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from chartlake.bronze.flatten import QUANTITY_IS_NUMBER, flatten
+from chartlake.bronze.flatten import flatten, quantity_is_number
 from chartlake.functions.quantities import finite_number
-from chartlake.operators.frames import add_columns, aggregate
 from chartlake.operators.latest import latest
-from chartlake.raw.pages import page_entries
 from chartlake.versions import current_records
 
 
@@ -19,49 +18,43 @@ def latest_readings(observations: DataFrame) -> DataFrame:
     series = ["subject_reference", "code_code", "value_unit"]
     readings = (
         current_records(observations, *series, "effective_datetime", "value_quantity")
-        .selectExpr(
-            f"struct({', '.join(series)}) AS series",
-            "effective_datetime AS time",
-            "id",
-            f"{finite_number('value_quantity')} AS number",
-        )
-        .where("series.subject_reference IS NOT NULL AND series.code_code IS NOT NULL")
-        .where("time IS NOT NULL AND number IS NOT NULL")
-    )
-    recency = "row_number() OVER (PARTITION BY series ORDER BY time DESC, id DESC)"
-    last_two = aggregate(
-        add_columns(readings, recency=recency).where("recency <= 2"),
-        ["series"],
-        observation_id="max(id) FILTER (WHERE recency = 1)",
-        latest_time="max(time) FILTER (WHERE recency = 1)",
-        latest_value="max(number) FILTER (WHERE recency = 1)",
-        previous_time="max(time) FILTER (WHERE recency = 2)",
-        previous_value="max(number) FILTER (WHERE recency = 2)",
+        .withColumn("number", finite_number(F.col("value_quantity")))
+        .dropna(subset=["subject_reference", "code_code", "effective_datetime", "number"])
+        .select(F.struct(*series).alias("series"), "id", "effective_datetime", "number")
     )
-    counted = last_two.join(aggregate(readings, ["series"], reading_count="count(*)"), "series")
-    return counted.select("series.*", "*").drop("series")
+    newest_first = Window.partitionBy("series").orderBy(F.desc("effective_datetime"), F.desc("id"))
+    last_two = readings.withColumn("rank", F.row_number().over(newest_first)).where("rank <= 2")
+    last = last_two.select(
+        "series",
+        "rank",
+        F.col("id").alias("observation_id"),
+        F.col("effective_datetime").alias("latest_time"),
+        F.col("number").alias("latest_value"),
+        F.lead("effective_datetime").over(newest_first).alias("previous_time"),
+        F.lead("number").over(newest_first).alias("previous_value"),
+    ).where("rank = 1")
+    counts = readings.groupBy("series").agg(F.count("*").alias("reading_count"))
+    return last.join(counts, "series").select("series.*", "*").drop("series", "rank")
 
 
 def summary_with_zeros(landed: DataFrame) -> DataFrame:
     """Statistics per code and unit of the landed numeric observations, zeros included."""
-    records = page_entries(landed, ["Observation"]).where("is_record AND id IS NOT NULL")
-    flat = add_columns(
-        flatten(records, "Observation", keep_zero=True), is_number=QUANTITY_IS_NUMBER
+    records = (
+        flatten(landed, "Observation", keep_zero=True)
+        .where("id IS NOT NULL")
+        .withColumn("is_number", quantity_is_number())
     )
-    group = ["code_code", "code_display", "value_unit"]
-    newest = latest(
-        flat,
-        ["id"],
-        ["ingestion_date", "extraction_timestamp", "file_path", "entry_index"],
-        [*group, "subject_reference", "is_number", "value_number"],
-    )
-    return aggregate(
-        newest.where("is_number"),
-        group,
-        observation_count="count(*)",
-        zero_count="count_if(value_number = 0)",
-        unique_patients="count(DISTINCT subject_reference)",
-        avg_value="avg(value_number)",
-        min_value="min(value_number)",
-        max_value="max(value_number)",
+    order = ["ingestion_date", "extraction_timestamp", "file_path", "entry_index"]
+    return (
+        latest(records, ["id"], order)
+        .where("is_number")
+        .groupBy("code_code", "code_display", "value_unit")
+        .agg(
+            F.count("*").alias("observation_count"),
+            F.count_if(F.col("value_number") == 0).alias("zero_count"),
+            F.count_distinct("subject_reference").alias("unique_patients"),
+            F.avg("value_number").alias("avg_value"),
+            F.min("value_number").alias("min_value"),
+            F.max("value_number").alias("max_value"),
+        )
     )

@@ -2,55 +2,44 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from chartlake.functions.links import SUBJECT_ID, linked_id
+from chartlake.functions.links import linked_id, subject_id
 from chartlake.functions.times import age_in
-from chartlake.operators.frames import add_columns, aggregate
 from chartlake.operators.graphs import connected_components
 from chartlake.operators.skew import salted_join
-from chartlake.sources.scratch import materialize
 from chartlake.versions import current_ids, current_records
 
-
-def per_patient(records: DataFrame, **measures: str) -> DataFrame:
-    """Aggregate records by the ``patient_id`` that their subject points at."""
-    about_patients = add_columns(records, patient_id=SUBJECT_ID).where("patient_id IS NOT NULL")
-    return aggregate(about_patients, ["patient_id"], **measures)
+_LINKS = "link array<struct<other: struct<reference: string>>>"
 
 
 def encounter_facts(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """Each patient's encounter count and span, with a corrected encounter counting only once."""
-    visits = per_patient(
-        current_records(encounters, "subject_reference", "period_start"),
-        total_encounters="count(*)",
-        first_encounter="min(period_start)",
-        last_encounter="max(period_start)",
+    visits = _by_patient(encounters, "period_start").agg(
+        F.count("*").alias("total_encounters"),
+        F.min("period_start").alias("first_encounter"),
+        F.max("period_start").alias("last_encounter"),
     )
     people = current_records(patients, "name_family", "gender", "birth_date")
-    joined = people.withColumnRenamed("id", "patient_id").join(visits, "patient_id", "left")
-    return joined.fillna(0, ["total_encounters"])
+    return people.withColumnRenamed("id", "patient_id").join(visits, "patient_id", "left").fillna(0)
 
 
 def overview(histories: Mapping[str, DataFrame], year: int) -> DataFrame:
     """One wide row per patient with demographics and the extent of each kind of record."""
-    encounters = per_patient(
-        current_records(histories["Encounter"], "subject_reference", "period_start"),
-        encounter_count="count(*)",
-        last_encounter="max(period_start)",
+    encounters = _by_patient(histories["Encounter"], "period_start").agg(
+        F.count("*").alias("encounter_count"), F.max("period_start").alias("last_encounter")
     )
-    observations = per_patient(
-        current_records(histories["Observation"], "subject_reference", "effective_datetime"),
-        observation_count="count(*)",
-        last_observation="max(effective_datetime)",
+    observations = _by_patient(histories["Observation"], "effective_datetime").agg(
+        F.count("*").alias("observation_count"),
+        F.max("effective_datetime").alias("last_observation"),
     )
-    conditions = per_patient(
-        current_records(histories["Condition"], "subject_reference", "clinical_status"),
-        condition_count="count(*)",
-        active_conditions="count_if(clinical_status = 'active')",
+    conditions = _by_patient(histories["Condition"], "clinical_status").agg(
+        F.count("*").alias("condition_count"),
+        F.count_if(F.col("clinical_status") == "active").alias("active_conditions"),
     )
-    wide = current_records(histories["Patient"], "gender", "birth_date").selectExpr(
-        "id AS patient_id", "gender", f"{age_in(year, 'birth_date')} AS age"
+    wide = current_records(histories["Patient"], "gender", "birth_date").select(
+        F.col("id").alias("patient_id"), "gender", age_in(year).alias("age")
     )
     for facts in (encounters, observations, conditions):
         wide = wide.join(facts, "patient_id", "left")
@@ -65,13 +54,11 @@ def linked_records(patients: DataFrame) -> DataFrame:
 
     Links count in both directions; one to an id without a current row connects nothing.
     """
-    schema = "link array<struct<other: struct<reference: string>>>"
-    pointers = f"from_json(raw_json, '{schema}').link.other.reference"
-    stated = materialize(
+    pointers = F.from_json("raw_json", _LINKS)["link"]["other"]["reference"]
+    stated = (
         current_records(patients, pointers=pointers)
-        .selectExpr("id AS origin", "explode(pointers) AS pointer")
-        .selectExpr("origin", f"{linked_id('pointer', 'Patient')} AS id")
-        .where("id != origin")
+        .select(F.col("id").alias("origin"), F.explode("pointers").alias("pointer"))
+        .select("origin", linked_id("pointer", "Patient").alias("id"))
     )
     edges = salted_join(stated, current_ids(patients), ["id"])
     return connected_components(edges).toDF("patient_id", "group_id")
@@ -80,12 +67,19 @@ def linked_records(patients: DataFrame) -> DataFrame:
 def link_groups(patients: DataFrame) -> DataFrame:
     """Each patient with the least id and the size of its group of linked records."""
     members = linked_records(patients)
-    sizes = aggregate(members, ["group_id"], group_size="count(*) + 1")
-    heads = sizes.selectExpr("group_id AS patient_id", "group_id", "group_size")
+    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    heads = sizes.withColumn("patient_id", F.col("group_id"))
     grouped = salted_join(members, sizes, ["group_id"]).unionByName(heads)
     everyone = current_ids(patients).toDF("patient_id").join(grouped, "patient_id", "left")
-    return everyone.selectExpr(
+    return everyone.select(
         "patient_id",
-        "coalesce(group_id, patient_id) AS group_id",
-        "coalesce(group_size, 1) AS group_size",
+        F.coalesce("group_id", "patient_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
+
+
+def _by_patient(history: DataFrame, *columns: str) -> GroupedData:
+    """The current records' ``columns``, grouped by the ``patient_id`` that they point at."""
+    records = current_records(history, "subject_reference", *columns)
+    about_patients = records.withColumn("patient_id", subject_id()).where("patient_id IS NOT NULL")
+    return about_patients.groupBy("patient_id")

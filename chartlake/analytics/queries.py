@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.analytics import conditions, encounters, observations, patients, sketches
+from chartlake.analytics import admissions, conditions, encounters, observations, patients, sketches
 from chartlake.gold.queries import REPORT_YEAR
 from chartlake.lakehouse import Lakehouse
 from chartlake.schemas import CLINICAL_TYPES
@@ -57,7 +57,8 @@ def encounter_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inpatient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each finished inpatient stay whether another followed within 30 days."""
-    return encounters.readmissions(Extracts(spark, data_dir).history("Encounter"))
+    stays = admissions.discharges(Extracts(spark, data_dir).history("Encounter"))
+    return stays.drop("period_start", "admissions_so_far")
 
 
 def condition_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

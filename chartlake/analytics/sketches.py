@@ -2,20 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chartlake.functions.quantities import finite_number
 from chartlake.functions.times import utc_date
-from chartlake.operators.frames import add_columns, aggregate, stack
+from chartlake.operators.frames import union_labelled
 
-# 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away. The
-# subject is hashed because the sketch would pass over the empty text.
-_SUBJECT_SKETCH = (
-    "hll_sketch_agg(if(subject_reference IS NULL, NULL, xxhash64(subject_reference)), 14)"
-)
+# 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
+_LOG_REGISTERS = 14
 
 # A percentile's rank is off by at most one part in this many.
 _PERCENTILE_ACCURACY = 1000
+_PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 # Task sketches are merged in this many groups first, so no task has to read them all.
 _MERGE_GROUPS = 256
@@ -23,29 +22,27 @@ _MERGE_GROUPS = 256
 
 def patients_per_code(histories: Mapping[str, DataFrame]) -> DataFrame:
     """Per resource type and code, the exact number of current rows and the estimated subjects."""
-    coded = stack(
-        histories,
-        "resource_type",
-        lambda rows: rows.where("is_current").select("code_code", "subject_reference"),
+    coded = union_labelled(
+        histories, lambda rows: rows.where("is_current").select("code_code", "subject_reference")
     )
-    return aggregate(
-        coded,
-        ["resource_type", "code_code"],
-        record_count="count(*)",
-        approx_patients=f"hll_sketch_estimate({_SUBJECT_SKETCH})",
+    return coded.groupBy("resource_type", "code_code").agg(
+        F.count("*").alias("record_count"),
+        F.hll_sketch_estimate(_subject_sketch()).alias("approx_patients"),
     )
 
 
 def value_percentiles(observations: DataFrame) -> DataFrame:
     """The estimated 5th, 50th and 95th percentile of the numeric values per code and unit."""
-    numbers = add_columns(observations.where("is_current"), number=finite_number("value_quantity"))
-    summaries = aggregate(
-        numbers.where("number IS NOT NULL"),
-        ["code_code", "value_unit"],
-        value_count="count(*)",
-        marks=f"percentile_approx(number, array(0.05, 0.5, 0.95), {_PERCENTILE_ACCURACY})",
+    marks = F.percentile_approx("number", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
+    return (
+        observations.withColumn("number", finite_number(F.col("value_quantity")))
+        .where("is_current AND number IS NOT NULL")
+        .groupBy("code_code", "value_unit")
+        .agg(
+            F.count("*").alias("value_count"),
+            *(marks[index].alias(name) for index, name in enumerate(_PERCENTILES)),
+        )
     )
-    return add_columns(summaries, p05="marks[0]", p50="marks[1]", p95="marks[2]").drop("marks")
 
 
 def active_patients(encounters: DataFrame, observations: DataFrame, days: int = 30) -> DataFrame:
@@ -54,18 +51,25 @@ def active_patients(encounters: DataFrame, observations: DataFrame, days: int =
     The rows are sketched once per day, and only those sketches are repeated into the windows.
     """
     visits, readings = (
-        rows.where("is_current").selectExpr("subject_reference", f"{utc_date(time)} AS day")
+        rows.where("is_current").select("subject_reference", utc_date(time).alias("day"))
         for rows, time in ((encounters, "period_start"), (observations, "effective_datetime"))
     )
-    activities = visits.unionByName(readings).dropna()
-    daily = aggregate(activities, ["day"], events="count(*)", sketch=_SUBJECT_SKETCH)
-    reach = f"explode(sequence(day, date_add(day, {days - 1}))) AS activity_date"
-    return aggregate(
-        daily.selectExpr("*", reach),
-        ["activity_date"],
-        activities="sum(events) FILTER (WHERE day = activity_date)",
-        **{f"approx_patients_{days}d": "hll_sketch_estimate(hll_union_agg(sketch))"},
-    ).where("activities IS NOT NULL")
+    daily = (
+        visits.unionByName(readings)
+        .dropna()
+        .groupBy("day")
+        .agg(F.count("*").alias("events"), _subject_sketch().alias("sketch"))
+    )
+    own_events = F.when(F.col("day") == F.col("activity_date"), F.col("events"))
+    return (
+        daily.withColumn("activity_date", F.explode(F.sequence("day", F.date_add("day", days - 1))))
+        .groupBy("activity_date")
+        .agg(
+            F.sum(own_events).alias("activities"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"approx_patients_{days}d"),
+        )
+        .where("activities IS NOT NULL")
+    )
 
 
 def dominant_subjects(histories: Mapping[str, DataFrame], share: float = 0.01) -> DataFrame:
@@ -74,22 +78,27 @@ def dominant_subjects(histories: Mapping[str, DataFrame], share: float = 0.01) -
     A frequent-items sketch that tracks 20 / ``share`` subjects miscounts by less than a fifth of
     ``share``, so cutting at three quarters of it separates the two.
     """
-    tracked, listed = int(20 / share), int(2 / share)
-    subjects = stack(
-        histories, "resource_type", lambda rows: rows.select("subject_reference").dropna()
-    )
-    partial = aggregate(
-        add_columns(subjects, merge_group=f"spark_partition_id() % {_MERGE_GROUPS}"),
-        ["resource_type", "merge_group"],
-        counted="count(*)",
-        sketch=f"approx_top_k_accumulate(subject_reference, {tracked})",
+    tracked, listed = F.lit(int(20 / share)), F.lit(int(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", "subject_reference", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    per_type = (
+        union_labelled(histories, lambda rows: rows.select("subject_reference").dropna())
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("resource_type", "merge_group")
+        .agg(F.count("*").alias("counted"), sketch.alias("sketch"))
+        .groupBy("resource_type")
+        .agg(
+            F.sum("counted").alias("total_rows"),
+            F.call_function("approx_top_k_estimate", merged, listed).alias("top"),
+        )
     )
-    merged = aggregate(
-        partial,
-        ["resource_type"],
-        total_rows="sum(counted)",
-        top=f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})",
+    heaviest = F.inline("top").alias("subject_reference", "approx_rows")
+    return per_type.select("resource_type", heaviest, "total_rows").where(
+        F.col("approx_rows") >= 0.75 * share * F.col("total_rows")
     )
-    return merged.selectExpr(
-        "resource_type", "inline(top) AS (subject_reference, approx_rows)", "total_rows"
-    ).where(f"approx_rows >= {0.75 * share} * total_rows")
+
+
+def _subject_sketch() -> Column:
+    """Subjects are hashed first, because the sketch would pass over the empty text."""
+    subject = F.when(F.isnotnull("subject_reference"), F.xxhash64("subject_reference"))
+    return F.hll_sketch_agg(subject, _LOG_REGISTERS)

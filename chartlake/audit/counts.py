@@ -1,77 +1,85 @@
 """How many versions the silver tables hold, and where every landed entry went."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping
 
-from chartlake.operators.frames import aggregate, report
-from chartlake.raw.pages import FIRST_ROW_OF_PAGE, page_entries
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from chartlake.operators.frames import literal_table, union_labelled
+from chartlake.raw.pages import page_records
 from chartlake.schemas import RESOURCE_TYPES
 
 
-def version_totals(history: DataFrame) -> DataFrame:
-    """One row: the table's ids, its rows, and how many of those are current or closed."""
-    per_id = aggregate(history, ["id"], stored="count(*)", open="count_if(is_current)")
-    return aggregate(
-        per_id,
-        [],
-        unique_ids="count(id)",
-        total_records="coalesce(sum(stored), 0)",
-        current_versions="coalesce(sum(open), 0)",
-        historical_versions="coalesce(sum(stored - open), 0)",
-        multi_version_ids="count_if(id IS NOT NULL AND stored > 1)",
+def version_totals(histories: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table: its ids, its rows, and how many of those are current or closed."""
+    per_id = (
+        union_labelled(histories, lambda rows: rows.select("id", "is_current"))
+        .groupBy("resource_type", "id")
+        .agg(F.count("*").alias("stored"), F.count_if("is_current").alias("open"))
+    )
+    totals = per_id.groupBy("resource_type").agg(
+        F.count("id").alias("unique_ids"),
+        F.sum("stored").alias("total_records"),
+        F.sum("open").alias("current_versions"),
+        (F.sum("stored") - F.sum("open")).alias("historical_versions"),
+        F.count_if(F.isnotnull("id") & (F.col("stored") > 1)).alias("multi_version_ids"),
     )
+    return _with_zero_rows(totals, histories)
 
 
-def versions_per_day(history: DataFrame) -> DataFrame:
-    """Versions opened, closed and valid on every day that the table spans.
+def versions_per_day(histories: Mapping[str, DataFrame]) -> DataFrame:
+    """Versions opened, closed and valid on every day that each table spans.
 
     Rows are counted only on their two end days; the rest is a running sum over the calendar.
-    ``history`` may stack several tables under ``resource_type``.
     """
-    ends = history.selectExpr(
-        "resource_type", "stack(2, valid_from, true, valid_to, false) AS (day, opens)"
-    ).where("day IS NOT NULL")
-    changes = aggregate(
-        ends, ["resource_type", "day"], opened="count_if(opens)", closed="count_if(NOT opens)"
+    ends = F.posexplode(F.array("valid_from", "valid_to")).alias("end", "day")
+    changes = (
+        union_labelled(histories, lambda rows: rows.select(ends))
+        .where("day IS NOT NULL")
+        .groupBy("resource_type", "day")
+        .agg(F.count_if(F.col("end") == 0).alias("opened"), F.sum("end").alias("closed"))
+    )
+    by_day = Window.partitionBy("resource_type").orderBy("day")
+    running = {
+        "valid_rows": F.sum(F.col("opened") - F.col("closed")).over(by_day),
+        "quiet_until": F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day"),
+    }
+    calendar = changes.withColumns(running).withColumn(
+        "as_of_date", F.explode(F.sequence("day", "quiet_until"))
     )
-    by_day = "OVER (PARTITION BY resource_type ORDER BY day)"
-    return (
-        changes.selectExpr(
-            "*",
-            f"sum(opened - closed) {by_day} AS valid_rows",
-            f"coalesce(date_sub(lead(day) {by_day}, 1), day) AS quiet_until",
-        )
-        .selectExpr("*", "explode(sequence(day, quiet_until)) AS as_of_date")
-        .selectExpr(
-            "resource_type",
-            "as_of_date",
-            "if(as_of_date = day, opened, 0) AS opened",
-            "if(as_of_date = day, closed, 0) AS closed",
-            "valid_rows",
-        )
+    opened, closed = (
+        F.when(F.col("as_of_date") == F.col("day"), F.col(name)).otherwise(0).alias(name)
+        for name in ("opened", "closed")
     )
+    return calendar.select("resource_type", "as_of_date", opened, closed, "valid_rows")
 
 
 def entry_balance(landed: DataFrame) -> DataFrame:
     """Per resource type, raw entries as the sum of skipped, rejected, repeated and merged ones."""
-    counted = aggregate(
-        page_entries(landed).where("is_readable"),
-        ["resource_type"],
-        page_count=f"count_if({FIRST_ROW_OF_PAGE})",
-        raw_entries="count(entry_index)",
-        bronze_records="count_if(is_record)",
-        rejected_records="count_if(is_record AND id IS NULL)",
-        source_records="count(DISTINCT if(is_record, id, NULL))",
+    records = (
+        page_records(landed, "id: string")
+        .where("is_readable")
+        .select("resource_type", "entry_count", F.posexplode_outer("records.id").alias("at", "id"))
     )
-    names = [(name,) for name in RESOURCE_TYPES]
-    all_types = report(landed.sparkSession, names, "resource_type string")
-    filled = all_types.join(counted, "resource_type", "left").fillna(0)
-    return filled.selectExpr(
-        "resource_type",
-        "page_count",
-        "raw_entries",
-        "raw_entries - bronze_records AS skipped_entries",
-        "bronze_records",
-        "rejected_records",
-        "bronze_records - rejected_records - source_records AS duplicate_records",
-        "source_records",
+
+    # A page's own figures are taken from its first row only.
+    starts_page = F.zeroifnull("at") == 0
+    raw = F.sum(F.when(starts_page, F.col("entry_count")))
+    bronze, keyed, distinct = F.count("at"), F.count("id"), F.count_distinct("id")
+    balance = records.groupBy("resource_type").agg(
+        F.count_if(starts_page).alias("page_count"),
+        raw.alias("raw_entries"),
+        (raw - bronze).alias("skipped_entries"),
+        bronze.alias("bronze_records"),
+        (bronze - keyed).alias("rejected_records"),
+        (keyed - distinct).alias("duplicate_records"),
+        distinct.alias("source_records"),
     )
+    return _with_zero_rows(balance, RESOURCE_TYPES)
+
+
+def _with_zero_rows(counts: DataFrame, resources: Iterable[str]) -> DataFrame:
+    """Counts per ``resource_type``, with zeros for the types that had nothing to count."""
+    names = [(resource,) for resource in resources]
+    all_types = literal_table(counts.sparkSession, {"resource_type": "string"}, names)
+    return all_types.join(counts, "resource_type", "left").fillna(0)

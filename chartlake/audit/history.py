@@ -3,91 +3,98 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.frames import add_columns, aggregate
-from chartlake.operators.latest import latest
+from chartlake.operators.latest import latest_values
+from chartlake.operators.membership import having_keys
 from chartlake.operators.sequences import Walk
-from chartlake.operators.skew import having_keys
-from chartlake.versions import VERSION_ORDER, has_hot_id, numbered_versions
+from chartlake.versions import VERSION_ORDER, hot_ids, numbered_versions
 
-VERSION_TYPE = "if(is_current, 'CURRENT VERSION', 'HISTORICAL VERSION')"
+_VALIDITY = ("is_current", "valid_from", "valid_to")
 
 
 def snapshot(history: DataFrame, day: date, columns: Sequence[str]) -> DataFrame:
     """The table as it stood on a day. Of overlapping versions, the newest counts."""
-    is_valid = f"valid_from <= DATE '{day}' AND (valid_to IS NULL OR valid_to > DATE '{day}')"
-    valid = history.where(f"id IS NOT NULL AND {is_valid}")
-    return latest(valid, ["id"], VERSION_ORDER, [*columns, "valid_from"])
+    is_valid = (F.col("valid_from") <= day) & (F.isnull("valid_to") | (F.col("valid_to") > day))
+    valid = history.where(F.isnotnull("id") & is_valid)
+    return latest_values(valid, ["id"], VERSION_ORDER, [*columns, "valid_from"])
+
+
+def versions_of(history: DataFrame, ids: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every stored row, current or closed, of some distinct ``ids``."""
+    rows = having_keys(history.select("id", *columns, *_VALIDITY), ids)
+    return rows.select("*", _version_type())
+
+
+def newest_load_ids(loads: DataFrame) -> DataFrame:
+    """The distinct ids of the newest load day."""
+    (newest,) = loads.agg(F.max("ingestion_date")).first()
+    return loads.where(F.col("ingestion_date") == newest).select("id").dropna().distinct()
 
 
 def multi_version_rows(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every stored row of the ids that have several, numbered from the oldest and in order."""
-    rows = add_columns(history.where("id IS NOT NULL"), _is_open="valid_to IS NULL")
-    walk = Walk(
-        ["id"],
-        ["valid_from", "_is_open", "valid_to", "extraction_timestamp", "raw_json"],
-        totals={"version_number": "1"},
-        size="version_count",
-    )
-    numbered = walk.over(rows.select("id", *columns, "is_current", *walk.order))
-    listed = numbered.where("version_count > 1").selectExpr(
+    order = ["valid_from", "_is_open", "valid_to", "extraction_timestamp", "raw_json"]
+    rows = history.where("id IS NOT NULL").withColumn("_is_open", F.isnull("valid_to"))
+    walk = Walk(["id"], order, number="version_number", size="version_count")
+    numbered = walk.over(rows.select("id", *columns, "is_current", *order))
+    listed = numbered.where("version_count > 1").select(
         "id",
-        "cast(version_number AS int) AS version_number",
+        F.col("version_number").cast("int").alias("version_number"),
         *columns,
-        "is_current",
-        "valid_from",
-        "valid_to",
-        f"{VERSION_TYPE} AS version_type",
+        *_VALIDITY,
+        _version_type(),
         "version_count",
     )
     return listed.orderBy("id", "version_number")
 
 
-def state_of_newest_load(history: DataFrame, loads: DataFrame) -> DataFrame:
-    """The stored rows, current or closed, of the ids in the newest load day."""
-    newest = aggregate(loads, [], day="max(ingestion_date)").first().day
-    ids = loads.where(F.col("ingestion_date") == newest).select("id").distinct()
-    return having_keys(history, ids)
-
-
 def change_log(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per version and text column whose value differs from the version before.
 
     ``is_reversal`` marks a value that the column held in some earlier version. Every value that
     a column ever held entered it in version 1 or through a change, so only those are searched.
     """
-    hot = has_hot_id(history)
-    previous = {"previous": f"struct({', '.join(columns)})"}
-    versions = numbered_versions(history, columns, hot, before=previous)
-    pairs = ", ".join(f"'{name}', previous.{name}, {name}" for name in columns)
-    arrivals = versions.selectExpr(
-        "id",
-        "version_number",
-        f"stack({len(columns)}, {pairs}) AS (column_name, old_value, new_value)",
-        "valid_from AS changed_on",
-    ).where("version_number = 1 OR NOT (old_value <=> new_value)")
-    per_value = Walk(["id", "column_name", "new_value"], ["version_number"], totals={"_time": "1"})
-    counted = per_value.over(arrivals, hot).where("version_number > 1")
-    return add_columns(counted, is_reversal="_time > 1").drop("_time")
+    hot = hot_ids(history)
+    states = history.select("id", *VERSION_ORDER, F.struct(*columns).alias("state"))
+    comparisons = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(f"previous.{name}").alias("old_value"),
+            F.col(f"state.{name}").alias("new_value"),
+        )
+        for name in columns
+    )
+    arrivals = (
+        numbered_versions(states, hot, before={"previous": "state"})
+        .select("id", "version_number", F.inline(F.array(*comparisons)), "valid_from")
+        .withColumnRenamed("valid_from", "changed_on")
+        .where("version_number = 1 OR NOT (old_value <=> new_value)")
+    )
+    per_value = Walk(["id", "column_name", "new_value"], ["version_number"], number="arrival")
+    changes = per_value.over(arrivals, hot).where("version_number > 1")
+    return changes.withColumn("is_reversal", F.col("arrival") > 1).drop("arrival")
 
 
 def status_transitions(encounters: DataFrame) -> DataFrame:
     """How often one version's status is followed by another, and after how many days."""
-    previous = {"previous": "struct(status, valid_from)"}
-    versions = numbered_versions(encounters, ["status"], has_hot_id(encounters), before=previous)
-    steps = versions.where("previous IS NOT NULL").selectExpr(
+    states = encounters.select("id", *VERSION_ORDER, F.struct("status", "valid_from").alias("state"))
+    versions = numbered_versions(states, hot_ids(encounters), before={"previous": "state"})
+    steps = versions.where("previous IS NOT NULL").select(
         "id",
-        "previous.status AS from_status",
-        "status AS to_status",
-        "datediff(valid_from, previous.valid_from) AS days",
+        F.col("previous.status").alias("from_status"),
+        F.col("state.status").alias("to_status"),
+        F.datediff("valid_from", "previous.valid_from").alias("days"),
     )
-    return aggregate(
-        steps,
-        ["from_status", "to_status"],
-        transitions="count(*)",
-        encounters="count(DISTINCT id)",
-        avg_days="avg(days)",
-        max_days="max(days)",
+    return steps.groupBy("from_status", "to_status").agg(
+        F.count("*").alias("transitions"),
+        F.count_distinct("id").alias("encounters"),
+        F.avg("days").alias("avg_days"),
+        F.max("days").alias("max_days"),
     )
+
+
+def _version_type() -> Column:
+    label = F.when(F.col("is_current"), "CURRENT VERSION").otherwise("HISTORICAL VERSION")
+    return label.alias("version_type")

@@ -2,48 +2,51 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from chartlake.operators.frames import add_columns, aggregate, stack
+from chartlake.functions.links import patient_pointer
+from chartlake.operators.frames import union_labelled
 
 
-def chain_problems(history: DataFrame) -> DataFrame:
-    """One row per id and broken rule of a versioned table, with how often it is broken.
+def chain_problems(histories: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table, id and broken rule of versioning, with how often it is broken.
 
     The flat columns follow from the JSON, so rows are copies if they agree in a digest of it, in
     their fetch and in their validity. Rows collapse to an id's distinct intervals before these
     are put in order, which bounds each window by the calendar.
     """
-    interval = ["id", "valid_from", "valid_to"]
-    identity = (
-        "struct(unhex(sha2(raw_json, 256)), extraction_timestamp, ingestion_date, is_current)"
+    key = ["resource_type", "id"]
+    identity = F.struct(
+        F.unhex(F.sha2("raw_json", 256)), "extraction_timestamp", "ingestion_date", "is_current"
+    ).alias("identity")
+    rows = union_labelled(
+        histories, lambda rows: rows.select("id", "valid_from", "valid_to", "is_current", identity)
     )
-    intervals = aggregate(
-        history,
-        interval,
-        stored="count(*)",
-        open="count_if(is_current)",
-        different=f"count(DISTINCT {identity})",
+    intervals = rows.groupBy(*key, "valid_from", "valid_to").agg(
+        F.count("*").alias("stored"),
+        F.count_if("is_current").alias("open"),
+        F.count_distinct("identity").alias("different"),
     )
-    in_order = "PARTITION BY id ORDER BY valid_from, valid_to NULLS LAST"
-    per_id = aggregate(
-        add_columns(intervals, next_start=f"lead(valid_from) OVER ({in_order})"),
-        ["id"],
-        stored="sum(stored)",
-        open="sum(open)",
-        surplus="sum(stored - different)",
-        gaps="count_if(valid_to < next_start)",
-        overlaps="count_if(next_start IS NOT NULL AND coalesce(valid_to > next_start, true))",
+
+    in_order = Window.partitionBy(*key).orderBy("valid_from", F.asc_nulls_last("valid_to"))
+    end, next_start, open_rows = F.col("valid_to"), F.col("next_start"), F.sum("open")
+    overlaps = next_start.isNotNull() & (end.isNull() | (end > next_start))
+    per_id = (
+        intervals.withColumn("next_start", F.lead("valid_from").over(in_order))
+        .groupBy(*key)
+        .agg(
+            F.sum("stored").alias("null_id"),
+            (open_rows == 0).cast("bigint").alias("no_current"),
+            F.when(open_rows > 1, open_rows).alias("many_current"),
+            (F.sum("stored") - F.sum("different")).alias("repeated_row"),
+            F.count_if(end < next_start).alias("gap"),
+            F.count_if(overlaps).alias("overlap"),
+        )
     )
-    findings = """
-        if(id IS NULL, map('null_id', stored),
-           map('no_current', if(open = 0, 1L, 0L),
-               'many_current', if(open > 1, open, 0L),
-               'repeated_row', surplus,
-               'gap', gaps,
-               'overlap', `overlaps`))"""
-    listed = per_id.selectExpr("id", f"explode({findings}) AS (problem, occurrences)")
-    return listed.where("occurrences > 0")
+    applies = F.isnull("id") == (F.col("problem") == "null_id")
+    listed = per_id.unpivot(key, None, "problem", "occurrences")
+    return listed.where(applies & (F.col("occurrences") > 0))
 
 
 def subject_links(patients: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
@@ -51,29 +54,26 @@ def subject_links(patients: DataFrame, histories: Mapping[str, DataFrame]) -> Da
 
     Rows are counted per pointer first, so the join sees a hot patient once per table.
     """
-    pointers = stack(
-        histories,
-        "resource_type",
-        lambda rows: rows.where("is_current").select("subject_reference"),
+    pointer, has_current = F.col("subject_reference"), F.col("has_current")
+    uses = (
+        union_labelled(histories, lambda rows: rows.where("is_current").select(pointer))
+        .groupBy("resource_type", pointer)
+        .count()
     )
-    counted = aggregate(pointers, ["resource_type", "subject_reference"], uses="count(*)")
-    known = aggregate(
-        patients.selectExpr("concat('Patient/', id) AS subject_reference", "is_current"),
-        ["subject_reference"],
-        has_current="bool_or(is_current)",
+    known = (
+        patients.where("id IS NOT NULL")
+        .groupBy(patient_pointer().alias("subject_reference"))
+        .agg(F.bool_or("is_current").alias("has_current"))
     )
-    judged = add_columns(
-        counted.join(known, "subject_reference", "left"),
-        link_state=r"""
-            CASE WHEN subject_reference IS NULL THEN 'missing'
-                 WHEN has_current THEN 'matched'
-                 WHEN NOT has_current THEN 'closed_only'
-                 WHEN subject_reference RLIKE r'^Patient/[^/]+\z' THEN 'orphan'
-                 ELSE 'other_form' END""",
+    link_state = (
+        F.when(pointer.isNull(), "missing")
+        .when(has_current, "matched")
+        .when(~has_current, "closed_only")
+        .when(pointer.rlike(r"^Patient/[^/]+\z"), "orphan")
+        .otherwise("other_form")
     )
-    return aggregate(
-        judged,
-        ["resource_type", "link_state"],
-        row_count="sum(uses)",
-        distinct_references="count(subject_reference)",
+    return (
+        uses.join(known, "subject_reference", "left")
+        .groupBy("resource_type", link_state.alias("link_state"))
+        .agg(F.sum("count").alias("row_count"), F.count(pointer).alias("distinct_references"))
     )

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.audit import counts, history, integrity
 from chartlake.config import load_config
-from chartlake.operators.frames import stack
-from chartlake.schemas import CLINICAL_TYPES, flat_columns
+from chartlake.schemas import CLINICAL_TYPES, FLAT_COLUMNS
 from chartlake.sources.extracts import Extracts
 
 SNAPSHOT_DAY = date(2024, 12, 31)
@@ -15,7 +14,7 @@ SNAPSHOT_DAY = date(2024, 12, 31)
 
 def version_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count ids, current versions and historical versions in each silver table."""
-    return stack(Extracts(spark, data_dir).histories(), "resource_type", counts.version_totals)
+    return counts.version_totals(Extracts(spark, data_dir).histories())
 
 
 def version_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +26,14 @@ def version_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def loaded_ids_silver_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up what silver holds for the patients of the newest load, before merging it."""
     data = Extracts(spark, data_dir)
-    patients = data.history("Patient").select(
-        "id", "name_family", "gender", "address_city", "is_current", "valid_from", "valid_to"
-    )
-    return history.state_of_newest_load(patients, data.loads("Patient"))
+    ids = history.newest_load_ids(data.loads("Patient"))
+    columns = ["name_family", "gender", "address_city"]
+    return history.versions_of(data.history("Patient"), ids, columns).drop("version_type")
 
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids whose version chains break the rules of a versioned table."""
-    return stack(Extracts(spark, data_dir).histories(), "resource_type", integrity.chain_problems)
+    return integrity.chain_problems(Extracts(spark, data_dir).histories())
 
 
 def patient_snapshot_as_of(
@@ -43,7 +41,7 @@ def patient_snapshot_as_of(
 ) -> DataFrame:
     """Rebuild the patient table as it stood on a past day."""
     patients = Extracts(spark, data_dir).history("Patient")
-    return history.snapshot(patients, day, flat_columns("Patient"))
+    return history.snapshot(patients, day, list(FLAT_COLUMNS["Patient"]))
 
 
 def patient_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +57,7 @@ def encounter_status_transitions(spark: SparkSession, data_dir: str) -> DataFram
 
 def daily_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show day by day how many versions each silver table opened, closed and held as valid."""
-    histories = Extracts(spark, data_dir).histories()
-    intervals = stack(histories, "resource_type", lambda rows: rows.select("valid_from", "valid_to"))
-    return counts.versions_per_day(intervals)
+    return counts.versions_per_day(Extracts(spark, data_dir).histories())
 
 
 def reference_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,111 +4,105 @@ Where a resource lists several names, addresses or codings, the first one counts
 null field gives null, and text is never altered.
 """
 
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.quantities import finite_number, is_json_number, stored_spelling
 from chartlake.functions.times import clinical_time
-from chartlake.operators.frames import add_columns, compute_once, named
+from chartlake.raw.pages import page_entries
+from chartlake.schemas import FLAT_COLUMNS, bronze_columns
 
+_CODED = "struct<coding: array<struct<code: string, display: string>>>"
 
-class Layout(NamedTuple):
-    """The JSON fields to parse into ``doc``, and the column that each expression fills."""
-
-    json_schema: str
-    columns: dict[str, str]
-
+# The top-level JSON fields that flat columns come from, each cut down to the parts in use.
+_FIELD_TYPES = {
+    "id": "string",
+    "name": "array<struct<family: string, given: array<string>>>",
+    "gender": "string",
+    "birthDate": "string",
+    "address": "array<struct<city: string, state: string, country: string>>",
+    "status": "string",
+    "class": "struct<code: string, display: string>",
+    "subject": "struct<reference: string>",
+    "period": "struct<start: string, end: string>",
+    "code": _CODED,
+    "effectiveDateTime": "string",
+    "valueQuantity": "struct<value: string, unit: string>",
+    "clinicalStatus": _CODED,
+    "onsetDateTime": "string",
+}
 
-_CODED = "struct<coding: array<struct<code: string, display: string>>>"
-_SUBJECT = "subject struct<reference: string>"
-
-QUANTITY_IS_NUMBER = is_json_number("raw_json", "$.valueQuantity.value")
-
-LAYOUTS = {
-    "Patient": Layout(
-        "name array<struct<family: string, given: array<string>>>, gender string,"
-        " birthDate string, address array<struct<city: string, state: string, country: string>>",
-        {
-            "name_family": "get(doc.name, 0).family",
-            "name_given": "coalesce(get(doc.name, 0).given, array())",
-            "gender": "doc.gender",
-            "birth_date": "doc.birthDate",
-            "address_city": "get(doc.address, 0).city",
-            "address_state": "get(doc.address, 0).state",
-            "address_country": "get(doc.address, 0).country",
-        },
-    ),
-    "Encounter": Layout(
-        f"status string, class struct<code: string, display: string>, {_SUBJECT},"
-        " period struct<start: string, end: string>",
-        {
-            "status": "doc.status",
-            "class_code": "doc.class.code",
-            "class_display": "doc.class.display",
-            "subject_reference": "doc.subject.reference",
-            "period_start": clinical_time("doc.period.start"),
-            "period_end": clinical_time("doc.period.end"),
-        },
-    ),
-    "Observation": Layout(
-        f"status string, code {_CODED}, {_SUBJECT}, effectiveDateTime string,"
-        " valueQuantity struct<value: string, unit: string>",
-        {
-            "status": "doc.status",
-            "code_code": "get(doc.code.coding, 0).code",
-            "code_display": "get(doc.code.coding, 0).display",
-            "subject_reference": "doc.subject.reference",
-            "effective_datetime": clinical_time("doc.effectiveDateTime"),
-            "value_quantity": "doc.valueQuantity.value",
-            "value_unit": "doc.valueQuantity.unit",
-        },
-    ),
-    "Condition": Layout(
-        f"clinicalStatus {_CODED}, code {_CODED}, {_SUBJECT}, onsetDateTime string",
-        {
-            "clinical_status": "get(doc.clinicalStatus.coding, 0).code",
-            "code_code": "get(doc.code.coding, 0).code",
-            "code_display": "get(doc.code.coding, 0).display",
-            "subject_reference": "doc.subject.reference",
-            "onset_datetime": clinical_time("doc.onsetDateTime"),
-        },
-    ),
+# The way from a resource to each flat column: field names and array positions.
+_PATHS = {
+    "name_family": ("name", 0, "family"),
+    "name_given": ("name", 0, "given"),
+    "gender": ("gender",),
+    "birth_date": ("birthDate",),
+    "address_city": ("address", 0, "city"),
+    "address_state": ("address", 0, "state"),
+    "address_country": ("address", 0, "country"),
+    "status": ("status",),
+    "class_code": ("class", "code"),
+    "class_display": ("class", "display"),
+    "subject_reference": ("subject", "reference"),
+    "period_start": ("period", "start"),
+    "period_end": ("period", "end"),
+    "code_code": ("code", "coding", 0, "code"),
+    "code_display": ("code", "coding", 0, "display"),
+    "effective_datetime": ("effectiveDateTime",),
+    "value_quantity": ("valueQuantity", "value"),
+    "value_unit": ("valueQuantity", "unit"),
+    "clinical_status": ("clinicalStatus", "coding", 0, "code"),
+    "onset_datetime": ("onsetDateTime",),
 }
 
 
-def flatten(records: DataFrame, resource: str, keep_zero: bool = False) -> DataFrame:
-    """Bronze rows, with lineage, from the rows of ``page_entries`` that hold this resource type.
+def flat_entries(landed: DataFrame, resources: Sequence[str], keep_zero: bool = False) -> DataFrame:
+    """``page_entries`` with the flat columns of all the given types, so one pass serves them all.
 
-    A quantity of numeric zero is stored as null, as in existing histories, unless ``keep_zero``.
+    A quantity of numeric zero becomes null, as in existing histories, unless ``keep_zero``.
     Observations also get ``value_number``, the quantity as a finite number.
     """
-    layout = LAYOUTS[resource]
-    parsed = compute_once(records, "doc", F.from_json("raw_json", layout.json_schema))
-    flat, columns = parsed.select("*", *named(**layout.columns)), list(layout.columns)
-    if "value_quantity" in columns:
-        flat = add_columns(flat, value_quantity=_stored_quantity("value_quantity", keep_zero))
-        flat = add_columns(flat, value_number=finite_number("value_quantity"))
-        columns.append("value_number")
-    return flat.select(
-        "file_path",
-        "entry_index",
-        "id",
-        "resource_type",
-        *columns,
-        "raw_json",
-        "extraction_timestamp",
-        "api_url",
-        "ingestion_date",
-    )
+    kinds = {name: kind for resource in resources for name, kind in FLAT_COLUMNS[resource].items()}
+    fields = dict.fromkeys(["id", *(_PATHS[name][0] for name in kinds)])
+    schema = ", ".join(f"{field}: {_FIELD_TYPES[field]}" for field in fields)
+    values = {name: _flat_value(name, kind, keep_zero) for name, kind in kinds.items()}
+    flat = page_entries(landed, schema, resources).withColumns(values).drop("doc")
+    if "value_quantity" in values:
+        flat = flat.withColumn("value_number", finite_number(F.col("value_quantity")))
+    return flat
+
 
+def flatten(landed: DataFrame, resource: str, keep_zero: bool = False) -> DataFrame:
+    """The bronze rows of one resource type, from a batch or a stream of landed pages."""
+    entries = flat_entries(landed, [resource], keep_zero)
+    return entries.where("is_record").select(*bronze_columns(resource))
 
-def _stored_quantity(text: str, keep_zero: bool) -> str:
+
+def quantity_is_number() -> Column:
+    """Whether an observation's value is a JSON number rather than text."""
+    return is_json_number(F.col("raw_json"), "$.valueQuantity.value")
+
+
+def _flat_value(name: str, kind: str, keep_zero: bool) -> Column:
+    value = F.col("doc")
+    for step in _PATHS[name]:
+        value = F.get(value, step) if isinstance(step, int) else value[step]
+    if name == "value_quantity":
+        return _stored_quantity(value, keep_zero)
+    if kind == "timestamp":
+        return clinical_time(value)
+    return F.coalesce(value, F.array()) if kind.startswith("array") else value
+
+
+def _stored_quantity(text: Column, keep_zero: bool) -> Column:
     """Only zeros and exponents depend on the JSON type, so only they pay for looking it up."""
-    zero = text if keep_zero else "NULL"
-    return f"""
-        CASE WHEN {text} = '' THEN NULL
-             WHEN {text} IN ('0', '0.0', '-0.0') AND {QUANTITY_IS_NUMBER} THEN {zero}
-             WHEN contains({text}, 'E') AND {QUANTITY_IS_NUMBER} THEN {stored_spelling(text)}
-             ELSE {text} END"""
+    is_number = quantity_is_number()
+    return (
+        F.when(text == "", None)
+        .when(text.isin("0", "0.0", "-0.0") & is_number, text if keep_zero else None)
+        .when(text.contains("E") & is_number, stored_spelling(text))
+        .otherwise(text)
+    )

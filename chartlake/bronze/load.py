@@ -4,21 +4,21 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
-from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartlake.bronze.flatten import flatten
-from chartlake.lakehouse import Lakehouse
-from chartlake.operators.frames import add_columns, named
-from chartlake.raw.pages import page_entries
+from chartlake.bronze.flatten import flat_entries
+from chartlake.lakehouse import BronzeTable, Lakehouse
 from chartlake.raw.quarantine import QUARANTINE_COLUMNS
-from chartlake.session import side_by_side
-from chartlake.sources.scratch import materialized
-from chartlake.sources.tables import Batch, Table
+from chartlake.schemas import bronze_columns
+from chartlake.session import for_each
+from chartlake.sources.tables import Batch, Route, Staged, stage_split
 
 log = logging.getLogger(__name__)
 
+_REJECTED = "Rejected"
+
 
 class Mode(Enum):
     """What newly loaded rows do to those that a bronze table holds."""
@@ -30,10 +30,11 @@ class Mode(Enum):
 
 @dataclass(frozen=True)
 class Loaded:
-    """What one load wrote to one bronze table."""
+    """What one load brought for one bronze table."""
 
-    row_count: int = 0
-    days: tuple[str, ...] = ()
+    row_count: int
+    days: tuple[str, ...]
+    quarantined: int
 
 
 def load_pages(
@@ -47,53 +48,40 @@ def load_pages(
 
     Repeats and resources without id are loaded; broken pages and entries that hold no resource
     of their folder's type go to the quarantine. A type without rows leaves its table as it was.
-    The pages are read and split once, without a shuffle, and each table then reads its share.
+    One job reads, flattens and writes everything, without a shuffle.
     """
-    resources = resources or lake.config.resources
-    entries = page_entries(landed, resources)
-    seen = Observation()
-    partition = "concat('resource_type=', resource_type, '/ingestion_date=', ingestion_date)"
-    routed = add_columns(
-        entries.observe(seen, *named(partitions=f"array_join(collect_set({partition}), ' ')")),
-        route="if(is_record, resource_type, 'quarantine')",
-    ).where("is_record OR reason IS NOT NULL")
-
-    with materialized(routed, ["route"]) as stored:
-
-        def load(resource: str) -> Loaded:
-            rows = flatten(stored.where(f"route = '{resource}'"), resource)
-            return _write_bronze(lake.bronze(resource), rows, mode, batch)
-
-        def set_aside() -> None:
-            rejects = stored.where("route = 'quarantine'").select(*QUARANTINE_COLUMNS)
-            reloaded = [] if mode is Mode.APPEND else seen.get["partitions"].split()
-            _write_quarantine(lake.quarantine, rejects, reloaded, batch)
+    tables = {resource: lake.bronze(resource) for resource in resources or lake.config.resources}
+    routes = {}
+    for resource, table in tables.items():
+        routes[resource] = Route(table, list(bronze_columns(resource)))
+        routes[resource + _REJECTED] = Route(table.quarantine, QUARANTINE_COLUMNS)
+    route = F.concat("resource_type", F.when(F.col("is_record"), "").otherwise(_REJECTED))
+    entries = flat_entries(landed, list(tables), lake.config.keep_zero_quantities)
+    staged = stage_split(entries, route, routes)
+
+    def publish(resource: str) -> Loaded:
+        rows, rejects = staged[resource], staged[resource + _REJECTED]
+        return _publish(tables[resource], rows, rejects, mode, batch)
+
+    return for_each(lake.spark, publish, tables)
+
+
+def _publish(
+    table: BronzeTable, rows: Staged, rejects: Staged, mode: Mode, batch: Batch | None
+) -> Loaded:
+    """The rejects go first, so a stop cannot leave rows loaded and their rejects lost."""
+    reloaded = set() if mode is Mode.APPEND else rows.partitions | rejects.partitions
+    earlier = table.quarantine.snapshot()
+    table.quarantine.publish(earlier, [rejects], earlier.folders_in(reloaded), batch)
 
-        jobs = [set_aside, *(partial(load, resource) for resource in resources)]
-        return dict(zip(resources, side_by_side(lake.spark, jobs)[1:], strict=True))
-
-
-def _write_bronze(table: Table, rows: DataFrame, mode: Mode, batch: Batch | None) -> Loaded:
     base = table.snapshot()
-    if base.holds(batch):
-        return Loaded()
-    staged = table.stage(rows)
-    if mode is Mode.APPEND or not staged.row_count:
-        replaced = []
+    if mode is Mode.OVERWRITE and rows.row_count:
+        replaced = base.folders
     else:
-        replaced = base.folders if mode is Mode.OVERWRITE else base.folders_in(staged.partitions)
-    table.publish(base, [staged], replaced, batch)
-    log.info("wrote %d rows to %s", staged.row_count, table.location.path)
-    days = sorted(partition.removeprefix("ingestion_date=") for partition in staged.partitions)
-    return Loaded(staged.row_count, tuple(days))
+        replaced = base.folders_in(reloaded & rows.partitions)
+    table.publish(base, [rows], replaced, batch)
 
-
-def _write_quarantine(
-    table: Table, rejects: DataFrame, reloaded: Sequence[str], batch: Batch | None
-) -> None:
-    """A reloaded day's earlier rejects go, even if the day now has none."""
-    base = table.snapshot()
-    if not base.holds(batch):
-        staged = table.stage(rejects)
-        table.publish(base, [staged], base.folders_in(set(reloaded)), batch)
-        log.info("set %d broken pages and foreign entries aside", staged.row_count)
+    days = sorted(partition.removeprefix("ingestion_date=") for partition in rows.partitions)
+    loaded = Loaded(rows.row_count, tuple(days), rejects.row_count)
+    log.info("loaded %s: %s", table.location.path, loaded)
+    return loaded

@@ -2,22 +2,22 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from chartlake.functions.times import is_partial_date, parse_date, parse_date_time
-from chartlake.operators.frames import add_columns, aggregate, stack
-from chartlake.raw.pages import page_files, with_entries
+from chartlake.operators.frames import union_labelled
+from chartlake.raw.pages import page_records
 
-_TIME_FIELDS = (
-    ("Encounter", "period.start"),
-    ("Encounter", "period.end"),
-    ("Observation", "effectiveDateTime"),
-    ("Condition", "onsetDateTime"),
-)
+_TIME_FIELDS = {
+    "period.start": "Encounter",
+    "period.end": "Encounter",
+    "effectiveDateTime": "Observation",
+    "onsetDateTime": "Condition",
+}
 
-_TIMED_RESOURCE = (
-    "resource: struct<resourceType: string, period: struct<start: string, end: string>,"
-    " effectiveDateTime: string, onsetDateTime: string>"
+_TIME_TYPES = (
+    "period: struct<start: string, end: string>, effectiveDateTime: string, onsetDateTime: string"
 )
 
 
@@ -27,44 +27,54 @@ def time_forms(landed: DataFrame) -> DataFrame:
     Only ``date_time`` and ``date`` become timestamps in bronze; ``partial`` and ``invalid``
     values are lost there.
     """
-    types = sorted({resource for resource, _ in _TIME_FIELDS})
-    pages = with_entries(page_files(landed, types), "content", _TIMED_RESOURCE)
-    fields = ", ".join(f"'{owner}', '{field}', doc.{field}" for owner, field in _TIME_FIELDS)
+    fields = (
+        F.struct(
+            F.lit(owner).alias("owner"),
+            F.lit(field).alias("field_name"),
+            F.col(f"doc.{field}").alias("text"),
+        )
+        for field, owner in _TIME_FIELDS.items()
+    )
+    text = F.col("text")
     values = (
-        pages.selectExpr("resource_type", "explode(entries.resource) AS doc")
-        .where("doc.resourceType = resource_type")
-        .selectExpr("*", f"stack({len(_TIME_FIELDS)}, {fields}) AS (owner, field_name, text)")
+        page_records(landed, _TIME_TYPES, sorted(set(_TIME_FIELDS.values())))
+        .select("resource_type", F.explode_outer("records").alias("doc"))
+        .where("doc IS NOT NULL")
+        .select("resource_type", F.inline(F.array(*fields)))
         .where("owner = resource_type")
+        .withColumns({"date_time": parse_date_time(text), "midnight": parse_date(text)})
     )
-    formed = add_columns(
-        add_columns(values, date_time=parse_date_time("text"), midnight=parse_date("text")),
-        form=f"""
-            CASE WHEN text IS NULL OR text = '' THEN 'missing'
-                 WHEN date_time IS NOT NULL THEN 'date_time'
-                 WHEN midnight IS NOT NULL THEN 'date'
-                 WHEN {is_partial_date("text")} THEN 'partial'
-                 ELSE 'invalid' END""",
+    form = (
+        F.when(text.isNull() | (text == ""), "missing")
+        .when(F.isnotnull("date_time"), "date_time")
+        .when(F.isnotnull("midnight"), "date")
+        .when(is_partial_date(text), "partial")
+        .otherwise("invalid")
     )
-    return aggregate(
-        formed,
-        ["resource_type", "field_name", "form"],
-        value_count="count(*)",
-        earliest="min(coalesce(date_time, midnight))",
-        latest="max(coalesce(date_time, midnight))",
+    instant = F.coalesce("date_time", "midnight")
+    return values.groupBy("resource_type", "field_name", form.alias("form")).agg(
+        F.count("*").alias("value_count"),
+        F.min(instant).alias("earliest"),
+        F.max(instant).alias("latest"),
     )
 
 
 def field_presence(loads: Mapping[str, DataFrame]) -> DataFrame:
     """Per type and load day, how many resources carry each top-level JSON field, and since when."""
     day = ["resource_type", "ingestion_date"]
-    rows = stack(loads, "resource_type", lambda table: table.select("ingestion_date", "raw_json"))
-    fields = rows.selectExpr(
-        *day, "explode(from_json(raw_json, 'map<string, string>')) AS (field_name, value)"
-    )
-    counts = aggregate(
-        fields, [*day, "field_name"], present_count="count(*)", null_count="count_if(value IS NULL)"
-    )
-    return add_columns(
-        counts.join(aggregate(rows, day, row_count="count(*)"), day),
-        first_seen="min(ingestion_date) OVER (PARTITION BY resource_type, field_name)",
+    rows = union_labelled(loads, lambda table: table.select("ingestion_date", "raw_json"))
+    members = F.posexplode_outer(F.from_json("raw_json", "map<string, string>"))
+    fields = rows.select(*day, members.alias("position", "field_name", "value"))
+
+    # Every row has one first field, or none at all, so the rows are counted in the same pass.
+    counts = fields.groupBy(*day, "field_name").agg(
+        F.count("*").alias("present_count"),
+        F.count_if(F.isnull("value")).alias("null_count"),
+        F.count_if(F.zeroifnull("position") == 0).alias("rows_begun"),
     )
+    same_field = Window.partitionBy("resource_type", "field_name")
+    figures = {
+        "row_count": F.sum("rows_begun").over(Window.partitionBy(*day)),
+        "first_seen": F.min("ingestion_date").over(same_field),
+    }
+    return counts.withColumns(figures).where("field_name IS NOT NULL").drop("rows_begun")

@@ -1,7 +1,5 @@
 """Bronze-layer jobs on a folder of extracts. Those that write do so in a sandbox lakehouse."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +8,9 @@ from chartlake.bronze.profiles import field_presence, time_forms
 from chartlake.bronze.selection import deduplicate, recently_updated
 from chartlake.config import load_config
 from chartlake.lakehouse import Lakehouse
-from chartlake.operators.frames import aggregate, union_all
-from chartlake.schemas import RESOURCE_TYPES
-from chartlake.session import side_by_side
+from chartlake.operators.frames import conform, union_all
+from chartlake.schemas import RESOURCE_TYPES, bronze_columns
+from chartlake.session import for_each
 from chartlake.sources.extracts import Extracts
 from chartlake.sources.scratch import new_scratch_folder
 from chartlake.sources.tables import Table
@@ -43,13 +41,12 @@ def bronze_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.sandbox(spark)
     loaded = load_pages(lake, Extracts(spark, data_dir).landed_pages())
     day = ["resource_type", "ingestion_date"]
-    return aggregate(
-        union_all(lake.bronze(name).read().select(*day, "id", "file_path") for name in loaded),
-        day,
-        record_count="count(*)",
-        distinct_ids="count(DISTINCT id)",
-        null_ids="count_if(id IS NULL)",
-        source_files="count(DISTINCT file_path)",
+    stored = union_all(lake.bronze(name).read().select(*day, "id", "file_path") for name in loaded)
+    return stored.groupBy(*day).agg(
+        F.count("*").alias("record_count"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.count_if(F.isnull("id")).alias("null_ids"),
+        F.count_distinct("file_path").alias("source_files"),
     )
 
 
@@ -57,11 +54,13 @@ def bronze_partition_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed days into an existing observation table and compare each day's row counts."""
     lake, data = Lakehouse.sandbox(spark), Extracts(spark, data_dir)
     table = lake.bronze("Observation")
-    table.overwrite(data.loads("Observation"))
-    before = aggregate(table.read(), ["ingestion_date"], rows_before="count(*)")
+    table.overwrite(conform(data.loads("Observation"), bronze_columns("Observation")))
+    before = table.read().groupBy("ingestion_date").agg(F.count("*").alias("rows_before"))
     loaded = load_pages(lake, data.landed_pages(), ["Observation"], Mode.REPLACE_DAYS)
-    after = aggregate(
-        table.read(), ["ingestion_date"], rows_after="count(*)", distinct_ids="count(DISTINCT id)"
+    after = (
+        table.read()
+        .groupBy("ingestion_date")
+        .agg(F.count("*").alias("rows_after"), F.count_distinct("id").alias("distinct_ids"))
     )
     reloaded = F.col("ingestion_date").isin(list(loaded["Observation"].days))
     return before.join(after, "ingestion_date", "right").fillna(0).withColumn("reloaded", reloaded)
@@ -85,7 +84,7 @@ def bronze_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
             "distinct_payloads",
         )
 
-    return union_all(side_by_side(spark, [partial(store, name) for name in RESOURCE_TYPES]))
+    return union_all(for_each(spark, store, RESOURCE_TYPES).values())
 
 
 def incremental_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chartlake.functions.times import parse_date_time
-from chartlake.operators.frames import aggregate, compute_once, stack
+from chartlake.functions.times import MICROS_PER_HOUR, parse_date_time
+from chartlake.operators.frames import compute_once, union_labelled
+from chartlake.operators.latest import latest
 from chartlake.sources.scratch import materialize
-from chartlake.versions import latest_loads
+from chartlake.versions import load_order
 
 
 def deduplicate(loads: DataFrame) -> DataFrame:
@@ -16,37 +17,38 @@ def deduplicate(loads: DataFrame) -> DataFrame:
 
     Payloads are told apart by their SHA-256, so the JSON itself is shuffled only once.
     """
-    counts = aggregate(
-        loads.where("id IS NOT NULL"),
-        ["id"],
-        copies="count(*)",
-        distinct_payloads="count(DISTINCT unhex(sha2(raw_json, 256)))",
+    keyed = loads.where("id IS NOT NULL")
+    counts = keyed.groupBy("id").agg(
+        F.count("*").alias("copies"),
+        F.count_distinct(F.unhex(F.sha2("raw_json", 256))).alias("distinct_payloads"),
     )
-    return latest_loads(loads).join(counts, "id")
+    return latest(keyed, ["id"], load_order(loads)).join(counts, "id")
 
 
 def with_meta(rows: DataFrame) -> DataFrame:
     """Add the server's own ``version_id`` and ``last_updated`` from each row's JSON."""
-    meta = F.from_json("raw_json", "meta struct<versionId: string, lastUpdated: string>")
-    return compute_once(rows, "_doc", meta).selectExpr(
+    doc = F.from_json("raw_json", "meta struct<versionId: string, lastUpdated: string>")
+    return compute_once(rows, "_doc", doc).select(
         *rows.columns,
-        "_doc.meta.versionId AS version_id",
-        f"{parse_date_time('_doc.meta.lastUpdated')} AS last_updated",
+        F.col("_doc.meta.versionId").alias("version_id"),
+        parse_date_time(F.col("_doc.meta.lastUpdated")).alias("last_updated"),
     )
 
 
 def recently_updated(loads: Mapping[str, DataFrame], days: int) -> DataFrame:
     """The rows last updated within ``days`` of their type's newest update; no clock is read.
 
-    The cutoff needs a full pass. The few columns wanted are kept from it, which costs far less
-    than parsing the JSON a second time.
+    Finding the newest update takes a full pass. The few columns wanted are kept from it, which
+    costs far less than parsing the JSON a second time.
     """
     columns = ["id", "last_updated", "ingestion_date", "extraction_timestamp"]
-    stamped = materialize(
-        stack(loads, "resource_type", lambda rows: with_meta(rows).select(*columns))
+    resource, micros = F.col("resource_type"), F.unix_micros("last_updated")
+    newest = Observation()
+    stamped = union_labelled(loads, lambda rows: with_meta(rows).select(*columns)).observe(
+        newest, *(F.max(F.when(resource == name, micros)).alias(name) for name in loads)
     )
-    one_per_table = aggregate(
-        stamped, ["resource_type"], cutoff=f"max(unix_micros(last_updated)) - {days * 86400_000_000}"
+    stored = materialize(stamped)
+    own_newest = F.coalesce(
+        *(F.when(resource == name, F.lit(at).cast("bigint")) for name, at in newest.get.items())
     )
-    joined = stamped.join(F.broadcast(one_per_table), "resource_type")
-    return joined.where("unix_micros(last_updated) >= cutoff").drop("cutoff")
+    return stored.where(own_newest - micros <= days * 24 * MICROS_PER_HOUR)

@@ -2,12 +2,13 @@
 
 import json
 import re
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from importlib.resources import files
 from pathlib import Path
 from typing import Any
 
-from chartlake.schemas import RESOURCE_TYPES
+from chartlake.schemas import RESOURCE_TYPES, Columns
 
 
 def _require_identifiers(*names: str) -> None:
@@ -51,6 +52,10 @@ class TrackingColumns:
     valid_from: str = "valid_from"
     valid_to: str = "valid_to"
 
+    @property
+    def types(self) -> Columns:
+        return dict(zip(astuple(self), ("string", "boolean", "date", "date"), strict=True))
+
 
 @dataclass(frozen=True)
 class SilverSpec:
@@ -91,6 +96,7 @@ class Config:
     paging: Paging
     api: ApiSettings
     incremental_days: int
+    keep_zero_quantities: bool
     silver: dict[str, SilverSpec]
 
     def __post_init__(self) -> None:
@@ -116,7 +122,9 @@ def load_config(path: str | Path | None = None, **overrides: Any) -> Config:
     return Config(**settings)
 
 
-def _silver_spec(keys, tracked=(), columns=None, **switches) -> SilverSpec:
+def _silver_spec(
+    keys: Sequence[str], tracked: Sequence[str] = (), columns: dict | None = None, **switches: bool
+) -> SilverSpec:
     names = TrackingColumns(**(columns or {}))
     return SilverSpec(tuple(keys), tuple(tracked), columns=names, **switches)
 

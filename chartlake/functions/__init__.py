@@ -1,6 +1,4 @@
-"""Scalar rules of the clinical data model.
+"""Scalar rules of the clinical data model, as column expressions.
 
-Each function takes SQL expressions as text and returns one, so the same rule serves
-``selectExpr``, ``where`` and the stored gold views. None of them fails on a bad value or depends
-on the session's time zone.
+None of them fails on a bad value, leaves the JVM or depends on the session's time zone.
 """

@@ -1,17 +1,25 @@
 """Pointers from one resource to another, written ``<type>/<id>``."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def linked_id(pointer: str, resource: str) -> str:
-    """The id in a pointer of exactly the form ``<resource>/<id>``, else null."""
+
+def linked_id(pointer: str, resource: str) -> Column:
+    """The id in a pointer column of exactly the form ``<resource>/<id>``, else null."""
     prefix = f"{resource}/"
-    identifier = f"substr({pointer}, {len(prefix) + 1})"
-    return f"CASE WHEN startswith({pointer}, '{prefix}') THEN {identifier} END"
+    return F.when(F.col(pointer).startswith(prefix), F.substr(pointer, F.lit(len(prefix) + 1)))
+
+
+def subject_id() -> Column:
+    """The id of the patient that an encounter, observation or condition is about."""
+    return linked_id("subject_reference", "Patient")
 
 
-def pointer_in(raw_json: str, field: str) -> str:
-    """The pointer kept under a top-level field of a resource, such as ``partOf``."""
-    return f"from_json({raw_json}, '{field} struct<reference: string>').{field}.reference"
+def patient_pointer() -> Column:
+    """The ``subject_reference`` under which other resources point at a patient row."""
+    return F.concat(F.lit("Patient/"), "id")
 
 
-# The id of the patient that an encounter, observation or condition is about.
-SUBJECT_ID = linked_id("subject_reference", "Patient")
+def pointer_in_json(field: str) -> Column:
+    """The pointer kept under a top-level field of ``raw_json``, such as ``partOf``."""
+    return F.from_json("raw_json", f"{field} struct<reference: string>")[field]["reference"]

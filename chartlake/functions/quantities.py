@@ -1,32 +1,32 @@
 """Measured values, which arrive as JSON numbers or as free text such as ``<0.5``."""
 
-_DECIMAL = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+DECIMAL_PATTERN = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 
-def finite_number(text: str) -> str:
+
+def finite_number(text: Column) -> Column:
     """The text as a double if it is a finite decimal number, else null."""
-    number = f"try_cast({text} AS double)"
-    is_finite = f"abs({number}) < double('Infinity')"
-    return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' AND {is_finite} THEN {number} END"
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
-def is_json_number(json_text: str, path: str) -> str:
+def is_json_number(json_text: Column, path: str) -> Column:
     """Whether the value at ``path`` is a JSON number, as opposed to text that holds digits."""
-    kind = f"schema_of_variant(variant_get(try_parse_json({json_text}), '{path}'))"
-    return f"coalesce(substring_index({kind}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE'), false)"
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(json_text), path, "variant"))
+    return F.coalesce(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.lit(False))
 
 
-def stored_spelling(number_text: str) -> str:
-    """Respell a number from the JVM's notation to Python's: ``1.0E-5`` becomes ``1e-05``.
+def stored_spelling(number: Column) -> Column:
+    """Respell a number in the JVM's exponent notation as Python would: ``1.0E-5`` is ``1e-05``.
 
     Quantities are hashed as text, and existing histories hold them in Python's notation. Any
     other spelling would open a new version for a value that has not changed.
     """
-    exponent = f"cast(substring_index({number_text}, 'E', -1) AS int)"
-    mantissa = rf"regexp_replace({number_text}, r'(\.0)?E.*', '')"
-    padded = f"cast(try_cast({number_text} AS decimal(38, 22)) AS string)"
-    return (
-        f"CASE WHEN NOT contains({number_text}, 'E') THEN {number_text}"
-        rf" WHEN {exponent} BETWEEN -4 AND 15 THEN regexp_replace({padded}, r'(?<!\.)0+$', '')"
-        f" ELSE concat({mantissa}, format_string('e%+03d', {exponent})) END"
+    exponent = F.substring_index(number, "E", -1).try_cast("int")
+    mantissa = F.regexp_replace(number, r"(\.0)?E.*", "")
+    in_full = F.regexp_replace(number.try_cast("decimal(38, 22)").cast("string"), r"(?<!\.)0+$", "")
+    return F.when(exponent.between(-4, 15), in_full).otherwise(
+        F.format_string("%se%+03d", mantissa, exponent)
     )

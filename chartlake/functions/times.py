@@ -1,5 +1,8 @@
 """Reading clinical times and spelling instants in UTC."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _YEAR = r"(?!0000)\d\d\d\d"
 _COMPLETE_DATE_TIME = rf"^{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 _DATE_TIME = (
@@ -9,65 +12,68 @@ _DATE_TIME = (
 )
 _DATE = rf"^{_YEAR}-\d\d?-\d\d?\z"
 _PARTIAL_DATE = r"^\d\d\d\d(-\d\d)?\z"
-_BIRTH_DATE = rf"^{_YEAR}(-\d\d(-\d\d)?)?\z"
+
+BIRTH_DATE_PATTERN = rf"^{_YEAR}(-\d\d(-\d\d)?)?\z"
+
+SECONDS_PER_DAY = 86_400
+MICROS_PER_HOUR = 3_600_000_000
 
 
-def parse_date_time(text: str) -> str:
+def parse_date_time(text: Column) -> Column:
     """The instant of an ISO date-time with a ``T``, else null. No offset means UTC."""
-    clock, fraction, zone = (f"regexp_extract({text}, r'{_DATE_TIME}', {n})" for n in (1, 2, 3))
-    completed = (
-        f"concat(rpad({clock}, 19, ':00'), replace({fraction}, ',', '.'),"
-        f" coalesce(nullif({zone}, ''), 'Z'))"
+    clock, fraction, zone = (F.regexp_extract(text, _DATE_TIME, group) for group in (1, 2, 3))
+    completed = F.concat(
+        F.rpad(clock, len("yyyy-MM-ddTHH:mm:ss"), ":00"),
+        F.translate(fraction, ",", "."),
+        F.when(zone == "", "Z").otherwise(zone),
     )
-    return (
-        f"CASE WHEN {text} RLIKE r'{_COMPLETE_DATE_TIME}' THEN try_cast({text} AS timestamp)"
-        f" WHEN {text} RLIKE r'{_DATE_TIME}' THEN try_cast({completed} AS timestamp) END"
+    spelled_out = F.when(text.rlike(_COMPLETE_DATE_TIME), text).when(
+        text.rlike(_DATE_TIME), completed
     )
+    return spelled_out.try_cast("timestamp")
 
 
-def parse_date(text: str) -> str:
+def parse_date(text: Column) -> Column:
     """Midnight UTC of a year-month-day date, padded or not, else null."""
-    midnight = f"try_cast(concat({text}, 'T00:00:00Z') AS timestamp)"
-    return f"CASE WHEN {text} RLIKE r'{_DATE}' THEN {midnight} END"
+    return F.when(text.rlike(_DATE), F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp"))
 
 
-def clinical_time(text: str) -> str:
+def clinical_time(text: Column) -> Column:
     """The instant of a date-time or a date. A bare year or month names none and gives null."""
-    return f"coalesce({parse_date_time(text)}, {parse_date(text)})"
+    return F.coalesce(parse_date_time(text), parse_date(text))
 
 
-def is_partial_date(text: str) -> str:
+def is_partial_date(text: Column) -> Column:
     """Whether the text looks like a year or a year and month."""
-    return f"{text} RLIKE r'{_PARTIAL_DATE}'"
+    return text.rlike(_PARTIAL_DATE)
 
 
-def birth_year(birth_date: str) -> str:
+def birth_year(birth_date: Column) -> Column:
     """The year of a real yyyy, yyyy-MM or yyyy-MM-dd date, else null."""
-    year = f"year(try_cast({birth_date} AS date))"
-    return f"CASE WHEN {birth_date} RLIKE r'{_BIRTH_DATE}' THEN {year} END"
+    return F.when(birth_date.rlike(BIRTH_DATE_PATTERN), F.year(birth_date.try_cast("date")))
 
 
-def age_in(year: int | str, birth_date: str) -> str:
-    """The age reached during ``year``; negative for a birth after it."""
-    return f"({year} - {birth_year(birth_date)})"
+def age_in(year: int | Column) -> Column:
+    """The age that ``birth_date`` gives during ``year``; negative for a birth after it."""
+    return F.lit(year) - birth_year(F.col("birth_date"))
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: str | Column) -> Column:
     """The calendar day of an instant in UTC."""
-    return f"date_from_unix_date(cast(floor(unix_seconds({instant}) / 86400) AS int))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_text(instant: str) -> str:
+def utc_text(instant: str | Column) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC, plus any fraction without trailing zeros."""
-    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-    return f"cast(timestampadd(MICROSECOND, unix_micros({instant}), {epoch}) AS string)"
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
 
 
-def utc_digits(instant: str) -> str:
+def utc_digits(instant: str | Column) -> Column:
     """An instant as ``yyyyMMddHHmmss`` in UTC."""
-    return f"translate(left({utc_text(instant)}, 19), '-: ', '')"
+    return F.regexp_replace(utc_text(instant), r"\..*|\D", "")
 
 
-def hours_between(start: str, end: str) -> str:
+def hours_between(start: str | Column, end: str | Column) -> Column:
     """Elapsed hours with their fraction, unaffected by daylight saving."""
-    return f"((unix_micros({end}) - unix_micros({start})) / 3600e6)"
+    return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_HOUR

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.gold import reports
 from chartlake.gold.views import VIEWS, evaluate_view, publish_views, read_view, resources_of
 from chartlake.lakehouse import Lakehouse
-from chartlake.schemas import history_schema
+from chartlake.schemas import history_columns
 from chartlake.sources import catalog
 from chartlake.sources.extracts import Extracts
-from chartlake.sources.location import Location
 
 REPORT_YEAR = 2025
 
@@ -82,7 +81,7 @@ def _publish(
     """Name the histories as silver tables, without copying them, and publish views over them."""
     lake, data = Lakehouse.sandbox(spark, job), Extracts(spark, data_dir)
     for resource in resources_of(*views):
-        extract = Location(spark, data.path(f"{resource.lower()}_history"))
+        extract = data.location(f"{resource.lower()}_history")
         name = lake.silver(resource).sql_name
-        catalog.name_external_table(name, extract, history_schema(resource))
+        catalog.name_external_table(name, extract, history_columns(resource))
     return {view: read_view(lake, view) for view in publish_views(lake, year, views)}

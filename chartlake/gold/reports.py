@@ -1,56 +1,46 @@
 """The standard reports on the gold views."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from chartlake.operators.frames import add_columns, aggregate, stack
-from chartlake.operators.sequences import Walk
+from chartlake.operators.frames import union_labelled
+from chartlake.operators.sequences import Walk, first_rows
+
+_UTC_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def top_conditions(condition_analysis: DataFrame, count: int = 10) -> DataFrame:
     """The most common conditions, numbered from 1 in ``place``."""
-    ties = ["code_code", "code_display", "clinical_status"]
-    keyed = add_columns(condition_analysis, _rank=_most_first("condition_count", ties))
-    top = aggregate(
-        keyed.orderBy("_rank").limit(count),
-        [],
-        top=f"sort_array(collect_list(struct(_rank, {', '.join(condition_analysis.columns)})))",
-    )
-    placed = top.selectExpr("posexplode(top) AS (position, entry)")
-    return placed.selectExpr("position + 1 AS place", "entry.*").drop("_rank")
+    ties = map(F.asc_nulls_last, ("code_code", "code_display", "clinical_status"))
+    return first_rows(condition_analysis, [F.desc("condition_count"), *ties], count, "place")
 
 
 def patients_older_than(demographics: DataFrame, age: int) -> DataFrame:
-    return demographics.where(f"age > {age:d}")
+    return demographics.where(F.col("age") > age)
 
 
 def observations_by_count(observation_summary: DataFrame) -> DataFrame:
-    """All observation statistics from the most to the least frequent, numbered in ``place``."""
-    ties = ["code_code", "code_display", "value_unit"]
-    keyed = add_columns(observation_summary, _rank=_most_first("observation_count", ties))
-    placed = Walk([], ["_rank"], totals={"place": "1"}).over(keyed, hot=True)
+    """All observation statistics from the most to the least frequent, numbered in ``place``.
+
+    Displays and units are free text, so the list has no bound and is numbered in slices.
+    """
+    order = [-F.col("observation_count")]
+    for name in ("code_code", "code_display", "value_unit"):
+        order += [F.isnull(name), name]
+    keyed = observation_summary.withColumn("_order", F.struct(*order))
+    placed = Walk([], ["_order"], number="place").in_slices(keyed)
     return placed.select("place", *observation_summary.columns).orderBy("place")
 
 
 def row_counts(views: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(views, "view_name", lambda rows: aggregate(rows, [], row_count="count(*)"))
+    return union_labelled(views, lambda rows: rows.agg(F.count("*").alias("row_count")), "view_name")
 
 
 def previews(views: Mapping[str, DataFrame], count: int = 10) -> DataFrame:
     """Any ``count`` rows of each view, as JSON, with times in UTC to the microsecond."""
-    options = """map('timeZone', 'UTC', 'timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")"""
-
-    def preview(rows: DataFrame) -> DataFrame:
-        some = aggregate(
-            rows.limit(count), [], texts=f"collect_list(to_json(struct(*), {options}))"
-        )
-        numbered = some.selectExpr("posexplode(texts) AS (position, row_json)")
-        return numbered.selectExpr("position + 1 AS sample_number", "row_json")
-
-    return stack(views, "view_name", preview)
-
-
-def _most_first(count: str, ties: Sequence[str]) -> str:
-    """A value that sorts ascending by falling count, then by the tie columns with nulls last."""
-    return f"struct(-{count}, {', '.join(f'{name} IS NULL, {name}' for name in ties)})"
+    as_json = F.to_json(F.struct("*"), _UTC_JSON).alias("row_json")
+    samples = union_labelled(views, lambda rows: rows.limit(count).select(as_json), "view_name")
+    number = F.row_number().over(Window.partitionBy("view_name").orderBy("row_json"))
+    return samples.select("view_name", number.alias("sample_number"), "row_json")

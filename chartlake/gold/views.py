@@ -9,25 +9,35 @@ from string import Formatter
 
 from pyspark.sql import DataFrame
 
-from chartlake.functions.quantities import finite_number
-from chartlake.functions.times import age_in, utc_date
+from chartlake.functions.quantities import DECIMAL_PATTERN
+from chartlake.functions.times import BIRTH_DATE_PATTERN, SECONDS_PER_DAY
 from chartlake.lakehouse import Lakehouse
 from chartlake.schemas import RESOURCE_TYPES
+from chartlake.session import for_each
 
 # In each text, {Patient} and its like stand for silver tables and {year} for the reporting year.
-PATIENT_DEMOGRAPHICS = f"""
+# The other fields are rules that the views share with the column functions.
+_RULES = {
+    "birth_date_pattern": BIRTH_DATE_PATTERN,
+    "decimal_pattern": DECIMAL_PATTERN,
+    "seconds_per_day": SECONDS_PER_DAY,
+}
+
+PATIENT_DEMOGRAPHICS = """
     SELECT id AS patient_id, name_family, get(name_given, 0) AS first_name, gender, birth_date,
-           {age_in("{year}", "birth_date")} AS age,
+           CASE WHEN birth_date RLIKE r'{birth_date_pattern}'
+                THEN {year} - year(try_cast(birth_date AS date)) END AS age,
            address_city, address_state, address_country
-    FROM {{Patient}}
+    FROM {Patient}
     WHERE is_current"""
 
-ENCOUNTER_SUMMARY = f"""
+ENCOUNTER_SUMMARY = """
     SELECT id AS encounter_id, status, class_code, class_display, subject_reference,
            get(split(subject_reference, '/', 3), 1) AS patient_id,
            period_start, period_end,
-           datediff({utc_date("period_end")}, {utc_date("period_start")}) AS duration_days
-    FROM {{Encounter}}
+           int(floor(unix_seconds(period_end) / {seconds_per_day})
+               - floor(unix_seconds(period_start) / {seconds_per_day})) AS duration_days
+    FROM {Encounter}
     WHERE is_current"""
 
 # Encounters, closed versions included, shrink to one row per patient before the join, so a
@@ -50,11 +60,13 @@ PATIENT_ENCOUNTER_FACTS = """
            coalesce(encounters, 0) AS total_encounters, first_encounter, last_encounter
     FROM patients LEFT JOIN visits USING (patient_id)"""
 
-OBSERVATION_SUMMARY = f"""
+OBSERVATION_SUMMARY = """
     WITH readings AS (
         SELECT code_code, code_display, value_unit, subject_reference,
-               {finite_number("value_quantity")} AS number
-        FROM {{Observation}}
+               CASE WHEN value_quantity RLIKE r'{decimal_pattern}'
+                     AND abs(try_cast(value_quantity AS double)) < double('Infinity')
+                    THEN try_cast(value_quantity AS double) END AS number
+        FROM {Observation}
         WHERE is_current AND value_quantity IS NOT NULL
     )
     SELECT code_code, code_display, value_unit,
@@ -100,10 +112,12 @@ def publish_views(
     if views is None:
         views = [view for view in VIEWS if set(resources_of(view)) <= set(lake.config.resources)]
     tables = {resource: _silver_source(lake, resource) for resource in RESOURCE_TYPES}
-    for view in views:
-        text = VIEWS[view].format(year=year or "year(current_date())", **tables)
+
+    def publish(view: str) -> None:
+        text = VIEWS[view].format(year=year or "year(current_date())", **tables, **_RULES)
         lake.spark.sql(f"CREATE OR REPLACE VIEW {lake.sql_name(view)} AS {text}")
-    return list(views)
+
+    return list(for_each(lake.spark, publish, views))
 
 
 def read_view(lake: Lakehouse, view: str) -> DataFrame:
@@ -114,7 +128,8 @@ def evaluate_view(view: str, histories: Mapping[str, DataFrame], year: int) -> D
     """A view's rows over any frames with silver columns, keyed by resource type."""
     tables = {resource: histories[resource] for resource in resources_of(view)}
     spark = next(iter(tables.values())).sparkSession
-    return spark.sql(VIEWS[view], year=year, **tables)
+    placeholders = {resource: f"{{{resource}}}" for resource in tables}
+    return spark.sql(VIEWS[view].format(year=year, **placeholders, **_RULES), **tables)
 
 
 def _silver_source(lake: Lakehouse, resource: str) -> str:

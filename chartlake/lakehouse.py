@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,14 @@ from chartlake.sources.tables import Snapshot, Table
 LAYERS = ("raw", "bronze", "silver", "gold")
 
 
+class BronzeTable(Table):
+    """A table stored by load day, with a side table for what its pages held that is unusable."""
+
+    def __init__(self, location: Location, sql_name: str | None = None):
+        super().__init__(location, ["ingestion_date"], sql_name)
+        self.quarantine = Table(location.with_suffix("_quarantine"), self.partition_by)
+
+
 class SilverTable(Table):
     """A table with its merge rules and a side table for source rows that lack a key.
 
@@ -25,7 +34,7 @@ class SilverTable(Table):
     def __init__(self, location: Location, spec: SilverSpec, sql_name: str | None = None):
         super().__init__(location, [spec.columns.is_current] if spec.versioned else [], sql_name)
         self.spec = spec
-        self.rejects = Table(Location(location.spark, f"{location.path}_rejects"))
+        self.rejects = Table(location.with_suffix("_rejects"))
 
     def current_folders(self, snapshot: Snapshot) -> list[str]:
         return snapshot.folders_in({f"{self.spec.columns.is_current}=true"})
@@ -44,11 +53,10 @@ class Lakehouse:
             catalog.create_schema(config.schema, self.root / "catalog")
         self.raw_pages = Table(self.root / "raw/pages", ["resource_type", "partition_date"])
         self.run_log = Table(self.root / "logs/runs", sql_name=self.sql_name(config.run_log_table))
-        self.stage_log = Table(self.root / "logs/stages")
-        self.quarantine = Table(self.root / "raw/quarantine", ["resource_type", "ingestion_date"])
+        self.stage_log = Table(self.root / "logs/stages", file_format="json")
 
     @classmethod
-    def sandbox(cls, spark: SparkSession, job: str | None = None, **overrides) -> Lakehouse:
+    def sandbox(cls, spark: SparkSession, job: str | None = None, **overrides: Any) -> Lakehouse:
         """An empty lakehouse in shared scratch space, for work on copies.
 
         Naming a ``job`` gives it a catalog schema of its own, ``<configured schema>_<job>``.
@@ -59,10 +67,9 @@ class Lakehouse:
     def sql_name(self, table: str) -> str | None:
         return f"{self.config.schema}.{table}" if self.config.schema else None
 
-    def bronze(self, resource: str) -> Table:
+    def bronze(self, resource: str) -> BronzeTable:
         name = resource.lower()
-        location = self.root / "bronze" / name
-        return Table(location, ["ingestion_date"], self.sql_name(f"bronze_{name}"))
+        return BronzeTable(self.root / "bronze" / name, self.sql_name(f"bronze_{name}"))
 
     def silver(self, name: str) -> SilverTable:
         """The silver table of a resource type, or any other that the configuration describes."""

@@ -1,4 +1,4 @@
-"""Small conveniences for building DataFrames from SQL expressions."""
+"""Shaping and combining DataFrames."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
@@ -9,20 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-
-def named(**expressions: str) -> list[Column]:
-    """Columns from SQL expressions, each called by its keyword."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
-
-
-def add_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns."""
-    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group by the keys and compute the measures; without keys, over all rows."""
-    return rows.groupBy(*keys).agg(*named(**measures))
+from chartlake.schemas import Columns, ddl
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -34,24 +21,30 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def conform(rows: DataFrame, columns: Columns) -> DataFrame:
+    """Exactly the given columns, in their order; those that the rows lack are null."""
+    lacking = {name: kind for name, kind in columns.items() if name not in rows.columns}
+    nulls = {name: F.lit(None).cast(kind).alias(name) for name, kind in lacking.items()}
+    return rows.select(*(nulls.get(name, name) for name in columns))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def stack(
+def union_labelled(
     tables: Mapping[str, DataFrame],
-    label: str,
     shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    label: str = "resource_type",
 ) -> DataFrame:
-    """Bring tables to one shape and union them, with each table's key in a leading column."""
+    """Bring tables to one shape and union them, with each table's name in a leading column."""
     return union_all(
-        shape(rows).drop(label).select(F.lit(name).alias(label), "*")
-        for name, rows in tables.items()
+        shape(rows).select(F.lit(name).alias(label), "*") for name, rows in tables.items()
     )
 
 
-def report(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few figures about finished jobs as a DataFrame that needs no Python worker to read."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def literal_table(spark: SparkSession, columns: Columns, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few known rows, or none, as a relation whose size the optimizer can see."""
+    schema = StructType.fromDDL(ddl(columns))
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -4,10 +4,11 @@ Every pass is written to shared storage, so a lost executor costs one pass at mo
 """
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from chartlake.operators.frames import aggregate, named, union_all
-from chartlake.operators.skew import salted_join
-from chartlake.sources.scratch import materialize, materialized
+from chartlake.operators.frames import union_all
+from chartlake.operators.skew import HotKeys, salted_join
+from chartlake.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,16 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
     which never increase the number of edges.
     """
-    links = materialize(
-        edges.toDF("a", "b")
-        .where("a != b")
-        .selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-        .distinct()
-    )
+    ordered = edges.toDF("a", "b").where("a != b").select(F.greatest("a", "b"), F.least("a", "b"))
+    links = materialize(ordered.toDF("high", "low").distinct())
     while not _are_stars(links):
-        with materialized(_large_star(links)) as shortened:
-            links = materialize(_small_star(shortened))
-    return links.selectExpr("high AS node", "low AS component")
+        # The large-star step changes only the low ends, so the high ends keep their skew.
+        links = materialize(_small_star(_large_star(links), HotKeys.of(links, ["high"])))
+    return links.toDF("node", "component")
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
@@ -36,50 +33,58 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     node has looked up its chain. A pass that settles nothing proves that only loops are left,
     because the open node nearest to a root would have been settled by it.
     """
-    open_nodes = materialize(
-        parents.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS settled")
-    )
+    start = parents.select("node", "parent", F.lit(1).cast("bigint"), F.lit(False))
+    open_nodes = materialize(start.toDF("node", "ancestor", "depth", "settled"))
+    is_settled = F.col("settled")
     settled: list[DataFrame] = []
     while True:
         progress = Observation()
-        counts = named(settled="count_if(settled)", still_open="count_if(NOT settled)")
-        jumped = _jump(open_nodes, union_all([open_nodes, *settled]))
-        advanced = materialize(jumped.observe(progress, *counts))
-        settled.append(advanced.where("settled"))
-        open_nodes = advanced.where("NOT settled")
-        if not all(progress.get.values()):
+        jumped = _jump(open_nodes, union_all([open_nodes, *settled])).observe(
+            progress, F.count_if(is_settled).alias("done"), F.count_if(~is_settled).alias("open")
+        )
+        advanced = materialize(jumped)
+        settled.append(advanced.where(is_settled))
+        open_nodes = advanced.where(~is_settled)
+        if not progress.get["done"] or not progress.get["open"]:
             break
-    return union_all([*settled, open_nodes]).selectExpr(
-        "node", "if(settled, ancestor, NULL) AS root", "if(settled, depth, NULL) AS depth"
+    return union_all([*settled, open_nodes]).select(
+        "node",
+        F.when(is_settled, F.col("ancestor")).alias("root"),
+        F.when(is_settled, F.col("depth")).alias("depth"),
     )
 
 
 def _jump(open_nodes: DataFrame, known: DataFrame) -> DataFrame:
     """Move each node to its ancestor's ancestor. An ancestor that has none is a root."""
-    above = known.selectExpr("node AS ancestor", "struct(ancestor, depth, settled) AS up")
-    return salted_join(open_nodes, above, ["ancestor"], "left").selectExpr(
+    above = known.select("node", F.struct("ancestor", "depth", "settled")).toDF("ancestor", "up")
+    return salted_join(open_nodes, above, ["ancestor"], "left").select(
         "node",
-        "coalesce(up.ancestor, ancestor) AS ancestor",
-        "depth + coalesce(up.depth, 0) AS depth",
-        "coalesce(up.settled, true) AS settled",
+        F.coalesce("up.ancestor", "ancestor").alias("ancestor"),
+        (F.col("depth") + F.coalesce("up.depth", F.lit(0))).alias("depth"),
+        F.coalesce("up.settled", F.lit(True)).alias("settled"),
     )
 
 
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("target"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Reattach each node's greater neighbours to its least neighbour."""
-    least = aggregate(links, ["high"], target="min(low)").withColumnRenamed("high", "low")
-    joined = salted_join(links, least, ["low"], "left")
-    return joined.selectExpr("high", "coalesce(target, low) AS low")
+    joined = salted_join(links, _least_neighbours(links).toDF("low", "target"), ["low"], "left")
+    return joined.select("high", F.coalesce("target", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    joined = salted_join(links, aggregate(links, ["high"], target="min(low)"), ["high"])
-    return joined.selectExpr("if(low = target, high, low) AS high", "target AS low").distinct()
+    joined = salted_join(links, _least_neighbours(links), ["high"], hot=hot)
+    moved = F.when(F.col("low") == F.col("target"), F.col("high")).otherwise(F.col("low"))
+    return joined.select(moved, "target").toDF("high", "low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = aggregate(ends, ["node"], degree="count(*)", has_lesser="bool_or(is_high)")
-    return degrees.where("has_lesser AND degree > 1").isEmpty()
+    ends = links.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
+    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.min("end").alias("end"))
+    (unsettled,) = nodes.agg(F.count_if((F.col("end") == 0) & (F.col("degree") > 1))).first()
+    return not unsettled

@@ -2,26 +2,51 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import functions as F
 
-from chartlake.operators.frames import aggregate
+from chartlake.operators.membership import having_keys, key_bytes
+from chartlake.operators.skew import fits_one_task
+from chartlake.sources.scratch import materialize
 
 
-def latest(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str] | None = None,
-    **measures: str,
-) -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest ``order``; nulls rank lowest.
 
-    It is an aggregate, so each task passes on one row per key however many copies it read.
-    ``columns`` limits the result to the keys and these; ``measures`` adds further aggregates.
+    Spark applies the rank limit in every task before the shuffle (a partial ``WindowGroupLimit``),
+    so each task passes on one row per key, however many copies of a hot key it read.
     """
-    output = rows.columns if columns is None else [*keys, *columns]
-    carried = dict.fromkeys(name for name in (*order, *output) if name not in keys)
-    fields = ", ".join(f"`{name}`" for name in carried)
-    winners = aggregate(rows, keys, _winner=f"max(struct({fields}))", **measures)
-    picked = (name if name in keys else f"_winner.{name}" for name in output)
-    return winners.select(*picked, *measures)
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where("_rank = 1").drop("_rank")
+
+
+def latest_values(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The non-null keys and a few ``columns`` of ``latest``, where ``order`` ends in a wide column.
+
+    That column, such as a whole JSON document, is most of a table but decides only between rows
+    that tie in all else. So winners are chosen without it, and it is read only for the keys whose
+    tied rows disagree on the wanted columns; usually there are none.
+    """
+    if fits_one_task(rows):
+        return latest(rows, keys, order).select(*keys, *columns)
+
+    # The leaders with the greatest and the least digest are the same if all leaders agree.
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    leaders = rows.groupBy(*keys).agg(
+        F.max(F.struct(*order[:-1], digest.alias("digest"), F.struct(*columns).alias("values"))),
+        F.max(F.struct(*order[:-1], F.bitwise_not(digest).alias("digest"))),
+    )
+    is_tied = F.col("high.digest") != F.bitwise_not("low.digest")
+    judged = leaders.toDF(*keys, "high", "low").select(
+        *keys, "high.values.*", is_tied.alias("_is_tied")
+    )
+    ties = Observation()
+    winners = materialize(judged.observe(ties, key_bytes(keys, F.col("_is_tied")).alias("size")))
+    if not ties.get["size"]:
+        return winners.drop("_is_tied")
+    tied = having_keys(rows, winners.where("_is_tied").select(*keys), ties.get["size"])
+    decided = materialize(latest(tied, keys, order).select(*keys, *columns))
+    return winners.where("NOT _is_tied").drop("_is_tied").unionByName(decided)

@@ -7,12 +7,14 @@ come from the table's ``SilverSpec``.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from chartlake.config import SilverSpec
 from chartlake.functions.times import utc_text
-from chartlake.operators.frames import add_columns, aggregate
-from chartlake.operators.skew import flag_keys
+from chartlake.operators.membership import flag_keys
+
+HASH_SEPARATOR = "||"
 
 
 def hashed_columns(rows: DataFrame, requested: Sequence[str]) -> list[str]:
@@ -23,83 +25,103 @@ def hashed_columns(rows: DataFrame, requested: Sequence[str]) -> list[str]:
     return present
 
 
-def with_record_hash(
-    rows: DataFrame, requested: Sequence[str], name: str = "record_hash"
-) -> DataFrame:
-    """Add the MD5 of the requested columns joined by ``||``, skipping nulls and absent columns.
+def record_hash(rows: DataFrame, requested: Sequence[str]) -> Column:
+    """The MD5 of the requested columns joined by ``||``, skipping nulls and absent columns.
 
     Skipping nulls keeps the hash equal to those of existing histories. It also hides a value
     that moves into an empty neighbouring column; ``SilverSpec.exact_compare`` sees that.
     """
     kinds = dict(rows.dtypes)
     texts = (
-        utc_text(f"`{column}`") if kinds[column] == "timestamp" else f"cast(`{column}` AS string)"
-        for column in hashed_columns(rows, requested)
+        utc_text(name) if kinds[name] == "timestamp" else F.col(name).cast("string")
+        for name in hashed_columns(rows, requested)
     )
-    return add_columns(rows, **{name: f"md5(concat_ws('||', {', '.join(texts)}))"})
+    return F.md5(F.concat_ws(HASH_SEPARATOR, *texts))
 
 
 def hashed(rows: DataFrame, spec: SilverSpec) -> DataFrame:
     """The rows with the table's record hash; rows that bring one along keep it."""
     if spec.columns.record_hash in rows.columns:
         return rows
-    return with_record_hash(rows, spec.tracked, spec.columns.record_hash)
+    return rows.withColumn(spec.columns.record_hash, record_hash(rows, spec.tracked))
 
 
 def classify(
     source: DataFrame, current: DataFrame, spec: SilverSpec, with_absent: bool = False
 ) -> DataFrame:
-    """Add ``change_type`` and ``current_rows`` to a source that has one row per key.
+    """Add the record hash, ``change_type`` and ``current_rows`` to a source's rows.
 
     A key is ``new`` without current rows, ``changed`` if any of them differs from the source,
     and else ``unchanged``. ``with_absent`` adds the keys that only the table has as ``absent``.
     Of the table, only one narrow row per key and task is shuffled.
     """
     source, current = hashed(source, spec), hashed(current, spec)
-    if spec.exact_compare:
-        compared = hashed_columns(source, spec.tracked)
-    else:
-        compared = [spec.columns.record_hash]
-    state = f"struct({', '.join(compared)})"
-    stored = aggregate(
-        current.where(spec.has_key),
-        spec.keys,
-        _least=f"min({state})",
-        _greatest=f"max({state})",
-        current_rows="count(*)",
+    state = _compared_state(source, spec)
+    stored = (
+        current.where(spec.has_key)
+        .groupBy(*spec.keys)
+        .agg(
+            F.when(F.min(state) == F.max(state), F.max(state)).alias("_shared_state"),
+            F.count("*").alias("current_rows"),
+        )
     )
-    paired = add_columns(source, _state=state).join(
+    paired = source.withColumn("_state", state).join(
         stored, list(spec.keys), "full" if with_absent else "left"
     )
-    return add_columns(
-        paired,
-        change_type="""
-            CASE WHEN current_rows IS NULL THEN 'new'
-                 WHEN _state IS NULL THEN 'absent'
-                 WHEN _state = _least AND _state = _greatest THEN 'unchanged'
-                 ELSE 'changed' END""",
-        current_rows="coalesce(current_rows, 0)",
-    ).drop("_state", "_least", "_greatest")
-
-
-def open_versions(rows: DataFrame, spec: SilverSpec, day: date) -> DataFrame:
+    change_type = (
+        F.when(F.isnull("current_rows"), "new")
+        .when(F.isnull("_state"), "absent")
+        .when(F.col("_state") == F.col("_shared_state"), "unchanged")
+        .otherwise("changed")
+    )
+    outcome = {"change_type": change_type, "current_rows": F.coalesce("current_rows", F.lit(0))}
+    return paired.withColumns(outcome).drop("_state", "_shared_state")
+
+
+def classify_days(daily: DataFrame, current: DataFrame, spec: SilverSpec, day: str) -> DataFrame:
+    """``classify`` for one row per key and ``day``, each as if the earlier days were merged.
+
+    A merge leaves a key's current rows in the state of its source row, so only a key's first day
+    is compared with the table, and every other with the day before.
+    """
+    by_day = Window.partitionBy(*spec.keys).orderBy(day)
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    state = _compared_state(daily, spec)
+    change_type = (
+        F.when(F.lag(day).over(by_day).isNull(), F.col("change_type"))
+        .when(state == F.lag(state).over(by_day), "unchanged")
+        .otherwise("changed")
+    )
+    was_replaced = F.bool_or(F.col("change_type") != "unchanged").over(earlier)
+    return (
+        classify(daily, current, spec)
+        .withColumn("change_type", change_type)
+        .withColumn("current_rows", F.when(was_replaced, 1).otherwise(F.col("current_rows")))
+    )
+
+
+def open_versions(rows: DataFrame, spec: SilverSpec, day: date | Column) -> DataFrame:
     """The rows as current versions that start on ``day``."""
     names = spec.columns
     tracking = {
-        names.is_current: "true",
-        names.valid_from: f"DATE '{day}'",
-        names.valid_to: "cast(NULL AS date)",
+        names.is_current: F.lit(True),
+        names.valid_from: F.lit(day).cast("date"),
+        names.valid_to: F.lit(None).cast("date"),
     }
-    return add_columns(hashed(rows, spec), **tracking)
+    return hashed(rows, spec).withColumns(tracking)
 
 
 def close_versions(
-    current: DataFrame, keys: DataFrame, spec: SilverSpec, day: date, size: int | None = None
+    stored: DataFrame, keys: DataFrame, spec: SilverSpec, day: date, size: int | None = None
 ) -> DataFrame:
-    """All of ``current``, with the rows of the given distinct keys closed on ``day``."""
+    """All of ``stored``, with the current rows of the given distinct keys closed on ``day``."""
     names = spec.columns
-    tracking = {names.is_current: "NOT _ends", names.valid_to: f"if(_ends, DATE '{day}', NULL)"}
-    return add_columns(flag_keys(current, keys, "_ends", size), **tracking).drop("_ends")
+    ends = F.col("_is_replaced") & F.col(names.is_current)
+    tracking = {
+        names.is_current: F.col(names.is_current) & ~ends,
+        names.valid_to: F.when(ends, day).otherwise(F.col(names.valid_to)),
+    }
+    return flag_keys(stored, keys, "_is_replaced", size).withColumns(tracking).drop("_is_replaced")
 
 
 def versions_from_days(daily: DataFrame, spec: SilverSpec, day: str) -> DataFrame:
@@ -108,14 +130,24 @@ def versions_from_days(daily: DataFrame, spec: SilverSpec, day: str) -> DataFram
     A key has one row per calendar day at most, so its window stays small however hot it is.
     """
     names = spec.columns
-    daily = hashed(daily, spec)
-    compared = hashed_columns(daily, spec.tracked) if spec.exact_compare else [names.record_hash]
-    state = f"struct({', '.join(compared)})"
-    by_day = f"OVER (PARTITION BY {', '.join(spec.keys)} ORDER BY {day})"
-    openers = add_columns(daily, _opens=f"NOT ({state} <=> lag({state}) {by_day})").where("_opens")
+    by_day = Window.partitionBy(*spec.keys).orderBy(day)
+    state = _compared_state(daily, spec)
+    confirms = state.eqNullSafe(F.lag(state).over(by_day))
+    openers = hashed(daily, spec).withColumn("_confirms", confirms).where("NOT _confirms")
+    next_day = F.lead(day).over(by_day)
     tracking = {
-        names.is_current: f"lead({day}) {by_day} IS NULL",
-        names.valid_from: f"cast({day} AS date)",
-        names.valid_to: f"cast(lead({day}) {by_day} AS date)",
+        names.is_current: next_day.isNull(),
+        names.valid_from: F.col(day).cast("date"),
+        names.valid_to: next_day.cast("date"),
     }
-    return add_columns(openers.drop("_opens"), **tracking)
+    return openers.drop("_confirms").withColumns(tracking)
+
+
+def _compared_state(rows: DataFrame, spec: SilverSpec) -> Column:
+    """What two rows of a key are compared by.
+
+    The record hash is folded into a number, which Spark aggregates without sorting the table.
+    """
+    if spec.exact_compare:
+        return F.struct(*hashed_columns(rows, spec.tracked))
+    return F.xxhash64(spec.columns.record_hash)

@@ -1,13 +1,12 @@
-"""Ordered window functions for groups that may be too large for one task."""
+"""Numbering rows and looking at their neighbours in groups too large for one task."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.operators.frames import add_columns, aggregate
-from chartlake.operators.skew import has_hot_key
+from chartlake.operators.skew import HotKeys
 from chartlake.sources.scratch import materialize
 
 
@@ -15,65 +14,73 @@ from chartlake.sources.scratch import materialize
 class Walk:
     """What to compute while walking each group of ``keys`` in ascending ``order``.
 
-    The mappings go from a new column's name to a SQL expression:
+    ``number`` and ``size`` name new columns for a row's place, from 1, and its group's row count.
+    The mappings go from the name of a new column to that of an existing one:
 
-    * ``totals``: its sum up to and including the row, so ``"1"`` numbers the rows;
+    * ``totals``: its sum up to and including the row;
     * ``before`` and ``after``: its nearest non-null value in an earlier or a later row.
 
-    ``size`` names a column for the number of rows in the group. Rows that tie in the order come
-    in any sequence.
+    Rows that tie in the order come in any sequence.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
+    number: str | None = None
+    size: str | None = None
     totals: Mapping[str, str] = field(default_factory=dict)
     before: Mapping[str, str] = field(default_factory=dict)
     after: Mapping[str, str] = field(default_factory=dict)
-    size: str | None = None
 
-    def over(self, rows: DataFrame, hot: bool | None = None) -> DataFrame:
-        """Add the columns, with a plain window unless some key is hot.
+    def over(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """Add the columns: in slices for hot keys, with a plain window for all others.
 
-        Pass ``hot`` if that is known, or cheaper to find out on the table behind ``rows``.
+        Pass ``hot`` if it is cheaper to measure on the table behind ``rows``.
         """
-        if hot is None:
-            hot = has_hot_key(rows, self.keys)
-        return self._in_slices(rows) if hot else self._in_window(rows, self.keys)
-
-    def _in_window(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        group = f"PARTITION BY {', '.join(partition_by)}" if partition_by else ""
-        ordered = f"{group} ORDER BY {', '.join(self.order)}"
-        so_far = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-        columns = {self.size: f"count(*) OVER ({group})"} if self.size else {}
-        for name, value in self.totals.items():
-            columns[name] = f"sum(coalesce({value}, 0)) OVER ({so_far})"
-        for name, value in self.before.items():
-            columns[name] = f"lag({value}) IGNORE NULLS OVER ({ordered})"
-        for name, value in self.after.items():
-            columns[name] = f"lead({value}) IGNORE NULLS OVER ({ordered})"
-        return add_columns(rows, **columns)
-
-    def _in_slices(self, rows: DataFrame) -> DataFrame:
+        hot = HotKeys.of(rows, self.keys) if hot is None else hot
+        if not hot:
+            return self._in_windows(rows, self.keys)
+        ordinary = self._in_windows(rows.where(~hot.is_hot), self.keys)
+        return ordinary.unionByName(self.in_slices(rows.where(hot.is_hot)))
+
+    def in_slices(self, rows: DataFrame) -> DataFrame:
         """Cut the sorted rows into even slices, walk each, and carry values across the cuts.
 
         The slices are written down, because range boundaries come from a sample and would
         differ between the two reads. The input partition lets a cut fall between equal rows.
         """
-        spread = add_columns(rows, _origin="spark_partition_id()").repartitionByRange(
-            *self.keys, *self.order, "_origin"
+        spread = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
+            *self.keys, *self.order, "_slice"
         )
-        sliced = materialize(add_columns(spread.drop("_origin"), _slice="spark_partition_id()"))
-        piece = f"struct({', '.join([*self.keys, '_slice'])})"
-        walked = add_columns(self._in_window(sliced, [*self.keys, "_slice"]), _piece=piece)
-        carried = add_columns(self._carried(sliced), _piece=piece).drop(*self.keys, "_slice")
-
-        mended = {name: f"{name} + coalesce(_sum_{name} - _own_{name}, 0)" for name in self.totals}
+        sliced = materialize(spread.withColumn("_slice", F.spark_partition_id()))
+        piece = F.struct(*self.keys, "_slice")
+        walked = self._in_windows(sliced, [*self.keys, "_slice"]).withColumn("_piece", piece)
+        carried = self._carried(sliced).select(piece.alias("_piece"), "_carried")
+
+        mended = {
+            name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))
+            for name in filter(None, (self.number, self.size, *self.totals))
+        }
         for name in (*self.before, *self.after):
-            mended[name] = f"coalesce({name}, _near_{name})"
-        if self.size:
-            mended[self.size] = f"coalesce(_group_rows, {self.size})"
+            mended[name] = F.coalesce(name, f"_carried.{name}")
         joined = walked.join(F.broadcast(carried), "_piece", "left")
-        return add_columns(joined, **mended).select(*rows.columns, *mended)
+        return joined.withColumns(mended).drop("_piece", "_slice", "_carried")
+
+    def _in_windows(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        ordered = Window.partitionBy(*partition_by).orderBy(*self.order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        added = {}
+        if self.number:
+            added[self.number] = F.row_number().over(ordered).cast("bigint")
+        if self.size:
+            added[self.size] = F.count("*").over(whole)
+        for name, column in self.totals.items():
+            added[name] = F.sum(F.coalesce(column, F.lit(0))).over(so_far)
+        for name, column in self.before.items():
+            added[name] = _nearest("lag", column).over(ordered)
+        for name, column in self.after.items():
+            added[name] = _nearest("lead", column).over(ordered)
+        return rows.withColumns(added)
 
     def _carried(self, sliced: DataFrame) -> DataFrame:
         """What the other slices of a group contribute to each of its slices.
@@ -81,19 +88,34 @@ class Walk:
         Only the first and the last group of a slice can continue elsewhere, so the result has
         at most two rows per slice, whatever the size of the data.
         """
-        position = f"struct({', '.join(self.order)})"
-        own = {f"_own_{name}": f"sum(coalesce({value}, 0))" for name, value in self.totals.items()}
-        for pick, wanted in (("max_by", self.before), ("min_by", self.after)):
-            for name, value in wanted.items():
-                own[f"_own_{name}"] = f"{pick}({value}, if(({value}) IS NULL, NULL, {position}))"
-        pieces = aggregate(sliced, [*self.keys, "_slice"], _rows="count(*)", **own)
-        across = Walk(
-            self.keys,
-            ["_slice"],
-            totals={f"_sum_{name}": f"_own_{name}" for name in self.totals},
-            before={f"_near_{name}": f"_own_{name}" for name in self.before},
-            after={f"_near_{name}": f"_own_{name}" for name in self.after},
-        )
-        group = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
-        sized = add_columns(pieces, _group_rows=f"sum(_rows) OVER ({group})")
-        return across.over(sized.where("_group_rows > _rows"), hot=False)
+        position = F.struct(*self.order)
+        own = [F.sum(column).alias(name) for name, column in self.totals.items()]
+        for pick, wanted in ((F.max_by, self.before), (F.min_by, self.after)):
+            for name, column in wanted.items():
+                own.append(pick(column, F.when(F.isnotnull(column), position)).alias(name))
+        pieces = sliced.groupBy(*self.keys, "_slice").agg(F.count("*").alias("_rows"), *own)
+
+        ordered = Window.partitionBy(*self.keys).orderBy("_slice")
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        elsewhere = F.sum("_rows").over(whole) - F.col("_rows")
+        carried = [F.sum(name).over(earlier).alias(name) for name in self.totals]
+        carried += [_nearest("lag", name).over(ordered).alias(name) for name in self.before]
+        carried += [_nearest("lead", name).over(ordered).alias(name) for name in self.after]
+        if self.number:
+            carried.append(F.sum("_rows").over(earlier).alias(self.number))
+        if self.size:
+            carried.append(elsewhere.alias(self.size))
+        summed = pieces.withColumns({"_carried": F.struct(*carried), "_elsewhere": elsewhere})
+        return summed.where("_elsewhere > 0")
+
+
+def first_rows(rows: DataFrame, order: Sequence[str | Column], count: int, number: str) -> DataFrame:
+    """The first ``count`` rows in an order, numbered from 1. Each task passes on that many."""
+    top = rows.orderBy(*order).limit(count)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias(number), "*")
+
+
+def _nearest(direction: str, column: str) -> Column:
+    """PySpark's ``lag`` and ``lead`` lack the option to skip nulls."""
+    return F.expr(f"{direction}(`{column}`) IGNORE NULLS")

@@ -1,33 +1,64 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Finding keys that hold a large share of the rows, and joining in spite of them."""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.frames import add_columns, aggregate
+from chartlake.operators.frames import literal_table
 from chartlake.session import task_count
 
+# Spark reads input of up to this size in one task, so no key can make a later task heavier.
+ONE_TASK_BYTES = 4 * 1024 * 1024
+
 # A key with no more rows than this is never worth splitting.
 HOT_KEY_ROWS = 20_000
 
-# At most this many keys are salted, each over at most this many tasks. A key beyond the heaviest
-# thousand holds under a thousandth of the rows and is joined unsalted.
-MAX_SALTED_KEYS = 1_000
-MAX_SALTS = 2_000
+# Keys are counted in this many hash buckets, so a task sends a bounded number of counters.
+BUCKETS = 16_384
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the files behind the rows are so small that measuring them costs more than it saves.
+
+    No job runs for this. Input of unknown size counts as large.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return sum(sizes) <= ONE_TASK_BYTES
+
 
-# A key list is broadcast only if it was measured to be at most this large.
-BROADCAST_BYTES = 64 * 1024 * 1024
+@dataclass(frozen=True)
+class HotKeys:
+    """The hash buckets of ``keys`` that exceed one task's fair share, with the tasks each needs."""
 
-# Number of 64-bit words in the bit set that stands in for a key list too large to broadcast.
-SIEVE_WORDS = 4 * 1024 * 1024
+    keys: Sequence[str]
+    tasks: Mapping[int, int]
 
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Count the rows per bucket, reading only the key columns."""
+        if fits_one_task(rows):
+            return cls(keys, {})
+        shares = min(task_count(rows.sparkSession), BUCKETS // 4)
+        counts = rows.select(_bucket(keys).alias("bucket")).rollup("bucket").count()
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has more rows than one task's fair share. Reads only the key columns."""
-    sizes = aggregate(_rows_per_key(rows, keys), [], largest="max(_rows)", total="sum(_rows)")
-    largest, total = sizes.first()
-    return bool(total) and largest > max(HOT_KEY_ROWS, total / task_count(rows.sparkSession))
+        # The total comes first, and fewer than ``shares`` buckets can exceed one share of it.
+        heaviest = dict(counts.orderBy(F.desc("count")).limit(shares + 1).collect())
+        fair_share = max(HOT_KEY_ROWS, heaviest.pop(None, 0) / shares)
+        needs = {bucket: math.ceil(size / fair_share) for bucket, size in heaviest.items()}
+        return cls(keys, {bucket: tasks for bucket, tasks in needs.items() if tasks > 1})
+
+    def __bool__(self) -> bool:
+        return bool(self.tasks)
+
+    @property
+    def is_hot(self) -> Column:
+        return _bucket(self.keys).isin(*self.tasks)
 
 
 def salted_join(
@@ -35,82 +66,32 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    sized_by: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner or left join of possibly skewed ``rows`` to a lookup with few rows per key.
 
     The rows of a hot key are spread over many tasks and its lookup rows are copied to each.
-    Hot keys are counted in ``rows``, or in ``sized_by`` if a cheaper frame has the same skew.
+    Pass ``hot`` if it is cheaper to measure on another frame with the same skew.
     """
-    salts = f"cast(least(ceil(_rows / {HOT_KEY_ROWS}), {MAX_SALTS}) AS int)"
-    hot_keys = (
-        _rows_per_key(rows if sized_by is None else sized_by, keys)
-        .where(f"_rows > {HOT_KEY_ROWS}")
-        .orderBy(F.desc("_rows"), "_key_hash")
-        .limit(MAX_SALTED_KEYS)
-        .selectExpr("_key_hash", f"{salts} AS _salts")
-    )
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        hashed = add_columns(side, _key_hash=_key_hash(keys))
-        marked = hashed.join(F.broadcast(hot_keys), "_key_hash", "left")
-        return add_columns(marked, _salt=salt).drop("_key_hash", "_salts")
-
-    # The input partition as salt separates even identical rows and is the same on a retry.
-    spread = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
-    copied = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    hot = HotKeys.of(rows, keys) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+
+    # Salts land on tasks at random, so several per task are needed to fill the tasks evenly.
+    salts = [(bucket, 4 * tasks) for bucket, tasks in hot.tasks.items()]
+    per_bucket = literal_table(rows.sparkSession, {"_bucket": "int", "_salts": "int"}, salts)
+    salt_count = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        bucketed = side.withColumn("_bucket", _bucket(keys))
+        marked = bucketed.join(F.broadcast(per_bucket), "_bucket", "left")
+        return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
+
+    # Content and input partition are the same on a retry, and they separate even equal rows.
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salt_count))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def key_bytes(keys: Sequence[str], where: str = "true") -> str:
-    """SQL aggregate for the memory that the keys would take in a broadcast hash table."""
-    lengths = " + ".join(f"coalesce(octet_length(cast({key} AS string)), 0) + 32" for key in keys)
-    return f"coalesce(sum(if({where}, 2 * ({lengths}), 0)), 0)"
-
-
-def flag_keys(rows: DataFrame, wanted: DataFrame, flag: str, size: int | None = None) -> DataFrame:
-    """Add a column that tells whether a row's key is among the distinct keys in ``wanted``.
-
-    It is meant for a wide table and far fewer keys, and avoids shuffling the table. Keys that
-    fit are broadcast. Otherwise a bit set of fixed size rules out most rows where they lie, and
-    only the rest are joined. ``size`` is ``key_bytes`` of ``wanted`` if the caller knows it.
-    """
-    keys = wanted.columns
-    if size is None:
-        size = aggregate(wanted, [], size=key_bytes(keys)).first()["size"]
-    marks = add_columns(wanted, **{flag: "true"})
-    if size <= BROADCAST_BYTES:
-        marked = rows.join(F.broadcast(marks), keys, "left")
-    else:
-        ruled_out, possible = _sieve(rows, wanted)
-        joined = salted_join(possible, marks, keys, "left")
-        marked = joined.unionByName(add_columns(ruled_out, **{flag: "false"}))
-    return marked.select(*rows.columns, F.expr(f"coalesce({flag}, false) AS {flag}"))
-
-
-def having_keys(rows: DataFrame, wanted: DataFrame, size: int | None = None) -> DataFrame:
-    """The rows whose key is among the distinct keys in ``wanted``; see ``flag_keys``."""
-    return flag_keys(rows, wanted, "_wanted", size).where("_wanted").drop("_wanted")
-
-
-def _sieve(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose key is certainly not wanted and those whose key may be."""
-    key_hash = _key_hash(wanted.columns)
-    bits = (f"shiftleft(1L, cast(shiftright({key_hash}, {at}) & 63 AS int))" for at in (40, 50))
-    place = {"_word": f"pmod({key_hash}, {SIEVE_WORDS})", "_bits": " | ".join(bits)}
-    words = aggregate(add_columns(wanted, **place), ["_word"], _set="bit_or(_bits)")
-    probed = add_columns(rows, **place).join(F.broadcast(words), "_word", "left")
-    may_match = "(coalesce(_set, 0) & _bits) = _bits"
-    return (
-        probed.where(f"NOT ({may_match})").select(*rows.columns),
-        probed.where(may_match).select(*rows.columns),
-    )
-
-
-def _rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    hashes = rows.selectExpr(f"{_key_hash(keys)} AS _key_hash")
-    return aggregate(hashes, ["_key_hash"], _rows="count(*)")
-
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})" if keys else "0L"
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")

@@ -1,14 +1,14 @@
 """Joins along time, as one sorted walk instead of a comparison of all pairs."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from chartlake.operators.frames import add_columns, aggregate
 from chartlake.operators.latest import latest
 from chartlake.operators.sequences import Walk
-
-_FOREVER = "DATE '9999-12-31'"
+from chartlake.operators.skew import HotKeys
 
 
 def as_of_join(
@@ -18,7 +18,7 @@ def as_of_join(
     time: str,
     state: str,
     forward: bool = False,
-    hot: bool | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each event the ``state`` of its key with the greatest time at or before its own.
 
@@ -26,13 +26,17 @@ def as_of_join(
     one row per key and time. An event without key, time or matching state gets null. For
     ``hot``, see ``Walk.over``.
     """
-    placed = f"{key} IS NOT NULL AND {time} IS NOT NULL"
-    changes = states.where(placed).selectExpr(key, time, f"{state} AS _state", "false AS _is_event")
-    timeline = add_columns(events, _is_event="true").unionByName(changes, allowMissingColumns=True)
+    is_placed = F.isnotnull(key) & F.isnotnull(time)
+    changes = states.where(is_placed).select(
+        key, time, F.col(state).alias("_state"), F.lit(False).alias("_is_event")
+    )
+    timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
+        changes, allowMissingColumns=True
+    )
     nearest = {"after" if forward else "before": {"_nearest": "_state"}}
     walked = Walk([key], [time, "_is_event"], **nearest).over(timeline, hot)
-    matched = add_columns(walked.where("_is_event"), **{state: f"if({placed}, _nearest, NULL)"})
-    return matched.select(*events.columns, state)
+    matched = F.when(is_placed, F.col("_nearest"))
+    return walked.where("_is_event").select(*events.columns, matched.alias(state))
 
 
 def validity_timeline(
@@ -42,30 +46,25 @@ def validity_timeline(
 
     Returns the key, ``day`` and ``version``: ``valid_from`` and the ``columns`` of the version
     that holds from that day on, all null in a gap. Among valid versions the one that started
-    last holds, then the greatest ``tie_break``. Each step leaves a key one row per pair of
+    last holds, then the greatest ``tie_break``. The first step leaves a key one row per pair of
     calendar days at most, however many versions it has.
     """
-    spans = add_columns(versions, _until=f"coalesce(valid_to, {_FOREVER})").where(
-        f"{key} IS NOT NULL AND _until > valid_from"
+    forever = F.lit(date.max)
+    spans = versions.withColumn("_until", F.coalesce("valid_to", forever)).where(
+        F.isnotnull(key) & (F.col("_until") > F.col("valid_from"))
     )
-    distinct = latest(spans, [key, "valid_from", "_until"], tie_break, [*tie_break, *columns])
-
-    # Of the versions that start on one day, a weaker one only shows if it outlasts all stronger.
-    stronger = (
-        f"PARTITION BY {key}, valid_from ORDER BY struct({', '.join(tie_break)}) DESC"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
-    visible = add_columns(distinct, _covered=f"max(_until) OVER ({stronger})").where(
-        "_covered IS NULL OR _until > _covered"
+    strongest_first = Window.partitionBy(key).orderBy(*map(F.desc, ["valid_from", *tie_break]))
+    ranked = latest(spans, [key, "valid_from", "_until"], tie_break).withColumn(
+        "_place", F.row_number().over(strongest_first)
     )
+    span = F.struct("_place", "_until", "valid_from", *columns)
+    per_key = ranked.groupBy(key).agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
-    # So the latest start wins, and within one start the earliest end.
-    span = f"struct(-unix_date(valid_from) AS _rank, _until, valid_from, {', '.join(columns)})"
-    per_key = aggregate(visible, [key], spans=f"sort_array(collect_list({span}))")
-    days = f"array_remove(array_union(spans.valid_from, spans._until), {_FOREVER})"
-    holder = "get(filter(spans, s -> s.valid_from <= day AND day < s._until), 0)"
-    changes = per_key.selectExpr(
-        key, f"inline(transform({days}, day -> named_struct('day', day, 'holder', {holder})))"
-    )
-    fields = ", ".join(f"holder.{name} AS {name}" for name in ("valid_from", *columns))
-    return changes.selectExpr(key, "day", f"struct({fields}) AS version")
+    def change_on(day: Column) -> Column:
+        valid = F.filter("spans", lambda span: (span.valid_from <= day) & (day < span["_until"]))
+        return F.struct(day.alias("day"), F.get(valid, 0).alias("holder"))
+
+    days = F.array_remove(F.array_union("spans.valid_from", "spans._until"), forever)
+    changes = per_key.select(key, F.inline(F.transform(days, change_on)))
+    version = F.struct(*(F.col("holder")[name].alias(name) for name in ("valid_from", *columns)))
+    return changes.select(key, "day", version.alias("version"))

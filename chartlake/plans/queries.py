@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.gold.views import read_view
 from chartlake.lakehouse import Lakehouse
-from chartlake.plans.refresh import Refresh, Stage, refresh
+from chartlake.plans.refresh import Refresh
 from chartlake.plans.setup import describe_tables, reset_tables
-from chartlake.silver.queries import import_histories
+from chartlake.plans.stage_log import Stage
 from chartlake.sources.extracts import Extracts
 
 REFRESH_DAY = date(2025, 6, 22)
@@ -18,8 +18,8 @@ BUILD_DAY = date(2025, 6, 25)
 def setup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a lakehouse to nine empty tables typed like the extracts, and list their columns."""
     lake, data = Lakehouse.sandbox(spark, "setup"), Extracts(spark, data_dir)
-    bronze = {name: data.schema_of(f"{name.lower()}_loads") for name in lake.config.resources}
-    reset_tables(lake, bronze, data.schema_of("run_log"))
+    bronze = {name: data.stored_columns(f"{name.lower()}_loads") for name in lake.config.resources}
+    reset_tables(lake, bronze, data.stored_columns("run_log"))
     return describe_tables(lake)
 
 
@@ -28,7 +28,7 @@ def full_build_from_responses(
 ) -> DataFrame:
     """Build all layers from the API responses and return the patient encounter facts."""
     lake = Lakehouse.sandbox(spark, "full_build")
-    refresh(lake, day, responses=Extracts(spark, data_dir).api_responses())
+    Refresh(lake, day, responses=Extracts(spark, data_dir).api_responses()).run()
     return read_view(lake, "gold_patient_encounter_facts")
 
 
@@ -37,8 +37,7 @@ def daily_refresh_from_pages(
 ) -> DataFrame:
     """Merge the landed pages into the existing histories and return the condition analysis."""
     lake, data = Lakehouse.sandbox(spark, "daily_refresh"), Extracts(spark, data_dir)
-    import_histories(lake, data)
-    refresh(lake, day, landed=data.landed_pages())
+    Refresh(lake, day, landed=data.landed_pages(), histories=data.histories()).run()
     return read_view(lake, "gold_condition_analysis")
 
 
@@ -50,11 +49,11 @@ def refresh_resume_after_stop(
     The second attempt shares nothing with the first but the configuration and what is stored.
     """
     lake, responses = Lakehouse.sandbox(spark), Extracts(spark, data_dir).api_responses()
-    for stage in Refresh(lake, day, responses=responses).stages():
+    for stage in Refresh(lake, day, responses).stages():
         if stage == Stage("silver", "Encounter"):
             break
 
     reopened = Lakehouse(spark, lake.config)
-    refresh(reopened, day, responses=responses)
+    Refresh(reopened, day, responses).run()
     stages = reopened.stage_log.read()
     return stages.select("layer", "resource", "status", "attempt", "record_count")

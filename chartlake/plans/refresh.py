@@ -7,146 +7,108 @@ reads only the days from its first new one on, not everything that was ever land
 
 import logging
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.bronze.load import Mode, load_pages
 from chartlake.gold.views import publish_views
 from chartlake.lakehouse import Lakehouse
-from chartlake.operators.frames import aggregate, report
 from chartlake.plans.setup import ensure_tables
+from chartlake.plans.stage_log import Outcome, Stage, StageLog
 from chartlake.raw.ingestion import land_responses
-from chartlake.silver.merge import MergeStats, merge
+from chartlake.session import for_each
+from chartlake.silver.merge import MergeStats, PreparedMerge, prepare_merge
 from chartlake.sources.tables import Batch
 
 log = logging.getLogger(__name__)
 
-STAGE_LOG = (
-    "run_name string, layer string, resource string, status string, attempt int, "
-    "record_count bigint, first_day string"
-)
 
+@dataclass
+class Refresh:
+    """One attempt to bring all layers up to date, from API ``responses`` or ``landed`` pages.
 
-class Stage(NamedTuple):
-    layer: str
-    resource: str
-
-
-class Outcome(NamedTuple):
-    """How many records a stage handled, and the earliest day that the next stage must read."""
-
-    record_count: int = 0
-    first_day: str | None = None
-
-
-def refresh(
-    lake: Lakehouse,
-    day: date,
-    *,
-    responses: DataFrame | None = None,
-    landed: DataFrame | None = None,
-    name: str | None = None,
-) -> dict[str, MergeStats]:
-    """Bring all layers up to date from API ``responses`` or from pages that have ``landed``.
-
-    New versions are dated ``day``. Calling again with the same ``name``, by default the day,
-    resumes that run. Returns the figures of the merges that this call made.
+    New versions are dated ``day``. Another attempt with the same ``name``, by default the day,
+    resumes the run. A first run can take over ``histories`` that were kept elsewhere.
     """
-    run = Refresh(lake, day, responses=responses, landed=landed, name=name)
-    for stage in run.stages():
-        log.info("run %s finished %s %s", run.name, *stage)
-    return run.merges
 
+    lake: Lakehouse
+    day: date
+    responses: DataFrame | None = None
+    landed: DataFrame | None = None
+    histories: Mapping[str, DataFrame] = field(default_factory=dict)
+    name: str | None = None
 
-class Refresh:
-    """One attempt at a run. Use it instead of ``refresh`` to act between stages."""
-
-    def __init__(
-        self,
-        lake: Lakehouse,
-        day: date,
-        *,
-        responses: DataFrame | None = None,
-        landed: DataFrame | None = None,
-        name: str | None = None,
-    ):
-        if (responses is None) == (landed is None):
+    def __post_init__(self) -> None:
+        if (self.responses is None) == (self.landed is None):
             raise ValueError("give either responses or landed pages")
-        self.lake, self.day, self.name = lake, day, name or day.isoformat()
-        self.responses, self.landed = responses, landed
+        self.name = self.name or self.day.isoformat()
         self.merges: dict[str, MergeStats] = {}
-        logged = []
-        if lake.stage_log.exists():
-            logged = lake.stage_log.read().where(F.col("run_name") == self.name).collect()
-        self.attempt = 1 + max((row.attempt for row in logged), default=0)
-        self.finished = {
-            Stage(row.layer, row.resource): Outcome(row.record_count, row.first_day)
-            for row in logged
-        }
+        self._batch = Batch(f"run {self.name}")
+        self._stage_log = StageLog(self.lake.stage_log, self.name)
+
+    def run(self) -> dict[str, MergeStats]:
+        """Do all open stages. Returns the figures of the merges that this attempt made."""
+        for stage in self.stages():
+            log.info("run %s finished %s %s", self.name, *stage)
+        return self.merges
 
     def stages(self) -> Iterator[Stage]:
         """Do the open stages in order, yielding each once it is stored and logged.
 
-        Raw and bronze handle all resource types in one pass over their input; silver merges
-        one table after the other. The views are published last.
+        Raw and bronze handle all resource types in one pass over their input. The silver merges
+        are written side by side and take effect one after the other. The views come last.
         """
         ensure_tables(self.lake)
         if self.responses is not None and (resources := self._open("raw")):
-            yield from self._log("raw", self._land(resources))
+            yield from self._finish("raw", self._land(resources))
         if resources := self._open("bronze"):
-            yield from self._log("bronze", self._flatten(resources))
-        for resource in self._open("silver"):
-            yield from self._log("silver", {resource: self._merge(resource)})
+            yield from self._finish("bronze", self._flatten(resources))
+        merges = for_each(self.lake.spark, self._prepare_merge, self._open("silver"))
+        for resource, prepared in merges.items():
+            self.merges[resource] = prepared.publish(self._batch)
+            yield from self._finish("silver", {resource: Outcome(prepared.stats.source_records)})
         if self.lake.config.schema:
             publish_views(self.lake)
 
     def _open(self, layer: str) -> list[str]:
-        resources = self.lake.config.resources
-        return [resource for resource in resources if Stage(layer, resource) not in self.finished]
+        finished = self._stage_log.finished
+        return [name for name in self.lake.config.resources if Stage(layer, name) not in finished]
+
+    def _finish(self, layer: str, outcomes: Mapping[str, Outcome]) -> list[Stage]:
+        stages = {Stage(layer, resource): outcome for resource, outcome in outcomes.items()}
+        self._stage_log.record(stages)
+        return list(stages)
 
     def _land(self, resources: list[str]) -> dict[str, Outcome]:
-        stored = land_responses(self.lake, self.responses, Batch(f"run {self.name}"))
-        per_type = aggregate(
-            stored, ["resource_type"], entries="sum(entry_count)", first_day="min(partition_date)"
-        )
+        stored = land_responses(self.lake, self.responses, self._batch)
+        per_type = stored.groupBy("resource_type").agg(F.sum("entry_count"), F.min("partition_date"))
         landed = {resource: Outcome(*figures) for resource, *figures in per_type.collect()}
         return {resource: landed.get(resource, Outcome()) for resource in resources}
 
     def _flatten(self, resources: list[str]) -> dict[str, Outcome]:
         pages = self.landed
         if pages is None:
-            new_days = (
-                f"resource_type = '{name}' AND {self._since('raw', name, 'partition_date')}"
-                for name in resources
-            )
-            pages = self.lake.raw_pages.read().where(" OR ".join(new_days))
+            is_new = F.lit(False)
+            for resource in resources:
+                since = self._since(Stage("raw", resource), "partition_date")
+                is_new |= (F.col("resource_type") == resource) & since
+            pages = self.lake.raw_pages.read().where(is_new)
         loaded = load_pages(self.lake, pages, resources, Mode.REPLACE_DAYS)
         return {
             resource: Outcome(load.row_count, min(load.days, default=None))
             for resource, load in loaded.items()
         }
 
-    def _merge(self, resource: str) -> Outcome:
-        new_days = self._since("bronze", resource, "ingestion_date")
-        loads = self.lake.bronze(resource).read().where(new_days)
-        self.merges[resource] = merge(self.lake.silver(resource), loads, self.day)
-        return Outcome(self.merges[resource].source_records)
+    def _prepare_merge(self, resource: str) -> PreparedMerge:
+        since = self._since(Stage("bronze", resource), "ingestion_date")
+        loads = self.lake.bronze(resource).read().where(since)
+        table = self.lake.silver(resource)
+        history = None if table.snapshot().holds(self._batch) else self.histories.get(resource)
+        return prepare_merge(table, loads, self.day, history)
 
-    def _since(self, layer: str, resource: str, column: str) -> str:
+    def _since(self, earlier: Stage, day_column: str) -> Column:
         """Later days are read too, so that a late day cannot bring old values back."""
-        first_day = self.finished[Stage(layer, resource)].first_day
-        return f"{column} >= '{first_day}'" if first_day else "false"
-
-    def _log(self, layer: str, outcomes: Mapping[str, Outcome]) -> list[Stage]:
-        stages = {Stage(layer, resource): outcome for resource, outcome in outcomes.items()}
-        rows = [
-            (self.name, *stage, "SUCCESS", self.attempt, *outcome)
-            for stage, outcome in stages.items()
-        ]
-        entries = report(self.lake.spark, rows, STAGE_LOG).coalesce(1)
-        self.lake.stage_log.append(entries.selectExpr("*", "current_timestamp() AS logged_at"))
-        self.finished.update(stages)
-        return list(stages)
+        return F.col(day_column) >= self._stage_log.finished[earlier].first_day

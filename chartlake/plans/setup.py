@@ -1,59 +1,75 @@
-"""Creating, resetting and listing the tables of a lakehouse."""
+"""Creating, resetting, listing and compacting the tables of a lakehouse."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from chartlake import schemas
 from chartlake.lakehouse import LAYERS, Lakehouse
-from chartlake.operators.frames import aggregate, stack
+from chartlake.operators.frames import literal_table, union_labelled
+from chartlake.schemas import RESOURCE_TYPES, RUN_LOG, Columns, bronze_columns
+from chartlake.session import for_each
 from chartlake.sources import catalog
 from chartlake.sources.tables import Table
 
-_BRONZE = {resource: schemas.bronze_schema(resource) for resource in schemas.RESOURCE_TYPES}
+_BRONZE = {resource: bronze_columns(resource) for resource in RESOURCE_TYPES}
+_LISTING = {"table_name": "string", "column_name": "string", "data_type": "string"}
 
 
 def ensure_tables(lake: Lakehouse) -> None:
     """Create the folders and tables that are missing, and name all tables in the catalog."""
-    _make_folders(lake)
-    for table, columns in _declared_tables(lake, _BRONZE, schemas.RUN_LOG):
+    declared = _declared_tables(lake, _BRONZE, RUN_LOG)
+
+    def ensure(table: Table) -> None:
         snapshot = table.snapshot()
         if snapshot.columns:
             table.register(snapshot)
         else:
-            table.create(columns)
+            table.create(declared[table])
+
+    _make_folders(lake)
+    for_each(lake.spark, ensure, declared)
 
 
 def reset_tables(
-    lake: Lakehouse, bronze: Mapping[str, str] = _BRONZE, run_log: str = schemas.RUN_LOG
+    lake: Lakehouse, bronze: Mapping[str, Columns] = _BRONZE, run_log: Columns = RUN_LOG
 ) -> None:
-    """Drop the bronze and silver tables and the run log, and create them empty from these DDLs.
+    """Drop the bronze and silver tables and the run log, and create them empty with these columns.
 
-    The stage log is emptied with them, as the work it records is gone. Raw pages stay, so the
-    tables can be rebuilt, and no data file is deleted.
+    Their side tables and the stage log are emptied too, as the work they record is gone. Raw
+    pages stay, so the tables can be rebuilt, and no data file is deleted.
     """
-    _make_folders(lake)
-    for table, columns in _declared_tables(lake, bronze, run_log):
+    declared = _declared_tables(lake, bronze, run_log)
+    for table in _side_tables(lake):
+        if columns := table.snapshot().columns:
+            declared[table] = columns
+
+    def reset(table: Table) -> None:
         if table.sql_name:
             catalog.drop(lake.spark, table.sql_name)
-        table.create(columns)
-    if lake.stage_log.exists():
-        lake.stage_log.create(lake.stage_log.snapshot().columns)
+        table.create(declared[table])
+
+    _make_folders(lake)
+    for_each(lake.spark, reset, declared)
 
 
 def describe_tables(lake: Lakehouse) -> DataFrame:
     """Each table that the catalog lists in the schema, with its columns and its row count."""
-
-    def describe(rows: DataFrame) -> DataFrame:
-        columns = ", ".join(f"'{name}', '{kind}'" for name, kind in rows.dtypes)
-        return aggregate(rows, [], row_count="count(*)").selectExpr(
-            f"explode(map({columns})) AS (column_name, data_type)", "row_count"
-        )
-
     names = catalog.table_names(lake.spark, lake.config.schema)
     tables = {name: lake.spark.table(lake.sql_name(name)) for name in names}
-    return stack(tables, "table_name", describe)
+    columns = [(name, *column) for name, rows in tables.items() for column in rows.dtypes]
+    counts = (
+        union_labelled(tables, lambda rows: rows.select(), "table_name")
+        .groupBy("table_name")
+        .agg(F.count("*").alias("row_count"))
+    )
+    return literal_table(lake.spark, _LISTING, columns).join(counts, "table_name", "left").fillna(0)
+
+
+def compact_tables(lake: Lakehouse) -> int:
+    """Gather the small files that daily merges and streams leave. Returns the rows rewritten."""
+    tables = [*_declared_tables(lake, _BRONZE, RUN_LOG), *_side_tables(lake)]
+    return sum(for_each(lake.spark, Table.compact, tables).values())
 
 
 def _make_folders(lake: Lakehouse) -> None:
@@ -62,22 +78,21 @@ def _make_folders(lake: Lakehouse) -> None:
 
 
 def _declared_tables(
-    lake: Lakehouse, bronze: Mapping[str, str], run_log: str
-) -> list[tuple[Table, dict[str, str]]]:
-    declared = [(lake.run_log, _columns(run_log))]
+    lake: Lakehouse, bronze: Mapping[str, Columns], run_log: Columns
+) -> dict[Table, Columns]:
+    declared = {lake.run_log: run_log}
     for resource in lake.config.resources:
-        columns, silver = _columns(bronze[resource]), lake.silver(resource)
-        names = silver.spec.columns
-        tracking = {
-            names.record_hash: "string",
-            names.is_current: "boolean",
-            names.valid_from: "date",
-            names.valid_to: "date",
-        }
-        declared.append((lake.bronze(resource), columns))
-        declared.append((silver, columns | tracking if silver.spec.versioned else columns))
+        silver = lake.silver(resource)
+        tracking = silver.spec.columns.types if silver.spec.versioned else {}
+        declared[lake.bronze(resource)] = bronze[resource]
+        declared[silver] = bronze[resource] | tracking
     return declared
 
 
-def _columns(schema: str) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+def _side_tables(lake: Lakehouse) -> list[Table]:
+    resources = lake.config.resources
+    return [
+        lake.stage_log,
+        *(lake.bronze(resource).quarantine for resource in resources),
+        *(lake.silver(resource).rejects for resource in resources),
+    ]

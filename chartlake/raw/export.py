@@ -3,29 +3,31 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chartlake.config import Paging
-from chartlake.operators.frames import add_columns, aggregate, stack
-from chartlake.operators.sequences import Walk
+from chartlake.operators.frames import conform, union_labelled
+from chartlake.operators.latest import latest
+from chartlake.operators.sequences import Walk, first_rows
 from chartlake.raw.pages import with_entries
+from chartlake.schemas import LANDED_PAGES
 from chartlake.sources.location import Location
 from chartlake.sources.tables import Table
-from chartlake.versions import current_ids, current_records
+from chartlake.versions import COUNTS_AS_CURRENT, VERSION_ORDER, current_ids
 
-_PAGE_NUMBER = r"""cast(regexp_extract(bundle, r'"id":"page-(\d+)"', 1) AS bigint)"""
+_BUNDLE = '{"resourceType":"Bundle","id":"page-%d","type":"collection","entry":[%s]}'
 
 
 def first_pages(history: DataFrame, paging: Paging) -> DataFrame:
     """The current ids that one ingestion run would get, in id order, with their place."""
     size = paging.page_size
-    first_ids = current_ids(history).orderBy("id").limit(size * paging.max_pages)
-    ordered = aggregate(first_ids, [], ids="sort_array(collect_list(id))")
-    return ordered.selectExpr("posexplode(ids) AS (number, id)").selectExpr(
+    index = F.col("place") - 1
+    return first_rows(current_ids(history), ["id"], size * paging.max_pages, "place").select(
         "id",
-        f"cast(number DIV {size} AS int) + 1 AS page_number",
-        f"number - number % {size} AS page_offset",
-        f"number % {size} AS entry_index",
+        ((index / size).cast("int") + 1).alias("page_number"),
+        (index - index % size).alias("page_offset"),
+        (index % size).alias("entry_index"),
     )
 
 
@@ -34,28 +36,18 @@ def bundle_pages(histories: Mapping[str, DataFrame], page_size: int) -> DataFram
 
     Only the ids go through the global sort; the JSON joins them afterwards.
     """
-    numbering = Walk(["resource_type"], ["id"], totals={"number": "1"})
-    numbers = numbering.over(stack(histories, "resource_type", current_ids), hot=True)
-    records = stack(histories, "resource_type", lambda rows: current_records(rows, "raw_json"))
-    located = "to_json(named_struct('fullUrl', concat(resource_type, '/', id)))"
-
-    # JSON allows line breaks only between tokens, where a space means the same.
-    one_line = r"replace(replace(raw_json, '\n', ' '), '\r', ' ')"
-    entries = add_columns(
-        records.join(numbers, ["resource_type", "id"]),
-        page_number=f"(number - 1) DIV {page_size} + 1",
-        entry=f"""concat(trim(TRAILING '}}' FROM {located}), ',"resource":', {one_line}, '}}')""",
+    key = ["resource_type", "id"]
+    current = union_labelled(
+        histories, lambda rows: rows.where(COUNTS_AS_CURRENT).select("id", *VERSION_ORDER)
     )
-    pages = aggregate(
-        entries,
-        ["resource_type", "page_number"],
-        entries="array_join(sort_array(collect_list(struct(number, entry))).entry, ',')",
-    )
-    return pages.selectExpr(
-        "resource_type",
-        """concat('{"resourceType":"Bundle","id":"page-', page_number,
-                  '","type":"collection","entry":[', entries, ']}') AS bundle""",
+    places = Walk(["resource_type"], ["id"], number="place").in_slices(
+        current.select(*key).distinct()
     )
+    entries = latest(current, key, VERSION_ORDER).join(places, key)
+    in_order = F.sort_array(F.collect_list(F.struct("place", _entry_text().alias("text"))))
+    pages = entries.groupBy("resource_type", F.ceil(F.col("place") / page_size).alias("number"))
+    bundle = F.format_string(_BUNDLE, "number", F.array_join("entries.text", ","))
+    return pages.agg(in_order.alias("entries")).select("resource_type", bundle.alias("bundle"))
 
 
 def export_table(location: Location) -> Table:
@@ -66,24 +58,34 @@ def export_table(location: Location) -> Table:
 def export_manifest(bundles: DataFrame) -> DataFrame:
     """Number, size and id range of each exported page."""
     first_id, last_id = (
-        f"substr(try_element_at(entries, {end}).fullUrl, length(resource_type) + 2)"
+        F.substr(F.try_element_at("entries.fullUrl", F.lit(end)), F.length("resource_type") + 2)
         for end in (1, -1)
     )
-    return with_entries(bundles, "bundle").selectExpr(
+    return with_entries(bundles, "bundle").select(
         "resource_type",
-        f"{_PAGE_NUMBER} AS page_number",
+        _page_number().alias("page_number"),
         "entry_count",
-        f"{first_id} AS first_id",
-        f"{last_id} AS last_id",
+        first_id.alias("first_id"),
+        last_id.alias("last_id"),
     )
 
 
 def as_landed(bundles: DataFrame, day: date) -> DataFrame:
     """Exported pages as if they had landed on ``day``, ready for the bronze load."""
-    return bundles.selectExpr(
-        f"""concat('export/raw/', lower(resource_type), '/{day}/page_', {_PAGE_NUMBER}, '.json')
-            AS file_path""",
-        "bundle AS content",
-        "cast(NULL AS string) AS api_url",
-        "cast(NULL AS timestamp) AS extraction_timestamp",
+    path = F.format_string(
+        f"export/raw/%s/{day}/page_%d.json", F.lower("resource_type"), _page_number()
     )
+    return conform(bundles.select(path, "bundle").toDF("file_path", "content"), LANDED_PAGES)
+
+
+def _entry_text() -> Column:
+    """A resource as a bundle entry. JSON has line breaks only where a space means the same."""
+    address = F.to_json(F.struct(F.concat_ws("/", "resource_type", "id").alias("fullUrl")))
+    one_line = F.col("raw_json")
+    for line_break in ("\n", "\r"):
+        one_line = F.replace(one_line, F.lit(line_break), F.lit(" "))
+    return F.concat(F.rtrim(address, F.lit("}")), F.lit(',"resource":'), one_line, F.lit("}"))
+
+
+def _page_number() -> Column:
+    return F.regexp_extract("bundle", r'"id":"page-(\d+)"', 1).cast("bigint")

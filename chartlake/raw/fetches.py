@@ -6,82 +6,86 @@ that is absent, failed or empty; of several answers to one offset, the last coun
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from chartlake.config import Paging
 from chartlake.functions.times import utc_date, utc_digits
-from chartlake.operators.frames import add_columns, aggregate
 from chartlake.operators.latest import latest
 from chartlake.raw.pages import with_entries
 
-FETCH = ("site_id", "run_id", "resource_type")
+RUN = ("site_id", "run_id")
+FETCH = (*RUN, "resource_type")
 
 
-def judge_fetches(responses: DataFrame, paging: Paging) -> DataFrame:
-    """One row per fetch: how far it got, why it stopped and which responses it ``accepted``.
+def judge_pages(responses: DataFrame, paging: Paging) -> DataFrame:
+    """One row per fetch and page: its last response, its ``failure`` and if it ``is_accepted``.
 
-    Bodies are judged where they are read and never shuffled. Retries collapse before the pages
-    of a fetch meet, so a fetch is at most ``max_pages`` small values. ``run_ended_at`` is the
-    time of the last response of the whole run.
+    Responses to offsets that are no page share a row with a null ``page_number``. Bodies are
+    judged where they are read and never shuffled, and retries collapse before the pages of a run
+    meet. ``run_ended_at`` is the time of the last response of the whole run.
     """
-    size, limit = paging.page_size, paging.max_pages
-    is_page = f"page_offset % {size} = 0 AND page_offset BETWEEN 0 AND {size * (limit - 1)}"
-    numbered = add_columns(
-        responses, page_number=f"if({is_page}, cast(page_offset DIV {size} AS int) + 1, NULL)"
+    offset, status = F.col("page_offset"), F.col("http_status")
+    last_offset = paging.page_size * (paging.max_pages - 1)
+    is_page = offset.between(0, last_offset) & (offset % paging.page_size == 0)
+    page_number = F.when(is_page, (offset / paging.page_size).cast("int") + 1)
+    failure = (
+        F.when(status.isNull(), "timeout")
+        .when(status != 200, "http_error")
+        .when(~F.col("is_readable"), "bad_json")
+        .when(F.col("entry_count") == 0, "no_entries")
     )
-    judged = add_columns(
-        with_entries(numbered, "if(http_status = 200 AND page_number IS NOT NULL, body, NULL)"),
-        failure="""
-            CASE WHEN http_status IS NULL THEN 'timeout'
-                 WHEN http_status != 200 THEN 'http_error'
-                 WHEN NOT is_readable THEN 'bad_json'
-                 WHEN entry_count = 0 THEN 'no_entries' END""",
+    pages = (
+        with_entries(responses, F.when(is_page & (status == 200), F.col("body")))
+        .groupBy(*FETCH, page_number.alias("page_number"))
+        .agg(
+            F.max(F.struct("response_id", failure.alias("failure"), "entry_count")).alias("last"),
+            F.count("*").alias("responses"),
+            F.max("received_at").alias("ended_at"),
+        )
     )
-    pages = latest(
-        judged,
-        [*FETCH, "page_number"],
-        ["response_id"],
-        ["response_id", "failure", "entry_count"],
-        responses="count(*)",
-        ended_at="max(received_at)",
-    )
-    answer = "struct(page_number, struct(page_number, response_id, failure, entry_count))"
-    fetches = aggregate(
-        pages,
-        FETCH,
-        answers=f"map_from_entries(collect_list(if(page_number IS NULL, NULL, {answer})))",
-        responses="sum(responses)",
-        ended_at="max(ended_at)",
-    )
-    walked = fetches.selectExpr(
-        "*",
-        f"transform(sequence(1, {limit}), n -> try_element_at(answers, n)) AS slots",
-        """array_append(transform(slots, page -> if(page IS NULL, 'absent', page.failure)),
-                        'max_pages') AS stops""",
-        "array_position(transform(stops, stop -> stop IS NOT NULL), true) - 1 AS reached",
-    )
-    return walked.selectExpr(
+
+    # A page is accepted if it and all pages before it are there and sound.
+    is_sound = F.isnotnull("page_number") & F.isnull("last.failure")
+    sound_so_far = F.count_if(is_sound).over(Window.partitionBy(*FETCH).orderBy("page_number"))
+    return pages.repartition(*RUN).select(
         *FETCH,
-        "cast(reached AS int) AS pages_fetched",
-        "slice(slots, 1, pages_fetched) AS accepted",
-        "aggregate(accepted, 0L, (total, page) -> total + page.entry_count) AS entries_fetched",
-        "get(stops, pages_fetched) AS stop_reason",
+        "page_number",
+        "last.*",
         "responses",
-        "max(ended_at) OVER (PARTITION BY site_id, run_id) AS run_ended_at",
+        sound_so_far.eqNullSafe(F.col("page_number")).alias("is_accepted"),
+        F.max("ended_at").over(Window.partitionBy(*RUN)).alias("run_ended_at"),
     )
 
 
-def accepted_pages(fetches: DataFrame) -> DataFrame:
+def outcomes(judged: DataFrame, paging: Paging) -> DataFrame:
+    """One row per fetch: how far it got and why it stopped."""
+    is_accepted = F.col("is_accepted")
+    refusal = F.when(F.isnotnull("page_number") & ~is_accepted, F.struct("page_number", "failure"))
+    fetched, first_refusal = F.count_if(is_accepted), F.min(refusal)
+    stop_reason = (
+        F.when(fetched == paging.max_pages, "max_pages")
+        .when(first_refusal["page_number"] == fetched + 1, first_refusal["failure"])
+        .otherwise("absent")
+    )
+    return judged.groupBy(*FETCH).agg(
+        fetched.cast("int").alias("pages_fetched"),
+        F.sum(F.when(is_accepted, F.col("entry_count")).otherwise(0)).alias("entries_fetched"),
+        stop_reason.alias("stop_reason"),
+        F.sum("responses").alias("responses"),
+    )
+
+
+def accepted_pages(judged: DataFrame) -> DataFrame:
     """The accepted responses with their place in the raw folders; the later run wins a place."""
-    placed = fetches.selectExpr(
-        *FETCH,
-        f"cast({utc_date('run_ended_at')} AS string) AS partition_date",
-        "inline(accepted)",
-    ).selectExpr(
-        """concat('site_', site_id, '/raw/', lower(resource_type), '/', partition_date,
-                  '/page_', page_number, '.json') AS file_path""",
+    day = utc_date("run_ended_at").cast("string")
+    path = F.format_string(
+        "site_%d/raw/%s/%s/page_%d.json", "site_id", F.lower("resource_type"), day, "page_number"
+    )
+    placed = judged.where("is_accepted").select(
+        path.alias("file_path"),
         *FETCH,
-        "partition_date",
+        day.alias("partition_date"),
         "page_number",
         "response_id",
         "entry_count",
@@ -93,21 +97,20 @@ def newest_per_path(pages: DataFrame) -> DataFrame:
     return latest(pages, ["file_path"], ["run_id", "response_id"])
 
 
-def run_log_rows(fetches: DataFrame, resources: Sequence[str]) -> DataFrame:
+def run_log_rows(judged: DataFrame, resources: Sequence[str]) -> DataFrame:
     """One log row per run and resource type, with 0 entries for a type that was not fetched."""
-    runs = aggregate(
-        fetches,
-        ["site_id", "run_id"],
-        logged_at="max(run_ended_at)",
-        entries="map_from_entries(collect_list(struct(resource_type, entries_fetched)))",
+    accepted_type = F.when(F.col("is_accepted"), F.col("resource_type"))
+    totals = (
+        F.sum(F.when(accepted_type == resource, F.col("entry_count")).otherwise(0)).alias(resource)
+        for resource in resources
     )
-    listed = ", ".join(f"'{resource}'" for resource in resources)
-    return runs.selectExpr("*", f"explode(array({listed})) AS resource").selectExpr(
-        f"concat('raw_', resource, '_', {utc_digits('logged_at')}) AS log_id",
-        "'raw_ingestion' AS job_name",
+    runs = judged.groupBy(*RUN).agg(F.max("run_ended_at").alias("logged_at"), *totals)
+    return runs.unpivot("logged_at", list(resources), "resource", "entries").select(
+        F.concat_ws("_", F.lit("raw"), "resource", utc_digits("logged_at")).alias("log_id"),
+        F.lit("raw_ingestion").alias("job_name"),
         "resource",
-        "'raw' AS layer",
+        F.lit("raw").alias("layer"),
         "logged_at",
-        "'SUCCESS' AS status",
-        "cast(coalesce(try_element_at(entries, resource), 0) AS int) AS record_count",
+        F.lit("SUCCESS").alias("status"),
+        F.col("entries").cast("int").alias("record_count"),
     )

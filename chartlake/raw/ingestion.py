@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.lakehouse import Lakehouse
-from chartlake.raw.fetches import accepted_pages, judge_fetches, newest_per_path, run_log_rows
+from chartlake.raw.fetches import accepted_pages, judge_pages, newest_per_path, run_log_rows
 from chartlake.session import side_by_side
 from chartlake.sources.scratch import materialized
 from chartlake.sources.tables import Batch, Table
@@ -19,20 +19,25 @@ def land_responses(lake: Lakehouse, responses: DataFrame, batch: Batch | None =
     """Store the accepted pages and append the run log. Returns the touched days' stored pages.
 
     Landing the same responses again leaves the same pages. It logs them again, unless both
-    calls name the same ``batch``.
+    calls name the same ``batch``. A run is logged only once its pages are stored.
     """
     resources = lake.config.resources
-    bodies = responses.selectExpr(
-        "response_id", "api_url", "received_at AS extraction_timestamp", "body AS content"
+    bodies = responses.select(
+        "run_id",
+        "response_id",
+        "api_url",
+        F.col("received_at").alias("extraction_timestamp"),
+        F.col("body").alias("content"),
     )
-    with materialized(judge_fetches(responses, lake.config.paging)) as fetches:
-        wanted = fetches.where(F.col("resource_type").isin(*resources))
-        pages = accepted_pages(wanted).join(bodies, "response_id")
-        writes = [
+    with materialized(judge_pages(responses, lake.config.paging)) as judged:
+        wanted = judged.where(F.col("resource_type").isin(*resources))
+        pages = accepted_pages(wanted).join(bodies, ["run_id", "response_id"])
+        stored, log_rows = side_by_side(
+            lake.spark,
             partial(_store_pages, lake.raw_pages, pages),
-            partial(lake.run_log.append, run_log_rows(fetches, resources), batch),
-        ]
-        stored, _ = side_by_side(lake.spark, writes)
+            partial(lake.run_log.stage, run_log_rows(judged, resources)),
+        )
+    lake.run_log.publish(lake.run_log.snapshot(), [log_rows], batch=batch)
     return stored
 
 

@@ -7,10 +7,10 @@ A page is a JSON bundle, ``{"entry": [{"resource": {...}}, ...]}``, that lies at
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.frames import add_columns, aggregate, compute_once
+from chartlake.operators.frames import compute_once
 from chartlake.schemas import RESOURCE_TYPES
 
 _STRICT_JSON = {
@@ -19,8 +19,12 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "broken",
 }
 
+_LINEAGE = ("file_path", "resource_type", "ingestion_date", "api_url", "extraction_timestamp")
 
-def with_entries(rows: DataFrame, text: str, entry_fields: str = "fullUrl: string") -> DataFrame:
+
+def with_entries(
+    rows: DataFrame, text: str | Column, entry_fields: str = "fullUrl: string"
+) -> DataFrame:
     """Parse a page's text and add ``is_readable``, ``entry_count`` and ``entries``.
 
     Readable means that the whole text is one well-formed JSON object; if not, the count is null.
@@ -28,43 +32,43 @@ def with_entries(rows: DataFrame, text: str, entry_fields: str = "fullUrl: strin
     parser ignores whatever follows the first value, so the text is parsed inside an envelope
     whose last field is reached only if the page ends where its text does.
     """
-    enveloped = F.expr(f"""concat('{{"pages":[', {text}, '],"complete":true}}')""")
-    schema = (
-        f"pages array<struct<entry: array<struct<{entry_fields}>>>>, complete boolean, broken string"
-    )
+    enveloped = F.concat(F.lit('{"pages":['), text, F.lit('],"complete":true}'))
+    page_type = f"struct<entry: array<struct<{entry_fields}>>>"
+    schema = f"pages array<{page_type}>, complete boolean, broken string"
     parsed = compute_once(rows, "_parsed", F.from_json(enveloped, schema, _STRICT_JSON))
-    page = "get(_parsed.pages, 0)"
-    readable = (
-        "coalesce(_parsed.broken IS NULL AND _parsed.complete"
-        f" AND array_size(_parsed.pages) = 1 AND {page} IS NOT NULL, false)"
+    is_whole = F.expr("_parsed.broken IS NULL AND _parsed.complete AND size(_parsed.pages) = 1")
+    page = F.when(is_whole, F.get("_parsed.pages", 0))
+    is_readable, entries = page.isNotNull(), page["entry"]
+    return parsed.select(
+        *rows.columns,
+        is_readable.alias("is_readable"),
+        F.when(is_readable, F.zeroifnull(F.array_size(entries))).alias("entry_count"),
+        entries.alias("entries"),
     )
-    return add_columns(
-        parsed,
-        is_readable=readable,
-        entry_count=f"if({readable}, coalesce(array_size({page}.entry), 0), NULL)",
-        entries=f"if({readable}, {page}.entry, NULL)",
-    ).drop("_parsed")
 
 
 def page_files(landed: DataFrame, resources: Sequence[str] = RESOURCE_TYPES) -> DataFrame:
     """The files that lie where pages belong, with their folder's type and ``ingestion_date``."""
     folders = "|".join(resource.lower() for resource in resources)
-    pattern = rf"^[^/]+/raw/({folders})/\d{{4}}-\d\d-\d\d/[^/]+\.json\z"
-    return add_columns(
-        landed.where(f"file_path RLIKE r'{pattern}'"),
-        resource_type="initcap(split_part(file_path, '/', 3))",
-        ingestion_date="split_part(file_path, '/', 4)",
+    pattern = rf"^[^/]+/raw/({folders})/(\d{{4}}-\d\d-\d\d)/[^/]+\.json\z"
+    return landed.where(F.col("file_path").rlike(pattern)).select(
+        "file_path",
+        F.initcap(F.regexp_extract("file_path", pattern, 1)).alias("resource_type"),
+        F.regexp_extract("file_path", pattern, 2).alias("ingestion_date"),
+        "api_url",
+        "extraction_timestamp",
+        "content",
     )
 
 
 def page_manifest(landed: DataFrame) -> DataFrame:
     """One row per page file: where it belongs, where it came from and how much it holds."""
-    number = r"regexp_extract(file_path, r'/page_(\d{1,9})\.json\z', 1)"
-    return with_entries(page_files(landed), "content").selectExpr(
+    number = F.regexp_extract("file_path", r"/page_(\d{1,9})\.json\z", 1)
+    return with_entries(page_files(landed), "content").select(
         "file_path",
         "resource_type",
-        "ingestion_date AS partition_date",
-        f"try_cast({number} AS int) AS page_number",
+        F.col("ingestion_date").alias("partition_date"),
+        number.try_cast("int").alias("page_number"),
         "api_url",
         "extraction_timestamp",
         "is_readable",
@@ -72,56 +76,78 @@ def page_manifest(landed: DataFrame) -> DataFrame:
     )
 
 
-def page_entries(landed: DataFrame, resources: Sequence[str] = RESOURCE_TYPES) -> DataFrame:
-    """One row per entry, with its page's lineage, its ``id`` and its resource as ``raw_json``.
+def page_records(
+    landed: DataFrame, fields: str, resources: Sequence[str] = RESOURCE_TYPES
+) -> DataFrame:
+    """One row per page, with some ``fields`` of the resources of its folder's type as ``records``.
+
+    It parses each page once, which is all that a job needs that does not keep ``raw_json``.
+    """
+    entry = f"resource: struct<resourceType: string, {fields}>"
+    pages = with_entries(page_files(landed, resources), "content", entry)
+    own = F.filter("entries.resource", lambda doc: doc.resourceType == F.col("resource_type"))
+    return pages.select(*_LINEAGE, "is_readable", "entry_count", own.alias("records"))
+
+
+def page_entries(
+    landed: DataFrame, fields: str = "id: string", resources: Sequence[str] = RESOURCE_TYPES
+) -> DataFrame:
+    """One row per entry or broken page, with the resource as ``raw_json`` and as parsed ``doc``.
 
-    A page without entries, readable or not, gives one row with a null ``entry_index``.
-    ``is_record`` marks the resources of their folder's type. ``reason`` says what is wrong with
-    a row, if anything, and ``rejected_text`` then holds the text at fault.
+    ``fields`` are those to parse and must include the id. ``is_record`` marks the resources of
+    their folder's type. ``reason`` says what is wrong with a row, if anything, and
+    ``rejected_text`` then holds the text at fault.
     """
     pages = with_entries(page_files(landed, resources), "content", "resource: string")
-    entry_texts = "from_json(content, 'entry array<string>').entry"
-    lineage = ["file_path", "resource_type", "ingestion_date", "api_url", "extraction_timestamp"]
-    exploded = pages.selectExpr(
-        *lineage,
+    entries = pages.withColumn("leftovers", _leftovers()).select(
+        *_LINEAGE,
         "is_readable",
-        "entries",
-        f"""CASE WHEN NOT is_readable THEN array(content)
-                 WHEN exists(entries, e -> e.resource IS NULL)
-                 THEN zip_with(entries, {entry_texts}, (e, t) -> if(e.resource IS NULL, t, NULL))
-            END AS leftovers""",
-    ).selectExpr("*", "posexplode_outer(entries.resource) AS (entry_index, raw_json)")
-    headed = compute_once(
-        exploded, "header", F.from_json("raw_json", "resourceType string, id string")
+        "leftovers",
+        F.posexplode_outer("entries.resource").alias("entry_index", "raw_json"),
     )
-    return headed.selectExpr(
-        *lineage,
-        "is_readable",
+    parsed = compute_once(
+        entries.where("entry_index IS NOT NULL OR NOT is_readable"),
+        "doc",
+        F.from_json("raw_json", f"struct<resourceType: string, {fields}>"),
+    )
+    is_record = F.col("doc.resourceType").eqNullSafe(F.col("resource_type"))
+    reason = (
+        F.when(~F.col("is_readable"), "corrupt_page")
+        .when(F.isnull("raw_json"), "no_resource")
+        .when(~is_record, "wrong_type")
+        .when(F.isnull("doc.id"), "missing_id")
+    )
+    text = F.coalesce("raw_json", F.get("leftovers", F.zeroifnull("entry_index")))
+    return parsed.select(
+        *_LINEAGE,
         "entry_index",
-        "header.id AS id",
+        "doc.id",
         "raw_json",
-        "header.resourceType <=> resource_type AS is_record",
-        """CASE WHEN NOT is_readable THEN 'corrupt_page'
-                WHEN entry_index IS NULL THEN NULL
-                WHEN raw_json IS NULL THEN 'no_resource'
-                WHEN NOT (header.resourceType <=> resource_type) THEN 'wrong_type'
-                WHEN header.id IS NULL THEN 'missing_id' END AS reason""",
-        """if(reason IS NULL, NULL, coalesce(raw_json, get(leftovers, coalesce(entry_index, 0))))
-           AS rejected_text""",
+        "doc",
+        is_record.alias("is_record"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), text).alias("rejected_text"),
     )
 
 
-# Holds for exactly one row per page of ``page_entries``.
-FIRST_ROW_OF_PAGE = "coalesce(entry_index, 0) = 0"
-
-
 def landing_totals(landed: DataFrame) -> DataFrame:
     """Files, entries and resources per resource type and day, over all sites."""
-    return aggregate(
-        page_entries(landed),
-        ["resource_type", "ingestion_date"],
-        file_count=f"count_if({FIRST_ROW_OF_PAGE})",
-        unreadable_files="count_if(NOT is_readable)",
-        entry_count="count(entry_index)",
-        resource_count="count_if(is_record)",
+    return (
+        page_records(landed, "id: string")
+        .groupBy("resource_type", "ingestion_date")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if(~F.col("is_readable")).alias("unreadable_files"),
+            F.zeroifnull(F.sum("entry_count")).alias("entry_count"),
+            F.zeroifnull(F.sum(F.array_size("records"))).alias("resource_count"),
+        )
+    )
+
+
+def _leftovers() -> Column:
+    """The texts of a page that no resource carries: all of it if broken, else its bare entries."""
+    entry_texts = F.from_json("content", "entry array<string>")["entry"]
+    bare = F.zip_with("entries.resource", entry_texts, lambda doc, text: F.when(doc.isNull(), text))
+    return F.when(~F.col("is_readable"), F.array("content")).when(
+        F.exists("entries.resource", F.isnull), bare
     )

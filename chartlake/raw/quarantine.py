@@ -1,43 +1,34 @@
 """Setting aside what cannot be loaded, so that nothing is lost silently."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from chartlake.operators.frames import add_columns, named
 from chartlake.raw.pages import page_entries
-from chartlake.session import side_by_side
-from chartlake.sources.scratch import materialized
-from chartlake.sources.tables import Table
+from chartlake.sources.tables import Route, Table, stage_split
 
 log = logging.getLogger(__name__)
 
 REASONS = ("corrupt_page", "no_resource", "wrong_type", "missing_id")
 
-QUARANTINE_COLUMNS = (
-    "file_path",
-    "entry_index",
-    "resource_type",
-    "ingestion_date",
-    "reason",
-    "rejected_text",
-)
+_PLACE = ("file_path", "entry_index", "resource_type", "ingestion_date")
+QUARANTINE_COLUMNS = (*_PLACE, "reason", "rejected_text")
+PASSED_COLUMNS = (*_PLACE, "id", "raw_json", "api_url", "extraction_timestamp")
 
 
 def screen_pages(landed: DataFrame, passed: Table, quarantine: Table) -> dict[str, int]:
-    """Split the pages' entries over two tables, parsing once. Returns the rejects per reason."""
-    entries = page_entries(landed).where("entry_index IS NOT NULL OR NOT is_readable")
+    """Overwrite two tables with the sound entries and the rejects. Returns rejects per reason."""
     per_reason = Observation()
-    routed = add_columns(entries, route="if(reason IS NULL, 'passed', 'rejected')").observe(
-        per_reason, *named(**{reason: f"count_if(reason = '{reason}')" for reason in REASONS})
-    )
-    with materialized(routed, ["route"]) as stored:
-        verdicts = ("route", "reason", "rejected_text", "is_readable", "is_record")
-        sound = stored.where("route = 'passed'").drop(*verdicts)
-        rejects = stored.where("route = 'rejected'").select(*QUARANTINE_COLUMNS)
-        writes = [partial(passed.overwrite, sound), partial(quarantine.overwrite, rejects)]
-        sound_count, _ = side_by_side(landed.sparkSession, writes)
-    counts = per_reason.get
-    log.info("%d entries passed; set aside: %s", sound_count, counts)
-    return counts
+    counts = (F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS)
+    entries = page_entries(landed).drop("doc", "is_record").observe(per_reason, *counts)
+    routes = {
+        "passed": Route(passed, PASSED_COLUMNS),
+        "rejected": Route(quarantine, QUARANTINE_COLUMNS),
+    }
+    staged = stage_split(entries, F.when(F.isnull("reason"), "passed").otherwise("rejected"), routes)
+    for name, (table, _) in routes.items():
+        base = table.snapshot()
+        table.publish(base, [staged[name]], replacing=base.folders)
+    log.info("%d entries passed; set aside: %s", staged["passed"].row_count, per_reason.get)
+    return per_reason.get

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.config import load_config
 from chartlake.lakehouse import Lakehouse
-from chartlake.operators.frames import stack
+from chartlake.operators.frames import union_labelled
 from chartlake.raw import export
-from chartlake.raw.fetches import FETCH, judge_fetches, run_log_rows
+from chartlake.raw.fetches import FETCH, judge_pages, outcomes, run_log_rows
 from chartlake.raw.ingestion import land_responses
 from chartlake.raw.pages import landing_totals, page_manifest
 from chartlake.raw.quarantine import screen_pages
@@ -38,15 +38,15 @@ def raw_ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each run's entry count per resource type to the run log and return the whole log."""
     lake, data = Lakehouse.sandbox(spark), Extracts(spark, data_dir)
     lake.run_log.overwrite(data.run_log())
-    fetches = judge_fetches(data.api_responses(), lake.config.paging)
-    lake.run_log.append(run_log_rows(fetches, lake.config.resources))
+    judged = judge_pages(data.api_responses(), lake.config.paging)
+    lake.run_log.append(run_log_rows(judged, lake.config.resources))
     return lake.run_log.read()
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how far each paged fetch got and why it stopped, to find those worth repeating."""
-    fetches = judge_fetches(Extracts(spark, data_dir).api_responses(), load_config().paging)
-    return fetches.select(*FETCH, "pages_fetched", "entries_fetched", "stop_reason", "responses")
+    paging = load_config().paging
+    return outcomes(judge_pages(Extracts(spark, data_dir).api_responses(), paging), paging)
 
 
 def landed_page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def landing_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set broken pages and unusable entries aside and list them with their reason."""
     folder = new_scratch_folder(spark)
-    passed, quarantine = Table(folder / "passed", ["resource_type"]), Table(folder / "quarantine")
+    passed, quarantine = Table(folder / "passed"), Table(folder / "quarantine")
     screen_pages(Extracts(spark, data_dir).landed_pages(), passed, quarantine)
     return quarantine.read().select("file_path", "entry_index", "ingestion_date", "reason")
 
@@ -72,7 +72,7 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def paginate_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each type's current ids into the offset pages that one ingestion run would get."""
     paginate = partial(export.first_pages, paging=load_config().paging)
-    return stack(Extracts(spark, data_dir).histories(), "resource_type", paginate)
+    return union_labelled(Extracts(spark, data_dir).histories(), paginate)
 
 
 def export_bundle_pages(spark: SparkSession, data_dir: str) -> DataFrame:

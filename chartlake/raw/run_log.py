@@ -1,9 +1,9 @@
 """Reading the run log for signs that ingestion has stalled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from chartlake.functions.times import utc_date
-from chartlake.operators.frames import add_columns, aggregate
 
 
 def daily_health(run_log: DataFrame) -> DataFrame:
@@ -12,21 +12,23 @@ def daily_health(run_log: DataFrame) -> DataFrame:
     Rows equal in all columns count once. ``days_since_data`` counts from the last day on which
     the resource got any records.
     """
-    dated = add_columns(run_log, log_date=utc_date("logged_at"))
-    logged = aggregate(
-        dated.distinct(),
-        ["resource", "log_date"],
-        runs="count(*)",
-        empty_runs="count_if(record_count = 0)",
-        records="sum(record_count)",
+    logged = (
+        run_log.distinct()
+        .groupBy("resource", utc_date("logged_at").alias("log_date"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(F.col("record_count") == 0).alias("empty_runs"),
+            F.sum("record_count").alias("records"),
+        )
     )
-    all_days = aggregate(dated, [], days="sequence(min(log_date), max(log_date))").scalar()
+    span = run_log.agg(F.sequence(utc_date(F.min("logged_at")), utc_date(F.max("logged_at"))))
     calendar = (
         run_log.select("resource")
         .distinct()
-        .withColumn("days", all_days)
-        .selectExpr("resource", "explode(days) AS log_date")
+        .withColumn("days", span.scalar())
+        .select("resource", F.explode("days").alias("log_date"))
     )
     filled = calendar.join(logged, ["resource", "log_date"], "left").fillna(0)
-    last_data = "max(if(records > 0, log_date, NULL)) OVER (PARTITION BY resource ORDER BY log_date)"
-    return add_columns(filled, days_since_data=f"datediff(log_date, {last_data})")
+    day_with_data = F.when(F.col("records") > 0, F.col("log_date"))
+    last_data = F.max(day_with_data).over(Window.partitionBy("resource").orderBy("log_date"))
+    return filled.withColumn("days_since_data", F.datediff("log_date", last_data))

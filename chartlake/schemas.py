@@ -1,55 +1,109 @@
-"""Declared columns of the tables that the lakehouse reads and writes, as Spark DDL."""
+"""Declared columns of the tables that the lakehouse reads and writes."""
+
+# Column names with their Spark SQL types, in table order.
+Columns = dict[str, str]
 
 RESOURCE_TYPES = ("Patient", "Encounter", "Observation", "Condition")
 
 # The resource types that point at a patient through subject_reference.
 CLINICAL_TYPES = ("Encounter", "Observation", "Condition")
 
-_FLAT_COLUMNS = {
-    "Patient": (
-        "name_family string, name_given array<string>, gender string, birth_date string, "
-        "address_city string, address_state string, address_country string"
-    ),
-    "Encounter": (
-        "status string, class_code string, class_display string, subject_reference string, "
-        "period_start timestamp, period_end timestamp"
-    ),
-    "Observation": (
-        "status string, code_code string, code_display string, subject_reference string, "
-        "effective_datetime timestamp, value_quantity string, value_unit string"
-    ),
-    "Condition": (
-        "clinical_status string, code_code string, code_display string, "
-        "subject_reference string, onset_datetime timestamp"
-    ),
+# What each resource type's JSON is flattened into.
+FLAT_COLUMNS: dict[str, Columns] = {
+    "Patient": {
+        "name_family": "string",
+        "name_given": "array<string>",
+        "gender": "string",
+        "birth_date": "string",
+        "address_city": "string",
+        "address_state": "string",
+        "address_country": "string",
+    },
+    "Encounter": {
+        "status": "string",
+        "class_code": "string",
+        "class_display": "string",
+        "subject_reference": "string",
+        "period_start": "timestamp",
+        "period_end": "timestamp",
+    },
+    "Observation": {
+        "status": "string",
+        "code_code": "string",
+        "code_display": "string",
+        "subject_reference": "string",
+        "effective_datetime": "timestamp",
+        "value_quantity": "string",
+        "value_unit": "string",
+    },
+    "Condition": {
+        "clinical_status": "string",
+        "code_code": "string",
+        "code_display": "string",
+        "subject_reference": "string",
+        "onset_datetime": "timestamp",
+    },
 }
 
-API_RESPONSES = (
-    "response_id bigint, site_id bigint, run_id bigint, resource_type string, page_offset int, "
-    "api_url string, received_at timestamp, http_status int, body string"
-)
+API_RESPONSES: Columns = {
+    "response_id": "bigint",
+    "site_id": "bigint",
+    "run_id": "bigint",
+    "resource_type": "string",
+    "page_offset": "int",
+    "api_url": "string",
+    "received_at": "timestamp",
+    "http_status": "int",
+    "body": "string",
+}
 
-LANDED_PAGES = "file_path string, content string, api_url string, extraction_timestamp timestamp"
+LANDED_PAGES: Columns = {
+    "file_path": "string",
+    "content": "string",
+    "api_url": "string",
+    "extraction_timestamp": "timestamp",
+}
 
-RUN_LOG = (
-    "log_id string, job_name string, resource string, layer string, logged_at timestamp, "
-    "status string, record_count int"
-)
+RUN_LOG: Columns = {
+    "log_id": "string",
+    "job_name": "string",
+    "resource": "string",
+    "layer": "string",
+    "logged_at": "timestamp",
+    "status": "string",
+    "record_count": "int",
+}
 
 
-def bronze_schema(resource: str) -> str:
+def load_columns(resource: str) -> Columns:
     """One fetched resource: its flat columns, its JSON and where and when it was fetched."""
-    return (
-        f"id string, resource_type string, {_FLAT_COLUMNS[resource]}, raw_json string, "
-        "extraction_timestamp timestamp, api_url string, ingestion_date string"
-    )
+    return {
+        "id": "string",
+        "resource_type": "string",
+        **FLAT_COLUMNS[resource],
+        "raw_json": "string",
+        "extraction_timestamp": "timestamp",
+        "api_url": "string",
+        "ingestion_date": "string",
+    }
+
+
+def bronze_columns(resource: str) -> Columns:
+    """What the bronze load writes: the load columns, their place in the pages and the number."""
+    columns = {"file_path": "string", "entry_index": "int"}
+    for name, kind in load_columns(resource).items():
+        if name == "raw_json" and resource == "Observation":
+            columns["value_number"] = "double"
+        columns[name] = kind
+    return columns
 
 
-def history_schema(resource: str) -> str:
+def history_columns(resource: str) -> Columns:
     """One stored version, valid from ``valid_from`` up to but not including ``valid_to``."""
-    return f"{bronze_schema(resource)}, is_current boolean, valid_from date, valid_to date"
+    validity = {"is_current": "boolean", "valid_from": "date", "valid_to": "date"}
+    return load_columns(resource) | validity
 
 
-def flat_columns(resource: str) -> list[str]:
-    """Names of the columns that are taken from the JSON of this resource type alone."""
-    return [column.split()[0] for column in _FLAT_COLUMNS[resource].split(", ")]
+def ddl(columns: Columns) -> str:
+    """The columns as a schema string for Spark's readers."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 
@@ -14,6 +16,7 @@ def start_session(name: str = "chartlake") -> SparkSession:
     """The session of the command line. Master, sizing and catalog come from spark-submit."""
     return (
         SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .getOrCreate()
@@ -25,9 +28,15 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run jobs that do not depend on each other at once, so one's tail leaves no cores idle."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inherit(job)) for job in jobs]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def for_each(spark: SparkSession, job: Callable[[K], T], items: Iterable[K]) -> dict[K, T]:
+    """Run one job per item side by side and return the results by item, in the items' order."""
+    items = list(items)
+    results = side_by_side(spark, *(partial(job, item) for item in items))
+    return dict(zip(items, results, strict=True))

@@ -4,36 +4,43 @@ A day is recorded in the same step that makes its rows visible. So no reader see
 and a restart needs nothing but the table to know where to go on.
 """
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chartlake.config import SilverSpec
 from chartlake.lakehouse import SilverTable
-from chartlake.operators.skew import flag_keys
-from chartlake.silver.merge import MergeStats, PreparedMerge, merge_source, prepare_merge, set_aside
+from chartlake.operators import scd2
+from chartlake.operators.frames import conform
+from chartlake.operators.membership import flag_keys
+from chartlake.session import side_by_side
+from chartlake.silver.merge import (
+    MergeStats,
+    PreparedMerge,
+    change_figures,
+    keyless_rows,
+    merge_source,
+)
 from chartlake.sources.scratch import materialized
-from chartlake.sources.tables import Batch
-
-log = logging.getLogger(__name__)
+from chartlake.sources.tables import Batch, Route, stage_split
 
 _DAY = "load day "
 _REJECTS = "catch-up"
 
 
-def catch_up(table: SilverTable, loads: DataFrame) -> dict[date, MergeStats]:
-    """Merge, in ascending order, each load day that the table has not recorded yet."""
-    merged = {}
-    for day, prepared in prepared_days(table, loads):
-        publish_day(day, prepared)
-        merged[day] = prepared.stats
-    return merged
+class _DayPlan(NamedTuple):
+    day: date
+    stats: MergeStats
+    changed_key_bytes: int
 
 
-def load_days(loads: DataFrame) -> list[date]:
-    days = loads.selectExpr("cast(ingestion_date AS date)").distinct().collect()
-    return sorted(day for (day,) in days)
+def catch_up(table: SilverTable, loads: DataFrame) -> dict[date, MergeStats]:
+    """Merge, in ascending order, each load day that the table has not recorded yet."""
+    return {day: publish_day(day, prepared) for day, prepared in prepared_days(table, loads)}
 
 
 def merged_days(table: SilverTable) -> list[date]:
@@ -41,50 +48,89 @@ def merged_days(table: SilverTable) -> list[date]:
     return sorted(date.fromisoformat(name.removeprefix(_DAY)) for name in recorded)
 
 
-def publish_day(day: date, prepared: PreparedMerge) -> None:
-    prepared.publish(Batch(f"{_DAY}{day}"))
-    log.info("merged %s into %s: %s", day, prepared.table.location.path, prepared.stats)
+def publish_day(day: date, prepared: PreparedMerge) -> MergeStats:
+    return prepared.publish(Batch(f"{_DAY}{day}"))
 
 
 def prepared_days(table: SilverTable, loads: DataFrame) -> Iterator[tuple[date, PreparedMerge]]:
-    """Prepare the open days in turn. Each must be published before the next is asked for."""
-    done = merged_days(table)
-    days = [day for day in load_days(loads) if day not in done]
-    if not days:
-        return
-    if done and days[0] < done[-1]:
-        raise ValueError(f"{days[0]} arrived after {done[-1]} was merged; restate it instead")
-
-    backlog = loads.where(f"ingestion_date >= '{days[0]}'")
-    _set_aside_once(table, backlog, days[-1])
-    per_day = merge_source(backlog, table.spec, "ingestion_date")
-    with materialized(per_day, ["ingestion_date"]) as sources:
-        settled = _settle_bystanders(table, sources) if len(days) > 1 else []
-        for day in days:
-            source = sources.where(f"ingestion_date = '{day}'")
-            yield day, prepare_merge(table, source, day, settled)
+    """Prepare the open days in turn. Each must be published before the next is asked for.
 
-
-def _set_aside_once(table: SilverTable, backlog: DataFrame, last_day: date) -> None:
-    """Set the backlog's keyless rows aside, except those that an earlier attempt has."""
-    through = date.fromordinal(table.rejects.snapshot().batches.get(_REJECTS, 1))
-    unseen = backlog.where(f"ingestion_date > '{through}'")
-    set_aside(table, unseen, Batch(_REJECTS, last_day.toordinal()))
-
-
-def _settle_bystanders(table: SilverTable, sources: DataFrame) -> list[str]:
-    """Move the current rows that the backlog never mentions into folders of their own.
+    The whole backlog is compared with the table at once. A day's merge then only has to apply
+    its share of the changes, to the few rows that the backlog touches.
+    """
+    spec, done = table.spec, merged_days(table)
+    if not table.exists():
+        table.create(dict(loads.dtypes) | spec.columns.types)
+    backlog = loads.where(~F.col("ingestion_date").isin([day.isoformat() for day in done]))
+    daily = merge_source(backlog, spec, "ingestion_date")
+    current = table.read().where(spec.columns.is_current)
+    classified = scd2.classify_days(daily, current, spec, "ingestion_date")
+
+    with materialized(scd2.open_versions(classified, spec, F.col("ingestion_date"))) as changes:
+        plans = _day_plans(changes, backlog, spec)
+        if not plans:
+            return
+        if done and plans[0].day < done[-1]:
+            raise ValueError(f"{plans[0].day} came after {done[-1]} was merged; restate it instead")
+        settled, _ = side_by_side(
+            table.spark,
+            partial(_settle_bystanders, table, changes, plans),
+            partial(_set_aside_once, table, backlog, plans[-1].day),
+        )
+        for plan in plans:
+            yield plan.day, _prepare_day(table, changes, plan, settled)
+
+
+def _day_plans(changes: DataFrame, backlog: DataFrame, spec: SilverSpec) -> list[_DayPlan]:
+    """The figures of each open day, in ascending order."""
+    keyless = backlog.where(f"NOT ({spec.has_key})").select("ingestion_date")
+    per_day = (
+        changes.unionByName(keyless, allowMissingColumns=True)
+        .groupBy(F.col("ingestion_date").cast("date").alias("day"))
+        .agg(F.count_if(F.isnull("change_type")).alias("rejected_records"), *change_figures(spec))
+    )
+    plans = []
+    for row in sorted(per_day.collect()):
+        figures = row.asDict()
+        day, size = figures.pop("day"), figures.pop("size")
+        plans.append(_DayPlan(day, MergeStats(**figures), size))
+    return plans
+
+
+def _prepare_day(
+    table: SilverTable, changes: DataFrame, plan: _DayPlan, settled: Collection[str]
+) -> PreparedMerge:
+    spec, base = table.spec, table.snapshot()
+    folders = [folder for folder in table.current_folders(base) if folder not in settled]
+    opened = changes.where(f"ingestion_date = '{plan.day}' AND change_type != 'unchanged'")
+    replaced = opened.where("change_type = 'changed'").select(*spec.keys)
+    in_play = table.scan(base.columns, folders)
+    rewritten = scd2.close_versions(in_play, replaced, spec, plan.day, plan.changed_key_bytes)
+    staged = table.stage(rewritten.unionByName(conform(opened, base.columns)))
+    return PreparedMerge(table, base, [staged], folders, plan.stats)
+
+
+def _settle_bystanders(table: SilverTable, changes: DataFrame, plans: list[_DayPlan]) -> list[str]:
+    """Move the current rows that the backlog never changes into folders of their own.
 
     The table's content stays the same, but the daily merges can then skip those folders. The
     bulk of the table is thus rewritten once per backlog rather than once per day.
     """
     base = table.snapshot()
     folders = table.current_folders(base)
-    if not folders:
+    if len(plans) == 1 or not folders:
         return []
-    keys = sources.select(*table.spec.keys).distinct()
-    flagged = flag_keys(table.scan(base.columns, folders), keys, "_in_play")
-    in_play = table.stage(flagged.where("_in_play").drop("_in_play"))
-    bystanders = table.stage(flagged.where("NOT _in_play").drop("_in_play"))
-    table.publish(base, [in_play, bystanders], replacing=folders)
-    return bystanders.folders
+    keys = changes.where("change_type = 'changed'").select(*table.spec.keys).distinct()
+    size = sum(plan.changed_key_bytes for plan in plans)
+    flagged = flag_keys(table.scan(base.columns, folders), keys, "in_play", size)
+    routes = dict.fromkeys(("in_play", "settled"), Route(table, list(base.columns)))
+    staged = stage_split(flagged, F.when(F.col("in_play"), "in_play").otherwise("settled"), routes)
+    table.publish(base, list(staged.values()), replacing=folders)
+    return staged["settled"].folders
+
+
+def _set_aside_once(table: SilverTable, backlog: DataFrame, last_day: date) -> None:
+    """Set the backlog's keyless rows aside, except those that an earlier attempt has."""
+    through = date.fromordinal(table.rejects.snapshot().batches.get(_REJECTS, 1))
+    unseen = backlog.where(F.col("ingestion_date") > through.isoformat())
+    table.rejects.append(keyless_rows(table, unseen), Batch(_REJECTS, last_day.toordinal()))

@@ -1,21 +1,22 @@
 """Merging bronze rows into a silver table, as one change that readers see whole or not at all."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from chartlake.config import SilverSpec
 from chartlake.lakehouse import SilverTable
 from chartlake.operators import scd2
-from chartlake.operators.frames import add_columns, named
+from chartlake.operators.frames import conform
 from chartlake.operators.latest import latest
-from chartlake.operators.skew import flag_keys, key_bytes
+from chartlake.operators.membership import key_bytes, lacking_keys
 from chartlake.session import side_by_side
-from chartlake.sources.tables import Batch, Snapshot, Staged
+from chartlake.sources.tables import Batch, Route, Snapshot, Staged, stage_split
 from chartlake.versions import load_order
 
 log = logging.getLogger(__name__)
@@ -45,39 +46,48 @@ class PreparedMerge:
     staged: Sequence[Staged]
     replacing: Sequence[str]
     stats: MergeStats
+    rejects: Staged | None = None
 
-    def publish(self, batch: Batch | None = None) -> None:
+    def publish(self, batch: Batch | None = None) -> MergeStats:
+        """Make the merge visible. A ``batch`` that was published before changes nothing."""
+        if self.rejects:
+            self.table.rejects.publish(self.table.rejects.snapshot(), [self.rejects], batch=batch)
         self.table.publish(self.base, self.staged, self.replacing, batch)
-
-
-def import_history(table: SilverTable, history: DataFrame) -> int:
-    """Fill a table with versions that were kept elsewhere, adding the record hash."""
-    return table.overwrite(scd2.hashed(history, table.spec))
+        log.info("merged into %s: %s", self.table.location.path, self.stats)
+        return self.stats
 
 
 def merge(
-    table: SilverTable, loads: DataFrame, day: date, batch: Batch | None = None
+    table: SilverTable, loads: DataFrame, day: date, history: DataFrame | None = None
 ) -> MergeStats:
     """Merge the newest row per key into the table on ``day``, creating the table if need be.
 
     A new key is inserted. A changed key has all its current rows closed and gets one new one.
     Everything else stays as stored, including keys that the loads lack and edits to untracked
-    columns. Rows without a key are set aside. A ``batch`` that the table holds is skipped.
+    columns. Rows without a key are set aside.
+
+    An empty table can take over a ``history`` that was kept elsewhere. It is copied and merged
+    in the same pass.
     """
-    if table.snapshot().holds(batch):
-        return MergeStats()
-    source = merge_source(loads, table.spec)
+    return prepare_merge(table, loads, day, history).publish()
+
+
+def prepare_merge(
+    table: SilverTable, loads: DataFrame, day: date, history: DataFrame | None = None
+) -> PreparedMerge:
+    """Write everything that ``merge`` would, but publish nothing."""
+    base, source = table.snapshot(), merge_source(loads, table.spec)
+    if history is not None and base.folders:
+        raise ValueError(f"{table.location.path} has rows and cannot take over another history")
     if table.spec.versioned:
-        prepare = partial(prepare_merge, table, source, day)
+        prepare = partial(_prepare_versions, table, base, source, day, history)
     else:
-        prepare = partial(prepare_upsert, table, source)
-    prepared, rejected = side_by_side(
-        table.spark, [prepare, partial(set_aside, table, loads, batch)]
+        prepare = partial(_prepare_upsert, table, base, source, history)
+    prepared, rejects = side_by_side(
+        table.spark, prepare, partial(table.rejects.stage, keyless_rows(table, loads))
     )
-    prepared.publish(batch)
-    stats = replace(prepared.stats, rejected_records=rejected)
-    log.info("merged into %s on %s: %s", table.location.path, day, stats)
-    return stats
+    stats = replace(prepared.stats, rejected_records=rejects.row_count)
+    return replace(prepared, stats=stats, rejects=rejects)
 
 
 def merge_source(loads: DataFrame, spec: SilverSpec, *also_by: str) -> DataFrame:
@@ -85,74 +95,87 @@ def merge_source(loads: DataFrame, spec: SilverSpec, *also_by: str) -> DataFrame
     return latest(loads.where(spec.has_key), [*spec.keys, *also_by], load_order(loads))
 
 
-def set_aside(table: SilverTable, loads: DataFrame, batch: Batch | None = None) -> int:
-    """Append the rows with an incomplete key to the table's rejects."""
-    return table.rejects.append(loads.where(f"NOT ({table.spec.has_key})"), batch)
+def keyless_rows(table: SilverTable, loads: DataFrame) -> DataFrame:
+    """The rows with an incomplete key, in the shape of the table's rejects."""
+    keyless = loads.where(f"NOT ({table.spec.has_key})")
+    return conform(keyless, table.rejects.snapshot().columns or dict(loads.dtypes))
 
 
-def prepare_merge(
-    table: SilverTable, source: DataFrame, day: date, settled: Collection[str] = ()
+def change_figures(spec: SilverSpec) -> list[Column]:
+    """Aggregates of classified rows: the ``MergeStats``, and the ``size`` of the changed keys."""
+    change_type = F.col("change_type")
+    is_changed = change_type == "changed"
+    return [
+        F.count_if(change_type == "new").alias("new_records"),
+        F.count_if(is_changed).alias("changed_records"),
+        F.count_if(change_type == "unchanged").alias("unchanged_records"),
+        F.zeroifnull(F.sum(F.when(is_changed, F.col("current_rows")))).alias("closed_versions"),
+        key_bytes(spec.keys, is_changed).alias("size"),
+    ]
+
+
+def _prepare_versions(
+    table: SilverTable, base: Snapshot, source: DataFrame, day: date, history: DataFrame | None
 ) -> PreparedMerge:
-    """Write, but do not publish, the merge of a source that has one row per key.
+    """Write the new versions, then rewrite the current rows with the replaced ones closed.
 
-    The new versions are written first, after a comparison that reads only the table's keys and
-    hashes. Their keys then tell which current rows to close. Those are rewritten only if some
-    key changed, and closed versions are never touched. ``settled`` names folders that are known
-    to hold none of the source's keys and are left out altogether.
+    The comparison reads only the table's keys and hashes, and the rewrite does not shuffle the
+    table. It is skipped if no key changed, and closed versions are never touched.
     """
-    spec, base = table.spec, table.snapshot()
-    columns = base.columns or dict(scd2.open_versions(source, spec, day).dtypes)
-    folders = [folder for folder in table.current_folders(base) if folder not in settled]
-    current = table.scan(columns, folders)
+    spec, folders = table.spec, table.current_folders(base)
+    columns = base.columns or dict(source.dtypes) | spec.columns.types
+    if history is None:
+        stored = table.scan(columns, folders)
+    else:
+        stored = conform(scd2.hashed(history, spec), columns)
 
-    outcome = Observation()
-    classified = scd2.classify(source, current, spec).observe(
-        outcome,
-        *named(
-            new_records="count_if(change_type = 'new')",
-            changed_records="count_if(change_type = 'changed')",
-            unchanged_records="count_if(change_type = 'unchanged')",
-            closed_versions="coalesce(sum(if(change_type = 'changed', current_rows, 0)), 0)",
-            size=key_bytes(spec.keys, "change_type != 'unchanged'"),
-        ),
+    classified = scd2.classify(source, stored.where(spec.columns.is_current), spec)
+    new, changed, stats, size = _stage_changes(
+        table, scd2.open_versions(classified, spec, day), stored
     )
-    fresh = classified.where("change_type != 'unchanged'").select(*source.columns)
-    inserts = table.stage(scd2.open_versions(fresh, spec, day))
-    figures = dict(outcome.get)
-    size, stats = figures.pop("size"), MergeStats(**figures)
-    if not stats.changed_records:
-        return PreparedMerge(table, base, [inserts], [], stats)
-
-    keys = table.scan(inserts.columns, inserts.folders).select(*spec.keys)
-    rewritten = table.stage(scd2.close_versions(current, keys, spec, day, size))
-    return PreparedMerge(table, base, [rewritten, inserts], folders, stats)
+    if history is None and not changed.row_count:
+        return PreparedMerge(table, base, [new], [], stats)
+    keys = table.scan(columns, changed.folders).select(*spec.keys)
+    rewritten = table.stage(scd2.close_versions(stored, keys, spec, day, size))
+    return PreparedMerge(table, base, [rewritten, new, changed], folders, stats)
 
 
-def prepare_upsert(table: SilverTable, source: DataFrame) -> PreparedMerge:
-    """Write, but do not publish, the overwrite of an unversioned table's rows by the source's.
+def _prepare_upsert(
+    table: SilverTable, base: Snapshot, source: DataFrame, history: DataFrame | None
+) -> PreparedMerge:
+    """Write the source's rows, then the stored rows that they do not replace.
 
     ``merge_action`` records what the latest upsert did to each row. Nothing is compared, so
     every replaced row counts as changed.
     """
-    keys, base = list(table.spec.keys), table.snapshot()
-    stored = table.scan(base.columns or dict(source.dtypes), base.folders)
-    known = stored.selectExpr(*keys, "'replaced' AS merge_action")
+    keys = list(table.spec.keys)
+    columns = (base.columns or dict(source.dtypes)) | {"merge_action": "string"}
+    stored = table.scan(columns, base.folders) if history is None else conform(history, columns)
+
+    is_known = F.isnotnull("_known")
+    outcome = {
+        "change_type": F.when(is_known, "changed").otherwise("new"),
+        "merge_action": F.when(is_known, "replaced").otherwise("inserted"),
+        "current_rows": F.lit(0),
+    }
+    paired = source.join(stored.select(*keys, F.lit(True).alias("_known")), keys, "left")
+    new, changed, stats, size = _stage_changes(table, paired.withColumns(outcome), stored)
+    others = lacking_keys(stored, table.scan(columns, changed.folders).select(*keys), size)
+    kept = table.stage(others.withColumn("merge_action", F.lit("kept")))
+    return PreparedMerge(table, base, [kept, new, changed], base.folders, stats)
+
+
+def _stage_changes(
+    table: SilverTable, classified: DataFrame, stored: DataFrame
+) -> tuple[Staged, Staged, MergeStats, int]:
+    """Stage the new and the changed rows apart, counting all outcomes in the same job."""
     outcome = Observation()
-    incoming = add_columns(
-        source.join(known, keys, "left"), merge_action="coalesce(merge_action, 'inserted')"
-    ).observe(
-        outcome,
-        *named(
-            new_records="count_if(merge_action = 'inserted')",
-            changed_records="count_if(merge_action = 'replaced')",
-            size=key_bytes(keys),
-        ),
+    counted = classified.observe(outcome, *change_figures(table.spec))
+    fresh = conform(
+        counted.where("change_type != 'unchanged'"), dict(stored.dtypes, change_type="string")
     )
-    upserts = table.stage(incoming)
+    routes = dict.fromkeys(("new", "changed"), Route(table, stored.columns))
+    staged = stage_split(fresh, F.col("change_type"), routes)
     figures = dict(outcome.get)
-    size, stats = figures.pop("size"), MergeStats(**figures)
-
-    incoming_keys = table.scan(upserts.columns, upserts.folders).select(*keys)
-    others = flag_keys(stored, incoming_keys, "_hit", size).where("NOT _hit").drop("_hit")
-    kept = table.stage(add_columns(others, merge_action="'kept'"))
-    return PreparedMerge(table, base, [kept, upserts], base.folders, stats)
+    size = figures.pop("size")
+    return staged["new"], staged["changed"], MergeStats(**figures), size

@@ -1,8 +1,9 @@
-"""What a merge would do and what it would overlook, without writing anything."""
+"""What a merge would do and what it would overlook, without changing any table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartlake.config import SilverSpec
 from chartlake.operators import scd2
@@ -25,21 +26,13 @@ def overlooked_changes(
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        hashed = scd2.with_record_hash(rows, spec.tracked)
-        return hashed.selectExpr("id", f"struct(record_hash, {', '.join(columns)}) AS {name}")
+        record_hash = scd2.record_hash(rows, spec.tracked)
+        return rows.select("id", F.struct(record_hash.alias("record_hash"), *columns).alias(name))
 
     source = side(latest_loads(loads, *columns), "source")
     stored = side(current_records(history, *columns), "stored")
-    comparisons = ", ".join(
-        f"'{name}', {name in spec.tracked}, source.{name} <=> stored.{name}" for name in columns
-    )
-    return (
-        source.join(stored, "id")
-        .selectExpr(
-            "id",
-            f"stack({len(columns)}, {comparisons}) AS (column_name, is_hashed, is_equal)",
-            "nullif(source.record_hash, stored.record_hash) IS NULL AS same_hash",
-        )
-        .where("same_hash AND NOT is_equal")
-        .select("id", "column_name", "is_hashed")
-    )
+    differing = (F.when(~F.equal_null(f"source.{name}", f"stored.{name}"), name) for name in columns)
+    same_hash = F.equal_null("source.record_hash", "stored.record_hash")
+    overlooked = F.when(same_hash, F.array_compact(F.array(*differing)))
+    findings = source.join(stored, "id").select("id", F.explode(overlooked).alias("column_name"))
+    return findings.withColumn("is_hashed", F.col("column_name").isin(*spec.tracked))

@@ -2,25 +2,26 @@
 
 from collections.abc import Callable
 from contextlib import closing
-from dataclasses import astuple
+from dataclasses import asdict, astuple
 from datetime import date, timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from chartlake.config import load_config
 from chartlake.lakehouse import Lakehouse, SilverTable
 from chartlake.operators import scd2
-from chartlake.operators.frames import aggregate, stack, union_all
-from chartlake.schemas import RESOURCE_TYPES, flat_columns
-from chartlake.session import side_by_side
-from chartlake.silver.catch_up import catch_up, load_days, prepared_days, publish_day
-from chartlake.silver.merge import MergeStats, import_history, merge
+from chartlake.operators.frames import union_all, union_labelled
+from chartlake.operators.latest import latest
+from chartlake.schemas import FLAT_COLUMNS, RESOURCE_TYPES
+from chartlake.session import for_each
+from chartlake.silver.catch_up import catch_up, prepared_days, publish_day
+from chartlake.silver.merge import MergeStats, PreparedMerge, merge, prepare_merge
 from chartlake.silver.preview import overlooked_changes, pending_changes
 from chartlake.silver.repair import repair
-from chartlake.silver.replay import backfill
+from chartlake.silver.replay import backfill, restate
 from chartlake.sources.extracts import Extracts
-from chartlake.versions import current_records
+from chartlake.versions import COUNTS_AS_CURRENT, VERSION_ORDER, load_days
 
 MERGE_DAY = date(2025, 6, 15)
 
@@ -79,25 +80,31 @@ def silver_initial_load(spark: SparkSession, data_dir: str, day: date = MERGE_DA
 
 
 def silver_layer_merge(spark: SparkSession, data_dir: str, day: date = MERGE_DAY) -> DataFrame:
-    """Merge all four loads into their histories, in order, and report each merge's figures."""
+    """Merge all four loads into their histories and report each merge's figures.
+
+    The merges are written side by side and take effect one after the other, patients first.
+    """
     lake, data = Lakehouse.sandbox(spark), Extracts(spark, data_dir)
-    import_histories(lake, data)
+
+    def prepare(name: str) -> PreparedMerge:
+        return prepare_merge(lake.silver(name), data.loads(name), day, data.history(name))
+
     reports = {}
-    for resource in RESOURCE_TYPES:
-        table = lake.silver(resource)
-        reports[resource] = _merge_report(table, merge(table, data.loads(resource), day))
-    return stack(reports, "resource_type")
+    for resource, prepared in for_each(spark, prepare, RESOURCE_TYPES).items():
+        reports[resource] = _merge_report(prepared.table, prepared.publish())
+    return union_labelled(reports)
 
 
 def silver_merge_rerun(spark: SparkSession, data_dir: str, day: date = MERGE_DAY) -> DataFrame:
     """Run the encounter merge on two days in a row, to show that a retry changes nothing."""
     table, data = Lakehouse.sandbox(spark).silver("Encounter"), Extracts(spark, data_dir)
-    import_history(table, data.history("Encounter"))
-    reports = []
-    for run_number in (1, 2):
-        stats = merge(table, data.loads("Encounter"), day + timedelta(days=run_number - 1))
-        reports.append(_merge_report(table, stats).selectExpr(f"{run_number} AS run_number", "*"))
-    return union_all(reports).drop("rejected_records", "closed_versions")
+    loads = data.loads("Encounter")
+    first = _merge_report(table, merge(table, loads, day, data.history("Encounter")))
+    second = _merge_report(table, merge(table, loads, day + timedelta(days=1)))
+    return union_all(
+        report.select(F.lit(number).alias("run_number"), "*")
+        for number, report in enumerate((first, second), start=1)
+    ).drop("rejected_records", "closed_versions")
 
 
 def silver_catch_up_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +115,7 @@ def silver_catch_up_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, data = Lakehouse.sandbox(spark), Extracts(spark, data_dir)
     table, loads = lake.silver("Condition"), data.loads("Condition")
-    import_history(table, data.history("Condition"))
+    table.overwrite(scd2.hashed(data.history("Condition"), table.spec))
     days = load_days(loads)
     with closing(prepared_days(table, loads)) as first_attempt:
         for day, prepared in first_attempt:
@@ -118,45 +125,54 @@ def silver_catch_up_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     reopened = Lakehouse(spark, lake.config).silver("Condition")
     catch_up(reopened, loads)
-    return reopened.read().select("id", *flat_columns("Condition"), "ingestion_date", *_VALIDITY)
+    return reopened.read().select("id", *FLAT_COLUMNS["Condition"], "ingestion_date", *_VALIDITY)
+
+
+def silver_late_day_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a late delivery: store the patient history without its second day, then add it."""
+    table = Lakehouse.sandbox(spark).silver("Patient")
+    loads = Extracts(spark, data_dir).loads("Patient")
+    is_late = F.col("ingestion_date").isin([day.isoformat() for day in load_days(loads)[1:2]])
+    backfill(table, loads.where(~is_late))
+    restate(table, loads, arrived=loads.where(is_late))
+    return table.read().select("id", *table.spec.tracked, "record_hash", *_VALIDITY)
 
 
 def silver_change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the four merges: tell per id whether it is new, changed, unchanged or absent."""
     data, specs = Extracts(spark, data_dir), load_config().silver
-    previews = {
-        name: pending_changes(data.loads(name), data.history(name), specs[name.lower()])
-        for name in RESOURCE_TYPES
-    }
-    return stack(previews, "resource_type")
+
+    def preview(name: str) -> DataFrame:
+        return pending_changes(data.loads(name), data.history(name), specs[name.lower()])
+
+    return union_labelled(for_each(spark, preview, RESOURCE_TYPES))
 
 
 def silver_untracked_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the source changes that the merges would overlook, by id and column."""
     data, specs = Extracts(spark, data_dir), load_config().silver
-    findings = {
-        name: overlooked_changes(
-            data.loads(name), data.history(name), specs[name.lower()], flat_columns(name)
-        )
-        for name in RESOURCE_TYPES
-    }
-    return stack(findings, "resource_type")
+
+    def compare(name: str) -> DataFrame:
+        spec, columns = specs[name.lower()], list(FLAT_COLUMNS[name])
+        return overlooked_changes(data.loads(name), data.history(name), spec, columns)
+
+    return union_labelled(for_each(spark, compare, RESOURCE_TYPES))
 
 
 def record_hash_shared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash the rows of all four loads from one column list, skipping what a table lacks."""
 
     def hash_rows(loads: DataFrame) -> DataFrame:
-        used = ",".join(scd2.hashed_columns(loads, SHARED_HASH_COLUMNS))
-        return scd2.with_record_hash(loads, SHARED_HASH_COLUMNS).selectExpr(
+        used = scd2.hashed_columns(loads, SHARED_HASH_COLUMNS)
+        return loads.select(
             "id",
             "ingestion_date",
             "extraction_timestamp",
-            f"'{used}' AS hashed_columns",
-            "record_hash",
+            F.lit(",".join(used)).alias("hashed_columns"),
+            scd2.record_hash(loads, used).alias("record_hash"),
         )
 
-    return stack(Extracts(spark, data_dir).all_loads(), "resource_type", hash_rows)
+    return union_labelled(Extracts(spark, data_dir).all_loads(), hash_rows)
 
 
 def silver_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +181,9 @@ def silver_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _build_all(spark, lambda table, resource: backfill(table, data.loads(resource)))
 
     # A replay leaves an id one version per day at most, so this window is small.
-    number = "row_number() OVER (PARTITION BY id ORDER BY valid_from) AS version_number"
-    columns = ["id", number, "extraction_timestamp", "record_hash", *_VALIDITY]
-    return stack(tables, "resource_type", lambda rows: rows.selectExpr(*columns))
+    number = F.row_number().over(Window.partitionBy("id").orderBy("valid_from"))
+    columns = [number.alias("version_number"), "extraction_timestamp", "record_hash", *_VALIDITY]
+    return union_labelled(tables, lambda rows: rows.select("id", *columns))
 
 
 def silver_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +191,7 @@ def silver_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Extracts(spark, data_dir)
     tables = _build_all(spark, lambda table, resource: repair(table, data.history(resource)))
     columns = ["id", "version_number", "extraction_timestamp", *_VALIDITY, "was_repaired"]
-    return stack(tables, "resource_type", lambda rows: rows.select(*columns))
+    return union_labelled(tables, lambda rows: rows.select(*columns))
 
 
 def silver_composite_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,43 +204,36 @@ def silver_composite_key_history(spark: SparkSession, data_dir: str) -> DataFram
 def silver_upsert_unversioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per observation, overwritten in place, in a table configured unversioned."""
     table, data = Lakehouse.sandbox(spark).silver("observation_latest"), Extracts(spark, data_dir)
-    loads = data.loads("Observation")
-    table.overwrite(current_records(data.history("Observation"), *loads.drop("id").columns))
+    loads, current = data.loads("Observation"), data.history("Observation").where(COUNTS_AS_CURRENT)
+    table.overwrite(latest(current, ["id"], VERSION_ORDER).select(*loads.columns))
     merge(table, loads, MERGE_DAY)
-    return table.read().select("id", *flat_columns("Observation"), "ingestion_date", "merge_action")
-
-
-def import_histories(lake: Lakehouse, data: Extracts) -> None:
-    """Copy the four extracted histories into the lakehouse's silver tables."""
-    copies = (
-        partial(import_history, lake.silver(resource), data.history(resource))
-        for resource in RESOURCE_TYPES
-    )
-    side_by_side(lake.spark, copies)
+    return table.read().select("id", *FLAT_COLUMNS["Observation"], "ingestion_date", "merge_action")
 
 
 def _merge_into_history(lake: Lakehouse, data_dir: str, resource: str, day: date) -> DataFrame:
     table, data = lake.silver(resource), Extracts(lake.spark, data_dir)
-    import_history(table, data.history(resource))
-    merge(table, data.loads(resource), day)
+    merge(table, data.loads(resource), day, data.history(resource))
     return _without_payload(table, resource)
 
 
 def _without_payload(table: SilverTable, resource: str) -> DataFrame:
     lineage = ("extraction_timestamp", "ingestion_date")
-    return table.read().select("id", *flat_columns(resource), *lineage, "record_hash", *_VALIDITY)
+    return table.read().select("id", *FLAT_COLUMNS[resource], *lineage, "record_hash", *_VALIDITY)
 
 
 def _merge_report(table: SilverTable, stats: MergeStats) -> DataFrame:
     """One row: a merge's figures and the size of the table that it left."""
-    figures = {name: f"{value}L" for name, value in vars(stats).items()}
-    sizes = {"total_records": "count(*)", "current_versions": "count_if(is_current)"}
-    return aggregate(table.read(), [], **figures, **sizes)
+    figures = (F.lit(value).cast("bigint").alias(name) for name, value in asdict(stats).items())
+    return table.read().agg(
+        *figures,
+        F.count("*").alias("total_records"),
+        F.count_if("is_current").alias("current_versions"),
+    )
 
 
 def _build_all(
     spark: SparkSession, build: Callable[[SilverTable, str], int]
 ) -> dict[str, DataFrame]:
     lake = Lakehouse.sandbox(spark)
-    side_by_side(spark, [partial(build, lake.silver(name), name) for name in RESOURCE_TYPES])
+    for_each(spark, lambda name: build(lake.silver(name), name), RESOURCE_TYPES)
     return {name: lake.silver(name).read() for name in RESOURCE_TYPES}

@@ -3,12 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartlake.lakehouse import SilverTable
-from chartlake.operators.frames import add_columns
+from chartlake.operators import scd2
 from chartlake.session import side_by_side
-from chartlake.silver.merge import import_history, set_aside
-from chartlake.versions import has_hot_id, numbered_versions
+from chartlake.silver.merge import keyless_rows
+from chartlake.versions import hot_ids, numbered_versions
 
 
 def mended_chains(history: DataFrame) -> DataFrame:
@@ -17,23 +18,29 @@ def mended_chains(history: DataFrame) -> DataFrame:
     Copies collapse and every version ends where the next begins. ``was_repaired`` marks the
     versions that were stored twice or with another end.
     """
-    next_start = {"_next_start": "valid_from"}
-    chained = numbered_versions(history, None, has_hot_id(history), after=next_start)
-    return add_columns(
-        chained,
-        is_current="_next_start IS NULL",
-        valid_to="_next_start",
-        was_repaired=(
-            "copies > 1 OR NOT (valid_to <=> _next_start) OR is_current != (_next_start IS NULL)"
-        ),
-    ).drop("_next_start", "copies")
+    stored = history.drop("version_number", "was_repaired")
+    chained = numbered_versions(stored, hot_ids(stored), after={"next_start": "valid_from"})
+    is_last = F.isnull("next_start")
+    was_sound = (
+        (F.col("copies") == 1)
+        & F.equal_null("valid_to", "next_start")
+        & (F.col("is_current") == is_last)
+    )
+    mended = {"is_current": is_last, "valid_to": F.col("next_start"), "was_repaired": ~was_sound}
+    return chained.withColumns(mended).select(*stored.columns, "version_number", "was_repaired")
 
 
 def repair(table: SilverTable, history: DataFrame | None = None) -> int:
     """Replace the table with its own mended rows, or with those of ``history``.
 
-    Rows without id are set aside. Returns the number of versions.
+    Rows without id are set aside before they leave the table. Returns the number of versions.
     """
-    history = table.read() if history is None else history
-    store = partial(import_history, table, mended_chains(history))
-    return side_by_side(table.spark, [store, partial(set_aside, table, history)])[0]
+    base = table.snapshot()
+    history = table.scan(base.columns, base.folders) if history is None else history
+    mended, _ = side_by_side(
+        table.spark,
+        partial(table.stage, scd2.hashed(mended_chains(history), table.spec)),
+        partial(table.rejects.append, keyless_rows(table, history)),
+    )
+    table.publish(base, [mended], replacing=base.folders)
+    return mended.row_count

@@ -2,17 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartlake.config import SilverSpec
 from chartlake.lakehouse import SilverTable
 from chartlake.operators import scd2
-from chartlake.operators.frames import aggregate, named
-from chartlake.operators.skew import flag_keys, having_keys, key_bytes
+from chartlake.operators.frames import conform
+from chartlake.operators.membership import flag_keys, having_keys, key_bytes
 from chartlake.session import side_by_side
-from chartlake.silver.merge import merge_source, set_aside
-from chartlake.sources.scratch import materialized
-from chartlake.sources.tables import Batch
+from chartlake.silver.merge import keyless_rows, merge_source
+from chartlake.sources.tables import Batch, Snapshot, Staged
 
 
 def replay(loads: DataFrame, spec: SilverSpec) -> DataFrame:
@@ -23,8 +23,12 @@ def replay(loads: DataFrame, spec: SilverSpec) -> DataFrame:
 
 def backfill(table: SilverTable, loads: DataFrame) -> int:
     """Replace the table with the history of all load days. Returns the number of versions."""
-    jobs = [partial(table.overwrite, replay(loads, table.spec)), partial(set_aside, table, loads)]
-    return side_by_side(table.spark, jobs)[0]
+    versions, _ = side_by_side(
+        table.spark,
+        partial(table.overwrite, replay(loads, table.spec)),
+        partial(table.rejects.overwrite, keyless_rows(table, loads)),
+    )
+    return versions
 
 
 def restate(
@@ -34,24 +38,39 @@ def restate(
 
     ``loads`` holds all bronze rows behind the table, the arrived ones included. The stored
     versions alone would not do: a late day can split a version that a later day only confirmed.
-    Only the arrived keys are replayed. A version that ended before the first arrived day cannot
-    change, so folders that hold nothing else are not rewritten.
     """
-    spec, base = table.spec, table.snapshot()
+    base = table.snapshot()
     if base.holds(batch):
         return
-    set_aside(table, arrived, batch)
-    extent = Observation()
-    touched = aggregate(arrived.where(spec.has_key), spec.keys, _day="min(ingestion_date)").observe(
-        extent, *named(since="coalesce(min(_day), '9999-12-31')", size=key_bytes(spec.keys))
+    (staged, replaced), _ = side_by_side(
+        table.spark,
+        partial(_stage_restatement, table, base, loads, arrived),
+        partial(table.rejects.append, keyless_rows(table, arrived), batch),
     )
-    with materialized(touched.drop("_day")) as keys:
-        since, size = extent.get["since"], extent.get["size"]
-        can_change = f"{spec.columns.valid_to} IS NULL OR {spec.columns.valid_to} >= DATE '{since}'"
-        rows, folders = replay(having_keys(loads, keys, size), spec).where(can_change), []
-        if base.folders and size:
-            folders = table.folders_with(base, can_change)
-            stored = flag_keys(table.scan(base.columns, folders), keys, "_touched", size)
-            kept = stored.where(f"NOT (_touched AND ({can_change}))").drop("_touched")
-            rows = kept.unionByName(rows, allowMissingColumns=True)
-        table.publish(base, [table.stage(rows)], folders, batch)
+    table.publish(base, [staged], replaced, batch)
+
+
+def _stage_restatement(
+    table: SilverTable, base: Snapshot, loads: DataFrame, arrived: DataFrame
+) -> tuple[Staged, list[str]]:
+    """Replay only the arrived keys. Returns the new rows and the folders that they replace.
+
+    A version that ended before the first arrived day cannot change, so folders that hold nothing
+    else are not rewritten.
+    """
+    spec = table.spec
+    first_day = F.min(F.col("ingestion_date").cast("date"))
+    touched = arrived.where(spec.has_key).groupBy(*spec.keys).agg(first_day.alias("_day"))
+    since, size = touched.agg(F.min("_day"), key_bytes(spec.keys)).first()
+    keys = touched.drop("_day")
+    versions = replay(having_keys(loads, keys, size), spec)
+    versions = conform(versions, base.columns or dict(versions.dtypes))
+    if not base.folders or since is None:
+        return table.stage(versions), []
+
+    valid_to = F.col(spec.columns.valid_to)
+    can_change = valid_to.isNull() | (valid_to >= since)
+    folders = table.folders_with(base, can_change)
+    stored = flag_keys(table.scan(base.columns, folders), keys, "_touched", size)
+    kept = stored.where(~(F.col("_touched") & can_change)).drop("_touched")
+    return table.stage(kept.unionByName(versions.where(can_change))), folders

@@ -1,12 +1,15 @@
 """Proving that a merge versioned the keys it should have and touched no others."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartlake.config import SilverSpec
-from chartlake.operators.frames import aggregate
+from chartlake.lakehouse import SilverTable
+from chartlake.silver.merge import MergeStats, prepare_merge
 
 log = logging.getLogger(__name__)
 
@@ -25,41 +28,54 @@ class RowCounts:
     historical_after: int
 
 
+def merge_checked(
+    table: SilverTable, loads: DataFrame, day: date, expected: DataFrame
+) -> tuple[MergeStats, RowCounts]:
+    """A merge, such as a manual correction, that is published only if ``verify_merge`` passes."""
+    prepared = prepare_merge(table, loads, day)
+    base = prepared.base
+    kept = [folder for folder in base.folders if folder not in prepared.replacing]
+    added = [folder for part in prepared.staged for folder in part.folders]
+    before, after = table.scan(base.columns, base.folders), table.scan(base.columns, kept + added)
+    counts = verify_merge(before, after, table.spec, expected)
+    return prepared.publish(), counts
+
+
 def verify_merge(
     before: DataFrame, after: DataFrame, spec: SilverSpec, expected: DataFrame
 ) -> RowCounts:
     """Compare two states of a table, given the distinct keys that were ``expected`` to change.
 
     Raises ``MergeCheckError`` if any other key's rows differ, or if a key that differs does not
-    have all its earlier rows closed and exactly one current row.
+    have all its earlier rows closed and exactly one current row. Rows are compared by the sum of
+    their digests, so only one narrow row per key and task is shuffled.
     """
-    content = f"cast(xxhash64(to_json(struct({', '.join(before.columns)}))) AS decimal(20))"
-
-    def side(rows: DataFrame, is_after: bool) -> DataFrame:
-        return rows.selectExpr(
-            *spec.keys,
-            f"{is_after} AS is_after",
-            f"{spec.columns.is_current} AS is_open",
-            f"{content} AS content",
+    digest = F.xxhash64(*before.columns, *map(F.isnull, before.columns)).cast("decimal(20)")
+    is_open = F.col(spec.columns.is_current)
+    old, new = (
+        rows.select(*spec.keys, is_open, F.lit(sign).alias("sign"), digest.alias("digest"))
+        for rows, sign in ((before, -1), (after, 1))
+    )
+    is_after = F.col("sign") == 1
+    per_key = (
+        old.unionByName(new)
+        .groupBy(*spec.keys)
+        .agg(
+            F.count_if(~is_after & is_open).alias("current_before"),
+            F.count_if(~is_after & ~is_open).alias("historical_before"),
+            F.count_if(is_after & is_open).alias("current_after"),
+            F.count_if(is_after & ~is_open).alias("historical_after"),
+            (F.sum(F.col("sign") * F.col("digest")) != 0).alias("differs"),
         )
-
-    per_key = aggregate(
-        side(before, False).unionByName(side(after, True)),
-        spec.keys,
-        current_before="count_if(NOT is_after AND is_open)",
-        historical_before="count_if(NOT is_after AND NOT is_open)",
-        current_after="count_if(is_after AND is_open)",
-        historical_after="count_if(is_after AND NOT is_open)",
-        differs="sum(if(is_after, content, -content)) != 0",
-    ).join(expected.selectExpr(*spec.keys, "true AS is_expected"), list(spec.keys), "left")
-    versioned = "current_after = 1 AND historical_after = historical_before + current_before"
-    counted = ("current_before", "historical_before", "current_after", "historical_after")
-    *totals, stray, broken = aggregate(
-        per_key,
-        [],
-        **{name: f"coalesce(sum({name}), 0)" for name in counted},
-        stray="count_if(differs AND is_expected IS NULL)",
-        broken=f"count_if(differs AND NOT ({versioned}))",
+        .join(expected.withColumn("is_expected", F.lit(True)), list(spec.keys), "left")
+    )
+    is_versioned = F.expr(
+        "current_after = 1 AND historical_after = historical_before + current_before"
+    )
+    *totals, stray, broken = per_key.agg(
+        *(F.zeroifnull(F.sum(field.name)) for field in fields(RowCounts)),
+        F.count_if(F.col("differs") & F.isnull("is_expected")),
+        F.count_if(F.col("differs") & ~is_versioned),
     ).first()
     if stray or broken:
         raise MergeCheckError(f"{stray} keys changed unexpectedly, {broken} are badly versioned")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from chartlake.schemas import Columns, ddl
 from chartlake.sources.location import Location
 
 
@@ -24,9 +25,7 @@ def table_names(spark: SparkSession, schema: str) -> list[str]:
     return sorted(row.tableName for row in listed if not row.isTemporary)
 
 
-def name_folders(
-    name: str, root: Location, columns: dict[str, str], folders: Sequence[str]
-) -> None:
+def name_folders(name: str, root: Location, columns: Columns, folders: Sequence[str]) -> None:
     """Point a name at Parquet folders below ``root``.
 
     The name is a view, because replacing a view is one step in every catalog, while moving the
@@ -42,11 +41,11 @@ def name_folders(
     root.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(values)} {source}")
 
 
-def name_external_table(name: str, location: Location, schema: str) -> None:
+def name_external_table(name: str, location: Location, columns: Columns) -> None:
     """Give a name to Parquet data that is kept elsewhere; dropping the name keeps the data."""
     drop(location.spark, name)
     path = _literal(location.qualified().path)
-    location.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {path}")
+    location.spark.sql(f"CREATE TABLE {name} ({ddl(columns)}) USING parquet LOCATION {path}")
 
 
 def _literal(text: str) -> str:

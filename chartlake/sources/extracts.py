@@ -3,6 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
+from chartlake.schemas import RESOURCE_TYPES, Columns
+from chartlake.sources.location import Location
+
+TABLES: dict[str, Columns] = {
+    "api_responses": schemas.API_RESPONSES,
+    "landed_pages": schemas.LANDED_PAGES,
+    "run_log": schemas.RUN_LOG,
+    **{f"{name.lower()}_loads": schemas.load_columns(name) for name in RESOURCE_TYPES},
+    **{f"{name.lower()}_history": schemas.history_columns(name) for name in RESOURCE_TYPES},
+}
 
 
 class Extracts:
@@ -10,41 +20,42 @@ class Extracts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = Location(spark, folder)
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def location(self, table: str) -> Location:
+        return self.folder / f"{table}.parquet"
 
-    def schema_of(self, table: str) -> str:
-        """The columns that an extract's files really have, as DDL."""
-        return self.spark.read.parquet(self.path(table)).schema.toDDL()
+    def stored_columns(self, table: str) -> Columns:
+        """The columns that an extract's files really have."""
+        return dict(self.spark.read.parquet(self.location(table).path).dtypes)
 
     def api_responses(self) -> DataFrame:
         """One row per answer to a page request."""
-        return self._read("api_responses", schemas.API_RESPONSES)
+        return self.read("api_responses")
 
     def landed_pages(self) -> DataFrame:
         """One row per file in the raw folders."""
-        return self._read("landed_pages", schemas.LANDED_PAGES)
+        return self.read("landed_pages")
 
     def run_log(self) -> DataFrame:
         """One row per earlier ingestion run and resource type."""
-        return self._read("run_log", schemas.RUN_LOG)
+        return self.read("run_log")
 
     def loads(self, resource: str) -> DataFrame:
         """Bronze rows that are not merged yet."""
-        return self._read(f"{resource.lower()}_loads", schemas.bronze_schema(resource))
+        return self.read(f"{resource.lower()}_loads")
 
     def history(self, resource: str) -> DataFrame:
         """The versions that earlier merges left."""
-        return self._read(f"{resource.lower()}_history", schemas.history_schema(resource))
+        return self.read(f"{resource.lower()}_history")
 
     def all_loads(self) -> dict[str, DataFrame]:
-        return {resource: self.loads(resource) for resource in schemas.RESOURCE_TYPES}
+        return {resource: self.loads(resource) for resource in RESOURCE_TYPES}
 
     def histories(self, *resources: str) -> dict[str, DataFrame]:
         """The histories of the given resource types, or of all four."""
-        return {name: self.history(name) for name in resources or schemas.RESOURCE_TYPES}
+        return {resource: self.history(resource) for resource in resources or RESOURCE_TYPES}
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def read(self, table: str) -> DataFrame:
+        reader = self.spark.read.schema(schemas.ddl(TABLES[table]))
+        return reader.parquet(self.location(table).path)

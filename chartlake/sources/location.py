@@ -18,6 +18,14 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def with_suffix(self, suffix: str) -> Location:
+        """A sibling whose name is this one's followed by ``suffix``."""
+        return Location(self.spark, self.path + suffix)
+
     @cached_property
     def hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -42,6 +50,10 @@ class Location:
         paths = (match.getPath().toString() for match in self._matches(pattern))
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
+    def count(self, pattern: str) -> int:
+        """The number of paths below this folder that match the pattern."""
+        return len(self._matches(pattern))
+
     def last(self, pattern: str) -> Location | None:
         """The child with the greatest name among those that match the pattern."""
         matches = self._matches(pattern)
@@ -56,7 +68,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all, and never replace one."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        draft = self.with_suffix(f".{uuid.uuid4().hex}.draft")
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(text.encode("utf-8"))

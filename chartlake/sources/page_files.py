@@ -12,8 +12,10 @@ import re
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartlake.operators.frames import aggregate
+from chartlake.operators.frames import conform
+from chartlake.schemas import LANDED_PAGES
 from chartlake.session import task_count
 
 _FILES_PER_BATCH = 64
@@ -41,7 +43,8 @@ def write_page_files(landed: DataFrame, root: str) -> int:
         yield pa.record_batch({"written": [written]})
 
     counts = landed.select("file_path", "content").mapInArrow(write, "written bigint")
-    return aggregate(counts, [], total="coalesce(sum(written), 0)").first().total
+    (total,) = counts.agg(F.sum("written")).first()
+    return total or 0
 
 
 def read_page_files(spark: SparkSession, root: str) -> DataFrame:
@@ -87,15 +90,12 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
                 contents = pa.array([content_of(path) for path in paths.to_pylist()], pa.binary())
                 yield pa.record_batch({"path": paths, "content": contents})
 
-    paths = spark.range(1, numPartitions=1).selectExpr("'' AS path")
+    paths = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     for level in (sites, days, pages):
         paths = descend(paths, level)
-    return paths.mapInArrow(read_each, "path string, content binary").selectExpr(
-        "path AS file_path",
-        "make_valid_utf8(cast(content AS string)) AS content",
-        "cast(NULL AS string) AS api_url",
-        "cast(NULL AS timestamp) AS extraction_timestamp",
-    )
+    files = paths.mapInArrow(read_each, "path string, content binary")
+    texts = files.select("path", F.make_valid_utf8(F.col("content").cast("string")))
+    return conform(texts.toDF("file_path", "content"), LANDED_PAGES)
 
 
 def _open(root: str) -> tuple[fs.FileSystem, str]:

@@ -6,7 +6,7 @@ Each one gets a new, randomly named folder, and only those folders are ever remo
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,27 +24,27 @@ def new_scratch_folder(spark: SparkSession) -> Location:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them for the rest of the application."""
-    return _write_and_read(rows, new_scratch_folder(rows.sparkSession), ())
+    return _write_and_read(rows, new_scratch_folder(rows.sparkSession))
 
 
 @contextmanager
-def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once and keep them until the ``with`` block ends."""
     folder = new_scratch_folder(rows.sparkSession)
     try:
-        yield _write_and_read(rows, folder, partition_by)
+        yield _write_and_read(rows, folder)
     finally:
         folder.file_system.delete(folder.hadoop_path, True)
         folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
 
 
-def _write_and_read(rows: DataFrame, folder: Location, partition_by: Sequence[str]) -> DataFrame:
-    rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-    return stored.select(*rows.columns) if partition_by else stored
+def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``. Only a single-machine session may fall back on a local folder."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:

@@ -1,8 +1,8 @@
 """Parquet tables that change all at once.
 
 Spark's overwrite deletes before it writes, so a reader or a crash can catch a table half done.
-Here every write goes to a new folder, and a small numbered pointer file then names the folders
-that make up the table::
+Here Spark writes to a new folder each time, and a small numbered pointer file then names the
+folders that make up the table::
 
     <table>/write_id=<random>/<partition>=<value>/part-*.parquet
     <table>/_published/0000000007.json
@@ -14,14 +14,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from chartlake.operators.frames import conform
+from chartlake.schemas import Columns, ddl
 from chartlake.sources import catalog
 from chartlake.sources.location import Location
 
@@ -42,7 +45,7 @@ class Snapshot:
     """
 
     version: int = 0
-    columns: dict[str, str] = field(default_factory=dict)
+    columns: Columns = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     batch_folders: dict[str, list[str]] = field(default_factory=dict)
@@ -59,7 +62,7 @@ class Snapshot:
 class Staged:
     """Rows that are written but that no reader sees yet."""
 
-    columns: dict[str, str]
+    columns: Columns
     folders: list[str]
     row_count: int
 
@@ -105,36 +108,34 @@ class Table:
             raise LookupError(f"{batch} is not the last of its source in {self.location.path}")
         return self.scan(snapshot.columns, snapshot.batch_folders[batch.source])
 
-    def scan(self, columns: dict[str, str], folders: Sequence[str]) -> DataFrame:
+    def scan(self, columns: Columns, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, published or staged."""
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
         if not folders:
-            nulls = (f"cast(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return conform(self.spark.range(0).drop("id"), columns).limit(0)
         paths = [(self.location / folder).path for folder in folders]
-        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.location.path)
-        return rows.select(*columns)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.location.path)
+        return reader.load(paths, self.file_format).select(*columns)
 
-    def folders_with(self, snapshot: Snapshot, condition: str) -> list[str]:
-        """The folders that hold at least one row for which the SQL condition is true."""
-        folder = "regexp_extract(input_file_name(), '.*/(write_id=.*)/', 1)"
+    def folders_with(self, snapshot: Snapshot, condition: Column) -> list[str]:
+        """The folders that hold at least one row for which the condition is true."""
         rows = self.scan(snapshot.columns, snapshot.folders).where(condition)
-        return [unquote(name) for (name,) in rows.selectExpr(folder).distinct().collect()]
+        folder = F.regexp_extract(F.input_file_name(), ".*/(write_id=.*)/", 1)
+        return [unquote(name) for (name,) in rows.select(folder).distinct().collect()]
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows to a new folder without publishing them."""
-        name = f"write_id=w{uuid.uuid4().hex[:16]}"
-        target = self.location / name
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS row_count"))
-        counted.write.partitionBy(*self.partition_by).save(target.path, self.file_format)
-        row_count = written.get["row_count"]
-        if self.partition_by:
-            pattern = "/".join(f"{column}=*" for column in self.partition_by)
-            folders = [f"{name}/{partition}" for partition in target.glob(pattern)]
-        else:
-            folders = [name] if row_count else []
-        return Staged(dict(rows.dtypes), folders, row_count)
+        write, written = new_write(), Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        writer = counted.write.partitionBy(*self.partition_by)
+        writer.save((self.location / write).path, self.file_format)
+        return self.staged(write, dict(rows.dtypes), written.get["rows"])
+
+    def staged(self, write: str, columns: Columns, row_count: int) -> Staged:
+        """Describe rows that have been put into the table's folder called ``write``."""
+        if not row_count:
+            return Staged(columns, [], 0)
+        pattern = "/".join([write, *(f"{column}=*" for column in self.partition_by)])
+        return Staged(columns, self.location.glob(pattern), row_count)
 
     def publish(
         self,
@@ -145,15 +146,17 @@ class Table:
     ) -> None:
         """Swap some folders of ``base`` for staged ones and record the batch, in one step.
 
-        Fails with ``FileExistsError`` if someone else has published since ``base`` was read.
+        Does nothing if ``base`` holds the batch. Fails with ``FileExistsError`` if someone else
+        has published since ``base`` was read. Columns can change only if no earlier row stays.
         """
+        if base.holds(batch):
+            return
         kept = sorted(set(base.folders) - set(replacing))
-        added = [folder for part in staged for folder in part.folders]
-        columns = dict(base.columns) if kept else {}
+        columns = base.columns if kept or not staged else staged[0].columns
         for part in staged:
-            for name, kind in part.columns.items():
-                if columns.setdefault(name, kind) != kind:
-                    raise ValueError(f"column {name} is stored as {columns[name]}, not {kind}")
+            if part.columns != columns:
+                raise ValueError(f"{self.location.path} has {columns}, not {part.columns}")
+        added = [folder for part in staged for folder in part.folders]
         batches, batch_folders = dict(base.batches), dict(base.batch_folders)
         if batch:
             batches[batch.source], batch_folders[batch.source] = batch.number, added
@@ -162,29 +165,23 @@ class Table:
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Replace all rows, unless the table holds the batch already. Returns rows written."""
         base = self.snapshot()
-        if base.holds(batch):
-            return 0
-        staged = self.stage(rows)
-        self.publish(base, [staged], base.folders, batch)
-        return staged.row_count
+        return self._write(base, rows, base.folders, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows, unless the table holds the batch already. Returns rows written."""
-        base = self.snapshot()
-        if base.holds(batch):
-            return 0
-        staged = self.stage(rows)
-        self.publish(base, [staged], batch=batch)
-        return staged.row_count
+        return self._write(self.snapshot(), rows, [], batch)
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that occur in the rows and leave the others' files alone."""
+    def compact(self) -> int:
+        """Rewrite the partitions that many writes have scattered. Returns rows rewritten."""
         base = self.snapshot()
-        staged = self.stage(rows)
-        self.publish(base, [staged], base.folders_in(staged.partitions))
-        return staged.row_count
+        writes = Counter(map(_partition_of, base.folders))
+        scattered = base.folders_in({partition for partition in writes if writes[partition] > 1})
+        if not scattered:
+            return 0
+        rows = self.scan(base.columns, scattered).hint("rebalance", *self.partition_by)
+        return self._write(base, rows, scattered, None)
 
-    def create(self, columns: dict[str, str]) -> None:
+    def create(self, columns: Columns) -> None:
         """Start the table anew: these columns, no rows and no recorded batches."""
         self._point_to(Snapshot(self.snapshot().version + 1, columns))
 
@@ -193,11 +190,55 @@ class Table:
         if self.sql_name and snapshot.columns:
             catalog.name_folders(self.sql_name, self.location, snapshot.columns, snapshot.folders)
 
+    def _write(
+        self, base: Snapshot, rows: DataFrame, replacing: Collection[str], batch: Batch | None
+    ) -> int:
+        if base.holds(batch):
+            return 0
+        staged = self.stage(rows)
+        self.publish(base, [staged], replacing, batch)
+        return staged.row_count
+
     def _point_to(self, snapshot: Snapshot) -> None:
         pointer = self.location / "_published" / f"{snapshot.version:010d}.json"
         pointer.create_text(json.dumps(asdict(snapshot), indent=1))
         self.register(snapshot)
 
 
+class Route(NamedTuple):
+    """Where one share of a split write goes, and which of its columns belong there."""
+
+    table: Table
+    columns: Sequence[str]
+
+
+def stage_split(rows: DataFrame, route: Column, routes: Mapping[str, Route]) -> dict[str, Staged]:
+    """Stage each row for the route that it names, computing and writing all rows only once.
+
+    The routes' tables must lie on one file system and be partitioned alike.
+    """
+    first = next(iter(routes.values())).table
+    landing, written = first.location / "_splits" / uuid.uuid4().hex, Observation()
+    counts = (F.count_if(F.col("_route") == name).alias(name) for name in routes)
+    wanted = dict.fromkeys(column for _, columns in routes.values() for column in columns)
+    routed = rows.select(*wanted, route.alias("_route")).observe(written, *counts)
+    routed.write.partitionBy("_route", *first.partition_by).parquet(landing.path)
+
+    kinds, row_counts, staged = dict(rows.dtypes), written.get, {}
+    for name, (table, columns) in routes.items():
+        write = new_write()
+        if row_counts[name]:
+            table.location.make_folder()
+            (landing / f"_route={name}").move_to(table.location / write)
+        own_columns = {column: kinds[column] for column in columns}
+        staged[name] = table.staged(write, own_columns, row_counts[name])
+    return staged
+
+
+def new_write() -> str:
+    """A name for the folder of one write."""
+    return f"write_id=w{uuid.uuid4().hex[:16]}"
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]

@@ -6,10 +6,10 @@ what it added to the ledger, so it shuffles only the ids and patients that it to
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.operators.frames import add_columns, aggregate
-from chartlake.operators.skew import having_keys
+from chartlake.operators.membership import having_keys
 from chartlake.sources.tables import Batch, Table
 from chartlake.streaming.runner import start_batches
 
@@ -32,51 +32,55 @@ def start_condition_analysis(
 
 def apply_conditions(gold: Table, ledger: Table, conditions: DataFrame, batch: Batch) -> None:
     """Book one batch. A stop between the two tables is made good when the batch comes again."""
-    ledger.append(_bookings(conditions, ledger), batch)
     if gold.snapshot().holds(batch):
         return
+    ledger.append(_bookings(conditions.where("id IS NOT NULL"), ledger), batch)
     figures = _group_changes(ledger.read_batch(batch), ledger.read())
     if gold.exists():
         figures = figures.unionByName(gold.read())
-    totals = aggregate(
-        figures,
-        _GROUP,
-        condition_count="sum(condition_count)",
-        unique_patients="sum(unique_patients)",
+    totals = figures.groupBy(*_GROUP).agg(
+        *(F.sum(name).alias(name) for name in ("condition_count", "unique_patients"))
     )
     gold.overwrite(totals.where("condition_count > 0"), batch)
 
 
 def _bookings(conditions: DataFrame, ledger: Table) -> DataFrame:
     """The ledger rows for the ids of which the batch brings a newer record than was booked."""
-    record = f"struct({', '.join(_RECORD)}) AS record"
-    keyed = conditions.where("id IS NOT NULL")
-    candidates = keyed.selectExpr("id", record, "false AS is_booked")
+    record = F.struct(*_RECORD)
+    candidates = conditions.select("id", record.alias("record"), F.lit(False).alias("is_booked"))
     if ledger.exists():
-        booked = having_keys(ledger.read().where("weight = 1"), keyed.select("id").distinct())
-        candidates = candidates.unionByName(booked.selectExpr("id", record, "true AS is_booked"))
-    moves = aggregate(
-        candidates, ["id"], new="max(record)", old="max(record) FILTER (WHERE is_booked)"
-    ).where("NOT (new <=> old)")
-    entries = moves.selectExpr("id", "stack(2, new, 1, old, -1) AS (record, weight)")
-    return entries.where("record IS NOT NULL").select("id", "record.*", "weight")
+        booked = having_keys(ledger.read().where("weight = 1"), conditions.select("id").distinct())
+        candidates = candidates.union(booked.select("id", record, F.lit(True)))
+    moves = candidates.groupBy("id").agg(
+        F.max("record").alias("new"),
+        F.max(F.when(F.col("is_booked"), F.col("record"))).alias("old"),
+    )
+    entries = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("weight", "record")
+    return (
+        moves.where("NOT (new <=> old)")
+        .select("id", entries)
+        .where("record IS NOT NULL")
+        .select("id", "record.*", "weight")
+    )
 
 
 def _group_changes(bookings: DataFrame, ledger: DataFrame) -> DataFrame:
     """What the bookings, already part of the ledger, add to each group's two figures.
 
     A patient enters a group when its conditions there rise from none, and leaves when they fall
-    to none. Only patients whose count moved are looked up in the ledger.
+    to none. Only the patients that the bookings name are looked up in the ledger.
     """
-    member = f"struct({', '.join(_GROUP)}, subject_reference) AS member"
-    moved = aggregate(
-        bookings.selectExpr(member, "weight"), ["member"], change="sum(weight)"
-    ).where("change != 0")
-    history = having_keys(ledger.selectExpr(member, "weight"), moved.select("member"))
-    standing = moved.join(aggregate(history, ["member"], held="sum(weight)"), "member")
-    return standing.selectExpr(
-        *(f"member.{name}" for name in _GROUP),
-        "change AS condition_count",
-        """if(member.subject_reference IS NULL, 0L, bigint(held > 0) - bigint(held - change > 0))
-           AS unique_patients""",
+    member = F.struct(*_GROUP, "subject_reference").alias("member")
+    moves = bookings.select(member, F.col("weight").alias("change"))
+    earlier = having_keys(ledger.select(member, "weight"), moves.select("member").distinct())
+    standing = (
+        moves.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("member")
+        .agg(F.sum("change").alias("condition_count"), F.sum("weight").alias("held"))
+    )
+    is_in, was_in = F.col("held") > 0, F.col("held") > F.col("condition_count")
+    entered = F.when(F.isnull("member.subject_reference"), 0).otherwise(
+        is_in.cast("bigint") - was_in.cast("bigint")
     )
+    changes = standing.select("member.*", "condition_count", entered.alias("unique_patients"))
+    return changes.drop("subject_reference")

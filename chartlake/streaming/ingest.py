@@ -1,14 +1,14 @@
 """Streams that fill the bronze and silver layers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.bronze.load import Mode, load_pages
 from chartlake.bronze.selection import with_meta
 from chartlake.lakehouse import Lakehouse
-from chartlake.operators.frames import add_columns
 from chartlake.operators.latest import latest
-from chartlake.operators.skew import having_keys
+from chartlake.operators.membership import having_keys
 from chartlake.silver.replay import restate
 from chartlake.sources.tables import Batch, Table
 from chartlake.streaming.runner import start_batches
@@ -51,14 +51,13 @@ def start_first_seen(
     the memory instead, and only its two key columns are read. Copies within a batch collapse
     before they are shuffled.
     """
-    pair = "struct(id, version_id)"
+    version = F.struct("id", "version_id").alias("_version")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        keyed = rows.where("id IS NOT NULL")
-        fresh = latest(add_columns(with_meta(keyed), _pair=pair), ["_pair"], ["ingestion_date"])
+        fresh = latest(with_meta(rows).select("*", version), ["_version"], ["ingestion_date"])
         if table.exists():
-            known = having_keys(table.read(), keyed.select("id").distinct())
-            fresh = fresh.join(known.selectExpr(f"{pair} AS _pair"), "_pair", "left_anti")
-        table.append(fresh.drop("_pair"), batch)
+            known = having_keys(table.read(), rows.select("id").distinct())
+            fresh = fresh.join(known.select(version), "_version", "left_anti")
+        table.append(fresh.drop("_version"), batch)
 
-    return start_batches(loads, handle, checkpoint, every)
+    return start_batches(loads.where("id IS NOT NULL"), handle, checkpoint, every)

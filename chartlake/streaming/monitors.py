@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.functions.links import SUBJECT_ID
+from chartlake.functions.links import subject_id
 from chartlake.functions.times import utc_date
-from chartlake.operators.frames import add_columns, aggregate, named
-from chartlake.operators.skew import having_keys
+from chartlake.operators.membership import having_keys
 from chartlake.raw.pages import with_entries
 from chartlake.sources.tables import Batch, Table
 from chartlake.streaming.runner import start_batches
@@ -17,16 +16,19 @@ LATE_AFTER_DAYS = 30
 
 def hourly_responses(responses: DataFrame) -> DataFrame:
     """Responses, failures and delivered entries per resource type and UTC hour."""
-    judged = with_entries(responses, "if(http_status = 200, body, NULL)")
-    figures = named(
-        responses="count(*)",
-        timeouts="count_if(http_status IS NULL)",
-        http_errors="count_if(http_status != 200)",
-        bad_bodies="count_if(http_status = 200 AND NOT is_readable)",
-        entries="coalesce(sum(entry_count), 0)",
+    is_ok = F.col("http_status") == 200
+    hourly = (
+        with_entries(responses, F.when(is_ok, F.col("body")))
+        .groupBy("resource_type", F.window("received_at", "1 hour").alias("hour_start"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(F.isnull("http_status")).alias("timeouts"),
+            F.count_if(~is_ok).alias("http_errors"),
+            F.count_if(is_ok & ~F.col("is_readable")).alias("bad_bodies"),
+            F.zeroifnull(F.sum("entry_count")).alias("entries"),
+        )
     )
-    hourly = judged.groupBy("resource_type", F.window("received_at", "1 hour")).agg(*figures)
-    return hourly.selectExpr("resource_type", "window.start AS hour_start", *hourly.columns[2:])
+    return hourly.withColumn("hour_start", F.col("hour_start.start"))
 
 
 def start_fetch_monitor(
@@ -46,40 +48,30 @@ def start_arrival_monitor(
 ) -> StreamingQuery:
     """Keep per load day how many observations came late, undated or for an unknown patient."""
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        figures = _arrivals_per_subject(rows, patients)
+    def handle(arrivals: DataFrame, batch: Batch) -> None:
+        figures = _arrivals_per_patient(arrivals, patients)
         if table.exists():
             figures = figures.unionByName(table.read())
-        totals = aggregate(
-            figures,
-            ["ingestion_date", "patient_known"],
-            observations="sum(observations)",
-            undated="sum(undated)",
-            late="sum(late)",
-            max_lag_days="max(max_lag_days)",
+        totals = figures.groupBy("ingestion_date", "patient_known").agg(
+            *(F.sum(name).alias(name) for name in ("observations", "undated", "late")),
+            F.max("max_lag_days").alias("max_lag_days"),
         )
         table.overwrite(totals, batch)
 
-    needed = observations.select("subject_reference", "effective_datetime", "ingestion_date")
-    return start_batches(needed, handle, checkpoint, every)
+    lag = F.datediff(F.col("ingestion_date").cast("date"), utc_date("effective_datetime"))
+    lagged = observations.select(subject_id().alias("id"), "ingestion_date", lag.alias("lag"))
+    return start_batches(lagged, handle, checkpoint, every)
 
 
-def _arrivals_per_subject(observations: DataFrame, patients: DataFrame) -> DataFrame:
-    """A batch shrinks to one row per subject and day before it meets the patients it names."""
-    lagged = add_columns(
-        observations,
-        id=SUBJECT_ID,
-        lag=f"datediff(cast(ingestion_date AS date), {utc_date('effective_datetime')})",
-    )
-    counted = aggregate(
-        lagged,
-        ["id", "ingestion_date"],
-        observations="count(*)",
-        undated="count_if(effective_datetime IS NULL)",
-        late=f"count_if(lag > {LATE_AFTER_DAYS})",
-        max_lag_days="max(lag)",
+def _arrivals_per_patient(arrivals: DataFrame, patients: DataFrame) -> DataFrame:
+    """A batch shrinks to one row per patient id and day before it meets the patients it names."""
+    counted = arrivals.groupBy("id", "ingestion_date").agg(
+        F.count("*").alias("observations"),
+        F.count_if(F.isnull("lag")).alias("undated"),
+        F.count_if(F.col("lag") > LATE_AFTER_DAYS).alias("late"),
+        F.max("lag").alias("max_lag_days"),
     )
     current = patients.where("is_current").select("id")
-    known = having_keys(current, lagged.select("id").distinct()).distinct()
-    matched = counted.join(add_columns(known, patient_known="true"), "id", "left")
+    known = having_keys(current, arrivals.select("id").distinct()).distinct()
+    matched = counted.join(known.withColumn("patient_known", F.lit(True)), "id", "left")
     return matched.fillna(False, ["patient_known"]).drop("id")

@@ -1,51 +1,45 @@
-"""The streaming jobs, each fed a whole extract in several batches with restarts between them."""
+"""The streaming jobs, each fed a whole extract in several batches with a restart on the way."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.lakehouse import Lakehouse
-from chartlake.operators.frames import union_all
-from chartlake.schemas import CLINICAL_TYPES
-from chartlake.sources.extracts import Extracts
+from chartlake.operators.frames import conform, union_all
+from chartlake.sources.extracts import TABLES, Extracts
 from chartlake.sources.tables import Table
 from chartlake.streaming.conditions import start_condition_analysis
 from chartlake.streaming.ingest import start_bronze, start_first_seen, start_silver
 from chartlake.streaming.monitors import start_arrival_monitor, start_fetch_monitor
 from chartlake.streaming.runner import replay
 
-_PER_FETCH = ("id", "extraction_timestamp")
+_INGESTED = {
+    "file_path": "string",
+    "entry_index": "int",
+    "resource_type": "string",
+    "id": "string",
+    "subject_reference": "string",
+    "ingestion_date": "string",
+    "extraction_timestamp": "timestamp",
+}
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten pages into the bronze tables as they land and list the rows that were stored."""
     lake = Lakehouse.sandbox(spark)
-    replay(Extracts(spark, data_dir).landed_pages(), ["file_path"], partial(start_bronze, lake))
-
-    def stored(resource: str) -> DataFrame:
-        subject = "subject_reference" if resource in CLINICAL_TYPES else "cast(NULL AS string)"
-        rows = lake.bronze(resource).read()
-        return rows.selectExpr(
-            "file_path",
-            "entry_index",
-            "resource_type",
-            "id",
-            f"{subject} AS subject_reference",
-            "ingestion_date",
-            "extraction_timestamp",
-        )
-
-    return union_all(stored(resource) for resource in lake.config.resources)
+    _replay_extract(spark, data_dir, "landed_pages", partial(start_bronze, lake))
+    return union_all(conform(lake.bronze(name).read(), _INGESTED) for name in lake.config.resources)
 
 
 def stream_pages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the versioned patient table up to date from landed pages and return it."""
     lake = Lakehouse.sandbox(spark)
     start = partial(start_silver, lake, resource="Patient")
-    replay(Extracts(spark, data_dir).landed_pages(), ["file_path"], start)
+    _replay_extract(spark, data_dir, "landed_pages", start)
     table = lake.silver("Patient")
-    tracking = ("record_hash", "is_current", "valid_from", "valid_to")
-    return table.read().select("id", *table.spec.tracked, *tracking)
+    return table.read().select("id", *table.spec.tracked, *table.spec.columns.types)
 
 
 def stream_observation_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +47,7 @@ def stream_observation_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.sandbox(spark)
     table = Table(lake.root / "bronze/observation_versions")
     start = partial(start_first_seen, table, checkpoint=lake.stream_checkpoint("first_seen"))
-    replay(Extracts(spark, data_dir).loads("Observation"), _PER_FETCH, start)
+    _replay_extract(spark, data_dir, "observation_loads", start)
     columns = ("id", "version_id", "ingestion_date", "extraction_timestamp", "raw_json")
     return table.read().select(*columns)
 
@@ -63,7 +57,7 @@ def stream_fetch_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.sandbox(spark)
     table = lake.gold("fetch_monitor")
     start = partial(start_fetch_monitor, table, checkpoint=lake.stream_checkpoint("fetches"))
-    replay(Extracts(spark, data_dir).api_responses(), ["response_id"], start)
+    _replay_extract(spark, data_dir, "api_responses", start)
     return table.read()
 
 
@@ -73,15 +67,21 @@ def stream_gold_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     gold, ledger = lake.gold("live_condition_analysis"), lake.gold("live_condition_ledger")
     checkpoint = lake.stream_checkpoint("conditions")
     start = partial(start_condition_analysis, gold, ledger, checkpoint=checkpoint)
-    replay(Extracts(spark, data_dir).loads("Condition"), _PER_FETCH, start)
+    _replay_extract(spark, data_dir, "condition_loads", start)
     return gold.read()
 
 
 def stream_observation_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day how many streamed observations arrive late or for an unknown patient."""
-    lake, data = Lakehouse.sandbox(spark), Extracts(spark, data_dir)
+    lake = Lakehouse.sandbox(spark)
     table, checkpoint = lake.gold("observation_arrivals"), lake.stream_checkpoint("arrivals")
-    patients = data.history("Patient")
+    patients = Extracts(spark, data_dir).history("Patient")
     start = partial(start_arrival_monitor, table, patients=patients, checkpoint=checkpoint)
-    replay(data.loads("Observation"), _PER_FETCH, start)
+    _replay_extract(spark, data_dir, "observation_loads", start)
     return table.read()
+
+
+def _replay_extract(
+    spark: SparkSession, data_dir: str, table: str, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    replay(Extracts(spark, data_dir).location(table), TABLES[table], start)

@@ -1,25 +1,29 @@
-"""Feeding micro-batches to the tables exactly once, and replaying a stored table as a stream."""
+"""Feeding micro-batches to the tables exactly once, and replaying stored files as a stream."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from chartlake.operators.frames import add_columns
+from chartlake.schemas import Columns, ddl
+from chartlake.sources.location import Location
 from chartlake.sources.scratch import new_scratch_folder
 from chartlake.sources.tables import Batch
 
+_DATA_FILES = "[!._]*.parquet"
 
-def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType | str, **options: str
-) -> DataFrame:
-    """The Parquet files that arrive anywhere below a folder, as a stream.
+# By default Spark passes over files a week older than the newest one; here none is too old.
+_ANY_AGE = "36500d"
+
+
+def read_inbox(inbox: Location, columns: Columns, **options: str | int) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream.
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
     """
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
-    return reader.parquet(folder)
+    reader = inbox.spark.readStream.schema(ddl(columns)).options(maxFileAge=_ANY_AGE, **options)
+    return reader.parquet(inbox.path)
 
 
 def start_batches(
@@ -45,23 +49,27 @@ def start_batches(
 
 
 def replay(
-    rows: DataFrame,
-    split_by: Sequence[str],
+    stored: Location,
+    columns: Columns,
     start: Callable[[DataFrame], StreamingQuery],
-    deliveries: int = 3,
+    batches: int = 3,
 ) -> None:
-    """Run all rows of a stored table through a streaming job, as for a backfill.
+    """Run all rows of stored Parquet data through a streaming job, as for a backfill.
 
-    The rows reach an inbox in several deliveries, split by a hash and so in no order of time.
-    The job stops after each delivery and resumes from its checkpoint for the next.
+    The job first gets a single file and stops, so that a faulty job fails early and cheaply. It
+    then resumes from its checkpoint and works off the other files in the remaining ``batches``.
     """
-    folder = new_scratch_folder(rows.sparkSession)
-    waiting, inbox = folder / "waiting", folder / "inbox"
-    split = add_columns(rows, delivery=f"pmod(xxhash64({', '.join(split_by)}), {deliveries})")
-    split.write.partitionBy("delivery").parquet(waiting.path)
-    if not waiting.glob("delivery=*"):
-        rows.write.parquet((waiting / "delivery=empty").path)
-    inbox.make_folder()
-    for number, name in enumerate(waiting.glob("delivery=*")):
-        (waiting / name).move_to(inbox / str(number))
-        start(read_inbox(rows.sparkSession, inbox.path, rows.schema)).awaitTermination()
+    if stored.count(_DATA_FILES) < batches:
+        stored = _cut_into_files(stored, columns, batches)
+    trial_file = stored.last(_DATA_FILES).name
+    start(read_inbox(stored, columns, pathGlobFilter=trial_file)).awaitTermination()
+    per_batch = max(1, math.ceil((stored.count(_DATA_FILES) - 1) / (batches - 1)))
+    start(read_inbox(stored, columns, maxFilesPerTrigger=per_batch)).awaitTermination()
+
+
+def _cut_into_files(stored: Location, columns: Columns, files: int) -> Location:
+    """A batch is made of whole files, so data that has too few is copied into smaller ones."""
+    rows = stored.spark.read.schema(ddl(columns)).parquet(stored.path)
+    copy = new_scratch_folder(stored.spark) / "inbox"
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(copy.path)
+    return copy

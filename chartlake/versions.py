@@ -1,61 +1,75 @@
 """Which of several rows of one id counts. Every layer ranks them the same way."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chartlake.operators.frames import add_columns
-from chartlake.operators.latest import latest
+from chartlake.operators.latest import latest, latest_values
 from chartlake.operators.sequences import Walk
-from chartlake.operators.skew import has_hot_key
+from chartlake.operators.skew import HotKeys
 
 VERSION_ORDER = ("valid_from", "extraction_timestamp", "raw_json")
 
+COUNTS_AS_CURRENT = "is_current AND id IS NOT NULL"
+
 
 def load_order(loads: DataFrame) -> tuple[str, ...]:
     """Bronze rows rank by day and fetch time, then by place in the pages or else by content."""
-    tie_break = ("file_path", "entry_index") if "file_path" in loads.columns else ()
-    return ("ingestion_date", "extraction_timestamp", *tie_break, "raw_json")
+    place = ("file_path", "entry_index") if "file_path" in loads.columns else ()
+    return ("ingestion_date", "extraction_timestamp", *place, "raw_json")
+
+
+def load_days(loads: DataFrame) -> list[date]:
+    """The distinct days on which bronze rows landed, in ascending order."""
+    days = loads.select("ingestion_date").distinct().collect()
+    return sorted(date.fromisoformat(day) for (day,) in days)
 
 
 def latest_loads(loads: DataFrame, *columns: str) -> DataFrame:
-    """Per non-null id its newest bronze row: whole, or reduced to the id and ``columns``."""
-    return latest(loads.where("id IS NOT NULL"), ["id"], load_order(loads), columns or None)
+    """Per non-null id, the ``columns`` of its newest bronze row."""
+    return latest(loads.where("id IS NOT NULL"), ["id"], load_order(loads)).select("id", *columns)
 
 
-def current_records(history: DataFrame, *columns: str, **derived: str) -> DataFrame:
-    """Per non-null id the ``columns`` and ``derived`` expressions of its newest current row.
+def current_records(history: DataFrame, *columns: str, **derived: Column) -> DataFrame:
+    """Per non-null id, the ``columns`` and ``derived`` values of its newest current row.
 
     Stopped and repeated merges can leave an id several current rows; only one of them counts.
     """
-    current = add_columns(history.where("is_current AND id IS NOT NULL"), **derived)
-    return latest(current, ["id"], VERSION_ORDER, [*columns, *derived])
+    current = history.where(COUNTS_AS_CURRENT).withColumns(derived)
+    return latest_values(current, ["id"], VERSION_ORDER, [*columns, *derived])
 
 
 def current_ids(history: DataFrame) -> DataFrame:
     """The distinct non-null ids that have a current row."""
-    return history.where("is_current AND id IS NOT NULL").select("id").distinct()
-
-
-def has_hot_id(history: DataFrame) -> bool:
-    """Whether one id holds so many rows that its versions must be walked in slices."""
-    return has_hot_key(history.where("id IS NOT NULL"), ["id"])
+    return history.where(COUNTS_AS_CURRENT).select("id").distinct()
 
 
 def numbered_versions(
-    history: DataFrame,
-    columns: Sequence[str] | None,
-    hot: bool,
-    **neighbours: Mapping[str, str],
+    history: DataFrame, hot: HotKeys, **neighbours: Mapping[str, str]
 ) -> DataFrame:
     """One row per non-null id and ``VERSION_ORDER``, with ``version_number`` and ``copies``.
 
-    ``neighbours`` are the ``before`` and ``after`` of a ``Walk`` along each id's versions.
-    Without a hot id, one shuffle serves both to collapse copies and to walk.
+    Other columns come from any one copy. ``neighbours`` are the ``before`` and ``after`` of a
+    ``Walk`` along each id's versions. Without ``hot`` ids, one shuffle serves both to collapse
+    copies and to walk.
     """
     rows = history.where("id IS NOT NULL")
     if not hot:
         rows = rows.repartition("id")
-    versions = latest(rows, ["id", *VERSION_ORDER], [], columns, copies="count(*)")
-    walk = Walk(["id"], VERSION_ORDER, totals={"version_number": "1"}, **neighbours)
-    return add_columns(walk.over(versions, hot), version_number="cast(version_number AS int)")
+    identity = ["id", *VERSION_ORDER]
+    others = [F.first(name).alias(name) for name in history.columns if name not in identity]
+    versions = rows.groupBy(*identity).agg(F.count("*").alias("copies"), *others)
+    walked = Walk(["id"], VERSION_ORDER, number="version_number", **neighbours).over(versions, hot)
+    return walked.withColumn("version_number", F.col("version_number").cast("int"))
+
+
+def hot_ids(history: DataFrame) -> HotKeys:
+    """The ids with so many rows that their versions must be walked in slices."""
+    return HotKeys.of(history.where("id IS NOT NULL"), ["id"])
+
+
+def hot_subjects(history: DataFrame) -> HotKeys:
+    """The subjects, such as monitored or catch-all patients, too heavy for one task."""
+    return HotKeys.of(history.where("is_current"), ["subject_reference"])
