@@ -1,0 +1,118 @@
+"""Asking many sites' servers for pages, with the sites spread over the executors.
+
+One task talks to one site at a time, so a server sees a single, paced client. The executors
+need this package on their path and a route to the servers.
+"""
+
+import json
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import urlencode, urlsplit
+from urllib.request import Request, urlopen
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chartlake.config import Config
+from chartlake.schemas import API_RESPONSES, ddl
+from chartlake.session import task_count
+from chartlake.sources.scratch import materialize
+
+# Takes a URL and a timeout in seconds. Gives status and body, or two Nones if nothing came back.
+Transport = Callable[[str, float], tuple[int | None, str | None]]
+
+_ANSWER = pa.schema(
+    {
+        "site_id": pa.int64(),
+        "resource_type": pa.string(),
+        "page_offset": pa.int32(),
+        "api_url": pa.string(),
+        "received_at": pa.timestamp("us", "UTC"),
+        "http_status": pa.int32(),
+        "body": pa.string(),
+    }
+)
+
+
+def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
+    """The default transport. Replace it to add credentials or a proxy."""
+    if urlsplit(url).scheme not in ("http", "https"):
+        raise ValueError(f"{url} is no HTTP address")
+    request = Request(url, headers={"Accept": "application/fhir+json"})
+    try:
+        with urlopen(request, timeout=timeout) as answer:
+            return answer.status, answer.read().decode("utf-8", "replace")
+    except HTTPError as refusal:
+        return refusal.code, refusal.read().decode("utf-8", "replace")
+    except (OSError, HTTPException):
+        return None, None
+
+
+def fetch_responses(
+    sites: DataFrame,
+    run_id: int,
+    config: Config,
+    updated_since: date | None = None,
+    transport: Transport = http_get,
+) -> DataFrame:
+    """Page through the configured resource types at each ``site_id`` and ``base_url``.
+
+    Returns every answer, failed ones included, as ``schemas.API_RESPONSES``; the raw layer
+    decides which of them count. The answers are written down at once, so that no later step or
+    lost executor asks the servers again.
+    """
+    client = _Client(config, updated_since, transport)
+    answers = (
+        sites.select("site_id", "base_url")
+        .repartition(task_count(sites.sparkSession), "site_id")
+        .mapInArrow(client.visit, ddl({name: API_RESPONSES[name] for name in _ANSWER.names}))
+    )
+    ids = {"response_id": F.monotonically_increasing_id(), "run_id": F.lit(run_id).cast("bigint")}
+    return materialize(answers.withColumns(ids).select(*API_RESPONSES))
+
+
+@dataclass(frozen=True)
+class _Client:
+    config: Config
+    updated_since: date | None
+    transport: Transport
+
+    def visit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for site in (site for batch in batches for site in batch.to_pylist()):
+            for resource in self.config.resources:
+                fetch = {"site_id": site["site_id"], "resource_type": resource}
+                answers = self._pages(f"{site['base_url'].rstrip('/')}/{resource}")
+                yield pa.RecordBatch.from_pylist([fetch | answer for answer in answers], _ANSWER)
+
+    def _pages(self, endpoint: str) -> Iterator[dict]:
+        size, limit = self.config.paging.page_size, self.config.paging.max_pages
+        window = {"_lastUpdated": f"ge{self.updated_since}"} if self.updated_since else {}
+        for offset in range(0, size * limit, size):
+            query = urlencode({"_count": size, "_offset": offset, "_format": "json"} | window)
+            attempts = list(self._attempts(f"{endpoint}?{query}"))
+            yield from (attempt | {"page_offset": offset} for attempt in attempts)
+            if not _brought_entries(attempts[-1]):
+                return
+
+    def _attempts(self, url: str) -> Iterator[dict]:
+        """Ask until the answer is final, waiting twice as long after each passing failure."""
+        api = self.config.api
+        for attempt in range(api.attempts):
+            time.sleep(api.pause_seconds * 2**attempt)
+            status, body = self.transport(url, api.timeout_seconds)
+            now = datetime.now(UTC)
+            yield {"api_url": url, "received_at": now, "http_status": status, "body": body}
+            if status is not None and status != 429 and status < 500:
+                return
+
+
+def _brought_entries(answer: dict) -> bool:
+    try:
+        return answer["http_status"] == 200 and bool(json.loads(answer["body"])["entry"])
+    except (ValueError, KeyError, TypeError):
+        return False
