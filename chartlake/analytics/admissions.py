@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.times import hours_between
 from chartlake.operators.sequences import Walk
+from chartlake.operators.sizes import reusable
 from chartlake.versions import current_records
 
 READMISSION_HOURS = 720
@@ -23,7 +24,7 @@ def discharges(encounters: DataFrame) -> DataFrame:
     instant admissions come first, so the next admission starts strictly after the discharge.
     """
     columns = ("status", "class_code", "subject_reference", "period_start", "period_end")
-    admissions = current_records(encounters, *columns).where(_IS_ADMISSION)
+    admissions = reusable(current_records(encounters, *columns).where(_IS_ADMISSION))
     moments = F.array("period_start", F.when(F.expr(IS_COMPLETED), F.col("period_end")))
     is_admission = F.col("step") == 0
     timeline = (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.links import patient_pointer
 from chartlake.functions.times import age_in
 from chartlake.operators.sequences import Walk
+from chartlake.operators.sizes import reusable
 from chartlake.operators.skew import salted_join
 from chartlake.sources.scratch import materialize
 from chartlake.versions import current_records, hot_subjects
@@ -17,7 +18,7 @@ def prevalence(patients: DataFrame, conditions: DataFrame, year: int) -> DataFra
     """The share of patients with each active diagnosis, by gender and age decade."""
     age = age_in(year)
     cohort = F.struct("gender", F.when(age >= 0, age - age % 10).alias("age_decade"))
-    people = current_records(patients, "gender", "birth_date").select(
+    people = reusable(current_records(patients, "gender", "birth_date")).select(
         patient_pointer().alias("subject_reference"), cohort.alias("cohort")
     )
     diagnoses = (

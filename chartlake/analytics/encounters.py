@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.links import linked_id, patient_pointer, pointer_in_json
 from chartlake.functions.times import utc_date
 from chartlake.operators.graphs import trace_roots
+from chartlake.operators.sizes import reusable
 from chartlake.operators.skew import salted_join
 from chartlake.operators.temporal import as_of_join, validity_timeline
 from chartlake.versions import current_ids, current_records, hot_subjects
@@ -40,14 +41,14 @@ def with_patient_as_of(encounters: DataFrame, patients: DataFrame) -> DataFrame:
 
 def observation_facts(encounters: DataFrame, observations: DataFrame) -> DataFrame:
     """Each encounter with the number, codes and time span of the observations made in it."""
-    visits = current_records(encounters, "class_code", "period_start", "period_end")
+    visits = reusable(current_records(encounters, "class_code", "period_start", "period_end"))
     readings = current_records(
         observations, "code_code", "effective_datetime", pointer=pointer_in_json("encounter")
-    ).withColumn("id", linked_id("pointer", "Encounter"))
+    ).select(linked_id("pointer", "Encounter").alias("id"), "code_code", "effective_datetime")
     taken = F.col("effective_datetime")
     is_outside = (taken < F.col("period_start")) | (taken > F.col("period_end"))
     facts = (
-        salted_join(readings.where("id IS NOT NULL"), visits, ["id"])
+        salted_join(reusable(readings.where("id IS NOT NULL")), visits, ["id"])
         .groupBy("id")
         .agg(
             F.count("*").alias("observation_count"),
@@ -96,7 +97,7 @@ def episodes(encounters: DataFrame) -> DataFrame:
         .select(F.col("id").alias("node"), linked_id("pointer", "Encounter").alias("parent"))
         .where("parent IS NOT NULL")
     )
-    nested = trace_roots(salted_join(stated, ids.toDF("parent"), ["parent"]))
+    nested = trace_roots(salted_join(reusable(stated), ids.toDF("parent"), ["parent"]))
     sizes = nested.where("root IS NOT NULL").groupBy("root").agg((F.count("*") + 1).alias("size"))
     tops = sizes.withColumns({"node": F.col("root"), "depth": F.lit(0)})
     placed = salted_join(nested, sizes, ["root"], "left").unionByName(tops)

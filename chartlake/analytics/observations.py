@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.bronze.flatten import flatten, quantity_is_number
-from chartlake.functions.quantities import finite_number
+from chartlake.functions.quantities import finite_number, is_json_number
 from chartlake.operators.latest import latest
+from chartlake.operators.sizes import reusable
+from chartlake.raw.pages import page_records
 from chartlake.versions import current_records
 
+_MEASUREMENT = (
+    "id: string, code: struct<coding: array<struct<code: string, display: string>>>,"
+    " subject: struct<reference: string>, valueQuantity: struct<value: variant, unit: string>"
+)
+
 
 def latest_readings(observations: DataFrame) -> DataFrame:
     """Per subject, code and unit: the last numeric reading, the one before it and their number.
@@ -16,7 +22,7 @@ def latest_readings(observations: DataFrame) -> DataFrame:
     series reaches its window as two rows per task.
     """
     series = ["subject_reference", "code_code", "value_unit"]
-    readings = (
+    readings = reusable(
         current_records(observations, *series, "effective_datetime", "value_quantity")
         .withColumn("number", finite_number(F.col("value_quantity")))
         .dropna(subset=["subject_reference", "code_code", "effective_datetime", "number"])
@@ -39,15 +45,24 @@ def latest_readings(observations: DataFrame) -> DataFrame:
 
 def summary_with_zeros(landed: DataFrame) -> DataFrame:
     """Statistics per code and unit of the landed numeric observations, zeros included."""
+    coding, value = F.get("doc.code.coding", 0), F.col("doc.valueQuantity.value")
+    order = ["ingestion_date", "extraction_timestamp", "file_path", "position"]
     records = (
-        flatten(landed, "Observation", keep_zero=True)
-        .where("id IS NOT NULL")
-        .withColumn("is_number", quantity_is_number())
+        page_records(landed, _MEASUREMENT, ["Observation"])
+        .select("*", F.posexplode_outer("records").alias("position", "doc"))
+        .select(
+            "doc.id",
+            *order,
+            coding["code"].alias("code_code"),
+            coding["display"].alias("code_display"),
+            F.col("doc.valueQuantity.unit").alias("value_unit"),
+            F.col("doc.subject.reference").alias("subject_reference"),
+            F.when(is_json_number(value), value.try_cast("double")).alias("value_number"),
+        )
     )
-    order = ["ingestion_date", "extraction_timestamp", "file_path", "entry_index"]
     return (
-        latest(records, ["id"], order)
-        .where("is_number")
+        latest(records.where("id IS NOT NULL"), ["id"], order)
+        .where("value_number IS NOT NULL")
         .groupBy("code_code", "code_display", "value_unit")
         .agg(
             F.count("*").alias("observation_count"),

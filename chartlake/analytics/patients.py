@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.links import linked_id, subject_id
 from chartlake.functions.times import age_in
 from chartlake.operators.graphs import connected_components
+from chartlake.operators.sizes import reusable
 from chartlake.operators.skew import salted_join
 from chartlake.versions import current_ids, current_records
 
@@ -60,7 +61,7 @@ def linked_records(patients: DataFrame) -> DataFrame:
         .select(F.col("id").alias("origin"), F.explode("pointers").alias("pointer"))
         .select("origin", linked_id("pointer", "Patient").alias("id"))
     )
-    edges = salted_join(stated, current_ids(patients), ["id"])
+    edges = salted_join(reusable(stated), current_ids(patients), ["id"])
     return connected_components(edges).toDF("patient_id", "group_id")
 
 

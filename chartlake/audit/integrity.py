@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.functions.digests import wide_digest
 from chartlake.functions.links import patient_pointer
 from chartlake.operators.frames import union_labelled
 
@@ -17,16 +18,14 @@ def chain_problems(histories: Mapping[str, DataFrame]) -> DataFrame:
     are put in order, which bounds each window by the calendar.
     """
     key = ["resource_type", "id"]
-    identity = F.struct(
-        F.unhex(F.sha2("raw_json", 256)), "extraction_timestamp", "ingestion_date", "is_current"
-    ).alias("identity")
+    identity = ["extraction_timestamp", "ingestion_date", "is_current"]
     rows = union_labelled(
-        histories, lambda rows: rows.select("id", "valid_from", "valid_to", "is_current", identity)
+        histories, lambda rows: rows.select("id", "valid_from", "valid_to", "raw_json", *identity)
     )
     intervals = rows.groupBy(*key, "valid_from", "valid_to").agg(
         F.count("*").alias("stored"),
         F.count_if("is_current").alias("open"),
-        F.count_distinct("identity").alias("different"),
+        F.count_distinct(*identity, *wide_digest("raw_json")).alias("different"),
     )
 
     in_order = Window.partitionBy(*key).orderBy("valid_from", F.asc_nulls_last("valid_to"))

@@ -68,11 +68,21 @@ def flat_entries(landed: DataFrame, resources: Sequence[str], keep_zero: bool =
     kinds = {name: kind for resource in resources for name, kind in FLAT_COLUMNS[resource].items()}
     fields = dict.fromkeys(["id", *(_PATHS[name][0] for name in kinds)])
     schema = ", ".join(f"{field}: {_FIELD_TYPES[field]}" for field in fields)
-    values = {name: _flat_value(name, kind, keep_zero) for name, kind in kinds.items()}
-    flat = page_entries(landed, schema, resources).withColumns(values).drop("doc")
+    entries = page_entries(landed, schema, resources)
+    values = {name: _follow(_PATHS[name]) for name in kinds}
+
+    # One loop parses all times. Inlined one by one, they give a method too long for the JIT.
+    if times := [name for name, kind in kinds.items() if kind == "timestamp"]:
+        texts = F.array(*(values[name] for name in times))
+        entries = entries.withColumn("times", F.transform(texts, clinical_time))
+        values |= {name: F.get("times", index) for index, name in enumerate(times)}
+    if "name_given" in values:
+        values["name_given"] = F.coalesce(values["name_given"], F.array())
     if "value_quantity" in values:
-        flat = flat.withColumn("value_number", finite_number(F.col("value_quantity")))
-    return flat
+        quantity = _stored_quantity(values.pop("value_quantity"), keep_zero)
+        entries = entries.withColumn("value_quantity", quantity)
+        values["value_number"] = finite_number(F.col("value_quantity"))
+    return entries.withColumns(values).drop("doc", "times")
 
 
 def flatten(landed: DataFrame, resource: str, keep_zero: bool = False) -> DataFrame:
@@ -81,28 +91,17 @@ def flatten(landed: DataFrame, resource: str, keep_zero: bool = False) -> DataFr
     return entries.where("is_record").select(*bronze_columns(resource))
 
 
-def quantity_is_number() -> Column:
-    """Whether an observation's value is a JSON number rather than text."""
-    return is_json_number(F.col("raw_json"), "$.valueQuantity.value")
-
-
-def _flat_value(name: str, kind: str, keep_zero: bool) -> Column:
+def _follow(path: Sequence[str | int]) -> Column:
     value = F.col("doc")
-    for step in _PATHS[name]:
+    for step in path:
         value = F.get(value, step) if isinstance(step, int) else value[step]
-    if name == "value_quantity":
-        return _stored_quantity(value, keep_zero)
-    if kind == "timestamp":
-        return clinical_time(value)
-    return F.coalesce(value, F.array()) if kind.startswith("array") else value
+    return value
 
 
 def _stored_quantity(text: Column, keep_zero: bool) -> Column:
     """Only zeros and exponents depend on the JSON type, so only they pay for looking it up."""
-    is_number = quantity_is_number()
-    return (
-        F.when(text == "", None)
-        .when(text.isin("0", "0.0", "-0.0") & is_number, text if keep_zero else None)
-        .when(text.contains("E") & is_number, stored_spelling(text))
-        .otherwise(text)
-    )
+    typed = F.try_variant_get(F.try_parse_json("raw_json"), "$.valueQuantity.value", "variant")
+    is_zero = text.isin("0", "0.0", "-0.0")
+    respelled = F.when(is_zero, text if keep_zero else None).otherwise(stored_spelling(text))
+    is_special = (is_zero | text.contains("E")) & is_json_number(typed)
+    return F.when(is_special, respelled).when(text != "", text)

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from chartlake.bronze.flatten import flat_entries
 from chartlake.lakehouse import BronzeTable, Lakehouse
-from chartlake.raw.quarantine import QUARANTINE_COLUMNS
+from chartlake.operators.sizes import fits_one_task
 from chartlake.schemas import bronze_columns
 from chartlake.session import for_each
 from chartlake.sources.tables import Batch, Route, Staged, stage_split
 
 log = logging.getLogger(__name__)
 
+_SMALL_LOAD_TASKS = 8
 _REJECTED = "Rejected"
+_QUARANTINED = ("file_path", "entry_index", "extraction_timestamp", "reason", "rejected_text")
 
 
 class Mode(Enum):
@@ -48,15 +50,15 @@ def load_pages(
 
     Repeats and resources without id are loaded; broken pages and entries that hold no resource
     of their folder's type go to the quarantine. A type without rows leaves its table as it was.
-    One job reads, flattens and writes everything, without a shuffle.
+    One job reads, flattens and writes everything. A table takes a ``batch`` only once.
     """
     tables = {resource: lake.bronze(resource) for resource in resources or lake.config.resources}
     routes = {}
     for resource, table in tables.items():
         routes[resource] = Route(table, list(bronze_columns(resource)))
-        routes[resource + _REJECTED] = Route(table.quarantine, QUARANTINE_COLUMNS)
+        routes[resource + _REJECTED] = Route(table.quarantine, _QUARANTINED)
     route = F.concat("resource_type", F.when(F.col("is_record"), "").otherwise(_REJECTED))
-    entries = flat_entries(landed, list(tables), lake.config.keep_zero_quantities)
+    entries = flat_entries(_spread(landed), list(tables), lake.config.keep_zero_quantities)
     staged = stage_split(entries, route, routes)
 
     def publish(resource: str) -> Loaded:
@@ -66,19 +68,26 @@ def load_pages(
     return for_each(lake.spark, publish, tables)
 
 
+def _spread(landed: DataFrame) -> DataFrame:
+    """Deal out what one task would load alone, by type and day. Larger input is not shuffled."""
+    if not fits_one_task(landed):
+        return landed
+    return landed.repartition(_SMALL_LOAD_TASKS, F.regexp_extract("file_path", "/(.*)/", 1))
+
+
 def _publish(
     table: BronzeTable, rows: Staged, rejects: Staged, mode: Mode, batch: Batch | None
 ) -> Loaded:
     """The rejects go first, so a stop cannot leave rows loaded and their rejects lost."""
-    reloaded = set() if mode is Mode.APPEND else rows.partitions | rejects.partitions
     earlier = table.quarantine.snapshot()
-    table.quarantine.publish(earlier, [rejects], earlier.folders_in(reloaded), batch)
+    outdated = earlier.folders if mode is Mode.OVERWRITE else []
+    table.quarantine.publish(earlier, [rejects], outdated, batch)
 
     base = table.snapshot()
-    if mode is Mode.OVERWRITE and rows.row_count:
-        replaced = base.folders
+    if mode is Mode.APPEND or not rows.row_count:
+        replaced = []
     else:
-        replaced = base.folders_in(reloaded & rows.partitions)
+        replaced = base.folders if mode is Mode.OVERWRITE else base.folders_in(rows.partitions)
     table.publish(base, [rows], replaced, batch)
 
     days = sorted(partition.removeprefix("ingestion_date=") for partition in rows.partitions)

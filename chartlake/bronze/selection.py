@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from chartlake.functions.digests import wide_digest
 from chartlake.functions.times import MICROS_PER_HOUR, parse_date_time
 from chartlake.operators.frames import compute_once, union_labelled
 from chartlake.operators.latest import latest
@@ -15,12 +16,12 @@ from chartlake.versions import load_order
 def deduplicate(loads: DataFrame) -> DataFrame:
     """The newest row per non-null id, with its number of ``copies`` and ``distinct_payloads``.
 
-    Payloads are told apart by their SHA-256, so the JSON itself is shuffled only once.
+    Payloads are told apart by a digest, so the JSON itself is shuffled only once.
     """
     keyed = loads.where("id IS NOT NULL")
     counts = keyed.groupBy("id").agg(
         F.count("*").alias("copies"),
-        F.count_distinct(F.unhex(F.sha2("raw_json", 256))).alias("distinct_payloads"),
+        F.count_distinct(*wide_digest("raw_json")).alias("distinct_payloads"),
     )
     return latest(keyed, ["id"], load_order(loads)).join(counts, "id")
 

@@ -12,10 +12,9 @@ def finite_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
-def is_json_number(json_text: Column, path: str) -> Column:
-    """Whether the value at ``path`` is a JSON number, as opposed to text that holds digits."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(json_text), path, "variant"))
-    return F.coalesce(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.lit(False))
+def is_json_number(variant: Column) -> Column:
+    """Whether a parsed JSON value is a number, as opposed to text that holds digits."""
+    return F.schema_of_variant(variant).rlike("^(BIGINT|DECIMAL|DOUBLE)")
 
 
 def stored_spelling(number: Column) -> Column:

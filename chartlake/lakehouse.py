@@ -21,7 +21,7 @@ class BronzeTable(Table):
 
     def __init__(self, location: Location, sql_name: str | None = None):
         super().__init__(location, ["ingestion_date"], sql_name)
-        self.quarantine = Table(location.with_suffix("_quarantine"), self.partition_by)
+        self.quarantine = Table(location.with_suffix("_quarantine"))
 
 
 class SilverTable(Table):

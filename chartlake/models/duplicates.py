@@ -3,62 +3,64 @@
 Records that agree on some combination of attributes form a block. Each is compared with the
 first record of each of its blocks, never with all of them: sameness is transitive, so the work
 stays linear even if a placeholder name is shared by a third of all records.
+
+A pair is scored as in Fellegi and Sunter, "A Theory for Record Linkage" (1969). Each attribute is
+the same, close or different, and weighs by how much likelier that is between linked records than
+between strangers. Sharing a rare value weighs more than sharing a common one.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Mapping
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartlake.analytics.patients import linked_records
 from chartlake.functions.times import birth_year, parse_date
-from chartlake.models.common import fit_probability
+from chartlake.operators.sizes import reusable
 from chartlake.operators.skew import salted_join
 from chartlake.sources.scratch import materialize
 from chartlake.versions import current_records
 
-# Any one attribute may be wrong or missing. The short keys catch records with few attributes,
-# and the long ones keep namesakes apart in a large population.
-BLOCKING_KEYS = (
-    ("family", "given"),
-    ("family", "born"),
-    ("given", "born"),
-    ("born", "city"),
-    ("family", "given", "born"),
-    ("family", "given", "birth_year"),
-    ("family", "given", "city"),
-    ("family", "born", "city"),
-    ("given", "born", "city"),
-    ("family", "birth_year", "city"),
-    ("given", "birth_year", "city"),
-)
-
-_SPELLED = ("family", "given", "born")
-_EXACT = ("birth_year", "gender", "city", "state")
+# Any attribute may be wrong or missing, so every two and every three of them form a key. The
+# short keys catch records with few attributes; the long ones keep namesakes apart at scale.
+BLOCKING_KEYS = [
+    key
+    for size in (2, 3)
+    for key in combinations(("family", "given", "born", "birth_year", "city"), size)
+    if not {"born", "birth_year"} <= set(key)
+]
+
+ATTRIBUTES = ("family", "given", "born", "gender", "city")
+
+_LEVELS = ("same", "close", "different")
+_TYPO_EDITS = 2
 
 
 def propose_duplicates(patients: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Unlinked pairs of ``patient_id`` and a lesser ``duplicate_of``, with what ``differs``.
 
-    Only some duplicates are linked, so the model learns the chance that a pair *is linked*.
-    Dividing by its mean on linked pairs gives the ``match_probability`` of being one person
-    (Elkan and Noto, "Learning Classifiers from Only Positive and Unlabeled Data", 2008).
-    Without any linked pair to learn from, nothing is proposed.
+    ``match_probability`` assumes that unlinked duplicates are about as common as linked ones.
+    Without any link to learn from, nothing is proposed.
     """
-    pairs = materialize(_compared_pairs(materialize(_profiles(patients))))
-    evidence = {}
-    for name in (*_SPELLED, *_EXACT):
-        evidence[f"{name} agrees"] = F.col(name) == 1
-        evidence[f"{name} differs by"] = 1 - F.col(name)
-    scored = pairs.withColumn("linked_chance", fit_probability(pairs, evidence, "is_linked"))
-    (link_rate,) = scored.where("is_linked").agg(F.avg("linked_chance")).first()
-
-    probability = F.col("linked_chance") / F.lit(link_rate)
-    differs = (F.when(F.col(name) < 1, name) for name in (*_SPELLED, *_EXACT))
-    return scored.where(~F.col("is_linked") & (probability >= threshold)).select(
-        "patient_id",
+    sizes = Observation()
+    figures = (F.count("*").alias("records"), F.count_if(F.expr("person != id")).alias("linked"))
+    profiles = materialize(_profiles(patients).observe(sizes, *figures))
+    records, linked = max(sizes.get["records"], 1), sizes.get["linked"]
+
+    seen = Observation()
+    pairs = materialize(_compared_pairs(profiles, records).observe(seen, *_level_counts()))
+    ratios = (_likelihood_ratio(attribute, seen.get, records) for attribute in ATTRIBUTES)
+    odds = math.prod(ratios, start=F.lit(2 * linked / records**2))
+    differs = (F.when(F.col(attribute) != "same", attribute) for attribute in ATTRIBUTES)
+    scored = pairs.where("NOT is_linked").select(
+        F.col("id").alias("patient_id"),
         "duplicate_of",
-        F.least(probability, F.lit(1.0)).alias("match_probability"),
+        (1 - 1 / (1 + odds)).alias("match_probability"),
         F.concat_ws(",", *differs).alias("differs"),
     )
+    return scored.where(F.col("match_probability") >= threshold)
 
 
 def _profiles(patients: DataFrame) -> DataFrame:
@@ -83,29 +85,87 @@ def _profiles(patients: DataFrame) -> DataFrame:
     )
 
 
-def _compared_pairs(profiles: DataFrame) -> DataFrame:
-    """The candidate pairs with each attribute's similarity from 0 to 1; null if one is missing."""
-    blocks = (
+def _candidate_pairs(profiles: DataFrame, records: int) -> DataFrame:
+    """Each record with the first of each of its blocks.
+
+    Two more kinds of block supply the examples to learn from: a person's linked records, and
+    strangers drawn by lot.
+    """
+    lot = F.pmod(F.xxhash64("id"), F.lit(math.ceil(records / 4)))
+    keyed = (
         F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key)), F.xxhash64(*key))
         for key in BLOCKING_KEYS
     )
-    members = profiles.select("id", F.explode(F.array(*blocks)).alias("block")).dropna()
-    firsts = members.groupBy("block").agg(F.min("id").alias("duplicate_of"), F.max("id").alias("id"))
-    shared = firsts.where("duplicate_of < id").drop("id")
-    candidates = salted_join(members, shared, ["block"]).where("duplicate_of < id")
-    pairs = materialize(candidates.select("id", "duplicate_of").distinct())
-
-    records = profiles.select("id", F.struct("*"))
-    with_first = salted_join(pairs, records.toDF("duplicate_of", "first"), ["duplicate_of"])
-    return with_first.join(records.toDF("id", "own"), "id").select(
-        F.col("id").alias("patient_id"),
-        "duplicate_of",
-        _agrees("person").alias("is_linked"),
-        *(_likeness(name).alias(name) for name in _SPELLED),
-        *(_agrees(name).cast("int").alias(name) for name in _EXACT),
+    blocks = F.posexplode(F.array(lot, F.xxhash64("person"), *keyed)).alias("kind", "block")
+    members = profiles.select("id", blocks).dropna()
+    firsts = (
+        members.groupBy("kind", "block")
+        .agg(F.min("id").alias("duplicate_of"), F.count("*").alias("size"))
+        .where("size > 1")
+    )
+    return (
+        salted_join(members, firsts, ["kind", "block"])
+        .where("duplicate_of < id")
+        .groupBy("id", "duplicate_of")
+        .agg((F.min("kind") == 0).alias("is_drawn"))
+    )
+
+
+def _with_bearers(profiles: DataFrame) -> DataFrame:
+    """Add, per attribute, the number of records that bear this record's value."""
+    borne = profiles.unpivot("id", list(ATTRIBUTES), "attribute", "value").dropna()
+    counted = salted_join(borne, borne.groupBy("attribute", "value").count(), ["attribute", "value"])
+    bearers = counted.groupBy("id").pivot("attribute", list(ATTRIBUTES)).agg(F.max("count"))
+    return profiles.join(bearers.select("id", F.struct(*ATTRIBUTES).alias("bearers")), "id", "left")
+
+
+def _compared_pairs(profiles: DataFrame, records: int) -> DataFrame:
+    """The candidate pairs with each attribute's level of agreement; null if a side lacks it."""
+    firsts = profiles.select("id", F.struct("*")).toDF("duplicate_of", "first")
+    owners = _with_bearers(profiles).select("id", F.struct("*").alias("own"))
+    pairs = salted_join(reusable(_candidate_pairs(profiles, records)), firsts, ["duplicate_of"])
+    is_close = {
+        "family": _looks_alike("family"),
+        "given": _looks_alike("given"),
+        "born": _agrees("birth_year"),
+        "gender": _agrees("gender"),
+        "city": _agrees("state"),
+    }
+    levels = (
+        F.when(_agrees(name), "same")
+        .when(is_close[name], "close")
+        .when(~_agrees(name) | ~is_close[name], "different")
+        .alias(name)
+        for name in ATTRIBUTES
+    )
+    return pairs.join(owners, "id").select(
+        "id", "duplicate_of", "is_drawn", _agrees("person").alias("is_linked"), "own.bearers", *levels
     )
 
 
+def _level_counts() -> list[Column]:
+    """Aggregates of how often each level occurs among linked records and among strangers."""
+    groups = {"linked": "is_linked", "strangers": "is_drawn AND NOT is_linked"}
+    return [
+        F.expr(f"count_if({belongs} AND {attribute} = '{level}') AS {group}_{attribute}_{level}")
+        for group, belongs in groups.items()
+        for attribute in ATTRIBUTES
+        for level in _LEVELS
+    ]
+
+
+def _likelihood_ratio(attribute: str, counts: Mapping[str, int], records: int) -> Column:
+    def rate(group: str, level: str) -> float:
+        smoothed = {each: counts[f"{group}_{attribute}_{each}"] + 1 for each in _LEVELS}
+        return smoothed[level] / sum(smoothed.values())
+
+    level, share_of_value = F.col(attribute), F.col("bearers")[attribute] / records
+    ratio = F.when(level == "same", rate("linked", "same") / share_of_value)
+    for other in ("close", "different"):
+        ratio = ratio.when(level == other, rate("linked", other) / rate("strangers", other))
+    return ratio.otherwise(1.0)
+
+
 def _letters(text: str | Column) -> Column:
     """The text's letters and digits in lower case, or null if it has none."""
     return F.nullif(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]", ""), F.lit(""))
@@ -115,6 +175,8 @@ def _agrees(attribute: str) -> Column:
     return F.col(f"own.{attribute}") == F.col(f"first.{attribute}")
 
 
-def _likeness(attribute: str) -> Column:
-    own, first = f"own.{attribute}", f"first.{attribute}"
-    return 1 - F.levenshtein(own, first) / F.greatest(F.length(own), F.length(first))
+def _looks_alike(name: str) -> Column:
+    """A typo apart, or one name inside the other, as with a suffix or a double name."""
+    own, first = f"own.{name}", f"first.{name}"
+    is_typo = F.levenshtein(own, first, _TYPO_EDITS) >= 0
+    return is_typo | F.contains(own, first) | F.contains(first, own)

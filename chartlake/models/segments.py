@@ -15,7 +15,7 @@ from chartlake.sources.scratch import materialize, materialized
 _COUNTS = ("encounter_count", "observation_count", "condition_count")
 
 # k-means can settle in a poor optimum, so it starts once per seed and the best fit is kept.
-_SEEDS = (1, 2, 3, 4)
+_SEEDS = (1, 2, 3)
 
 
 def segment_patients(histories: Mapping[str, DataFrame], year: int, segments: int = 5) -> DataFrame:
@@ -31,10 +31,10 @@ def segment_patients(histories: Mapping[str, DataFrame], year: int, segments: in
         .select("patient_id", "age", *_COUNTS)
     )
     measures = [F.col("age"), *map(F.log1p, _COUNTS)]
-    patient_count, means, deviations = patients.agg(
-        F.count("*"), F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))
+    means, deviations = patients.agg(
+        F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))
     ).first()
-    if not patient_count:
+    if not any(map(_varies, deviations)):
         return patients.withColumn("segment", F.lit(0))
 
     features = _standardised(measures, means, deviations).alias("features")
@@ -46,11 +46,15 @@ def segment_patients(histories: Mapping[str, DataFrame], year: int, segments: in
     return assigned.select(*patients.columns, F.get(numbers, "prediction").alias("segment"))
 
 
+def _varies(deviation: float | None) -> bool:
+    return deviation is not None and deviation > 1e-9
+
+
 def _standardised(
     measures: Sequence[Column], means: Sequence[float], deviations: Sequence[float]
 ) -> Column:
     scaled = (
-        (measure - mean) / deviation if deviation > 1e-9 else F.lit(0.0)
+        (measure - mean) / deviation if _varies(deviation) else F.lit(0.0)
         for measure, mean, deviation in zip(measures, means, deviations, strict=True)
     )
     return array_to_vector(F.array(*scaled))

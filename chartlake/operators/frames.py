@@ -23,9 +23,12 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Exactly the given columns, in their order; those that the rows lack are null."""
-    lacking = {name: kind for name, kind in columns.items() if name not in rows.columns}
-    nulls = {name: F.lit(None).cast(kind).alias(name) for name, kind in lacking.items()}
-    return rows.select(*(nulls.get(name, name) for name in columns))
+    present = set(rows.columns)
+    values = (
+        f"`{name}`" if name in present else f"cast(NULL AS {kind}) AS `{name}`"
+        for name, kind in columns.items()
+    )
+    return rows.selectExpr(*values)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,8 +46,8 @@ def union_labelled(
     )
 
 
-def literal_table(spark: SparkSession, columns: Columns, rows: Iterable[Sequence] = ()) -> DataFrame:
-    """A few known rows, or none, as a relation whose size the optimizer can see."""
+def literal_table(spark: SparkSession, columns: Columns, rows: Iterable[Sequence]) -> DataFrame:
+    """A few known rows as a relation whose size the optimizer can see."""
     schema = StructType.fromDDL(ddl(columns))
     records = [dict(zip(columns, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from chartlake.functions.digests import digest
 from chartlake.operators.membership import having_keys, key_bytes
-from chartlake.operators.skew import fits_one_task
+from chartlake.operators.sizes import input_bytes
 from chartlake.sources.scratch import materialize
 
+# Up to this much input, shuffling a wide column is cheaper than the extra write that avoids it.
+WIDE_SHUFFLE_BYTES = 1024**3
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest ``order``; nulls rank lowest.
@@ -30,14 +34,14 @@ def latest_values(
     that tie in all else. So winners are chosen without it, and it is read only for the keys whose
     tied rows disagree on the wanted columns; usually there are none.
     """
-    if fits_one_task(rows):
+    if input_bytes(rows) <= WIDE_SHUFFLE_BYTES:
         return latest(rows, keys, order).select(*keys, *columns)
 
     # The leaders with the greatest and the least digest are the same if all leaders agree.
-    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    mark = digest(*columns)
     leaders = rows.groupBy(*keys).agg(
-        F.max(F.struct(*order[:-1], digest.alias("digest"), F.struct(*columns).alias("values"))),
-        F.max(F.struct(*order[:-1], F.bitwise_not(digest).alias("digest"))),
+        F.max(F.struct(*order[:-1], mark.alias("digest"), F.struct(*columns).alias("values"))),
+        F.max(F.struct(*order[:-1], F.bitwise_not(mark).alias("digest"))),
     )
     is_tied = F.col("high.digest") != F.bitwise_not("low.digest")
     judged = leaders.toDF(*keys, "high", "low").select(

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.skew import fits_one_task, salted_join
+from chartlake.operators.sizes import fits_one_task
+from chartlake.operators.skew import salted_join
 
 # A key list is broadcast only if it was measured to be at most this large.
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -23,35 +24,39 @@ def key_bytes(keys: Sequence[str], counted: Column | None = None) -> Column:
     return F.coalesce(F.sum(size if counted is None else F.when(counted, size)), F.lit(0))
 
 
-def flag_keys(rows: DataFrame, wanted: DataFrame, flag: str, size: int | None = None) -> DataFrame:
-    """Add a column that tells whether a row's key is among the distinct keys in ``wanted``.
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: int | None = None
+) -> DataFrame:
+    """A left join of a wide table to a narrow lookup with one row each for far fewer keys.
 
-    Keys that fit are broadcast. Otherwise a bit set of fixed size rules out most rows where they
-    lie, and only the rest are joined. ``size`` is ``key_bytes`` of ``wanted``, if it is known.
+    A lookup that fits is broadcast. Otherwise a bit set of fixed size rules out most rows where
+    they lie, and only the rest are joined. ``size`` is the lookup's ``key_bytes``, if known.
     """
-    keys = wanted.columns
-    marks = wanted.withColumn(flag, F.lit(True))
-    if size is None and not fits_one_task(rows):
-        (size,) = wanted.agg(key_bytes(keys)).first()
-
+    keys = list(keys)
     if size is None:
-        marked = rows.join(marks, keys, "left")
-    elif size <= BROADCAST_BYTES:
-        marked = rows.join(F.broadcast(marks), keys, "left")
-    else:
-        ruled_out, possible = _sieve(rows, wanted)
-        joined = salted_join(possible, marks, keys, "left")
-        marked = joined.unionByName(ruled_out, allowMissingColumns=True)
+        if fits_one_task(rows):
+            return rows.join(lookup, keys, "left")
+        (size,) = lookup.agg(key_bytes(keys)).first()
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), keys, "left")
+    ruled_out, possible = _sieve(rows, lookup.select(*keys))
+    joined = salted_join(possible, lookup, keys, "left")
+    return joined.unionByName(ruled_out, allowMissingColumns=True)
+
+
+def flag_keys(rows: DataFrame, wanted: DataFrame, flag: str, size: int | None = None) -> DataFrame:
+    """Add a column that tells whether a row's key is among the distinct keys in ``wanted``."""
+    marked = look_up(rows, wanted.withColumn(flag, F.lit(True)), wanted.columns, size)
     return marked.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, size: int | None = None) -> DataFrame:
-    """The rows whose key is among the distinct keys in ``wanted``; see ``flag_keys``."""
+    """The rows whose key is among the distinct keys in ``wanted``."""
     return flag_keys(rows, wanted, "_wanted", size).where("_wanted").drop("_wanted")
 
 
 def lacking_keys(rows: DataFrame, unwanted: DataFrame, size: int | None = None) -> DataFrame:
-    """The rows whose key is not among the distinct keys in ``unwanted``; see ``flag_keys``."""
+    """The rows whose key is not among the distinct keys in ``unwanted``."""
     return flag_keys(rows, unwanted, "_unwanted", size).where("NOT _unwanted").drop("_unwanted")
 
 

@@ -37,10 +37,11 @@ class Walk:
         Pass ``hot`` if it is cheaper to measure on the table behind ``rows``.
         """
         hot = HotKeys.of(rows, self.keys) if hot is None else hot
-        if not hot:
-            return self._in_windows(rows, self.keys)
-        ordinary = self._in_windows(rows.where(~hot.is_hot), self.keys)
-        return ordinary.unionByName(self.in_slices(rows.where(hot.is_hot)))
+        return hot.split(rows, self.in_windows, self.in_slices)
+
+    def in_windows(self, rows: DataFrame) -> DataFrame:
+        """Walk each group in one task, for groups that are known to fit."""
+        return self._in_windows(rows, self.keys)
 
     def in_slices(self, rows: DataFrame) -> DataFrame:
         """Cut the sorted rows into even slices, walk each, and carry values across the cuts.

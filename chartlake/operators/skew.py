@@ -3,33 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.frames import literal_table
+from chartlake.operators.sizes import fits_one_task
 from chartlake.session import task_count
 
-# Spark reads input of up to this size in one task, so no key can make a later task heavier.
-ONE_TASK_BYTES = 4 * 1024 * 1024
-
 # A key with no more rows than this is never worth splitting.
 HOT_KEY_ROWS = 20_000
 
 # Keys are counted in this many hash buckets, so a task sends a bounded number of counters.
 BUCKETS = 16_384
 
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the files behind the rows are so small that measuring them costs more than it saves.
-
-    No job runs for this. Input of unknown size counts as large.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(sizes) <= ONE_TASK_BYTES
+Plan = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -56,9 +46,12 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.tasks)
 
-    @property
-    def is_hot(self) -> Column:
-        return _bucket(self.keys).isin(*self.tasks)
+    def split(self, rows: DataFrame, ordinary: Plan, hot: Plan) -> DataFrame:
+        """Send the hot keys' rows through one plan and all others through a cheaper one."""
+        if not self:
+            return ordinary(rows)
+        is_hot = _bucket(self.keys).isin(*self.tasks)
+        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
 def salted_join(

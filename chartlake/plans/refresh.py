@@ -96,7 +96,7 @@ class Refresh:
                 since = self._since(Stage("raw", resource), "partition_date")
                 is_new |= (F.col("resource_type") == resource) & since
             pages = self.lake.raw_pages.read().where(is_new)
-        loaded = load_pages(self.lake, pages, resources, Mode.REPLACE_DAYS)
+        loaded = load_pages(self.lake, pages, resources, Mode.REPLACE_DAYS, self._batch)
         return {
             resource: Outcome(load.row_count, min(load.days, default=None))
             for resource, load in loaded.items()

@@ -16,7 +16,10 @@ from chartlake.sources.location import Location
 from chartlake.sources.tables import Table
 from chartlake.versions import COUNTS_AS_CURRENT, VERSION_ORDER, current_ids
 
-_BUNDLE = '{"resourceType":"Bundle","id":"page-%d","type":"collection","entry":[%s]}'
+# A bundle is its head, its page number, its middle, its entries and its tail.
+_HEAD = '{"resourceType":"Bundle","id":"page-'
+_MIDDLE = '","type":"collection","entry":['
+_TAIL = "]}"
 
 
 def first_pages(history: DataFrame, paging: Paging) -> DataFrame:
@@ -46,7 +49,8 @@ def bundle_pages(histories: Mapping[str, DataFrame], page_size: int) -> DataFram
     entries = latest(current, key, VERSION_ORDER).join(places, key)
     in_order = F.sort_array(F.collect_list(F.struct("place", _entry_text().alias("text"))))
     pages = entries.groupBy("resource_type", F.ceil(F.col("place") / page_size).alias("number"))
-    bundle = F.format_string(_BUNDLE, "number", F.array_join("entries.text", ","))
+    texts = F.array_join("entries.text", ",")
+    bundle = F.concat(F.lit(_HEAD), "number", F.lit(_MIDDLE), texts, F.lit(_TAIL))
     return pages.agg(in_order.alias("entries")).select("resource_type", bundle.alias("bundle"))
 
 
@@ -88,4 +92,4 @@ def _entry_text() -> Column:
 
 
 def _page_number() -> Column:
-    return F.regexp_extract("bundle", r'"id":"page-(\d+)"', 1).cast("bigint")
+    return F.replace(F.substring_index("bundle", _MIDDLE, 1), F.lit(_HEAD)).cast("bigint")

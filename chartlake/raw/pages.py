@@ -29,14 +29,14 @@ def with_entries(
 
     Readable means that the whole text is one well-formed JSON object; if not, the count is null.
     Only ``entry_fields`` of each entry are built, the rest is skipped while parsing. Spark's
-    parser ignores whatever follows the first value, so the text is parsed inside an envelope
-    whose last field is reached only if the page ends where its text does.
+    parser ignores whatever follows the first value, so the text is parsed as the first of two
+    list elements: the second is reached only if the page ends where its text does.
     """
-    enveloped = F.concat(F.lit('{"pages":['), text, F.lit('],"complete":true}'))
-    page_type = f"struct<entry: array<struct<{entry_fields}>>>"
-    schema = f"pages array<{page_type}>, complete boolean, broken string"
+    enveloped = F.concat(F.lit('{"pages":['), text, F.lit(',{"_after_page":true}]}'))
+    page_type = f"struct<entry: array<struct<{entry_fields}>>, _after_page: boolean>"
+    schema = f"pages array<{page_type}>, broken string"
     parsed = compute_once(rows, "_parsed", F.from_json(enveloped, schema, _STRICT_JSON))
-    is_whole = F.expr("_parsed.broken IS NULL AND _parsed.complete AND size(_parsed.pages) = 1")
+    is_whole = F.isnull("_parsed.broken") & F.get("_parsed.pages", 1)["_after_page"]
     page = F.when(is_whole, F.get("_parsed.pages", 0))
     is_readable, entries = page.isNotNull(), page["entry"]
     return parsed.select(

@@ -2,21 +2,23 @@
 
 A day is recorded in the same step that makes its rows visible. So no reader sees half a day,
 and a restart needs nothing but the table to know where to go on.
+
+Merging day after day would rewrite all current rows each time. Instead one job writes, for every
+day, the *lasting* rows that it adds for good and the *passing* rows that are current after it but
+closed by a later day. Publishing a day adds both and takes the day before's passing rows away.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.config import SilverSpec
 from chartlake.lakehouse import SilverTable
 from chartlake.operators import scd2
-from chartlake.operators.frames import conform
-from chartlake.operators.membership import flag_keys
+from chartlake.operators.membership import look_up
 from chartlake.session import side_by_side
 from chartlake.silver.merge import (
     MergeStats,
@@ -26,18 +28,16 @@ from chartlake.silver.merge import (
     merge_source,
 )
 from chartlake.sources.scratch import materialized
-from chartlake.sources.tables import Batch, Route, stage_split
+from chartlake.sources.tables import Batch, Route, Staged, stage_split
+from chartlake.versions import load_days
+
+# This bounds how often a passing row is written, and how much work a stop can cost.
+DAYS_PER_JOB = 14
 
 _DAY = "load day "
 _REJECTS = "catch-up"
 
 
-class _DayPlan(NamedTuple):
-    day: date
-    stats: MergeStats
-    changed_key_bytes: int
-
-
 def catch_up(table: SilverTable, loads: DataFrame) -> dict[date, MergeStats]:
     """Merge, in ascending order, each load day that the table has not recorded yet."""
     return {day: publish_day(day, prepared) for day, prepared in prepared_days(table, loads)}
@@ -53,80 +53,83 @@ def publish_day(day: date, prepared: PreparedMerge) -> MergeStats:
 
 
 def prepared_days(table: SilverTable, loads: DataFrame) -> Iterator[tuple[date, PreparedMerge]]:
-    """Prepare the open days in turn. Each must be published before the next is asked for.
-
-    The whole backlog is compared with the table at once. A day's merge then only has to apply
-    its share of the changes, to the few rows that the backlog touches.
-    """
-    spec, done = table.spec, merged_days(table)
+    """Prepare the open days in turn. Each must be published before the next is asked for."""
+    done = merged_days(table)
+    days = [day for day in load_days(loads) if day not in done]
+    if days and done and days[0] < done[-1]:
+        raise ValueError(f"{days[0]} came after {done[-1]} was merged; restate it instead")
     if not table.exists():
-        table.create(dict(loads.dtypes) | spec.columns.types)
-    backlog = loads.where(~F.col("ingestion_date").isin([day.isoformat() for day in done]))
+        table.create(dict(loads.dtypes) | table.spec.columns.types)
+    for start in range(0, len(days), DAYS_PER_JOB):
+        yield from _prepare_together(table, loads, days[start : start + DAYS_PER_JOB])
+
+
+def _prepare_together(
+    table: SilverTable, loads: DataFrame, days: Sequence[date]
+) -> Iterator[tuple[date, PreparedMerge]]:
+    spec, base = table.spec, table.snapshot()
+    replaced = table.current_folders(base)
+    current = table.scan(base.columns, replaced)
+    backlog = loads.where(F.col("ingestion_date").between(str(days[0]), str(days[-1])))
     daily = merge_source(backlog, spec, "ingestion_date")
-    current = table.read().where(spec.columns.is_current)
-    classified = scd2.classify_days(daily, current, spec, "ingestion_date")
-
-    with materialized(scd2.open_versions(classified, spec, F.col("ingestion_date"))) as changes:
-        plans = _day_plans(changes, backlog, spec)
-        if not plans:
-            return
-        if done and plans[0].day < done[-1]:
-            raise ValueError(f"{plans[0].day} came after {done[-1]} was merged; restate it instead")
-        settled, _ = side_by_side(
+
+    with materialized(scd2.classify_days(daily, current, spec, "ingestion_date")) as changes:
+        stats, size = _daily_stats(changes, backlog, spec)
+        staged, _ = side_by_side(
             table.spark,
-            partial(_settle_bystanders, table, changes, plans),
-            partial(_set_aside_once, table, backlog, plans[-1].day),
+            partial(_stage_days, table, _lifetimes(current, changes, spec, size), days),
+            partial(_set_aside_once, table, backlog, days[-1]),
         )
-        for plan in plans:
-            yield plan.day, _prepare_day(table, changes, plan, settled)
+    for day in days:
+        lasting, passing = staged[f"lasting-{day}"], staged[f"passing-{day}"]
+        yield day, PreparedMerge(table, base, [lasting, passing], replaced, stats[day])
+        base, replaced = table.snapshot(), passing.folders
 
 
-def _day_plans(changes: DataFrame, backlog: DataFrame, spec: SilverSpec) -> list[_DayPlan]:
-    """The figures of each open day, in ascending order."""
+def _daily_stats(
+    changes: DataFrame, backlog: DataFrame, spec: SilverSpec
+) -> tuple[dict[date, MergeStats], int]:
+    """Each day's figures, and the size of all changed keys."""
     keyless = backlog.where(f"NOT ({spec.has_key})").select("ingestion_date")
     per_day = (
         changes.unionByName(keyless, allowMissingColumns=True)
         .groupBy(F.col("ingestion_date").cast("date").alias("day"))
         .agg(F.count_if(F.isnull("change_type")).alias("rejected_records"), *change_figures(spec))
+        .collect()
     )
-    plans = []
-    for row in sorted(per_day.collect()):
-        figures = row.asDict()
-        day, size = figures.pop("day"), figures.pop("size")
-        plans.append(_DayPlan(day, MergeStats(**figures), size))
-    return plans
-
-
-def _prepare_day(
-    table: SilverTable, changes: DataFrame, plan: _DayPlan, settled: Collection[str]
-) -> PreparedMerge:
-    spec, base = table.spec, table.snapshot()
-    folders = [folder for folder in table.current_folders(base) if folder not in settled]
-    opened = changes.where(f"ingestion_date = '{plan.day}' AND change_type != 'unchanged'")
-    replaced = opened.where("change_type = 'changed'").select(*spec.keys)
-    in_play = table.scan(base.columns, folders)
-    rewritten = scd2.close_versions(in_play, replaced, spec, plan.day, plan.changed_key_bytes)
-    staged = table.stage(rewritten.unionByName(conform(opened, base.columns)))
-    return PreparedMerge(table, base, [staged], folders, plan.stats)
-
-
-def _settle_bystanders(table: SilverTable, changes: DataFrame, plans: list[_DayPlan]) -> list[str]:
-    """Move the current rows that the backlog never changes into folders of their own.
-
-    The table's content stays the same, but the daily merges can then skip those folders. The
-    bulk of the table is thus rewritten once per backlog rather than once per day.
-    """
-    base = table.snapshot()
-    folders = table.current_folders(base)
-    if len(plans) == 1 or not folders:
-        return []
-    keys = changes.where("change_type = 'changed'").select(*table.spec.keys).distinct()
-    size = sum(plan.changed_key_bytes for plan in plans)
-    flagged = flag_keys(table.scan(base.columns, folders), keys, "in_play", size)
-    routes = dict.fromkeys(("in_play", "settled"), Route(table, list(base.columns)))
-    staged = stage_split(flagged, F.when(F.col("in_play"), "in_play").otherwise("settled"), routes)
-    table.publish(base, list(staged.values()), replacing=folders)
-    return staged["settled"].folders
+    stats = {row.day: MergeStats.from_figures(row.asDict()) for row in per_day}
+    return stats, sum(row.size for row in per_day)
+
+
+def _lifetimes(current: DataFrame, changes: DataFrame, spec: SilverSpec, size: int) -> DataFrame:
+    """Stored and new versions with the load days that open and close them, where any do."""
+    day = F.col("ingestion_date")
+    first_change = changes.where("change_type = 'changed'").groupBy(*spec.keys)
+    stored = look_up(current, first_change.agg(F.min(day).alias("_closed_on")), spec.keys, size)
+    next_change = F.lead(day).over(Window.partitionBy(*spec.keys).orderBy(day))
+    opened = scd2.open_versions(changes.where("change_type != 'unchanged'"), spec, day).select(
+        *current.columns, day.alias("_opened_on"), next_change.alias("_closed_on")
+    )
+    return opened.unionByName(stored, allowMissingColumns=True)
+
+
+def _stage_days(table: SilverTable, versions: DataFrame, days: Sequence[date]) -> dict[str, Staged]:
+    """Write each version once as it ends up, and once more for each day that it only passes."""
+    names, closed_on = table.spec.columns, F.col("_closed_on")
+    seen_from = F.coalesce("_opened_on", F.lit(str(days[0])))
+    all_days = F.lit([str(day) for day in days])
+    passed = F.filter(all_days, lambda day: (seen_from <= day) & (day < closed_on))
+    shares = F.array_append(
+        F.transform(passed, lambda day: F.concat(F.lit("passing-"), day)),
+        F.concat(F.lit("lasting-"), F.coalesce(closed_on, seen_from)),
+    )
+    valid_to = F.when(F.col("_share").startswith("lasting"), closed_on.cast("date"))
+    rows = versions.withColumn("_share", F.explode(shares)).withColumns(
+        {names.is_current: valid_to.isNull(), names.valid_to: valid_to}
+    )
+    route = Route(table, versions.drop("_opened_on", "_closed_on").columns)
+    routes = {f"{kind}-{day}": route for kind in ("lasting", "passing") for day in days}
+    return stage_split(rows, F.col("_share"), routes)
 
 
 def _set_aside_once(table: SilverTable, backlog: DataFrame, last_day: date) -> None:

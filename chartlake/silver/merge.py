@@ -1,8 +1,10 @@
 """Merging bronze rows into a silver table, as one change that readers see whole or not at all."""
 
+from __future__ import annotations
+
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields, replace
 from datetime import date
 from functools import partial
 
@@ -32,6 +34,10 @@ class MergeStats:
     rejected_records: int = 0
     closed_versions: int = 0
 
+    @classmethod
+    def from_figures(cls, figures: Mapping[str, int]) -> MergeStats:
+        return cls(**{field.name: figures.get(field.name, 0) for field in fields(cls)})
+
     @property
     def source_records(self) -> int:
         return self.new_records + self.changed_records + self.unchanged_records
@@ -176,6 +182,5 @@ def _stage_changes(
     )
     routes = dict.fromkeys(("new", "changed"), Route(table, stored.columns))
     staged = stage_split(fresh, F.col("change_type"), routes)
-    figures = dict(outcome.get)
-    size = figures.pop("size")
-    return staged["new"], staged["changed"], MergeStats(**figures), size
+    figures = outcome.get
+    return staged["new"], staged["changed"], MergeStats.from_figures(figures), figures["size"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.config import SilverSpec
+from chartlake.functions.digests import digest
 from chartlake.lakehouse import SilverTable
 from chartlake.silver.merge import MergeStats, prepare_merge
 
@@ -50,10 +51,10 @@ def verify_merge(
     have all its earlier rows closed and exactly one current row. Rows are compared by the sum of
     their digests, so only one narrow row per key and task is shuffled.
     """
-    digest = F.xxhash64(*before.columns, *map(F.isnull, before.columns)).cast("decimal(20)")
+    content = digest(*before.columns).cast("decimal(20)")
     is_open = F.col(spec.columns.is_current)
     old, new = (
-        rows.select(*spec.keys, is_open, F.lit(sign).alias("sign"), digest.alias("digest"))
+        rows.select(*spec.keys, is_open, F.lit(sign).alias("sign"), content.alias("digest"))
         for rows, sign in ((before, -1), (after, 1))
     )
     is_after = F.col("sign") == 1

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.sources.location import Location
 
+# Nothing here looks for Spark's _SUCCESS file, so it is not written.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def new_scratch_folder(spark: SparkSession) -> Location:
     """Make an empty folder that every executor can reach and that ends with the application."""
@@ -39,7 +42,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.options(**WRITE_OPTIONS).mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

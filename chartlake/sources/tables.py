@@ -27,6 +27,7 @@ from chartlake.operators.frames import conform
 from chartlake.schemas import Columns, ddl
 from chartlake.sources import catalog
 from chartlake.sources.location import Location
+from chartlake.sources.scratch import WRITE_OPTIONS
 
 
 class Batch(NamedTuple):
@@ -114,7 +115,7 @@ class Table:
             return conform(self.spark.range(0).drop("id"), columns).limit(0)
         paths = [(self.location / folder).path for folder in folders]
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.location.path)
-        return reader.load(paths, self.file_format).select(*columns)
+        return conform(reader.load(paths, self.file_format), columns)
 
     def folders_with(self, snapshot: Snapshot, condition: Column) -> list[str]:
         """The folders that hold at least one row for which the condition is true."""
@@ -126,7 +127,7 @@ class Table:
         """Write rows to a new folder without publishing them."""
         write, written = new_write(), Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        writer = counted.write.partitionBy(*self.partition_by)
+        writer = counted.write.options(**WRITE_OPTIONS).partitionBy(*self.partition_by)
         writer.save((self.location / write).path, self.file_format)
         return self.staged(write, dict(rows.dtypes), written.get["rows"])
 
@@ -215,21 +216,30 @@ class Route(NamedTuple):
 def stage_split(rows: DataFrame, route: Column, routes: Mapping[str, Route]) -> dict[str, Staged]:
     """Stage each row for the route that it names, computing and writing all rows only once.
 
-    The routes' tables must lie on one file system and be partitioned alike.
+    The routes' tables must lie on one file system. Each is partitioned like the first, or else
+    not at all and then has none of the first one's partition columns.
     """
     first = next(iter(routes.values())).table
     landing, written = first.location / "_splits" / uuid.uuid4().hex, Observation()
-    counts = (F.count_if(F.col("_route") == name).alias(name) for name in routes)
     wanted = dict.fromkeys(column for _, columns in routes.values() for column in columns)
-    routed = rows.select(*wanted, route.alias("_route")).observe(written, *counts)
-    routed.write.partitionBy("_route", *first.partition_by).parquet(landing.path)
+    chosen = F.col("_route")
+    is_partitioned = chosen.isin([name for name in routes if routes[name].table.partition_by])
+    routed = (
+        rows.select(*wanted, route.alias("_route"))
+        .withColumns({name: F.when(is_partitioned, F.col(name)) for name in first.partition_by})
+        .observe(written, *(F.count_if(chosen == name).alias(name) for name in routes))
+    )
+    writer = routed.write.options(**WRITE_OPTIONS).partitionBy("_route", *first.partition_by)
+    writer.parquet(landing.path)
 
     kinds, row_counts, staged = dict(rows.dtypes), written.get, {}
     for name, (table, columns) in routes.items():
         write = new_write()
         if row_counts[name]:
+            unused_levels = "/*" * (len(first.partition_by) - len(table.partition_by))
+            (share,) = landing.glob(f"_route={name}{unused_levels}")
             table.location.make_folder()
-            (landing / f"_route={name}").move_to(table.location / write)
+            (landing / share).move_to(table.location / write)
         own_columns = {column: kinds[column] for column in columns}
         staged[name] = table.staged(write, own_columns, row_counts[name])
     return staged

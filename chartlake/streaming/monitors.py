@@ -35,8 +35,13 @@ def start_fetch_monitor(
     table: Table, responses: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``hourly_responses`` in a table. The state grows by four small rows an hour."""
-    hourly = hourly_responses(responses)
-    return start_batches(hourly, table.overwrite, checkpoint, every, output_mode="complete")
+
+    def handle(figures: DataFrame, batch: Batch) -> None:
+        # A batch that comes again is computed again, because only that saves the stream's state.
+        base = table.snapshot()
+        table.publish(base, [table.stage(figures)], base.folders, batch)
+
+    return start_batches(hourly_responses(responses), handle, checkpoint, every, "complete")
 
 
 def start_arrival_monitor(

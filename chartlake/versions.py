@@ -52,16 +52,21 @@ def numbered_versions(
     """One row per non-null id and ``VERSION_ORDER``, with ``version_number`` and ``copies``.
 
     Other columns come from any one copy. ``neighbours`` are the ``before`` and ``after`` of a
-    ``Walk`` along each id's versions. Without ``hot`` ids, one shuffle serves both to collapse
-    copies and to walk.
+    ``Walk`` along each id's versions. Except for ``hot`` ids, one shuffle serves both to
+    collapse copies and to walk.
     """
-    rows = history.where("id IS NOT NULL")
-    if not hot:
-        rows = rows.repartition("id")
     identity = ["id", *VERSION_ORDER]
     others = [F.first(name).alias(name) for name in history.columns if name not in identity]
-    versions = rows.groupBy(*identity).agg(F.count("*").alias("copies"), *others)
-    walked = Walk(["id"], VERSION_ORDER, number="version_number", **neighbours).over(versions, hot)
+
+    def versions(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*identity).agg(F.count("*").alias("copies"), *others)
+
+    walk = Walk(["id"], VERSION_ORDER, number="version_number", **neighbours)
+    walked = hot.split(
+        history.where("id IS NOT NULL"),
+        ordinary=lambda rows: walk.in_windows(versions(rows.repartition("id"))),
+        hot=lambda rows: walk.in_slices(versions(rows)),
+    )
     return walked.withColumn("version_number", F.col("version_number").cast("int"))
 
 

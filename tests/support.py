@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chartlake.analytics import conditions
-from chartlake.operators import membership, skew
+from chartlake.operators import latest, membership, sizes, skew
 from chartlake.operators.frames import literal_table
 from chartlake.schemas import LANDED_PAGES, history_columns, load_columns
+from chartlake.silver import catch_up
 from chartlake.sources.extracts import TABLES
 
 
@@ -22,11 +23,13 @@ from chartlake.sources.extracts import TABLES
 def large_input_plans():
     """Lower every size limit, so that a few rows take the paths meant for huge, skewed tables."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(skew, "ONE_TASK_BYTES", -1)
+        patch.setattr(sizes, "ONE_TASK_BYTES", -1)
+        patch.setattr(latest, "WIDE_SHUFFLE_BYTES", -1)
         patch.setattr(skew, "HOT_KEY_ROWS", 3)
         patch.setattr(membership, "BROADCAST_BYTES", 200)
         patch.setattr(membership, "SIEVE_WORDS", 2)
         patch.setattr(conditions, "CODES_PER_BLOCK", 3)
+        patch.setattr(catch_up, "DAYS_PER_JOB", 3)
         yield
 
 
