@@ -9,7 +9,7 @@ from chartlake.operators.graphs import trace_roots
 from chartlake.operators.sizes import reusable
 from chartlake.operators.skew import salted_join
 from chartlake.operators.temporal import as_of_join, validity_timeline
-from chartlake.versions import current_ids, current_records, hot_subjects
+from chartlake.versions import current_ids, current_records, hot_ids, hot_subjects
 
 
 def with_patient_as_of(encounters: DataFrame, patients: DataFrame) -> DataFrame:
@@ -20,6 +20,7 @@ def with_patient_as_of(encounters: DataFrame, patients: DataFrame) -> DataFrame:
         key="subject_reference",
         tie_break=["extraction_timestamp", "raw_json"],
         columns=attributes,
+        hot=hot_ids(patients),
     )
     visits = current_records(encounters, "subject_reference", "period_start")
     matched = as_of_join(

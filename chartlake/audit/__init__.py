@@ -1 +1 @@
-"""Looking into the stored histories: what they hold, how they changed and where they are unsound."""
+"""Looking into the stored histories: what they hold, how they changed and what is unsound."""

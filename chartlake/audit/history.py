@@ -79,7 +79,8 @@ def change_log(history: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def status_transitions(encounters: DataFrame) -> DataFrame:
     """How often one version's status is followed by another, and after how many days."""
-    states = encounters.select("id", *VERSION_ORDER, F.struct("status", "valid_from").alias("state"))
+    state = F.struct("status", "valid_from").alias("state")
+    states = encounters.select("id", *VERSION_ORDER, state)
     versions = numbered_versions(states, hot_ids(encounters), before={"previous": "state"})
     steps = versions.where("previous IS NOT NULL").select(
         "id",

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.audit import counts, history, integrity
+from chartlake.audit import counts, history, integrity, payloads
 from chartlake.config import load_config
+from chartlake.operators.frames import union_labelled
 from chartlake.schemas import CLINICAL_TYPES, FLAT_COLUMNS
 from chartlake.sources.extracts import Extracts
 
@@ -69,3 +70,16 @@ def reference_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every landed entry on its way from raw through bronze to the merge source."""
     return counts.entry_balance(Extracts(spark, data_dir).landed_pages())
+
+
+def flat_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per history column the rows whose value is not what their JSON flattens to."""
+    histories, keep_zero = Extracts(spark, data_dir).histories(), load_config().keep_zero_quantities
+    return union_labelled(
+        {name: payloads.column_drift(rows, name, keep_zero) for name, rows in histories.items()}
+    )
+
+
+def stale_merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids for which a merge would take a stale copy although a fresher one was loaded."""
+    return union_labelled(Extracts(spark, data_dir).all_loads(), payloads.stale_sources)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.quantities import finite_number, is_json_number, stored_spelling
 from chartlake.functions.times import clinical_time
+from chartlake.operators.frames import compute_once
 from chartlake.raw.pages import page_entries
-from chartlake.schemas import FLAT_COLUMNS, bronze_columns
+from chartlake.schemas import FLAT_COLUMNS, Columns, bronze_columns
 
 _CODED = "struct<coding: array<struct<code: string, display: string>>>"
 
@@ -66,9 +67,29 @@ def flat_entries(landed: DataFrame, resources: Sequence[str], keep_zero: bool =
     Observations also get ``value_number``, the quantity as a finite number.
     """
     kinds = {name: kind for resource in resources for name, kind in FLAT_COLUMNS[resource].items()}
+    entries = page_entries(landed, _json_fields(kinds), resources)
+    return _with_flat_columns(entries, kinds, keep_zero)
+
+
+def flatten(landed: DataFrame, resource: str, keep_zero: bool = False) -> DataFrame:
+    """The bronze rows of one resource type, from a batch or a stream of landed pages."""
+    entries = flat_entries(landed, [resource], keep_zero)
+    return entries.where("is_record").select(*bronze_columns(resource))
+
+
+def reflatten(rows: DataFrame, resource: str, keep_zero: bool = False) -> DataFrame:
+    """Stored rows with their flat columns taken anew from their ``raw_json``."""
+    kinds = FLAT_COLUMNS[resource]
+    parsed = compute_once(rows, "doc", F.from_json("raw_json", f"struct<{_json_fields(kinds)}>"))
+    return _with_flat_columns(parsed, kinds, keep_zero).select(*rows.columns)
+
+
+def _json_fields(kinds: Columns) -> str:
     fields = dict.fromkeys(["id", *(_PATHS[name][0] for name in kinds)])
-    schema = ", ".join(f"{field}: {_FIELD_TYPES[field]}" for field in fields)
-    entries = page_entries(landed, schema, resources)
+    return ", ".join(f"{field}: {_FIELD_TYPES[field]}" for field in fields)
+
+
+def _with_flat_columns(entries: DataFrame, kinds: Columns, keep_zero: bool) -> DataFrame:
     values = {name: _follow(_PATHS[name]) for name in kinds}
 
     # One loop parses all times. Inlined one by one, they give a method too long for the JIT.
@@ -85,12 +106,6 @@ def flat_entries(landed: DataFrame, resources: Sequence[str], keep_zero: bool =
     return entries.withColumns(values).drop("doc", "times")
 
 
-def flatten(landed: DataFrame, resource: str, keep_zero: bool = False) -> DataFrame:
-    """The bronze rows of one resource type, from a batch or a stream of landed pages."""
-    entries = flat_entries(landed, [resource], keep_zero)
-    return entries.where("is_record").select(*bronze_columns(resource))
-
-
 def _follow(path: Sequence[str | int]) -> Column:
     value = F.col("doc")
     for step in path:

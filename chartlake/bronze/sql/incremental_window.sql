@@ -1,14 +1,4 @@
--- uses: all_loads
+-- uses: stamped_loads
 SELECT resource_type, id, last_updated, ingestion_date, extraction_timestamp
-FROM (
-    SELECT *, try_cast(part.clock || coalesce(nullif(part.seconds, ''), ':00')
-                       || coalesce(nullif(part.zone, ''), 'Z') AS TIMESTAMPTZ) AS last_updated
-    FROM (
-        SELECT *, regexp_extract(
-            raw_json ->> '$.meta.lastUpdated',
-            '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d:\d\d)?$',
-            ['clock', 'seconds', 'zone']) AS part
-        FROM all_loads
-    )
-)
+FROM stamped_loads
 QUALIFY last_updated >= max(last_updated) OVER (PARTITION BY resource_type) - INTERVAL 72 HOUR

@@ -3,16 +3,17 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from chartlake.config import load_config
 from chartlake.gold.views import publish_views
 from chartlake.lakehouse import Lakehouse
+from chartlake.plans import setup
 from chartlake.plans.refresh import Refresh
-from chartlake.plans.setup import compact_tables, describe_tables, ensure_tables, reset_tables
 from chartlake.queries import all_queries
 from chartlake.schemas import API_RESPONSES, LANDED_PAGES, ddl
 from chartlake.session import start_session
@@ -43,7 +44,7 @@ def run_query(options: argparse.Namespace) -> None:
 def run_sql(options: argparse.Namespace) -> None:
     """Run Spark SQL on the lakehouse's tables and gold views."""
     lake = _open_lakehouse(options)
-    ensure_tables(lake)
+    setup.ensure_tables(lake)
     publish_views(lake)
     lake.spark.catalog.setCurrentDatabase(lake.config.schema)
     _deliver(lake.spark.sql(options.statement), options)
@@ -53,10 +54,10 @@ def set_up(options: argparse.Namespace) -> None:
     """Create the missing folders and tables, or start all tables anew."""
     lake = _open_lakehouse(options)
     if options.reset:
-        reset_tables(lake)
+        setup.reset_tables(lake)
     else:
-        ensure_tables(lake)
-    tables = describe_tables(lake).select("table_name", "row_count").distinct()
+        setup.ensure_tables(lake)
+    tables = setup.describe_tables(lake).select("table_name", "row_count").distinct()
     tables.orderBy("table_name").show(truncate=False)
 
 
@@ -65,7 +66,7 @@ def refresh(options: argparse.Namespace) -> None:
     lake = _open_lakehouse(options)
     spark, responses, landed = lake.spark, None, None
     if options.sites:
-        responses = _fetch(lake, options)
+        responses = partial(_fetch, lake, options)
     elif options.responses:
         responses = spark.read.schema(ddl(API_RESPONSES)).parquet(options.responses)
     elif options.pages:
@@ -81,7 +82,7 @@ def refresh(options: argparse.Namespace) -> None:
 def stream(options: argparse.Namespace) -> None:
     """Keep bronze and silver up to date from Parquet files of pages that arrive in a folder."""
     lake = _open_lakehouse(options)
-    ensure_tables(lake)
+    setup.ensure_tables(lake)
     inbox = Location(lake.spark, options.inbox)
     landed = read_inbox(inbox, LANDED_PAGES, maxBytesPerTrigger=options.batch_bytes)
     running = [start_silver(lake, landed, name, options.every) for name in lake.config.resources]
@@ -93,7 +94,13 @@ def stream(options: argparse.Namespace) -> None:
 
 def compact(options: argparse.Namespace) -> None:
     """Gather the small files that merges and streams leave."""
-    print(f"rewrote {compact_tables(_open_lakehouse(options))} rows")
+    print(f"rewrote {setup.compact_tables(_open_lakehouse(options))} rows")
+
+
+def list_leftovers(options: argparse.Namespace) -> None:
+    """List the data folders that no table uses any more."""
+    for folder in setup.leftover_folders(_open_lakehouse(options)):
+        print(folder)
 
 
 def _open_lakehouse(options: argparse.Namespace) -> Lakehouse:
@@ -117,7 +124,7 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
         rows.show(options.rows, truncate=False)
 
 
-def _summary(function: object) -> str:
+def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
@@ -132,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="new folder for the whole result, as Parquet")
     result.add_argument("--rows", type=int, default=20, help="rows to show without --output")
 
-    def add(name: str, command: object, *parents: argparse.ArgumentParser):
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser):
         text = _summary(command)
         added = commands.add_parser(name, parents=parents, help=text, description=text)
         added.set_defaults(command=command)
@@ -160,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--batch-bytes", type=int, default=100 * 2**30, help="input per batch")
 
     add("compact", compact, lakehouse)
+    add("leftovers", list_leftovers, lakehouse)
     add("sql", run_sql, lakehouse, result).add_argument("statement")
     add("list", list_queries)
     query = add("query", run_query, result)

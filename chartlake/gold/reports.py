@@ -35,7 +35,8 @@ def observations_by_count(observation_summary: DataFrame) -> DataFrame:
 
 
 def row_counts(views: Mapping[str, DataFrame]) -> DataFrame:
-    return union_labelled(views, lambda rows: rows.agg(F.count("*").alias("row_count")), "view_name")
+    row_count = F.count("*").alias("row_count")
+    return union_labelled(views, lambda rows: rows.agg(row_count), "view_name")
 
 
 def previews(views: Mapping[str, DataFrame], count: int = 10) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the models share: patient attributes, a split in time and a probability model."""
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 
@@ -13,6 +14,8 @@ from chartlake.functions.times import age_in, utc_date
 from chartlake.operators.skew import HotKeys, salted_join
 from chartlake.versions import current_records
 
+log = logging.getLogger(__name__)
+
 OLDEST_AGE = 120
 
 # A little shrinkage keeps the weights finite where a feature separates the outcomes perfectly.
@@ -48,5 +51,7 @@ def fit_probability(examples: DataFrame, features: Mapping[str, Column], outcome
     labelled = examples.select(array_to_vector(F.array(*values)), F.col(outcome).cast("double"))
     learner = LogisticRegression(regParam=_SHRINKAGE, tol=1e-4)
     model = learner.fit(labelled.toDF("features", "label"))
-    terms = (value * float(weight) for value, weight in zip(values, model.coefficients, strict=True))
+    weights = model.coefficients.toArray().tolist()
+    terms = (value * weight for value, weight in zip(values, weights, strict=True))
+    log.info("weights for %s: %s", outcome, dict(zip(features, weights, strict=True)))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -114,7 +114,8 @@ def _candidate_pairs(profiles: DataFrame, records: int) -> DataFrame:
 def _with_bearers(profiles: DataFrame) -> DataFrame:
     """Add, per attribute, the number of records that bear this record's value."""
     borne = profiles.unpivot("id", list(ATTRIBUTES), "attribute", "value").dropna()
-    counted = salted_join(borne, borne.groupBy("attribute", "value").count(), ["attribute", "value"])
+    key = ["attribute", "value"]
+    counted = salted_join(borne, borne.groupBy(*key).count(), key)
     bearers = counted.groupBy("id").pivot("attribute", list(ATTRIBUTES)).agg(F.max("count"))
     return profiles.join(bearers.select("id", F.struct(*ATTRIBUTES).alias("bearers")), "id", "left")
 
@@ -138,8 +139,9 @@ def _compared_pairs(profiles: DataFrame, records: int) -> DataFrame:
         .alias(name)
         for name in ATTRIBUTES
     )
+    is_linked = _agrees("person").alias("is_linked")
     return pairs.join(owners, "id").select(
-        "id", "duplicate_of", "is_drawn", _agrees("person").alias("is_linked"), "own.bearers", *levels
+        "id", "duplicate_of", "is_drawn", is_linked, "own.bearers", *levels
     )
 
 

@@ -111,7 +111,9 @@ class Walk:
         return summed.where("_elsewhere > 0")
 
 
-def first_rows(rows: DataFrame, order: Sequence[str | Column], count: int, number: str) -> DataFrame:
+def first_rows(
+    rows: DataFrame, order: Sequence[str | Column], count: int, number: str
+) -> DataFrame:
     """The first ``count`` rows in an order, numbered from 1. Each task passes on that many."""
     top = rows.orderBy(*order).limit(count)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(number), "*")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,23 +41,29 @@ def as_of_join(
 
 
 def validity_timeline(
-    versions: DataFrame, key: str, tie_break: Sequence[str], columns: Sequence[str]
+    versions: DataFrame, key: str, tie_break: Sequence[str], columns: Sequence[str], hot: HotKeys
 ) -> DataFrame:
     """Turn versions that may overlap or leave gaps into one state per key and day of change.
 
     Returns the key, ``day`` and ``version``: ``valid_from`` and the ``columns`` of the version
     that holds from that day on, all null in a gap. Among valid versions the one that started
-    last holds, then the greatest ``tie_break``. The first step leaves a key one row per pair of
-    calendar days at most, however many versions it has.
+    last holds, then the greatest ``tie_break``. A ``hot`` key is first cut down to one row per
+    start and end day, so the calendar bounds what meets in one task.
     """
     forever = F.lit(date.max)
     spans = versions.withColumn("_until", F.coalesce("valid_to", forever)).where(
         F.isnotnull(key) & (F.col("_until") > F.col("valid_from"))
     )
+    strongest = partial(latest, keys=[key, "valid_from", "_until"], order=tie_break)
+    distinct = hot.split(spans, ordinary=lambda rows: rows, hot=strongest)
+
+    # Of the versions that start on one day, a weaker one only shows if it outlasts all stronger.
     strongest_first = Window.partitionBy(key).orderBy(*map(F.desc, ["valid_from", *tie_break]))
-    ranked = latest(spans, [key, "valid_from", "_until"], tie_break).withColumn(
-        "_place", F.row_number().over(strongest_first)
-    )
+    reach = F.struct(-F.unix_date("valid_from"), "_until")
+    stronger_reach = F.max(reach).over(strongest_first.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = distinct.withColumns(
+        {"_place": F.row_number().over(strongest_first), "_is_hidden": reach <= stronger_reach}
+    ).where("_is_hidden IS NOT TRUE")
     span = F.struct("_place", "_until", "valid_from", *columns)
     per_key = ranked.groupBy(key).agg(F.sort_array(F.collect_list(span)).alias("spans"))
 

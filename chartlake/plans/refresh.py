@@ -6,7 +6,7 @@ reads only the days from its first new one on, not everything that was ever land
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -32,11 +32,12 @@ class Refresh:
 
     New versions are dated ``day``. Another attempt with the same ``name``, by default the day,
     resumes the run. A first run can take over ``histories`` that were kept elsewhere.
+    ``responses`` may be a function that fetches them, which a resumed run then need not call.
     """
 
     lake: Lakehouse
     day: date
-    responses: DataFrame | None = None
+    responses: DataFrame | Callable[[], DataFrame] | None = None
     landed: DataFrame | None = None
     histories: Mapping[str, DataFrame] = field(default_factory=dict)
     name: str | None = None
@@ -83,8 +84,12 @@ class Refresh:
         return list(stages)
 
     def _land(self, resources: list[str]) -> dict[str, Outcome]:
-        stored = land_responses(self.lake, self.responses, self._batch)
-        per_type = stored.groupBy("resource_type").agg(F.sum("entry_count"), F.min("partition_date"))
+        responses = self.responses() if callable(self.responses) else self.responses
+        per_type = (
+            land_responses(self.lake, responses, self._batch)
+            .groupBy("resource_type")
+            .agg(F.sum("entry_count"), F.min("partition_date"))
+        )
         landed = {resource: Outcome(*figures) for resource, *figures in per_type.collect()}
         return {resource: landed.get(resource, Outcome()) for resource in resources}
 

@@ -68,8 +68,16 @@ def describe_tables(lake: Lakehouse) -> DataFrame:
 
 def compact_tables(lake: Lakehouse) -> int:
     """Gather the small files that daily merges and streams leave. Returns the rows rewritten."""
-    tables = [*_declared_tables(lake, _BRONZE, RUN_LOG), *_side_tables(lake)]
-    return sum(for_each(lake.spark, Table.compact, tables).values())
+    return sum(for_each(lake.spark, Table.compact, _all_tables(lake)).values())
+
+
+def leftover_folders(lake: Lakehouse) -> list[str]:
+    """The data folders that no table uses any more, for the storage's own clean-up."""
+    return [folder for table in _all_tables(lake) for folder in table.leftovers()]
+
+
+def _all_tables(lake: Lakehouse) -> list[Table]:
+    return [lake.raw_pages, *_declared_tables(lake, _BRONZE, RUN_LOG), *_side_tables(lake)]
 
 
 def _make_folders(lake: Lakehouse) -> None:

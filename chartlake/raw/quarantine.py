@@ -26,7 +26,8 @@ def screen_pages(landed: DataFrame, passed: Table, quarantine: Table) -> dict[st
         "passed": Route(passed, PASSED_COLUMNS),
         "rejected": Route(quarantine, QUARANTINE_COLUMNS),
     }
-    staged = stage_split(entries, F.when(F.isnull("reason"), "passed").otherwise("rejected"), routes)
+    verdict = F.when(F.isnull("reason"), "passed").otherwise("rejected")
+    staged = stage_split(entries, verdict, routes)
     for name, (table, _) in routes.items():
         base = table.snapshot()
         table.publish(base, [staged[name]], replacing=base.folders)

@@ -87,8 +87,10 @@ def prepare_merge(
         raise ValueError(f"{table.location.path} has rows and cannot take over another history")
     if table.spec.versioned:
         prepare = partial(_prepare_versions, table, base, source, day, history)
+    elif history is None:
+        prepare = partial(_prepare_upsert, table, base, source)
     else:
-        prepare = partial(_prepare_upsert, table, base, source, history)
+        raise ValueError(f"{table.location.path} is unversioned and cannot take over a history")
     prepared, rejects = side_by_side(
         table.spark, prepare, partial(table.rejects.stage, keyless_rows(table, loads))
     )
@@ -146,9 +148,7 @@ def _prepare_versions(
     return PreparedMerge(table, base, [rewritten, new, changed], folders, stats)
 
 
-def _prepare_upsert(
-    table: SilverTable, base: Snapshot, source: DataFrame, history: DataFrame | None
-) -> PreparedMerge:
+def _prepare_upsert(table: SilverTable, base: Snapshot, source: DataFrame) -> PreparedMerge:
     """Write the source's rows, then the stored rows that they do not replace.
 
     ``merge_action`` records what the latest upsert did to each row. Nothing is compared, so
@@ -156,7 +156,7 @@ def _prepare_upsert(
     """
     keys = list(table.spec.keys)
     columns = (base.columns or dict(source.dtypes)) | {"merge_action": "string"}
-    stored = table.scan(columns, base.folders) if history is None else conform(history, columns)
+    stored = table.scan(columns, base.folders)
 
     is_known = F.isnotnull("_known")
     outcome = {

@@ -31,7 +31,9 @@ def overlooked_changes(
 
     source = side(latest_loads(loads, *columns), "source")
     stored = side(current_records(history, *columns), "stored")
-    differing = (F.when(~F.equal_null(f"source.{name}", f"stored.{name}"), name) for name in columns)
+    differing = (
+        F.when(~F.equal_null(f"source.{name}", f"stored.{name}"), name) for name in columns
+    )
     same_hash = F.equal_null("source.record_hash", "stored.record_hash")
     overlooked = F.when(same_hash, F.array_compact(F.array(*differing)))
     findings = source.join(stored, "id").select("id", F.explode(overlooked).alias("column_name"))

@@ -1,5 +1,6 @@
 """Deriving versions straight from the load days, for a rebuild or for days that come late."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -36,8 +37,8 @@ def restate(
 ) -> None:
     """Correct the history for bronze rows that ``arrived``, however late their days are.
 
-    ``loads`` holds all bronze rows behind the table, the arrived ones included. The stored
-    versions alone would not do: a late day can split a version that a later day only confirmed.
+    ``loads`` holds the bronze rows from the first arrived day on, the arrived ones included. The
+    stored versions alone would not do: a late day can split one that a later day only confirmed.
     """
     base = table.snapshot()
     if base.holds(batch):
@@ -53,24 +54,31 @@ def restate(
 def _stage_restatement(
     table: SilverTable, base: Snapshot, loads: DataFrame, arrived: DataFrame
 ) -> tuple[Staged, list[str]]:
-    """Replay only the arrived keys. Returns the new rows and the folders that they replace.
+    """Replay the arrived keys from the first arrived day on. Also returns the replaced folders.
 
-    A version that ended before the first arrived day cannot change, so folders that hold nothing
-    else are not rewritten.
+    A version that ended before that day cannot change, so folders that hold nothing else are not
+    rewritten. One that reaches into it stands in for all earlier loads, which are not read.
     """
-    spec = table.spec
-    first_day = F.min(F.col("ingestion_date").cast("date"))
-    touched = arrived.where(spec.has_key).groupBy(*spec.keys).agg(first_day.alias("_day"))
+    spec, names = table.spec, table.spec.columns
+    columns = base.columns or dict(loads.dtypes) | names.types
+    load_day = F.col("ingestion_date")
+    touched = arrived.where(spec.has_key).groupBy(*spec.keys).agg(F.min(load_day).alias("_day"))
     since, size = touched.agg(F.min("_day"), key_bytes(spec.keys)).first()
-    keys = touched.drop("_day")
-    versions = replay(having_keys(loads, keys, size), spec)
-    versions = conform(versions, base.columns or dict(versions.dtypes))
-    if not base.folders or since is None:
-        return table.stage(versions), []
+    if since is None:
+        return Staged(columns, [], 0), []
 
-    valid_to = F.col(spec.columns.valid_to)
-    can_change = valid_to.isNull() | (valid_to >= since)
+    keys, first_day = touched.drop("_day"), date.fromisoformat(since)
+    can_change = F.isnull(names.valid_to) | (F.col(names.valid_to) >= first_day)
     folders = table.folders_with(base, can_change)
-    stored = flag_keys(table.scan(base.columns, folders), keys, "_touched", size)
-    kept = stored.where(~(F.col("_touched") & can_change)).drop("_touched")
-    return table.stage(kept.unionByName(versions.where(can_change))), folders
+    stored = flag_keys(table.scan(columns, folders), keys, "_touched", size)
+    is_restated = F.col("_touched") & can_change
+
+    start = F.col(names.valid_from)
+    earlier = stored.where(is_restated & (load_day < since)).withColumn(
+        "_day", F.when(start < first_day, start.cast("string")).otherwise(load_day)
+    )
+    later = having_keys(loads.where(load_day >= since), keys, size).withColumn("_day", load_day)
+    shape = dict(later.dtypes)
+    daily = merge_source(conform(earlier, shape).union(conform(later, shape)), spec, "_day")
+    versions = conform(scd2.versions_from_days(daily, spec, "_day"), columns)
+    return table.stage(conform(stored.where(~is_restated), columns).union(versions)), folders

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.frames import conform
 from chartlake.schemas import LANDED_PAGES
-from chartlake.session import task_count
 
 _FILES_PER_BATCH = 64
 
@@ -54,6 +53,7 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     one task. Files do not record their origin, so URL and fetch time are null.
     """
     store, base = _open(root)
+    cores = spark.sparkContext.defaultParallelism
 
     def children(folder, kind):
         listing = store.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
@@ -77,7 +77,7 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
                 for folder in batch["path"].to_pylist():
                     yield pa.record_batch({"path": pa.array(expand(folder), pa.string())})
 
-        return folders.mapInArrow(list_each, "path string").repartition(task_count(spark), "path")
+        return folders.mapInArrow(list_each, "path string").repartition(cores, "path")
 
     def content_of(path):
         with store.open_input_stream(f"{base}/{path}", compression=None) as file:

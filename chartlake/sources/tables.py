@@ -16,7 +16,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -41,15 +41,16 @@ class Batch(NamedTuple):
 class Snapshot:
     """The content of one pointer file. A table without columns does not exist.
 
-    ``batches`` holds the last number taken from each source, and ``batch_folders`` the folders
-    that this last batch wrote.
+    ``batches`` holds the last number taken from each source. The very last batch came from
+    ``last_source`` and wrote ``last_folders``.
     """
 
     version: int = 0
     columns: Columns = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
-    batch_folders: dict[str, list[str]] = field(default_factory=dict)
+    last_source: str | None = None
+    last_folders: list[str] = field(default_factory=list)
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
@@ -103,11 +104,11 @@ class Table:
         return self.scan(snapshot.columns, snapshot.folders)
 
     def read_batch(self, batch: Batch) -> DataFrame:
-        """The rows written by a batch, which must be the last one taken from its source."""
+        """The rows written by a batch, which must be the last one that the table took."""
         snapshot = self.snapshot()
-        if snapshot.batches.get(batch.source) != batch.number:
-            raise LookupError(f"{batch} is not the last of its source in {self.location.path}")
-        return self.scan(snapshot.columns, snapshot.batch_folders[batch.source])
+        if (snapshot.last_source, snapshot.batches.get(batch.source)) != batch:
+            raise LookupError(f"{batch} is not the last one in {self.location.path}")
+        return self.scan(snapshot.columns, snapshot.last_folders)
 
     def scan(self, columns: Columns, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, published or staged."""
@@ -119,6 +120,8 @@ class Table:
 
     def folders_with(self, snapshot: Snapshot, condition: Column) -> list[str]:
         """The folders that hold at least one row for which the condition is true."""
+        if not snapshot.folders:
+            return []
         rows = self.scan(snapshot.columns, snapshot.folders).where(condition)
         folder = F.regexp_extract(F.input_file_name(), ".*/(write_id=.*)/", 1)
         return [unquote(name) for (name,) in rows.select(folder).distinct().collect()]
@@ -135,8 +138,7 @@ class Table:
         """Describe rows that have been put into the table's folder called ``write``."""
         if not row_count:
             return Staged(columns, [], 0)
-        pattern = "/".join([write, *(f"{column}=*" for column in self.partition_by)])
-        return Staged(columns, self.location.glob(pattern), row_count)
+        return Staged(columns, self.location.glob(self._folder_pattern(write)), row_count)
 
     def publish(
         self,
@@ -158,10 +160,11 @@ class Table:
             if part.columns != columns:
                 raise ValueError(f"{self.location.path} has {columns}, not {part.columns}")
         added = [folder for part in staged for folder in part.folders]
-        batches, batch_folders = dict(base.batches), dict(base.batch_folders)
+        after = replace(base, version=base.version + 1, columns=columns, folders=kept + added)
         if batch:
-            batches[batch.source], batch_folders[batch.source] = batch.number, added
-        self._point_to(Snapshot(base.version + 1, columns, kept + added, batches, batch_folders))
+            batches = base.batches | {batch.source: batch.number}
+            after = replace(after, batches=batches, last_source=batch.source, last_folders=added)
+        self._point_to(after)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Replace all rows, unless the table holds the batch already. Returns rows written."""
@@ -182,6 +185,16 @@ class Table:
         rows = self.scan(base.columns, scattered).hint("rebalance", *self.partition_by)
         return self._write(base, rows, scattered, None)
 
+    def leftovers(self) -> list[str]:
+        """The paths of data folders that were replaced or never published.
+
+        Nothing here removes them. That is safe once no reader or writer from before is running.
+        """
+        snapshot = self.snapshot()
+        needed = {*snapshot.folders, *snapshot.last_folders}
+        written = self.location.glob(self._folder_pattern("write_id=*"))
+        return [(self.location / folder).path for folder in written if folder not in needed]
+
     def create(self, columns: Columns) -> None:
         """Start the table anew: these columns, no rows and no recorded batches."""
         self._point_to(Snapshot(self.snapshot().version + 1, columns))
@@ -191,6 +204,9 @@ class Table:
         if self.sql_name and snapshot.columns:
             catalog.name_folders(self.sql_name, self.location, snapshot.columns, snapshot.folders)
 
+    def _folder_pattern(self, write: str) -> str:
+        return "/".join([write, *(f"{column}=*" for column in self.partition_by)])
+
     def _write(
         self, base: Snapshot, rows: DataFrame, replacing: Collection[str], batch: Batch | None
     ) -> int:

@@ -55,8 +55,9 @@ BROKEN_PAGES = ["", " ", "null", "[]", '[{"entry": []}]', "{} x", "{}{}", "{'ent
 BARE_PAGES = ["{}", ' {"entry": null}\n', '{"entry": []}']
 
 _MOMENT = datetime(2024, 3, 9, 23, 30, tzinfo=UTC)
+_HOURS_LATER = (0, 1, 25, 50, 720, 721, 745, 2000, 7400, 7500)
 INSTANTS = [
-    *(_MOMENT + timedelta(hours=hours) for hours in (0, 1, 25, 50, 720, 721, 745, 2000, 7400, 7500)),
+    *(_MOMENT + timedelta(hours=hours) for hours in _HOURS_LATER),
     _MOMENT + timedelta(microseconds=120_000),
     datetime(1969, 12, 31, 23, 59, 59, 500_000, tzinfo=UTC),
     None,
@@ -134,7 +135,8 @@ def _bronze_rows(random, resource, usual, count):
     for _ in range(count):
         id = _some_id(random)
         flat = dict(usual.setdefault(id, {column: draw(column) for column in columns}))
-        flat |= {column: draw(column) for column in random.sample(columns, random.choice([0, 1, 3]))}
+        edited = random.sample(columns, random.choice([0, 1, 3]))
+        flat |= {column: draw(column) for column in edited}
         links = [_pointer(random, "Patient") for _ in range(random.choice([0, 0, 1, 2]))]
         document = {
             "id": id,

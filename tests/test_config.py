@@ -7,7 +7,8 @@ from chartlake import load_config
 
 def test_a_file_and_overrides_replace_only_what_they_name(tmp_path):
     path = tmp_path / "settings.json"
-    settings = {"paging": {"max_pages": 9}, "silver": {"patient": {"columns": {"valid_to": "till"}}}}
+    renamed = {"patient": {"columns": {"valid_to": "till"}}}
+    settings = {"paging": {"max_pages": 9}, "silver": renamed}
     path.write_text(json.dumps(settings))
     config = load_config(path, paging={"page_size": 7})
     assert (config.paging.page_size, config.paging.max_pages) == (7, 9)

@@ -131,7 +131,8 @@ def test_identical_patients_share_one_segment(spark, empty_dir):
 
 def test_hidden_links_are_found_again(spark, large_dir):
     patients = Extracts(spark, large_dir).history("Patient")
-    person_of = dict(values(link_groups(patients).where("group_size > 1"), "patient_id", "group_id"))
+    grouped = link_groups(patients).where("group_size > 1")
+    person_of = dict(values(grouped, "patient_id", "group_id"))
     held_out = set(sorted(set(person_of.values()))[::3])
     hidden = {id for id, person in person_of.items() if person in held_out}
     unlinked = F.when(F.col("id").isin(*hidden), "{}").otherwise(F.col("raw_json"))
@@ -169,7 +170,8 @@ def test_proposals_are_precise_where_the_truth_is_known(spark):
         if person < 300:
             slip = random.randrange(4)
             traits[slip] = [traits[0][1:], None, traits[2][:4], city()][slip]
-            rows.append(registration(f"b{person}", *traits, f"a{person}" if person >= 100 else None))
+            link = f"a{person}" if person >= 100 else None
+            rows.append(registration(f"b{person}", *traits, link))
 
     proposals = values(propose_duplicates(history(spark, *rows)))
     right = sum(later[1:] == earlier[1:] for later, earlier, *_ in proposals)

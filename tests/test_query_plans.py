@@ -60,7 +60,8 @@ def test_a_merge_does_not_shuffle_the_stored_rows(spark, lake, sample_dir, monke
     merge(table, data.loads("Patient"), june(15), data.history("Patient"))
     assert "BroadcastHashJoin" in plans["patient"]
     assert "Exchange hashpartitioning" not in plans["patient"]
-    assert re.search(r"PartitionFilters: \[[^]]*is_current", plan_of(table.read().where("is_current")))
+    current = table.read().where("is_current")
+    assert re.search(r"PartitionFilters: \[[^]]*is_current", plan_of(current))
 
 
 def test_the_top_conditions_are_cut_in_every_task(spark, sample_dir):

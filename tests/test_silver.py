@@ -99,8 +99,9 @@ def test_closed_and_inserted_rows_appear_together(spark, patients):
 
 def test_a_table_with_rows_takes_over_no_history(spark, patients):
     merge(patients, living(spark, a="Elm"), june(1))
+    other = history(spark, version_row("Patient", "b"))
     with pytest.raises(ValueError, match="has rows"):
-        merge(patients, living(spark, a="Elm"), june(2), history(spark, version_row("Patient", "b")))
+        merge(patients, living(spark, a="Elm"), june(2), other)
 
 
 @pytest.mark.parametrize(("exact", "changed"), [(False, 0), (True, 1)])
@@ -183,6 +184,18 @@ def test_a_late_day_splits_a_version_and_spares_the_distant_past(spark, patients
     assert distant < set(patients.snapshot().folders)
 
 
+def test_restating_keeps_versions_whose_loads_are_gone(spark, patients):
+    imported = history(spark, version_row("Patient", "a", june(2), address_city="Oak"))
+    merge(patients, living(spark, 3, a="Elm"), june(6), imported)
+    late = living(spark, 5, a="Fir")
+    restate(patients, late, late)
+    assert values(patients.read(), *CHAIN) == [
+        ("a", june(2), june(3), "Oak"),
+        ("a", june(3), june(5), "Elm"),
+        ("a", june(5), None, "Fir"),
+    ]
+
+
 def test_a_repaired_table_needs_no_repair_and_takes_further_merges(patients, awkward):
     merge(patients, awkward.loads("Patient"), june(15), awkward.history("Patient"))
     repair(patients)

@@ -14,8 +14,9 @@ from tests.support import run_sql, values
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request, data_root):
-    is_sample = request.param == "sample"
-    return str(data_root / "sf0.1") if is_sample else request.getfixturevalue(f"{request.param}_dir")
+    if request.param == "sample":
+        return str(data_root / "sf0.1")
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 def current(spark, data_dir, resource, *columns):

@@ -19,7 +19,8 @@ STATED = {name: query for name, query in all_queries().items() if statement_of(q
 def finished(request, spark):
     """A data folder and the selected queries' results on it, computed side by side."""
     data_dir = request.getfixturevalue(f"{request.param}_dir")
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["finished"] == request.param]
 
     def run(name):

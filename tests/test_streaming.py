@@ -40,8 +40,8 @@ def run_with_crashes(data, monkeypatch):
 
     def run(extract, start):
         monkeypatch.setattr(Table, "publish", publish_and_crash)
+        stream = runner.read_inbox(data.location(extract), TABLES[extract], maxFilesPerTrigger=2)
         while True:
-            stream = runner.read_inbox(data.location(extract), TABLES[extract], maxFilesPerTrigger=2)
             try:
                 start(stream).awaitTermination()
             except StreamingQueryException as error:
@@ -60,13 +60,15 @@ def assert_holds_result_of(table, query, data):
 def assert_each_version_once(passed_on, data_dir):
     fetched = {tuple(row.values()) for row in run_sql(data_dir, FETCHED_VERSIONS).to_pylist()}
     assert set(passed_on) <= fetched
-    assert len(passed_on) == len({row[:2] for row in passed_on}) == len({row[:2] for row in fetched})
+    versions = {row[:2] for row in fetched}
+    assert len(passed_on) == len({row[:2] for row in passed_on}) == len(versions)
 
 
 def test_bronze_survives_crashes(lake, data, run_with_crashes):
     run_with_crashes("landed_pages", partial(start_bronze, lake))
     for resource in lake.config.resources:
-        assert values(lake.bronze(resource).read()) == values(flatten(data.landed_pages(), resource))
+        expected = flatten(data.landed_pages(), resource)
+        assert values(lake.bronze(resource).read()) == values(expected)
 
 
 def test_silver_survives_crashes(lake, data, run_with_crashes):

@@ -101,6 +101,15 @@ def test_compaction_keeps_rows_and_batches_in_fewer_files(spark, numbers):
     assert numbers.compact() == 0
 
 
+def test_replaced_and_unpublished_folders_are_listed_but_kept(spark, numbers):
+    numbers.overwrite(rows(spark, 2))
+    assert numbers.leftovers() == []
+    numbers.stage(rows(spark, 1))
+    numbers.overwrite(rows(spark, 1))
+    assert len(numbers.leftovers()) == 3
+    assert all(Location(spark, path).exists() for path in numbers.leftovers())
+
+
 def test_folders_are_found_by_their_rows(spark, numbers):
     numbers.append(rows(spark, 2))
     snapshot = numbers.snapshot()
