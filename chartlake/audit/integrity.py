@@ -17,7 +17,7 @@ def chain_problems(histories: Mapping[str, DataFrame]) -> DataFrame:
     their fetch and in their validity. Rows collapse to an id's distinct intervals before these
     are put in order, which bounds each window by the calendar.
     """
-    key = ["resource_type", "id"]
+    key = ["id", "resource_type"]
     identity = ["extraction_timestamp", "ingestion_date", "is_current"]
     rows = union_labelled(
         histories, lambda rows: rows.select("id", "valid_from", "valid_to", "raw_json", *identity)
@@ -44,7 +44,7 @@ def chain_problems(histories: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     applies = F.isnull("id") == (F.col("problem") == "null_id")
-    listed = per_id.unpivot(key, None, "problem", "occurrences")
+    listed = per_id.unpivot(["resource_type", "id"], None, "problem", "occurrences")
     return listed.where(applies & (F.col("occurrences") > 0))
 
 

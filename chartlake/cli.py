@@ -85,11 +85,7 @@ def stream(options: argparse.Namespace) -> None:
     setup.ensure_tables(lake)
     inbox = Location(lake.spark, options.inbox)
     landed = read_inbox(inbox, LANDED_PAGES, maxBytesPerTrigger=options.batch_bytes)
-    running = [start_silver(lake, landed, name, options.every) for name in lake.config.resources]
-    if options.every:
-        lake.spark.streams.awaitAnyTermination()
-    for query in running:
-        query.awaitTermination()
+    start_silver(lake, landed, options.every).awaitTermination()
 
 
 def compact(options: argparse.Namespace) -> None:

@@ -39,16 +39,18 @@ def bundle_pages(histories: Mapping[str, DataFrame], page_size: int) -> DataFram
 
     Only the ids go through the global sort; the JSON joins them afterwards.
     """
-    key = ["resource_type", "id"]
+    key = ["id", "resource_type"]
     current = union_labelled(
         histories, lambda rows: rows.where(COUNTS_AS_CURRENT).select("id", *VERSION_ORDER)
     )
     places = Walk(["resource_type"], ["id"], number="place").in_slices(
         current.select(*key).distinct()
     )
-    entries = latest(current, key, VERSION_ORDER).join(places, key)
-    in_order = F.sort_array(F.collect_list(F.struct("place", _entry_text().alias("text"))))
-    pages = entries.groupBy("resource_type", F.ceil(F.col("place") / page_size).alias("number"))
+    entries = (
+        latest(current, key, VERSION_ORDER).join(places, key).withColumn("text", _entry_text())
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
+    pages = entries.groupBy(F.ceil(F.col("place") / page_size).alias("number"), "resource_type")
     texts = F.array_join("entries.text", ",")
     bundle = F.concat(F.lit(_HEAD), "number", F.lit(_MIDDLE), texts, F.lit(_TAIL))
     return pages.agg(in_order.alias("entries")).select("resource_type", bundle.alias("bundle"))
@@ -85,9 +87,9 @@ def as_landed(bundles: DataFrame, day: date) -> DataFrame:
 def _entry_text() -> Column:
     """A resource as a bundle entry. JSON has line breaks only where a space means the same."""
     address = F.to_json(F.struct(F.concat_ws("/", "resource_type", "id").alias("fullUrl")))
-    one_line = F.col("raw_json")
-    for line_break in ("\n", "\r"):
-        one_line = F.replace(one_line, F.lit(line_break), F.lit(" "))
+    text = F.col("raw_json")
+    has_breaks = text.contains("\n") | text.contains("\r")
+    one_line = F.when(has_breaks, F.translate(text, "\n\r", "  ")).otherwise(text)
     return F.concat(F.rtrim(address, F.lit("}")), F.lit(',"resource":'), one_line, F.lit("}"))
 
 

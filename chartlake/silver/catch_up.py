@@ -80,8 +80,8 @@ def _prepare_together(
             partial(_stage_days, table, _lifetimes(current, changes, spec, size), days),
             partial(_set_aside_once, table, backlog, days[-1]),
         )
-    for day in days:
-        lasting, passing = staged[f"lasting-{day}"], staged[f"passing-{day}"]
+    for number, day in enumerate(days, start=1):
+        lasting, passing = staged[f"{number}-lasting"], staged[f"{number}-passing"]
         yield day, PreparedMerge(table, base, [lasting, passing], replaced, stats[day])
         base, replaced = table.snapshot(), passing.folders
 
@@ -115,21 +115,18 @@ def _lifetimes(current: DataFrame, changes: DataFrame, spec: SilverSpec, size: i
 
 def _stage_days(table: SilverTable, versions: DataFrame, days: Sequence[date]) -> dict[str, Staged]:
     """Write each version once as it ends up, and once more for each day that it only passes."""
-    names, closed_on = table.spec.columns, F.col("_closed_on")
-    seen_from = F.coalesce("_opened_on", F.lit(str(days[0])))
     all_days = F.lit([str(day) for day in days])
-    passed = F.filter(all_days, lambda day: (seen_from <= day) & (day < closed_on))
-    shares = F.array_append(
-        F.transform(passed, lambda day: F.concat(F.lit("passing-"), day)),
-        F.concat(F.lit("lasting-"), F.coalesce(closed_on, seen_from)),
-    )
-    valid_to = F.when(F.col("_share").startswith("lasting"), closed_on.cast("date"))
-    rows = versions.withColumn("_share", F.explode(shares)).withColumns(
+    first = F.coalesce(F.array_position(all_days, F.col("_opened_on")), F.lit(1))
+    last = F.coalesce(F.array_position(all_days, F.col("_closed_on")), first)
+    is_lasting = F.col("_day") == last
+    names, valid_to = table.spec.columns, F.when(is_lasting, F.col("_closed_on").cast("date"))
+    rows = versions.withColumn("_day", F.explode(F.sequence(first, last))).withColumns(
         {names.is_current: valid_to.isNull(), names.valid_to: valid_to}
     )
+    share = F.concat_ws("-", "_day", F.when(is_lasting, "lasting").otherwise("passing"))
+    shares = (f"{day + 1}-{kind}" for day in range(len(days)) for kind in ("lasting", "passing"))
     route = Route(table, versions.drop("_opened_on", "_closed_on").columns)
-    routes = {f"{kind}-{day}": route for kind in ("lasting", "passing") for day in days}
-    return stage_split(rows, F.col("_share"), routes)
+    return stage_split(rows, share, dict.fromkeys(shares, route))
 
 
 def _set_aside_once(table: SilverTable, backlog: DataFrame, last_day: date) -> None:

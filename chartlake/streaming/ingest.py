@@ -9,6 +9,7 @@ from chartlake.bronze.selection import with_meta
 from chartlake.lakehouse import Lakehouse
 from chartlake.operators.latest import latest
 from chartlake.operators.membership import having_keys
+from chartlake.session import for_each
 from chartlake.silver.replay import restate
 from chartlake.sources.tables import Batch, Table
 from chartlake.streaming.runner import start_batches
@@ -23,23 +24,21 @@ def start_bronze(lake: Lakehouse, landed: DataFrame, every: str | None = None) -
     return start_batches(landed, handle, lake.stream_checkpoint("bronze"), every)
 
 
-def start_silver(
-    lake: Lakehouse, landed: DataFrame, resource: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep one resource type's bronze and silver table up to date from landed pages.
+def start_silver(lake: Lakehouse, landed: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the bronze and the silver tables up to date from landed pages.
 
     Each batch is appended to bronze, and the versions of its ids are then derived anew from
     there, so a page of an earlier day lands in the right place in the history.
     """
-    bronze, silver = lake.bronze(resource), lake.silver(resource)
 
     def handle(pages: DataFrame, batch: Batch) -> None:
-        if not silver.snapshot().holds(batch):
-            load_pages(lake, pages, [resource], Mode.APPEND, batch)
-            restate(silver, bronze.read(), bronze.read_batch(batch), batch)
+        def version(resource: str) -> None:
+            bronze = lake.bronze(resource)
+            restate(lake.silver(resource), bronze.read(), bronze.read_batch(batch), batch)
+
+        for_each(lake.spark, version, load_pages(lake, pages, mode=Mode.APPEND, batch=batch))
 
-    checkpoint = lake.stream_checkpoint(f"silver_{resource.lower()}")
-    return start_batches(landed, handle, checkpoint, every)
+    return start_batches(landed, handle, lake.stream_checkpoint("silver"), every)
 
 
 def start_first_seen(

@@ -35,9 +35,8 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the versioned patient table up to date from landed pages and return it."""
-    lake = Lakehouse.sandbox(spark)
-    start = partial(start_silver, lake, resource="Patient")
-    _replay_extract(spark, data_dir, "landed_pages", start)
+    lake = Lakehouse.sandbox(spark, resources=["Patient"])
+    _replay_extract(spark, data_dir, "landed_pages", partial(start_silver, lake))
     table = lake.silver("Patient")
     return table.read().select("id", *table.spec.tracked, *table.spec.columns.types)
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from chartlake import Lakehouse, load_config
+from chartlake.session import SESSION_SETTINGS
 from tests import awkward
 from tests.support import large_input_plans
 
@@ -16,10 +17,10 @@ def spark(tmp_path_factory):
     package_root = str(Path(__file__).resolve().parents[1])
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "OFF")

@@ -130,6 +130,14 @@ def test_the_command_line_builds_and_queries_a_lakehouse_from_files(spark, tmp_p
     spark.catalog.setCurrentDatabase("default")
 
 
+def test_the_command_line_streams_an_inbox_into_silver(spark, tmp_path, command):
+    landed(spark, {page_path("Patient"): patient_page("Elm")}).write.parquet(f"{tmp_path}/inbox")
+    command("stream", "--root", tmp_path / "lake", tmp_path / "inbox")
+    assert values(spark.table("clinical_lakehouse.silver_patient"), "address_city") == [("Elm",)]
+    leftovers = command("leftovers", "--root", tmp_path / "lake").splitlines()
+    assert spark.read.option("recursiveFileLookup", "true").parquet(*leftovers).isEmpty()
+
+
 def test_the_command_line_lists_and_runs_ready_made_queries(spark, tmp_path, sample_dir, command):
     assert len(command("list").splitlines()) == len(all_queries())
     command("query", "gold_top_conditions", sample_dir, "--output", tmp_path / "top")

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chartlake import Lakehouse
 from chartlake.bronze.flatten import flatten
 from chartlake.queries import statement_of
 from chartlake.silver.replay import replay
@@ -71,8 +72,9 @@ def test_bronze_survives_crashes(lake, data, run_with_crashes):
         assert values(lake.bronze(resource).read()) == values(expected)
 
 
-def test_silver_survives_crashes(lake, data, run_with_crashes):
-    run_with_crashes("landed_pages", partial(start_silver, lake, resource="Patient"))
+def test_silver_survives_crashes(spark, data, run_with_crashes):
+    lake = Lakehouse.sandbox(spark, resources=["Patient"])
+    run_with_crashes("landed_pages", partial(start_silver, lake))
     table, records = lake.silver("Patient"), flatten(data.landed_pages(), "Patient")
     assert values(table.read()) == values(replay(records, table.spec))
     assert values(table.rejects.read()) == values(records.where("id IS NULL"))
