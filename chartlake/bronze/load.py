@@ -13,7 +13,8 @@ from chartlake.lakehouse import BronzeTable, Lakehouse
 from chartlake.operators.sizes import fits_one_task
 from chartlake.schemas import bronze_columns
 from chartlake.session import for_each
-from chartlake.sources.tables import Batch, Route, Staged, stage_split
+from chartlake.sources.splits import Route, stage_split
+from chartlake.sources.tables import Batch, Staged
 
 log = logging.getLogger(__name__)
 

@@ -22,7 +22,7 @@ from chartlake.sources.extracts import Extracts
 from chartlake.sources.location import Location
 from chartlake.sources.page_files import read_page_files
 from chartlake.streaming.ingest import start_silver
-from chartlake.streaming.runner import read_inbox
+from chartlake.streaming.runner import read_inbox, watch_page_tree
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -80,11 +80,14 @@ def refresh(options: argparse.Namespace) -> None:
 
 
 def stream(options: argparse.Namespace) -> None:
-    """Keep bronze and silver up to date from Parquet files of pages that arrive in a folder."""
+    """Keep bronze and silver up to date from pages that arrive in a folder."""
     lake = _open_lakehouse(options)
     setup.ensure_tables(lake)
     inbox = Location(lake.spark, options.inbox)
-    landed = read_inbox(inbox, LANDED_PAGES, maxBytesPerTrigger=options.batch_bytes)
+    if options.page_tree:
+        landed = watch_page_tree(inbox, maxBytesPerTrigger=options.batch_bytes)
+    else:
+        landed = read_inbox(inbox, LANDED_PAGES, maxBytesPerTrigger=options.batch_bytes)
     start_silver(lake, landed, options.every).awaitTermination()
 
 
@@ -158,7 +161,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--day", type=date.fromisoformat, default=today, help="date of new versions")
 
     live = add("stream", stream, lakehouse)
-    live.add_argument("inbox")
+    live.add_argument("inbox", help="folder in which Parquet files of landed pages arrive")
+    live.add_argument("--page-tree", action="store_true", help="the inbox is a tree of JSON files")
     live.add_argument("--every", help='keep running with this interval, such as "5 minutes"')
     live.add_argument("--batch-bytes", type=int, default=100 * 2**30, help="input per batch")
 

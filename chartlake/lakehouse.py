@@ -37,7 +37,15 @@ class SilverTable(Table):
         self.rejects = Table(location.with_suffix("_rejects"))
 
     def current_folders(self, snapshot: Snapshot) -> list[str]:
-        return snapshot.folders_in({f"{self.spec.columns.is_current}=true"})
+        return self._folders(snapshot, "true")
+
+    def closed_folders(self, snapshot: Snapshot) -> list[str]:
+        return self._folders(snapshot, "false")
+
+    def _folders(self, snapshot: Snapshot, is_current: str) -> list[str]:
+        if not self.spec.versioned:
+            raise ValueError(f"{self.location.path} keeps no versions")
+        return snapshot.folders_in({f"{self.spec.columns.is_current}={is_current}"})
 
 
 class Lakehouse:

@@ -52,6 +52,8 @@ class Refresh:
 
     def run(self) -> dict[str, MergeStats]:
         """Do all open stages. Returns the figures of the merges that this attempt made."""
+        if not self._open("silver"):
+            log.warning("run %s has finished before; new input needs a new name", self.name)
         for stage in self.stages():
             log.info("run %s finished %s %s", self.name, *stage)
         return self.merges

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartlake.raw.pages import page_entries
-from chartlake.sources.tables import Route, Table, stage_split
+from chartlake.sources.splits import Route, stage_split
+from chartlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 

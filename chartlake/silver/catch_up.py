@@ -28,7 +28,8 @@ from chartlake.silver.merge import (
     merge_source,
 )
 from chartlake.sources.scratch import materialized
-from chartlake.sources.tables import Batch, Route, Staged, stage_split
+from chartlake.sources.splits import Route, stage_split
+from chartlake.sources.tables import Batch, Staged
 from chartlake.versions import load_days
 
 # This bounds how often a passing row is written, and how much work a stop can cost.

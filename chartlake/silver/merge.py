@@ -18,7 +18,8 @@ from chartlake.operators.frames import conform
 from chartlake.operators.latest import latest
 from chartlake.operators.membership import key_bytes, lacking_keys
 from chartlake.session import side_by_side
-from chartlake.sources.tables import Batch, Route, Snapshot, Staged, stage_split
+from chartlake.sources.splits import Route, stage_split
+from chartlake.sources.tables import Batch, Snapshot, Staged
 from chartlake.versions import load_order
 
 log = logging.getLogger(__name__)

@@ -69,7 +69,8 @@ def _stage_restatement(
 
     keys, first_day = touched.drop("_day"), date.fromisoformat(since)
     can_change = F.isnull(names.valid_to) | (F.col(names.valid_to) >= first_day)
-    folders = table.folders_with(base, can_change)
+    reopened = table.folders_with(columns, table.closed_folders(base), can_change)
+    folders = table.current_folders(base) + reopened
     stored = flag_keys(table.scan(columns, folders), keys, "_touched", size)
     is_restated = F.col("_touched") & can_change
 

@@ -3,7 +3,8 @@
 Spark's file sources keep the whole listing in one process and pass over empty files and names
 that start with ``_`` or ``.``. A landing tree can hold billions of files, and an empty page is
 a fault that must be seen. So the tree is walked level by level in tasks, through Arrow's file
-systems; ``root`` is a path or URI that Arrow can open on every executor.
+systems; ``root`` is a path or URI that Arrow can open on every executor. The task functions are
+nested, so they travel by value and the executors do not need this package.
 """
 
 import posixpath
@@ -50,7 +51,7 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     """The JSON files at ``<site>/raw/<type>/<day>/`` below ``root``, whole, as landed rows.
 
     The work is spread anew after each level, so neither a large site nor a large day stays in
-    one task. Files do not record their origin, so URL and fetch time are null.
+    one task.
     """
     store, base = _open(root)
     cores = spark.sparkContext.defaultParallelism
@@ -93,7 +94,11 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     paths = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     for level in (sites, days, pages):
         paths = descend(paths, level)
-    files = paths.mapInArrow(read_each, "path string, content binary")
+    return as_landed(paths.mapInArrow(read_each, "path string, content binary"))
+
+
+def as_landed(files: DataFrame) -> DataFrame:
+    """A relative ``path`` and binary ``content`` as a landed page of unknown URL and fetch time."""
     texts = files.select("path", F.make_valid_utf8(F.col("content").cast("string")))
     return conform(texts.toDF("file_path", "content"), LANDED_PAGES)
 

@@ -15,10 +15,9 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -118,13 +117,14 @@ class Table:
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.location.path)
         return conform(reader.load(paths, self.file_format), columns)
 
-    def folders_with(self, snapshot: Snapshot, condition: Column) -> list[str]:
-        """The folders that hold at least one row for which the condition is true."""
-        if not snapshot.folders:
+    def folders_with(self, columns: Columns, folders: Sequence[str], wanted: Column) -> list[str]:
+        """Those of some folders that hold at least one ``wanted`` row."""
+        if not folders:
             return []
-        rows = self.scan(snapshot.columns, snapshot.folders).where(condition)
-        folder = F.regexp_extract(F.input_file_name(), ".*/(write_id=.*)/", 1)
-        return [unquote(name) for (name,) in rows.select(folder).distinct().collect()]
+        levels = ["write_id", *self.partition_by]
+        rows = self.scan(columns | {"write_id": "string"}, folders).where(wanted)
+        folder = F.concat_ws("/", *(F.concat_ws("=", F.lit(level), level) for level in levels))
+        return [name for (name,) in rows.select(*levels).distinct().select(folder).collect()]
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows to a new folder without publishing them."""
@@ -222,45 +222,6 @@ class Table:
         self.register(snapshot)
 
 
-class Route(NamedTuple):
-    """Where one share of a split write goes, and which of its columns belong there."""
-
-    table: Table
-    columns: Sequence[str]
-
-
-def stage_split(rows: DataFrame, route: Column, routes: Mapping[str, Route]) -> dict[str, Staged]:
-    """Stage each row for the route that it names, computing and writing all rows only once.
-
-    The routes' tables must lie on one file system. Each is partitioned like the first, or else
-    not at all and then has none of the first one's partition columns.
-    """
-    first = next(iter(routes.values())).table
-    landing, written = first.location / "_splits" / uuid.uuid4().hex, Observation()
-    wanted = dict.fromkeys(column for _, columns in routes.values() for column in columns)
-    chosen = F.col("_route")
-    is_partitioned = chosen.isin([name for name in routes if routes[name].table.partition_by])
-    routed = (
-        rows.select(*wanted, route.alias("_route"))
-        .withColumns({name: F.when(is_partitioned, F.col(name)) for name in first.partition_by})
-        .observe(written, *(F.count_if(chosen == name).alias(name) for name in routes))
-    )
-    writer = routed.write.options(**WRITE_OPTIONS).partitionBy("_route", *first.partition_by)
-    writer.parquet(landing.path)
-
-    kinds, row_counts, staged = dict(rows.dtypes), written.get, {}
-    for name, (table, columns) in routes.items():
-        write = new_write()
-        if row_counts[name]:
-            unused_levels = "/*" * (len(first.partition_by) - len(table.partition_by))
-            (share,) = landing.glob(f"_route={name}{unused_levels}")
-            table.location.make_folder()
-            (landing / share).move_to(table.location / write)
-        own_columns = {column: kinds[column] for column in columns}
-        staged[name] = table.staged(write, own_columns, row_counts[name])
-    return staged
-
-
 def new_write() -> str:
     """A name for the folder of one write."""
     return f"write_id=w{uuid.uuid4().hex[:16]}"

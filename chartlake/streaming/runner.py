@@ -4,13 +4,16 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.schemas import Columns, ddl
 from chartlake.sources.location import Location
+from chartlake.sources.page_files import as_landed
 from chartlake.sources.scratch import new_scratch_folder
 from chartlake.sources.tables import Batch
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _DATA_FILES = "[!._]*.parquet"
 
 # By default Spark passes over files a week older than the newest one; here none is too old.
@@ -26,6 +29,17 @@ def read_inbox(inbox: Location, columns: Columns, **options: str | int) -> DataF
     return reader.parquet(inbox.path)
 
 
+def watch_page_tree(root: Location, **options: str | int) -> DataFrame:
+    """The JSON files that arrive at ``<site>/raw/<type>/<day>/``, as a stream of landed pages.
+
+    Spark takes each path once and passes over empty and hidden files. It also lists the whole
+    tree for every batch, so beyond some millions of files use an inbox instead.
+    """
+    reader = root.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    files = reader.options(maxFileAge=_ANY_AGE, **options).load(f"{root.path}/*/raw/*/*/*.json")
+    return as_landed(files.withColumn("path", F.substring_index("path", "/", -5)))
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, Batch], object],

@@ -10,12 +10,13 @@ from chartlake.bronze.flatten import flatten
 from chartlake.queries import statement_of
 from chartlake.silver.replay import replay
 from chartlake.sources.extracts import TABLES, Extracts
+from chartlake.sources.location import Location
 from chartlake.sources.tables import Table
 from chartlake.streaming import queries, runner
 from chartlake.streaming.conditions import start_condition_analysis
 from chartlake.streaming.ingest import start_bronze, start_first_seen, start_silver
 from chartlake.streaming.monitors import start_arrival_monitor, start_fetch_monitor
-from tests.support import assert_same_rows, run_sql, values
+from tests.support import assert_same_rows, bundle, page_path, run_sql, values
 
 FETCHED_VERSIONS = """
     SELECT id, raw_json ->> '$.meta.versionId', ingestion_date, extraction_timestamp, raw_json
@@ -108,6 +109,19 @@ def test_the_arrival_monitor_survives_crashes(lake, data, run_with_crashes):
     assert_holds_result_of(table, queries.stream_observation_arrivals, data)
 
 
+def test_page_files_are_loaded_once_as_they_land(spark, tmp_path):
+    lake = Lakehouse.sandbox(spark, resources=["Patient"])
+    for day, id in ((15, "a"), (14, "b")):
+        page = tmp_path / page_path("Patient", day)
+        page.parent.mkdir(parents=True)
+        page.write_text(bundle({"resourceType": "Patient", "id": id}))
+        start_bronze(lake, runner.watch_page_tree(Location(spark, tmp_path))).awaitTermination()
+    assert values(lake.bronze("Patient").read(), "id", "file_path") == [
+        ("a", page_path("Patient", 15)),
+        ("b", page_path("Patient", 14)),
+    ]
+
+
 @pytest.mark.parametrize("extracts", ["sample", "empty"])
 def test_each_observation_version_is_passed_on_once(request, spark, extracts):
     data_dir = request.getfixturevalue(f"{extracts}_dir")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from chartlake.sources import catalog
 from chartlake.sources.location import Location
 from chartlake.sources.scratch import materialize, materialized
-from chartlake.sources.tables import Batch, Route, Table, stage_split
+from chartlake.sources.splits import Route, stage_split
+from chartlake.sources.tables import Batch, Table
 from tests.support import values
 
 
@@ -113,7 +114,8 @@ def test_replaced_and_unpublished_folders_are_listed_but_kept(spark, numbers):
 def test_folders_are_found_by_their_rows(spark, numbers):
     numbers.append(rows(spark, 2))
     snapshot = numbers.snapshot()
-    assert numbers.folders_with(snapshot, F.col("id") == 1) == snapshot.folders_in({"is_odd=true"})
+    found = numbers.folders_with(snapshot.columns, snapshot.folders, F.col("id") == 1)
+    assert found == snapshot.folders_in({"is_odd=true"})
 
 
 def test_the_sql_name_follows_the_table(spark, root):
