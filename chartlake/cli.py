@@ -104,6 +104,8 @@ def list_leftovers(options: argparse.Namespace) -> None:
 
 def _open_lakehouse(options: argparse.Namespace) -> Lakehouse:
     config = load_config(options.config, **({"root": options.root} if options.root else {}))
+    if not config.root:
+        raise SystemExit("chartlake: give --root, or a --config file that names a root folder")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chartlake").setLevel(config.log_level)
     return Lakehouse(start_session(), config)

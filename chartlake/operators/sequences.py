@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from chartlake.operators.skew import HotKeys
@@ -52,9 +52,12 @@ class Walk:
         spread = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
             *self.keys, *self.order, "_slice"
         )
-        sliced = materialize(spread.withColumn("_slice", F.spark_partition_id()))
+        slices = Observation()
+        marked = spread.withColumn("_slice", F.spark_partition_id())
+        sliced = materialize(marked.observe(slices, F.zeroifnull(F.max("_slice")).alias("last")))
+        one_per_task = sliced.repartitionById(slices.get["last"] + 1, "_slice")
         piece = F.struct(*self.keys, "_slice")
-        walked = self._in_windows(sliced, [*self.keys, "_slice"]).withColumn("_piece", piece)
+        walked = self._in_windows(one_per_task, [*self.keys, "_slice"]).withColumn("_piece", piece)
         carried = self._carried(sliced).select(piece.alias("_piece"), "_carried")
 
         mended = {

@@ -22,7 +22,7 @@ def land_responses(lake: Lakehouse, responses: DataFrame, batch: Batch | None =
     calls name the same ``batch``. A run is logged only once its pages are stored.
     """
     resources = lake.config.resources
-    bodies = responses.select(
+    bodies = responses.where("http_status = 200").select(
         "run_id",
         "response_id",
         "api_url",

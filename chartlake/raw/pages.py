@@ -19,24 +19,22 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "broken",
 }
 
+_BARE_ENTRY = "fullUrl: string"
+
 _LINEAGE = ("file_path", "resource_type", "ingestion_date", "api_url", "extraction_timestamp")
 
 
-def with_entries(
-    rows: DataFrame, text: str | Column, entry_fields: str = "fullUrl: string"
-) -> DataFrame:
+def with_entries(rows: DataFrame, text: str | Column, entry_fields: str = _BARE_ENTRY) -> DataFrame:
     """Parse a page's text and add ``is_readable``, ``entry_count`` and ``entries``.
 
     Readable means that the whole text is one well-formed JSON object; if not, the count is null.
-    Only ``entry_fields`` of each entry are built, the rest is skipped while parsing. Spark's
-    parser ignores whatever follows the first value, so the text is parsed as the first of two
-    list elements: the second is reached only if the page ends where its text does.
+    Only ``entry_fields`` of each entry are built, the rest is skipped while parsing.
     """
-    enveloped = F.concat(F.lit('{"pages":['), text, F.lit(',{"_after_page":true}]}'))
-    page_type = f"struct<entry: array<struct<{entry_fields}>>, _after_page: boolean>"
-    schema = f"pages array<{page_type}>, broken string"
-    parsed = compute_once(rows, "_parsed", F.from_json(enveloped, schema, _STRICT_JSON))
-    is_whole = F.isnull("_parsed.broken") & F.get("_parsed.pages", 1)["_after_page"]
+    parsed = compute_once(rows, "_parsed", _parse(text, entry_fields))
+
+    # A nested field of an unexpected shape is reported like bad syntax; a bare parse tells which.
+    is_sound = F.isnull("_parsed.broken") | _parse(text, _BARE_ENTRY)["broken"].isNull()
+    is_whole = F.get("_parsed.pages", 1)["_after_page"].eqNullSafe(True) & is_sound
     page = F.when(is_whole, F.get("_parsed.pages", 0))
     is_readable, entries = page.isNotNull(), page["entry"]
     return parsed.select(
@@ -144,6 +142,17 @@ def landing_totals(landed: DataFrame) -> DataFrame:
     )
 
 
+def _parse(text: str | Column, entry_fields: str) -> Column:
+    """Parse a page as the first of two ``pages``, with ``broken`` set if anything went wrong.
+
+    Spark's parser ignores whatever follows the first value. The marker in second place is
+    reached only if the page ends where its text does.
+    """
+    enveloped = F.concat(F.lit('{"pages":['), text, F.lit(',{"_after_page":true}]}'))
+    page_type = f"struct<entry: array<struct<{entry_fields}>>, _after_page: boolean>"
+    return F.from_json(enveloped, f"pages array<{page_type}>, broken string", _STRICT_JSON)
+
+
 def _leftovers() -> Column:
     """The texts of a page that no resource carries: all of it if broken, else its bare entries."""
     entry_texts = F.from_json("content", "entry array<string>")["entry"]

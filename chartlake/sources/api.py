@@ -43,7 +43,7 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
     """The default transport. Replace it to add credentials or a proxy."""
     if urlsplit(url).scheme not in ("http", "https"):
         raise ValueError(f"{url} is no HTTP address")
-    request = Request(url, headers={"Accept": "application/fhir+json"})
+    request = Request(url, headers={"Accept": "application/json"})
     try:
         with urlopen(request, timeout=timeout) as answer:
             return answer.status, answer.read().decode("utf-8", "replace")

@@ -32,9 +32,8 @@ def name_folders(name: str, root: Location, columns: Columns, folders: Sequence[
     partitions of a catalog table is not. Filters on partition columns still prune folders.
     """
     if folders:
-        pattern = f"{root.path}/{{{','.join(folders)}}}".replace("`", "``")
         values = [f"cast(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items()]
-        source = f"FROM parquet.`{pattern}` WITH (basePath = {_literal(root.path)})"
+        source = f"FROM {_files(root, folders)}"
     else:
         values = [f"cast(NULL AS {kind}) AS `{column}`" for column, kind in columns.items()]
         source = "WHERE false"
@@ -48,5 +47,15 @@ def name_external_table(name: str, location: Location, columns: Columns) -> None
     location.spark.sql(f"CREATE TABLE {name} ({ddl(columns)}) USING parquet LOCATION {path}")
 
 
+def _files(root: Location, folders: Sequence[str]) -> str:
+    """Folders as a SQL source. One is named on its own, as Spark warns about a lone pattern."""
+    first, *others = folders
+    options = {"basePath": root.path}
+    if others:
+        options["path"] = f"{root.path}/{{{','.join(others)}}}"
+    settings = ", ".join(f"{name} = {_literal(value)}" for name, value in options.items())
+    return f"parquet.`{(root / first).path.replace('`', '``')}` WITH ({settings})"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,6 +6,7 @@ import pytest
 
 from chartlake.bronze.flatten import flatten
 from chartlake.bronze.load import Loaded, Mode, load_pages
+from chartlake.bronze.profiles import time_forms
 from chartlake.schemas import RESOURCE_TYPES, bronze_columns
 from tests.support import bundle, landed, page_path, values
 
@@ -52,6 +53,14 @@ def test_a_field_of_an_unexpected_shape_costs_only_that_field(spark, lake):
     assert values(rows, "id", "status", "code_code") == [("7", "final", None)]
 
 
+@pytest.mark.parametrize("period", ["always", [{"start": "2025"}], 7])
+def test_a_foreign_entry_of_another_shape_does_not_hide_its_page(spark, period):
+    visit = {"resourceType": "Encounter", "period": {"start": "2025-06-01"}}
+    page = bundle(visit, {"resourceType": "Account", "period": period}, visit)
+    forms = time_forms(landed(spark, {page_path("Encounter"): page}))
+    assert values(forms, "form", "value_count") == [("date", 2), ("missing", 2)]
+
+
 @pytest.mark.parametrize(("keep_zero", "zeros"), [(False, [None, None]), (True, ["0", "0.0"])])
 def test_numeric_zero_is_dropped_unless_asked_for(spark, keep_zero, zeros):
     quantities = [0, 0.0, "0", "", 5.0, 1e-05, 12345678.5, "1E3", "<0.5"]

@@ -1,6 +1,6 @@
 """The general operators against plain Python, on rows with one hot key."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -97,6 +97,13 @@ def test_walk_equals_a_loop_over_each_group(shuffles_everything, way):
     assert values(walked, "time", "n", "size", "sum", "b", "a") == sorted(expected)
 
 
+def test_no_task_walks_much_more_than_its_share_of_a_hot_key(shuffles_everything):
+    rows = shuffles_everything.range(8000).withColumn("key", F.lit(0))
+    walked = Walk(["key"], ["id"], number="n").over(rows)
+    per_task = Counter(task for _, task in values(walked, "n", F.spark_partition_id()))
+    assert len(per_task) == 8 and max(per_task.values()) < 1500
+
+
 def test_equal_rows_are_numbered_across_slices(shuffles_everything):
     rows = shuffles_everything.range(400, numPartitions=8).select(F.lit(1).alias("key"))
     numbered = Walk([], ["key"], number="n").in_slices(rows)
