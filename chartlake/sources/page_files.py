@@ -94,10 +94,10 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     paths = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     for level in (sites, days, pages):
         paths = descend(paths, level)
-    return as_landed(paths.mapInArrow(read_each, "path string, content binary"))
+    return files_as_pages(paths.mapInArrow(read_each, "path string, content binary"))
 
 
-def as_landed(files: DataFrame) -> DataFrame:
+def files_as_pages(files: DataFrame) -> DataFrame:
     """A relative ``path`` and binary ``content`` as a landed page of unknown URL and fetch time."""
     texts = files.select("path", F.make_valid_utf8(F.col("content").cast("string")))
     return conform(texts.toDF("file_path", "content"), LANDED_PAGES)

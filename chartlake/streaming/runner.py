@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.schemas import Columns, ddl
 from chartlake.sources.location import Location
-from chartlake.sources.page_files import as_landed
+from chartlake.sources.page_files import files_as_pages
 from chartlake.sources.scratch import new_scratch_folder
 from chartlake.sources.tables import Batch
 
@@ -37,7 +37,7 @@ def watch_page_tree(root: Location, **options: str | int) -> DataFrame:
     """
     reader = root.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     files = reader.options(maxFileAge=_ANY_AGE, **options).load(f"{root.path}/*/raw/*/*/*.json")
-    return as_landed(files.withColumn("path", F.substring_index("path", "/", -5)))
+    return files_as_pages(files.withColumn("path", F.substring_index("path", "/", -5)))
 
 
 def start_batches(

@@ -2,7 +2,10 @@
 
 import json
 from datetime import date
+from io import BytesIO
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
+from urllib.response import addinfourl
 
 import pytest
 
@@ -175,6 +178,19 @@ def test_servers_are_paged_through_and_passing_failures_retried(spark, lake):
     )
 
 
+def test_the_default_transport_reports_answers_refusals_and_silence(monkeypatch):
+    def open_made_up_url(request, timeout):
+        if request.host == "down.example":
+            raise TimeoutError
+        if request.host == "busy.example":
+            raise HTTPError(request.full_url, 429, "busy", None, BytesIO(b"later"))
+        return addinfourl(BytesIO("é".encode()), {}, request.full_url, 200)
+
+    monkeypatch.setattr("chartlake.sources.api.urlopen", open_made_up_url)
+    answers = [http_get(f"https://{host}.example", 1) for host in ("up", "busy", "down")]
+    assert answers == [(200, "é"), (429, "later"), (None, None)]
+
+
 def test_only_http_addresses_are_fetched(tmp_path):
     with pytest.raises(ValueError, match="no HTTP address"):
         http_get(tmp_path.as_uri(), timeout=1)
