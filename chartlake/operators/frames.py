@@ -21,6 +21,23 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames uses, in any letter case."""
+    taken = {name.lower() for rows in frames for name in rows.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_fields(rows: DataFrame, value: Column) -> DataFrame:
+    """Add each field of a struct as a column. A column of the same name is replaced."""
+    name = spare_name("fields", rows)
+    extended = rows.withColumn(name, value)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Exactly the given columns, in their order; those that the rows lack are null."""
     present = set(rows.columns)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.frames import literal_table
+from chartlake.operators.frames import spare_name
 from chartlake.operators.sizes import fits_one_task
 from chartlake.session import task_count
 
@@ -70,20 +71,22 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
 
+    bucket, count, salt = (spare_name(stem, rows, lookup) for stem in ("bucket", "salts", "salt"))
     # Salts land on tasks at random, so several per task are needed to fill the tasks evenly.
-    salts = [(bucket, 4 * tasks) for bucket, tasks in hot.tasks.items()]
-    per_bucket = literal_table(rows.sparkSession, {"_bucket": "int", "_salts": "int"}, salts)
-    salt_count = F.coalesce("_salts", F.lit(1))
+    counts = ", ".join(f"({number}, {4 * tasks})" for number, tasks in hot.tasks.items())
+    per_bucket = rows.sparkSession.sql(f"VALUES {counts}").toDF(bucket, count)
+    salt_count = F.coalesce(count, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        bucketed = side.withColumn("_bucket", _bucket(keys))
-        marked = bucketed.join(F.broadcast(per_bucket), "_bucket", "left")
-        return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        bucketed = side.withColumn(bucket, _bucket(keys))
+        marked = bucketed.join(F.broadcast(per_bucket), bucket, "left")
+        return marked.withColumn(salt, value).drop(bucket, count)
 
     # Content and input partition are the same on a retry, and they separate even equal rows.
-    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salt_count))
+    content = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *content), salt_count))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied, [*keys, salt], how).drop(salt)
 
 
 def _bucket(keys: Sequence[str]) -> Column:

@@ -16,6 +16,8 @@ from chartlake.sources.location import Location
 # Nothing here looks for Spark's _SUCCESS file, so it is not written.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_scratch_folder(spark: SparkSession) -> Location:
     """Make an empty folder that every executor can reach and that ends with the application."""
@@ -30,6 +32,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, new_scratch_folder(rows.sparkSession))
 
 
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and have Spark drop the shuffle files behind the rows at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once and keep them until the ``with`` block ends."""
