@@ -61,11 +61,13 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner or left join of possibly skewed ``rows`` to a lookup with few rows per key.
 
     The rows of a hot key are spread over many tasks and its lookup rows are copied to each.
-    Pass ``hot`` if it is cheaper to measure on another frame with the same skew.
+    Pass ``hot`` if it is cheaper to measure on another frame with the same skew. The salt hashes all
+    columns, which keeps Spark from pruning any; ``spread_by`` names fewer that tell rows apart.
     """
     hot = HotKeys.of(rows, keys) if hot is None else hot
     if not hot:
@@ -83,7 +85,8 @@ def salted_join(
         return marked.withColumn(salt, value).drop(bucket, count)
 
     # Content and input partition are the same on a retry, and they separate even equal rows.
-    content = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    content = spread_by or hashable
     spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *content), salt_count))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return spread.join(copied, [*keys, salt], how).drop(salt)
