@@ -1,11 +1,94 @@
-"""Each corpus operator applied to a whole table of a folder of Parquet files."""
+"""Each corpus operator applied to a whole table of a folder of Parquet files.
 
-from pyspark.sql import DataFrame, SparkSession
+The queries return digests and counts, which are small enough to keep and compare between runs. The
+operators behind them return the texts, spans and token ids themselves.
+"""
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.llm.decontamination import mark_contamination
 from chartlake.llm.jaccard import near_duplicate_groups
+from chartlake.llm.neighbours import top_neighbours
+from chartlake.llm.packing import pack
+from chartlake.llm.pieces import token_pieces
+from chartlake.llm.pseudonyms import pseudonymize
+from chartlake.llm.quality import fit_quality_model, score_quality
 from chartlake.llm.repeats import remove_repeats
+from chartlake.llm.secret_scan import find_secrets, fit_secret_model, weak_findings
 from chartlake.llm.tables import read_table
+from chartlake.llm.token_counts import count_tokens
+from chartlake.llm.url_filter import Rule, judge_urls, reads_as_junk
+
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+# Spark hides settings whose name holds "secret" in its logs. Anyone can undo the trial key.
+PSEUDONYM_KEY_SETTING = "spark.chartlake.pseudonym.secret"
+TRIAL_PSEUDONYM_KEY = "public key for trial runs only"
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place all documents in few sequences of 4,096 tokens, cutting only the longer ones."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in a 13-word passage of the benchmark."""
+    docs = read_table(spark, data_dir, "documents")
+    return mark_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 highest inner products for every twentieth vector, in steps of 1/64."""
+
+    def quantized(component: Column) -> Column:
+        value = component.cast("double")
+        return F.when(F.abs(value) < float("inf"), F.floor(64 * value))
+
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.withColumn("embedding", F.transform("embedding", quantized))
+    found = top_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+    return found.withColumn("score", F.col("score").try_cast("bigint"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's credentials, by rule and by a network that the corpus itself trains."""
+
+    def listing(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        spans = F.filter("secrets", lambda span: span["kind"] == kind)
+        return F.size(spans).cast("bigint").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    by_rule = F.filter("secrets", lambda span: span["kind"] != "model")
+    return find_secrets(docs, fit_secret_model(weak_findings(docs))).select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listing(by_rule), 256).alias("base_sha256"),
+        listing(F.col("secrets")).alias("spans"),
+        count("model"),
+    )
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +101,56 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data in all documents by pseudonyms under the session's key."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_PSEUDONYM_KEY).encode()
+    replaced = pseudonymize(read_table(spark, data_dir, "documents"), key)
+    return replaced.select("doc_id", "text", F.size("pii").cast("bigint").alias("n_pii"), "pii")
+
+
+def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's tokens, and attribute them to its lead and to each further line."""
+
+    def total(field: str, name: str | None = None) -> Column:
+        chosen = F.filter("sections", lambda s: s["name"] == name) if name else F.col("sections")
+        return F.aggregate(chosen[field], F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    docs = read_table(spark, data_dir, "documents")
+    return count_tokens(docs, _tokenizer_file("byte_bpe_50k.tiktoken")).select(
+        "doc_id",
+        "n_tokens",
+        total("n_tokens", "lead").alias("n_lead"),
+        total("n_tokens", "body").alias("n_body"),
+        total("n_crossing").alias("n_crossing"),
+        "sections",
+    )
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), words=5, percent=80)
+
+
+def url_template_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the rules, or else by how much junk its path template holds."""
+    pages = read_table(spark, data_dir, "pages")
+    judged = judge_urls(pages, URL_RULES, reads_as_junk(F.col("html")))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def quality_co_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with text and metadata classifiers that taught each other."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, fit_quality_model(docs, read_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", "quality_score", "keep", "content_score", "metadata_score")
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of the documents goes, with a checksum in place of its token ids."""
+    tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
+
+
+def _tokenizer_file(name: str, folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
