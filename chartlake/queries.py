@@ -31,8 +31,8 @@ def all_queries() -> dict[str, Query]:
 
 def statement_of(query: Query) -> str | None:
     """The SQL for a query's result, or None if SQL cannot state it."""
-    path = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not path.is_file():
+    package = query.__module__.rpartition(".")[0]
+    if not package or not (path := files(package) / "sql" / f"{query.__name__}.sql").is_file():
         return None
     body = path.read_text("utf-8")
     shared = ",\n".join(f"{name} AS (\n{text})" for name, text in _shared_parts(body).items())
