@@ -1,9 +1,10 @@
 """Packing pieces into few sequences, with a proof of how few each partition could need.
 
 Each partition runs best-fit decreasing and compares its bins with a lower bound from dual feasible
-functions. If they are equal, its packing is optimal and only its emptiest bin is offered to others.
-A partition with a gap offers every bin that has room. The offered bins are dealt to new partitions,
-which pack their pieces afresh and keep the result only if it needs fewer bins.
+functions. If they are equal, its packing is certified optimal. Partitions with a gap deal their bins
+that have room to new partitions, which pack those pieces afresh and keep the result only if it needs
+fewer bins. A certified partition may still lack the small pieces that another has too many of. So
+while the total exceeds the bound for all pieces together, every bin with room joins the exchanges.
 """
 
 import math
@@ -28,22 +29,24 @@ PARTITION_PIECES = 32_768
 _STAIRCASES = 32
 
 _PLACES = (
-    "item bigint, length bigint, bin bigint, offset bigint, is_offered boolean, "
+    "item bigint, length bigint, bin bigint, offset bigint, room bigint, "
     "part bigint, bins bigint, lower_bound bigint, saved bigint"
 )
 
 
 class Packing(NamedTuple):
-    """The ``pieces`` with their places, and ``certificates`` per ``exchange`` and ``part``.
+    """The ``pieces`` with their places in so many ``bins``, of which ``lower_bound`` are needed.
 
-    A certificate gives the ``bins`` that a partition used and the ``lower_bound`` for its pieces.
+    ``certificates`` gives the same two figures per ``exchange`` and ``part``.
     """
 
     pieces: DataFrame
+    bins: int
+    lower_bound: int
     certificates: DataFrame
 
 
-def pack(pieces: DataFrame, capacity: int, max_exchanges: int = 4) -> Packing:
+def pack(pieces: DataFrame, capacity: int, max_exchanges: int = 5) -> Packing:
     """Give each row a ``sequence_id`` and an ``offset`` by its ``length``, without gaps.
 
     All other columns are kept, and earlier ones of these two names are replaced. Repeated rows are
@@ -56,27 +59,31 @@ def pack(pieces: DataFrame, capacity: int, max_exchanges: int = 4) -> Packing:
     offered = stored.where(length.between(1, capacity)).select(item, length, item, F.lit(0))
     offered = offered.toDF("item", "length", "bin", "offset")
 
-    count, settled, certificates = offered.count(), [], []
+    # There are no more distinct lengths than the capacity.
+    histogram = np.array(sorted(offered.groupBy("length").count().collect()), np.int64)
+    sizes, counts = histogram.reshape(-1, 2).T
+    bins, bound = int(counts.sum()), lower_bound(sizes, counts, capacity)
+
+    resting, certificates = [], []
     for exchange in range(max_exchanges + 1):
-        parts, totals = max(1, math.ceil(count / PARTITION_PIECES)), Observation()
-        placed = _deal_and_repack(offered, capacity, parts, exchange).observe(
-            totals, F.count_if("is_offered").alias("offered"), F.max("saved").alias("saved")
-        )
-        placed = materialize(placed)
-        proof = placed.select(F.lit(exchange).alias("exchange"), "part", "bins", "lower_bound")
-        certificates.append(proof.distinct())
-        settled.append(placed.where("NOT is_offered"))
-        offered, count = placed.where("is_offered"), totals.get["offered"]
-        if parts == 1 or not count or (exchange and not totals.get["saved"]):
+        parts = max(1, math.ceil((offered.count() if exchange else bins) / PARTITION_PIECES))
+        placed = materialize(_deal_and_repack(offered, capacity, parts, exchange))
+        figures = placed.select("part", "bins", "lower_bound", "saved").distinct()
+        certificates.append(figures.select(F.lit(exchange).alias("exchange"), "*").drop("saved"))
+        (saved,) = figures.agg(F.zeroifnull(F.sum("saved"))).first()
+        bins, everything = bins - saved, union_all([placed, *resting])
+        if bins == bound or (exchange != 1 and (parts == 1 or not saved)):
             break
+        is_offered = F.expr("room > 0" if exchange else "room > 0 AND bins > lower_bound")
+        offered, resting = everything.where(is_offered), [everything.where(~is_offered)]
 
     place = spare_name("place", stored)
-    places = union_all([*settled, offered]).select(
+    places = everything.select(
         F.col("item").alias(item),
         F.struct(F.col("bin").alias("sequence_id"), "offset").alias(place),
     )
     joined = with_fields(stored.join(places, item, "left"), F.col(place))
-    return Packing(joined.drop(item, place), union_all(certificates))
+    return Packing(joined.drop(item, place), bins, bound, union_all(certificates))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -115,14 +122,13 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def lower_bound(lengths: np.ndarray, capacity: int) -> int:
-    """A number of bins that no packing can beat.
+def lower_bound(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> int:
+    """A number of bins that no packing of so many pieces of these ascending sizes can beat.
 
     A dual feasible function changes sizes so that whatever fitted a bin still does, which makes the
     changed volume a bound. These are the threshold and staircase families of Fekete and Schepers,
     "New classes of fast lower bounds for bin packing problems" (2001), in whole numbers.
     """
-    sizes, counts = np.unique(lengths, return_counts=True)
     volumes, numbers = offsets_of(sizes * counts), offsets_of(counts)
 
     # Sizes below a threshold count nothing, and those that leave less room count a whole bin.
@@ -149,11 +155,11 @@ def _deal_and_repack(offered: DataFrame, capacity: int, parts: int, exchange: in
             bins, offsets = items[openers], new_offsets
 
         bin_of = np.unique(bins, return_inverse=True)[1]
-        fills, bound = np.bincount(bin_of, lengths), lower_bound(lengths, capacity)
-        has_gap = len(fills) > bound
-        is_offered = (fills[bin_of] < capacity) & (has_gap | (bin_of == fills.argmin()))
-        figures = (np.full(len(items), figure) for figure in (len(fills), bound, saved))
-        return pa.table([items, lengths, bins, offsets, is_offered, part, *figures], schema=schema)
+        rooms = capacity - np.bincount(bin_of, lengths).astype(np.int64)
+        bound = lower_bound(*np.unique(lengths, return_counts=True), capacity)
+        figures = (np.full(len(items), figure) for figure in (len(rooms), bound, saved))
+        columns = [items, lengths, bins, offsets, rooms[bin_of], part, *figures]
+        return pa.table(columns, schema=schema)
 
     dealt = F.pmod(F.xxhash64("bin", F.lit(exchange)), F.lit(parts)).alias("part")
     rows = offered.select("item", "length", "bin", "offset", dealt)
