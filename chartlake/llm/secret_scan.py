@@ -91,7 +91,8 @@ def weak_findings(docs: DataFrame) -> DataFrame:
 
     What the rules find is a secret, candidates of a plainly harmless shape are not, and the others
     stay unlabelled. A network that saw only those would learn the rules again. So every rule's
-    finding and a share of the harmless ones also appear with a random key in place of their value.
+    finding and a share of the others also appear with a random key in place of their value, and a
+    share of the harmless ones in capitals.
     """
 
     def listed(texts: pa.Array) -> list:
@@ -104,15 +105,17 @@ def weak_findings(docs: DataFrame) -> DataFrame:
     found = docs.select(per_text(listed, fields)["found"].alias("found")).select(F.inline("found"))
     is_harmless = F.col("value").rlike(rf"\A(?:{'|'.join(_HARMLESS)})\z")
     seed = F.concat_ws(" ", "before", "value", "after")
-    is_rekeyed = F.col("ruled") | (F.pmod(F.xxhash64(seed), F.lit(8)) == 0)
-    variants = F.when(is_rekeyed, F.array(F.lit(False), F.lit(True))).otherwise(F.lit([False]))
-    doubled = found.where(F.col("ruled") | is_harmless).withColumn("rekeyed", F.explode(variants))
-    return doubled.select(
-        "before",
-        F.when(F.col("rekeyed"), _random_key(seed)).otherwise(F.col("value")).alias("value"),
-        "after",
-        (F.col("ruled") | F.col("rekeyed")).alias("is_secret"),
+    is_ruled, lot = F.col("ruled"), F.pmod(F.xxhash64(seed), F.lit(8))
+
+    def variant(applies: Column, value: Column, is_secret: Column) -> Column:
+        return F.when(applies, F.struct(value.alias("value"), is_secret.alias("is_secret")))
+
+    variants = F.array(
+        variant(is_ruled | is_harmless, F.col("value"), is_ruled),
+        variant(is_ruled | (lot == 0), _random_key(seed), F.lit(True)),
+        variant(~is_ruled & is_harmless & (lot < 2), F.upper("value"), F.lit(False)),
     )
+    return found.select("before", "after", F.inline(F.array_compact(variants)))
 
 
 def find_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
