@@ -80,7 +80,7 @@ def cheapest_boundary(sets: DataFrame, percent: int) -> int:
     classes = (
         sets.groupBy(F.ceil(4 * F.log2("size")))
         .agg(
-            F.max("size").alias("size"),
+            F.min("size").alias("size"),
             F.sum(prefix * (prefix + 1) / 2 * SIGNATURE_COST).alias("light"),
             F.sum(prefix * float(SIGNATURE_COST) + F.col("scan_cost")).alias("heavy"),
         )
@@ -92,7 +92,7 @@ def cheapest_boundary(sets: DataFrame, percent: int) -> int:
         heavy = sum(row.heavy for row in classes if 100 * row.size >= percent * (boundary + 1))
         return light + heavy
 
-    return min([0, *sorted(row.size for row in classes)], key=cost)
+    return min([0, *sorted(row.size - 1 for row in classes)], key=cost)
 
 
 def _least_overlap(percent: int) -> Column:
