@@ -70,7 +70,8 @@ class CharNetwork:
                 for place in random.integers(len(examples), size=_BATCH // 2)
             ]
             rate = _LEARNING_RATE * np.sqrt(1 - 0.99**step) / (1 - 0.9**step) * (1 - step / _STEPS)
-            updates = zip(network.parameters, network.gradients(batch, labels), moments, strict=True)
+            gradients = network.gradients(batch, labels)
+            updates = zip(network.parameters, gradients, moments, strict=True)
             for value, gradient, (mean, square) in updates:
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)

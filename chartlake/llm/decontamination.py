@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,11 +66,11 @@ def mark_contamination(
     return found.withColumn("n_hit", hit).withColumn("contaminated", is_contaminated)
 
 
-def _broadcast_search(items: DataFrame, window: int):
+def _broadcast_search(items: DataFrame, window: int) -> Broadcast:
     return items.sparkSession.sparkContext.broadcast(_Search(items.toArrow(), window))
 
 
-def _findings(search) -> Column:
+def _findings(search: Broadcast) -> Column:
     return per_text(lambda texts: search.value.scan(texts), _FINDINGS)
 
 
@@ -86,7 +87,8 @@ def _search_in_parts(docs: DataFrame, items: DataFrame, window: int, parts: int)
     spans = F.sort_array(F.flatten(F.collect_list("hit_spans")))
     names = F.sort_array(F.array_distinct(F.flatten(F.collect_list("items"))))
     merged = F.struct(_merged(spans).alias("hit_spans"), names.alias("items"))
-    joined = salted_join(keyed, union_all(hits).groupBy(key).agg(merged.alias(found)), [key], "left")
+    per_text_key = union_all(hits).groupBy(key).agg(merged.alias(found))
+    joined = salted_join(keyed, per_text_key, [key], "left")
     without_hits = with_fields(joined, _findings(_broadcast_search(items.limit(0), window)))
     lists = {name: F.coalesce(F.col(found)[name], name) for name in ("hit_spans", "items")}
     return without_hits.withColumns(lists).drop(key, found)

@@ -32,7 +32,8 @@ class Feistel:
             halves = [value >> bits, value & mask]
             for turn in rounds:
                 message = prefix + bytes([turn]) + halves[turn % 2].to_bytes(size)
-                halves[1 - turn % 2] ^= int.from_bytes(hashlib.shake_256(message).digest(size)) & mask
+                noise = int.from_bytes(hashlib.shake_256(message).digest(size))
+                halves[1 - turn % 2] ^= noise & mask
             value = halves[0] << bits | halves[1]
             if value < bound:
                 return value

@@ -1,10 +1,10 @@
 """Packing pieces into few sequences, with a proof of how few each partition could need.
 
 Each partition runs best-fit decreasing and compares its bins with a lower bound from dual feasible
-functions. If they are equal, its packing is certified optimal. Partitions with a gap deal their bins
-that have room to new partitions, which pack those pieces afresh and keep the result only if it needs
-fewer bins. A certified partition may still lack the small pieces that another has too many of. So
-while the total exceeds the bound for all pieces together, every bin with room joins the exchanges.
+functions. If they are equal, its packing is certified optimal. Partitions with a gap deal their
+bins that have room to new partitions, which pack those pieces afresh and keep the result only if it
+needs fewer bins. A certified partition may still lack the small pieces that another has too many
+of. So while the total exceeds the bound for all pieces, every bin with room joins the exchanges.
 """
 
 import math
@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import offsets_of

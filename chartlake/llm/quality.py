@@ -101,7 +101,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float
 
     Scores are probabilities of good quality, and a document is kept from ``threshold`` on. A null
     or blank text has the quality score 0. Without a model, scores are null and all rows are kept.
-    Each row is judged alone. Its columns are kept, except that those of the four names are replaced.
+    Each row is judged alone. Its columns are kept, but those of the four names are replaced.
     """
     fields = "content_score double, metadata_score double, quality_score double"
 

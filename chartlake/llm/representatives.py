@@ -23,8 +23,8 @@ def keep_representatives(docs: DataFrame, groups: DataFrame) -> DataFrame:
         F.count("*").alias("rows"),
     )
     exceptions = per_id.where(~F.col(stays) | (F.col("rows") > 1)).drop("rows")
-    counted = exceptions.observe(totals, F.count("*").alias("ids"), F.count_if(stays).alias("twice"))
-    exceptions = materialize_and_free(counted)
+    counts = F.count("*").alias("ids"), F.count_if(stays).alias("repeated")
+    exceptions = materialize_and_free(exceptions.observe(totals, *counts))
     if totals.get["ids"] <= BROADCAST_IDS:
         marked = docs.join(F.broadcast(exceptions), "doc_id", "left")
     else:
@@ -32,7 +32,7 @@ def keep_representatives(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
     columns = [f"`{name}`" for name in docs.columns]
     kept = marked.where(F.coalesce(stays, F.lit(True)))
-    if not totals.get["twice"]:
+    if not totals.get["repeated"]:
         return kept.select(*columns)
     may_repeat = F.col(stays).isNotNull() | F.col("doc_id").isNull()
     once = kept.where(may_repeat).dropDuplicates(["doc_id", "text"])

@@ -59,12 +59,12 @@ def count_tokens(
     def count(texts: pa.Array, given: pa.Array | None = None) -> list:
         lengths = pc.utf8_length(texts).to_numpy()
         origins = offsets_of(lengths)
-        totals, token_starts, token_ends = _token_spans(texts, *_encoding(ranks_path, split_pattern))
+        totals, *tokens = _token_spans(texts, *_encoding(ranks_path, split_pattern))
         names, starts, ends = _lines(texts) if given is None else _listed(given)
         starts = np.clip(starts, 0, lengths[names.owners])
         ends = np.clip(ends, starts, lengths[names.owners])
         shift = origins[names.owners]
-        counts, crossing = _allocate(token_starts, token_ends, starts + shift, ends + shift, rule)
+        counts, crossing = _allocate(*tokens, starts + shift, ends + shift, rule)
         fields = ["name", "start", "end", "n_tokens", "n_crossing"]
         rows = pa.StructArray.from_arrays([names.values, starts, ends, counts, crossing], fields)
         return [totals, totals - names.sums(counts), pa.ListArray.from_arrays(names.offsets, rows)]
@@ -100,7 +100,8 @@ def _lines(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
     starts = bounds[:-1] - bounds[pieces.offsets[owners]]
     exists = starts < pc.utf8_length(texts).to_numpy()[owners]
     names = pc.if_else(starts[exists] == 0, "lead", "body")
-    return Ragged.grouped(owners[exists], names, len(texts)), starts[exists], (starts + sizes)[exists]
+    ends = starts + sizes
+    return Ragged.grouped(owners[exists], names, len(texts)), starts[exists], ends[exists]
 
 
 def _listed(sections: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
@@ -111,7 +112,11 @@ def _listed(sections: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
 
 
 def _allocate(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: str,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per section, the tokens that it gets and how many of them reach out of it."""
     first = np.searchsorted(token_ends, starts, side="right")

@@ -65,8 +65,8 @@ def judge_urls(
     rule's verdict replaces that label.
 
     A null URL or one without "://" has an empty host and path. Repeated rows count each time, and a
-    template without labels is allowed. All rows and columns are kept, except that columns of the six
-    names are replaced.
+    template without labels is allowed. All rows and columns are kept, except that columns of the
+    six names are replaced.
     """
     label, shape, judged = (spare_name(stem, pages) for stem in ("label", "shape", "judged"))
     host, path = (

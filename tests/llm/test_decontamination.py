@@ -57,7 +57,8 @@ def test_hits_and_items_are_exact_in_one_part_or_several(spark, monkeypatch, par
     road = prose(random, 120)
     passages = [road[start : start + 30] for start in range(0, 90, 9)]
     passages += [["solo"], ["É", "x9"], prose(random, 12), ["la"] * 14]
-    items = [*enumerate(map(" ".join, passages)), (20, None), (21, "?!"), (None, "one"), (2, "solo")]
+    items = [*enumerate(map(" ".join, passages)), (20, None), (21, "?!")]
+    items += [(None, "one"), (2, "solo")]
     texts = [" ".join(road[:7]), " ".join(road[7:14]), "é X9 É_x9", *ODD_TEXTS[:-1], "la " * 2000]
     for _ in range(60):
         quoted = random.choice([road, *passages])[random.randrange(3) :][: random.randrange(8, 70)]

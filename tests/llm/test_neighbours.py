@@ -66,4 +66,5 @@ def test_odd_vectors_take_no_part_or_are_filled_up(spark):
 
 def test_either_table_may_be_empty(spark):
     nothing, one = vectors_table(spark, []), vectors_table(spark, [(0, [1])])
-    assert top_neighbours(nothing, one, 3).collect() == top_neighbours(one, nothing, 3).collect() == []
+    assert top_neighbours(nothing, one, 3).collect() == []
+    assert top_neighbours(one, nothing, 3).collect() == []

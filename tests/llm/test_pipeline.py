@@ -14,7 +14,8 @@ from tests.support import values
 def test_each_stage_removes_what_it_is_for_and_keeps_the_clean(spark, sample_dir):
     docs, random = read_table(spark, sample_dir, "documents"), Random(1)
     good = docs.join(read_table(spark, sample_dir, "labels").where("quality = 1"), "doc_id")
-    words = [word for (text,) in values(good.where("lang = 'en'"), "text") for word in text.split(" ")]
+    texts = values(good.where("lang = 'en'"), "text")
+    words = [word for (text,) in texts for word in text.split(" ")]
     words = [word for word in words if not any(map(str.isdigit, word))]
     clean, quoting, leaking = (" ".join(random.sample(words, 200)) for _ in range(3))
     planted = {

@@ -92,13 +92,15 @@ def test_look_alikes_and_odd_texts_stay(spark):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, INVALID, "1" * 50_000, (None, "a@")] * 2))
     replaced = pseudonymize(docs, KEY)
     assert replaced.columns == docs.columns
-    assert values(replaced.where("size(pii) = 0"), "doc_id", "text") == values(docs, "doc_id", "text")
+    untouched = replaced.where("size(pii) = 0")
+    assert values(untouched, "doc_id", "text") == values(docs, "doc_id", "text")
     assert pseudonymize(documents(spark, []), KEY).collect() == []
 
 
 def test_the_key_reveals_every_text_exactly(spark):
     random, parts = Random(1), [*VALID, *INVALID.split(), "T10:00", "7", "x"]
-    texts = [random.choice([" ", "", "-", "."]).join(random.choices(parts, k=4)) for _ in range(2000)]
+    glues = random.choices([" ", "", "-", "."], k=2000)
+    texts = [glue.join(random.choices(parts, k=4)) for glue in glues]
     docs = documents(spark, texts)
     revealed = pseudonymize(pseudonymize(docs, KEY), KEY, reveal=True)
     assert values(revealed, "doc_id", "text") == values(docs)

@@ -19,7 +19,9 @@ from chartlake.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import table, values
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 TEXTS = [
     *ODD_TEXTS,
@@ -95,7 +97,8 @@ def test_gradients_equal_finite_differences_and_tiles_change_no_logit(monkeypatc
         logits = network.logits(examples)
         return np.mean(np.logaddexp(0, logits) - labels * logits)
 
-    for value, gradient in zip(network.parameters, network.gradients(examples, labels), strict=True):
+    gradients = network.gradients(examples, labels)
+    for value, gradient in zip(network.parameters, gradients, strict=True):
         nudge, before = random.normal(0, 1e-7, value.shape), loss()
         value += nudge
         assert loss() - before == pytest.approx(np.sum(gradient * nudge), rel=1e-3)
@@ -109,8 +112,8 @@ def test_calibration_recovers_true_chances_and_the_threshold_keeps_the_recall():
     scaling = held_out.calibration()
     assert (scaling.weights[0], scaling.bias) == pytest.approx((0.5, -1), abs=0.03)
     threshold = held_out.threshold_for_recall(0.99)
-    shares = [positives[scores >= least].sum() / positives.sum() for least in (threshold, threshold + 1)]
-    assert shares[0] >= 0.99 > shares[1]
+    shares = positives / positives.sum()
+    assert shares[scores >= threshold].sum() >= 0.99 > shares[scores > threshold].sum()
 
 
 def test_the_query_digests_the_rules_spans(spark, sample_dir):

@@ -1,6 +1,7 @@
 """URL rules and templates on hand-worked cases. All sites are made up for the test."""
 
 import re
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tests.llm.corpus import with_clashes
 from tests.support import plan_of, values
 
 RULED = {
-    "https://WWW.Example.com/en/a?x=/": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    "http://WWW.Example.com/en/a?/": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
     "http://m.example.com/en/#top": ("m.example.com", "/en/", "example.com/en/", "block"),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
     "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
@@ -57,7 +58,8 @@ def test_templates_generalize_pool_and_block_only_where_labels_are_pure(spark, a
 
 def test_branches_that_differ_stay_apart(spark):
     bad_share = {"clean": 0, "mixed": 40}
-    rows = [(f"http://a.example/{name}/{n}", n < bad_share[name]) for name in bad_share for n in range(100)]
+    pages = product(bad_share, range(100))
+    rows = [(f"http://a.example/{name}/{n}", n < bad_share[name]) for name, n in pages]
     found = judged(spark, rows).select("template", F.round("purity", 3)).distinct()
     assert values(found) == [("/clean/<num>", 0.01), ("/mixed/<num>", 0.394)]
 
