@@ -9,14 +9,14 @@ from chartlake.operators.graphs import trace_roots
 from chartlake.operators.sizes import reusable
 from chartlake.operators.skew import salted_join
 from chartlake.operators.temporal import as_of_join, validity_timeline
-from chartlake.versions import current_ids, current_records, hot_ids, hot_subjects
+from chartlake.versions import current_ids, current_records, hot_ids, hot_subjects, light_versions
 
 
 def with_patient_as_of(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Each encounter with its patient's attributes as recorded on the UTC day it started."""
     attributes = ["gender", "address_city", "address_state"]
     timeline = validity_timeline(
-        patients.withColumn("subject_reference", patient_pointer()),
+        light_versions(patients).withColumn("subject_reference", patient_pointer()),
         key="subject_reference",
         tie_break=["extraction_timestamp", "raw_json"],
         columns=attributes,

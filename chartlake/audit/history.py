@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartlake.operators.latest import latest_values
 from chartlake.operators.membership import having_keys
 from chartlake.operators.sequences import Walk
-from chartlake.versions import VERSION_ORDER, hot_ids, numbered_versions
+from chartlake.versions import VERSION_ORDER, hot_ids, light_versions, numbered_versions
 
 _VALIDITY = ("is_current", "valid_from", "valid_to")
 
@@ -36,9 +36,9 @@ def newest_load_ids(loads: DataFrame) -> DataFrame:
 def multi_version_rows(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every stored row of the ids that have several, numbered from the oldest and in order."""
     order = ["valid_from", "_is_open", "valid_to", "extraction_timestamp", "raw_json"]
-    rows = history.where("id IS NOT NULL").withColumn("_is_open", F.isnull("valid_to"))
+    rows = light_versions(history).withColumn("_is_open", F.isnull("valid_to"))
     walk = Walk(["id"], order, number="version_number", size="version_count")
-    numbered = walk.over(rows.select("id", *columns, "is_current", *order))
+    numbered = walk.over(rows.select("id", *columns, "is_current", *order), hot_ids(history))
     listed = numbered.where("version_count > 1").select(
         "id",
         F.col("version_number").cast("int").alias("version_number"),
@@ -57,7 +57,7 @@ def change_log(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     a column ever held entered it in version 1 or through a change, so only those are searched.
     """
     hot = hot_ids(history)
-    states = history.select("id", *VERSION_ORDER, F.struct(*columns).alias("state"))
+    states = light_versions(history).select("id", *VERSION_ORDER, F.struct(*columns).alias("state"))
     comparisons = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -80,7 +80,7 @@ def change_log(history: DataFrame, columns: Sequence[str]) -> DataFrame:
 def status_transitions(encounters: DataFrame) -> DataFrame:
     """How often one version's status is followed by another, and after how many days."""
     state = F.struct("status", "valid_from").alias("state")
-    states = encounters.select("id", *VERSION_ORDER, state)
+    states = light_versions(encounters).select("id", *VERSION_ORDER, state)
     versions = numbered_versions(states, hot_ids(encounters), before={"previous": "state"})
     steps = versions.where("previous IS NOT NULL").select(
         "id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartlake.bronze.flatten import reflatten
 from chartlake.bronze.selection import with_meta
 from chartlake.schemas import FLAT_COLUMNS
-from chartlake.versions import load_order
+from chartlake.versions import latest_loads
 
 
 def column_drift(rows: DataFrame, resource: str, keep_zero: bool = False) -> DataFrame:
@@ -28,14 +28,7 @@ def stale_sources(loads: DataFrame) -> DataFrame:
 
     A merge trusts the load order, so it would bring these ids' outdated values back.
     """
-    per_id = (
-        with_meta(loads.where("id IS NOT NULL"))
-        .groupBy("id")
-        .agg(
-            F.max(F.struct(*load_order(loads), "last_updated")).alias("source"),
-            F.max("last_updated").alias("newest_update"),
-        )
-    )
-    return per_id.where("source.last_updated < newest_update").select(
-        "id", "source.ingestion_date", "source.last_updated", "newest_update"
-    )
+    stamped = with_meta(loads.where("id IS NOT NULL"))
+    newest = stamped.groupBy("id").agg(F.max("last_updated").alias("newest_update"))
+    sources = latest_loads(stamped, "ingestion_date", "last_updated")
+    return sources.join(newest, "id").where("last_updated < newest_update")

@@ -1,8 +1,9 @@
 """Proposing patient records that are the same person, learned from those already linked.
 
-Records that agree on some combination of attributes form a block. Each is compared with the
-first record of each of its blocks, never with all of them: sameness is transitive, so the work
-stays linear even if a placeholder name is shared by a third of all records.
+Records with the same names, addresses, birth date and gender collapse into one profile. Profiles
+that share the values of two attributes form a block, and all pairs in a block are scored. A large
+block, such as that of a placeholder name, is split by each further attribute in turn. Nothing
+depends on how ids are spelled.
 
 A pair is scored as in Fellegi and Sunter, "A Theory for Record Linkage" (1969). Each attribute is
 the same, close or different, and weighs by how much likelier that is between linked records than
@@ -10,7 +11,8 @@ between strangers. Sharing a rare value weighs more than sharing a common one.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -18,22 +20,27 @@ from pyspark.sql import functions as F
 
 from chartlake.analytics.patients import linked_records
 from chartlake.functions.times import birth_year, parse_date
-from chartlake.operators.sizes import reusable
 from chartlake.operators.skew import salted_join
 from chartlake.sources.scratch import materialize
 from chartlake.versions import current_records
 
-# Any attribute may be wrong or missing, so every two and every three of them form a key. The
-# short keys catch records with few attributes; the long ones keep namesakes apart at scale.
-BLOCKING_KEYS = [
+ATTRIBUTES = ("family", "given", "born", "gender", "city")
+
+# A block of more profiles is split by further attributes, and where none is left, over tasks.
+BLOCK_PROFILES = 48
+
+_BLOCKED_BY = ("family", "given", "born", "birth_year", "city")
+_BLOCKING_KEYS = [
     key
-    for size in (2, 3)
-    for key in combinations(("family", "given", "born", "birth_year", "city"), size)
+    for size in (2, 3, 4)
+    for key in combinations(_BLOCKED_BY, size)
     if not {"born", "birth_year"} <= set(key)
 ]
 
-ATTRIBUTES = ("family", "given", "born", "gender", "city")
-
+_LISTS = (
+    "name array<struct<family: string, given: array<string>>>, "
+    "address array<struct<city: string, state: string>>"
+)
 _LEVELS = ("same", "close", "different")
 _TYPO_EDITS = 2
 
@@ -42,89 +49,114 @@ def propose_duplicates(patients: DataFrame, threshold: float = 0.5) -> DataFrame
     """Unlinked pairs of ``patient_id`` and a lesser ``duplicate_of``, with what ``differs``.
 
     ``match_probability`` assumes that unlinked duplicates are about as common as linked ones.
-    Without any link to learn from, nothing is proposed.
+    Without any link to learn from, nothing is proposed. Where more than ``BLOCK_PROFILES`` records
+    are identical, their least id stands for them: each is paired with it instead of with all.
     """
     sizes = Observation()
     figures = (F.count("*").alias("records"), F.count_if(F.expr("person != id")).alias("linked"))
-    profiles = materialize(_profiles(patients).observe(sizes, *figures))
-    records, linked = max(sizes.get["records"], 1), sizes.get["linked"]
+    records = materialize(_records(patients).observe(sizes, *figures))
+    total, linked = max(sizes.get["records"], 1), sizes.get["linked"]
+    profiles = materialize(_profiles(records))
 
-    seen = Observation()
-    pairs = materialize(_compared_pairs(profiles, records).observe(seen, *_level_counts()))
-    ratios = (_likelihood_ratio(attribute, seen.get, records) for attribute in ATTRIBUTES)
-    odds = math.prod(ratios, start=F.lit(2 * linked / records**2))
+    counts = _level_counts(records, profiles, total)
+    ratios = (_likelihood_ratio(attribute, counts, total) for attribute in ATTRIBUTES)
+    odds = math.prod(ratios, start=F.lit(2 * linked / total**2))
     differs = (F.when(F.col(attribute) != "same", attribute) for attribute in ATTRIBUTES)
-    scored = pairs.where("NOT is_linked").select(
-        F.col("id").alias("patient_id"),
-        "duplicate_of",
+    scored = _compared(_candidates(profiles)).select(
+        F.col("own.profile").alias("profile"),
+        F.col("other.profile").alias("match"),
         (1 - 1 / (1 + odds)).alias("match_probability"),
         F.concat_ws(",", *differs).alias("differs"),
     )
-    return scored.where(F.col("match_probability") >= threshold)
+    matches = materialize(scored.where(F.col("match_probability") >= threshold))
+    return _record_pairs(matches, records, profiles)
 
 
-def _profiles(patients: DataFrame) -> DataFrame:
-    """Each record's normalised attributes, and the ``person`` that its links say it is."""
+def _records(patients: DataFrame) -> DataFrame:
+    """Each record's ``traits`` as sets of values, their digest, and the ``person`` of its links."""
     columns = ("name_family", "name_given", "gender", "birth_date", "address_city", "address_state")
-    groups = linked_records(patients).toDF("id", "group_id")
+    current = current_records(patients, *columns, lists=F.from_json("raw_json", _LISTS))
     birth_date = F.col("birth_date")
-    return (
-        current_records(patients, *columns)
-        .join(groups, "id", "left")
-        .select(
-            "id",
-            F.coalesce("group_id", "id").alias("person"),
-            _letters("name_family").alias("family"),
-            _letters(F.get("name_given", 0)).alias("given"),
-            F.when(parse_date(birth_date).isNotNull(), birth_date).alias("born"),
-            birth_year(birth_date).alias("birth_year"),
-            F.nullif(_letters("gender"), F.lit("unknown")).alias("gender"),
-            _letters("address_city").alias("city"),
-            _letters("address_state").alias("state"),
-        )
+    traits = {
+        "family": [F.array("name_family"), F.col("lists.name.family")],
+        "given": [F.col("name_given"), F.flatten(F.array_compact("lists.name.given"))],
+        "born": [F.array(F.when(parse_date(birth_date).isNotNull(), birth_date))],
+        "birth_year": [F.array(birth_year(birth_date).cast("string"))],
+        "gender": [F.array(F.nullif(F.lower("gender"), F.lit("unknown")))],
+        "city": [F.array("address_city"), F.col("lists.address.city")],
+        "state": [F.array("address_state"), F.col("lists.address.state")],
+    }
+    sets = (_value_set(lists).alias(name) for name, lists in traits.items())
+    described = current.join(linked_records(patients).toDF("id", "group_id"), "id", "left").select(
+        "id", F.coalesce("group_id", "id").alias("person"), F.struct(*sets).alias("traits")
     )
+    return described.withColumn("profile", F.unhex(F.md5(F.to_json("traits"))))
 
 
-def _candidate_pairs(profiles: DataFrame, records: int) -> DataFrame:
-    """Each record with the first of each of its blocks.
+def _value_set(lists: Sequence[Column]) -> Column:
+    """The lists' texts, cut down to their letters and digits in lower case."""
+    texts = F.array_compact(F.flatten(F.array_compact(F.array(*lists))))
+    letters = F.transform(texts, lambda text: F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]", ""))
+    return F.sort_array(F.array_except(letters, F.lit([""])))
 
-    Two more kinds of block supply the examples to learn from: a person's linked records, and
-    strangers drawn by lot.
-    """
-    lot = F.pmod(F.xxhash64("id"), F.lit(math.ceil(records / 4)))
-    keyed = (
-        F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key)), F.xxhash64(*key))
-        for key in BLOCKING_KEYS
+
+def _profiles(records: DataFrame) -> DataFrame:
+    """Each distinct profile with its ``size`` in records and the ``bearers`` of its values."""
+    value = ["attribute", "value"]
+    profiles = records.groupBy("profile", "traits").agg(
+        F.count("*").alias("size"), F.min("id").alias("least_id")
     )
-    blocks = F.posexplode(F.array(lot, F.xxhash64("person"), *keyed)).alias("kind", "block")
-    members = profiles.select("id", blocks).dropna()
-    firsts = (
-        members.groupBy("kind", "block")
-        .agg(F.min("id").alias("duplicate_of"), F.count("*").alias("size"))
-        .where("size > 1")
+    lists = profiles.select("profile", "size", "traits.*")
+    borne = lists.unpivot(["profile", "size"], list(ATTRIBUTES), *value)
+    borne = materialize(borne.withColumn("value", F.explode("value")))
+    counted = salted_join(borne, borne.groupBy(*value).agg(F.sum("size").alias("bearers")), value)
+    entries = F.collect_list(F.struct(F.concat_ws(" ", *value).alias("value"), "bearers"))
+    return profiles.join(counted.groupBy("profile").agg(entries.alias("bearers")), "profile")
+
+
+def _side(name: str) -> Column:
+    return F.struct("profile", "traits.*", "bearers").alias(name)
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """The pairs in each block, and each profile of several records with itself."""
+    finest = F.array(F.xxhash64(F.to_json(F.struct(*(f"traits.{name}" for name in _BLOCKED_BY)))))
+    keys = F.concat(finest, *map(_blocks_of, _BLOCKING_KEYS))
+    blocks = F.posexplode(keys).alias("place", "block")
+    sizes = profiles.select(blocks).groupBy("block").agg(
+        F.count("*").alias("members"), F.min("place").alias("place")
     )
-    return (
-        salted_join(members, firsts, ["kind", "block"])
-        .where("duplicate_of < id")
-        .groupBy("id", "duplicate_of")
-        .agg((F.min("kind") == 0).alias("is_drawn"))
+    tiles = F.ceil(F.col("members") / BLOCK_PROFILES).alias("tiles")
+    is_unsplit = (F.col("members") <= BLOCK_PROFILES) | (F.col("place") == 0)
+    scored = sizes.where(is_unsplit & (F.col("members") > 1)).select("block", tiles)
+    members = salted_join(profiles.select("profile", blocks), scored, ["block"])
+    members = materialize(members).join(profiles, "profile")
+
+    own_tile = F.pmod(F.xxhash64("profile"), "tiles").alias("tile")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+    pairs = members.select("block", own_tile, _side("own")).join(
+        members.select("block", every_tile, _side("other")), ["block", "tile"]
     )
+    repeated = profiles.where("size > 1").select(_side("own"), _side("other"))
+    return pairs.where("own.profile < other.profile").select("own", "other").union(repeated)
 
 
-def _with_bearers(profiles: DataFrame) -> DataFrame:
-    """Add, per attribute, the number of records that bear this record's value."""
-    borne = profiles.unpivot("id", list(ATTRIBUTES), "attribute", "value").dropna()
-    key = ["attribute", "value"]
-    counted = salted_join(borne, borne.groupBy(*key).count(), key)
-    bearers = counted.groupBy("id").pivot("attribute", list(ATTRIBUTES)).agg(F.max("count"))
-    return profiles.join(bearers.select("id", F.struct(*ATTRIBUTES).alias("bearers")), "id", "left")
+def _blocks_of(key: Sequence[str]) -> Column:
+    """One block per combination of values. Beyond two attributes, lacking one is a value too."""
 
+    def refined(blocks: Column, values: Column) -> Column:
+        values = F.when(F.size(values) > 0, values).otherwise(F.lit([""]))
+        finer = F.transform(blocks, lambda b: F.transform(values, lambda v: F.xxhash64(b, v)))
+        return F.flatten(finer)
 
-def _compared_pairs(profiles: DataFrame, records: int) -> DataFrame:
-    """The candidate pairs with each attribute's level of agreement; null if a side lacks it."""
-    firsts = profiles.select("id", F.struct("*")).toDF("duplicate_of", "first")
-    owners = _with_bearers(profiles).select("id", F.struct("*").alias("own"))
-    pairs = salted_join(reusable(_candidate_pairs(profiles, records)), firsts, ["duplicate_of"])
+    lists = [F.col(f"traits.{name}") for name in key]
+    known = sum(F.least(F.size(values), F.lit(1)) for values in lists)
+    blocks = reduce(refined, lists, F.array(F.xxhash64(F.lit(" ".join(key)))))
+    return F.when(known >= 2, blocks).otherwise(F.array())
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Add each attribute's best level of agreement; null if a side lacks the attribute."""
     is_close = {
         "family": _looks_alike("family"),
         "given": _looks_alike("given"),
@@ -139,46 +171,81 @@ def _compared_pairs(profiles: DataFrame, records: int) -> DataFrame:
         .alias(name)
         for name in ATTRIBUTES
     )
-    is_linked = _agrees("person").alias("is_linked")
-    return pairs.join(owners, "id").select(
-        "id", "duplicate_of", "is_drawn", is_linked, "own.bearers", *levels
-    )
-
-
-def _level_counts() -> list[Column]:
-    """Aggregates of how often each level occurs among linked records and among strangers."""
-    groups = {"linked": "is_linked", "strangers": "is_drawn AND NOT is_linked"}
-    return [
-        F.expr(f"count_if({belongs} AND {attribute} = '{level}') AS {group}_{attribute}_{level}")
-        for group, belongs in groups.items()
+    # A generator keeps Spark from copying the comparisons into each use of a level.
+    return pairs.select("*", F.inline(F.array(F.struct(*levels))))
+
+
+def _level_counts(records: DataFrame, profiles: DataFrame, total: int) -> Mapping[str, int]:
+    """How often each level occurs among a person's records and among strangers drawn by lot."""
+    lot = F.pmod(F.xxhash64("profile"), F.lit(math.ceil(total / 4))).cast("string")
+    members = records.selectExpr("'linked' AS kind", "person AS group", "profile")
+    members = members.union(profiles.select(F.lit("strangers"), lot, "profile"))
+    members = materialize(members.groupBy("kind", "group", "profile").count())
+    firsts = members.groupBy("kind", "group").agg(F.min("profile").alias("profile"))
+    firsts = salted_join(firsts, profiles.select("profile", _side("other")), ["profile"])
+    described = salted_join(members, profiles.select("profile", _side("own")), ["profile"])
+    pairs = salted_join(described, firsts.drop("profile"), ["kind", "group"])
+    pairs = pairs.withColumn("count", F.expr("count - int(own.profile = other.profile)"))
+    sums = (
+        F.expr(f"sum(count) FILTER (WHERE kind = '{kind}' AND {attribute} = '{level}')").alias(
+            f"{kind}_{attribute}_{level}"
+        )
+        for kind in ("linked", "strangers")
         for attribute in ATTRIBUTES
         for level in _LEVELS
-    ]
+    )
+    return _compared(pairs.where("count > 0")).agg(*sums).fillna(0).first().asDict()
 
 
-def _likelihood_ratio(attribute: str, counts: Mapping[str, int], records: int) -> Column:
-    def rate(group: str, level: str) -> float:
-        smoothed = {each: counts[f"{group}_{attribute}_{each}"] + 1 for each in _LEVELS}
+def _likelihood_ratio(attribute: str, counts: Mapping[str, int], total: int) -> Column:
+    def rate(kind: str, level: str) -> float:
+        smoothed = {each: counts[f"{kind}_{attribute}_{each}"] + 1 for each in _LEVELS}
         return smoothed[level] / sum(smoothed.values())
 
-    level, share_of_value = F.col(attribute), F.col("bearers")[attribute] / records
-    ratio = F.when(level == "same", rate("linked", "same") / share_of_value)
+    shared = F.array_intersect(f"own.{attribute}", f"other.{attribute}")
+    bearers, prefix = F.map_from_entries("own.bearers"), F.lit(f"{attribute} ")
+    fewest = F.array_min(F.transform(shared, lambda value: bearers[F.concat(prefix, value)]))
+    level = F.col(attribute)
+    ratio = F.when(level == "same", rate("linked", "same") * total / fewest)
     for other in ("close", "different"):
         ratio = ratio.when(level == other, rate("linked", other) / rate("strangers", other))
     return ratio.otherwise(1.0)
 
 
-def _letters(text: str | Column) -> Column:
-    """The text's letters and digits in lower case, or null if it has none."""
-    return F.nullif(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]", ""), F.lit(""))
+def _record_pairs(matches: DataFrame, records: DataFrame, profiles: DataFrame) -> DataFrame:
+    sizes = profiles.select("profile", "size", "least_id")
+    members = salted_join(records.drop("traits"), sizes, ["profile"])
+    stands_for_itself = (F.col("size") <= BLOCK_PROFILES) | (F.col("id") == F.col("least_id"))
+    ones = salted_join(members, matches, ["profile"])
+    ones = materialize(ones.where(stands_for_itself | (F.col("profile") == F.col("match"))))
+    others = members.where(stands_for_itself).select("profile", F.struct("id", "person"))
+    pairs = salted_join(ones, others.toDF("match", "other"), ["match"])
+    return (
+        pairs.where("person != other.person")
+        .select(
+            F.greatest("id", "other.id").alias("patient_id"),
+            F.least("id", "other.id").alias("duplicate_of"),
+            "match_probability",
+            "differs",
+        )
+        .distinct()
+    )
+
+
+def _if_both_have(attribute: str, comparison: Column) -> Column:
+    return F.when(F.least(F.size(f"own.{attribute}"), F.size(f"other.{attribute}")) > 0, comparison)
 
 
 def _agrees(attribute: str) -> Column:
-    return F.col(f"own.{attribute}") == F.col(f"first.{attribute}")
+    return _if_both_have(attribute, F.arrays_overlap(f"own.{attribute}", f"other.{attribute}"))
 
 
 def _looks_alike(name: str) -> Column:
     """A typo apart, or one name inside the other, as with a suffix or a double name."""
-    own, first = f"own.{name}", f"first.{name}"
-    is_typo = F.levenshtein(own, first, _TYPO_EDITS) >= 0
-    return is_typo | F.contains(own, first) | F.contains(first, own)
+
+    def alike(one: Column, other: Column) -> Column:
+        is_typo = F.levenshtein(one, other, _TYPO_EDITS) >= 0
+        return is_typo | F.contains(one, other) | F.contains(other, one)
+
+    found = F.exists(f"own.{name}", lambda a: F.exists(f"other.{name}", lambda b: alike(a, b)))
+    return _if_both_have(name, found)

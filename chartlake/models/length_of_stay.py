@@ -12,18 +12,14 @@ from pyspark.sql import functions as F
 from chartlake.analytics.admissions import IS_COMPLETED
 from chartlake.functions.times import hours_between
 from chartlake.models.common import data_split, with_age
-from chartlake.operators.frames import literal_table
+from chartlake.operators.skew import salted_join
 from chartlake.sources.scratch import materialize
 from chartlake.versions import current_records, hot_subjects
 
 AGE_BAND_YEARS = 10
 
-# A median needs this many encounters, and the model keeps the best supported ones. An encounter
-# outside them gets the next coarser median.
+# A median needs this many encounters. An encounter without one gets the next coarser median.
 MIN_ENCOUNTERS = 8
-MAX_MEDIANS = 10_000
-
-_MEDIANS = {"care_class": "string", "age_band": "bigint", "hours": "double"}
 
 
 def predict_lengths(encounters: DataFrame, patients: DataFrame, test_from: date) -> DataFrame:
@@ -45,24 +41,25 @@ def predict_lengths(encounters: DataFrame, patients: DataFrame, test_from: date)
     )
 
 
-def _fit_medians(examples: DataFrame) -> list[tuple]:
+def _fit_medians(examples: DataFrame) -> DataFrame:
     """Rows of class, age band and median hours, where null stands for all classes or ages."""
     cells = examples.rollup("care_class", "age_band").agg(
         F.percentile_approx("actual_hours", 0.5).alias("hours"), F.count("*").alias("support")
     )
     trusted = cells.where((F.col("support") >= MIN_ENCOUNTERS) | F.isnull("care_class"))
-    best = trusted.orderBy(F.desc("support"), "care_class", "age_band").limit(MAX_MEDIANS)
-    return best.select(*_MEDIANS).collect()
+    return materialize(trusted.drop("support"))
 
 
-def _apply_medians(examples: DataFrame, medians: list[tuple]) -> DataFrame:
-    overall = next((hours for care_class, _, hours in medians if care_class is None), 0.0)
-    per_band = literal_table(examples.sparkSession, _MEDIANS, medians)
-    per_class = per_band.where("age_band IS NULL").select(
-        "care_class", F.col("hours").alias("class_hours")
-    )
-    return (
-        examples.join(F.broadcast(per_band), ["care_class", "age_band"], "left")
-        .join(F.broadcast(per_class), "care_class", "left")
-        .withColumn("predicted_hours", F.coalesce("hours", "class_hours", F.lit(overall)))
+def _apply_medians(examples: DataFrame, medians: DataFrame) -> DataFrame:
+    """Each cell that occurs finds its median first, so the encounters are joined only once."""
+    cell = ["care_class", "age_band"]
+    overall = medians.where("care_class IS NULL").agg(F.zeroifnull(F.max("hours"))).scalar()
+    per_class = medians.where("age_band IS NULL").selectExpr("care_class", "hours AS class_hours")
+    predictions = (
+        examples.select(*cell)
+        .distinct()
+        .join(medians, cell, "left")
+        .join(per_class, "care_class", "left")
+        .select(*cell, F.coalesce("hours", "class_hours", overall).alias("predicted_hours"))
     )
+    return salted_join(examples, materialize(predictions), cell)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.digests import digest
-from chartlake.operators.membership import having_keys, key_bytes
+from chartlake.functions.digests import wide_digest
+from chartlake.operators.membership import flag_keys, having_keys, key_bytes
 from chartlake.operators.sizes import input_bytes
 from chartlake.sources.scratch import materialize
 
@@ -37,16 +37,13 @@ def latest_values(
     if input_bytes(rows) <= WIDE_SHUFFLE_BYTES:
         return latest(rows, keys, order).select(*keys, *columns)
 
-    # The leaders with the greatest and the least digest are the same if all leaders agree.
-    mark = digest(*columns)
-    leaders = rows.groupBy(*keys).agg(
-        F.max(F.struct(*order[:-1], mark.alias("digest"), F.struct(*columns).alias("values"))),
-        F.max(F.struct(*order[:-1], F.bitwise_not(mark).alias("digest"))),
-    )
-    is_tied = F.col("high.digest") != F.bitwise_not("low.digest")
-    judged = leaders.toDF(*keys, "high", "low").select(
-        *keys, "high.values.*", is_tied.alias("_is_tied")
+    values = F.struct(*columns)
+    ranks = rows.groupBy(*keys, F.struct(*order[:-1]).alias("_rank")).agg(
+        F.min(values).alias("_least"), F.max(values).alias("_greatest")
     )
+    leaders = ranks.groupBy(*keys).agg(F.max(F.struct("_rank", "_least", "_greatest")).alias("top"))
+    is_tied = ~F.equal_null("top._least", "top._greatest")
+    judged = leaders.select(*keys, "top._greatest.*", is_tied.alias("_is_tied"))
     ties = Observation()
     winners = materialize(judged.observe(ties, key_bytes(keys, F.col("_is_tied")).alias("size")))
     if not ties.get["size"]:
@@ -54,3 +51,18 @@ def latest_values(
     tied = having_keys(rows, winners.where("_is_tied").select(*keys), ties.get["size"])
     decided = materialize(latest(tied, keys, order).select(*keys, *columns))
     return winners.where("NOT _is_tied").drop("_is_tied").unionByName(decided)
+
+
+def only_where_tied(rows: DataFrame, ranking: Sequence[str], wide: str) -> DataFrame:
+    """Blank a ``wide`` tie-breaker, except in rows of one ``ranking`` that differ in it.
+
+    Sorting and grouping by the ranking and that column give the same result as before, but hardly
+    shuffle the column. It is a text that is never null.
+    """
+    if input_bytes(rows) <= WIDE_SHUFFLE_BYTES:
+        return rows
+    ranked = rows.withColumn("_ranking", F.xxhash64(*ranking))
+    one, other = (F.min(half) != F.max(half) for half in wide_digest(wide))
+    tied = ranked.groupBy("_ranking").agg((one | other).alias("differs")).where("differs")
+    marked = flag_keys(ranked, materialize(tied.select("_ranking")), "_is_tied")
+    return marked.withColumn(wide, F.when(F.col("_is_tied"), F.col(wide))).select(*rows.columns)

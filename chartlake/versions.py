@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.latest import latest, latest_values
+from chartlake.operators.latest import latest_values, only_where_tied
 from chartlake.operators.sequences import Walk
 from chartlake.operators.skew import HotKeys
 
@@ -29,7 +29,7 @@ def load_days(loads: DataFrame) -> list[date]:
 
 def latest_loads(loads: DataFrame, *columns: str) -> DataFrame:
     """Per non-null id, the ``columns`` of its newest bronze row."""
-    return latest(loads.where("id IS NOT NULL"), ["id"], load_order(loads)).select("id", *columns)
+    return latest_values(loads.where("id IS NOT NULL"), ["id"], load_order(loads), columns)
 
 
 def current_records(history: DataFrame, *columns: str, **derived: Column) -> DataFrame:
@@ -46,6 +46,11 @@ def current_ids(history: DataFrame) -> DataFrame:
     return history.where(COUNTS_AS_CURRENT).select("id").distinct()
 
 
+def light_versions(history: DataFrame) -> DataFrame:
+    """The rows of non-null ids, for jobs that need ``raw_json`` only to order versions."""
+    return only_where_tied(history.where("id IS NOT NULL"), ["id", *VERSION_ORDER[:-1]], "raw_json")
+
+
 def numbered_versions(
     history: DataFrame, hot: HotKeys, **neighbours: Mapping[str, str]
 ) -> DataFrame:

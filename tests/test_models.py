@@ -190,6 +190,25 @@ def test_a_shared_placeholder_name_is_no_match(spark, as_if_large):
     assert values(proposals, "patient_id", "duplicate_of") == [("b0", "a0")]
 
 
+@pytest.mark.parametrize("stranger", ["0", "z"])
+def test_further_names_count_and_a_strangers_id_changes_nothing(spark, stranger):
+    """The people are made up. Two are one typo apart, and two share only a maiden name."""
+    random, rows = Random(2), []
+    for n in range(60):
+        family, given = ("".join(random.choices(ascii_lowercase, k=8)) for _ in range(2))
+        person = (family, given, f"{1930 + n}-03-04")
+        rows += [registration(f"a{n}", *person), registration(f"b{n}", *person, link=f"a{n}")]
+    rows += [registration("p", "Marlowe", "Kim", "1999-01-01")]
+    rows += [registration("q", "Marlow", "Kim", "1999-01-01")]
+    rows += [registration(stranger, "Quist", "Kim", "1999-01-01")]
+    maiden = json.dumps({"name": [{"family": "Ashby"}, {"family": "Vantongeren"}]})
+    rows += [registration("r", "Ashby", "Lou", "2001-02-02") | {"raw_json": maiden}]
+    rows += [registration("s", "Vantongeren", "Lou", "2001-02-02")]
+    proposals = propose_duplicates(history(spark, *rows))
+    found = values(proposals, "patient_id", "duplicate_of", "differs")
+    assert found == [("q", "p", "family"), ("s", "r", "")]
+
+
 def test_proposals_are_ordered_pairs_with_a_probability(spark, unusual_dir):
     proposals = values(queries.duplicate_patient_matching(spark, unusual_dir))
     assert len({(id, other) for id, other, *_ in proposals}) == len(proposals)
