@@ -78,10 +78,11 @@ def flatten(landed: DataFrame, resource: str, keep_zero: bool = False) -> DataFr
 
 
 def reflatten(rows: DataFrame, resource: str, keep_zero: bool = False) -> DataFrame:
-    """Stored rows with their flat columns taken anew from their ``raw_json``."""
+    """Stored rows with their id and flat columns taken anew from their ``raw_json``."""
     kinds = FLAT_COLUMNS[resource]
     parsed = compute_once(rows, "doc", F.from_json("raw_json", f"struct<{_json_fields(kinds)}>"))
-    return _with_flat_columns(parsed, kinds, keep_zero).select(*rows.columns)
+    identified = parsed.withColumn("id", F.col("doc.id"))
+    return _with_flat_columns(identified, kinds, keep_zero).select(*rows.columns)
 
 
 def _json_fields(kinds: Columns) -> str:

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from chartlake.bronze.flatten import flat_entries
 from chartlake.lakehouse import BronzeTable, Lakehouse
+from chartlake.operators.membership import lacking_keys
 from chartlake.operators.sizes import fits_one_task
+from chartlake.raw.pages import page_files
 from chartlake.schemas import bronze_columns
 from chartlake.session import for_each
 from chartlake.sources.splits import Route, stage_split
-from chartlake.sources.tables import Batch, Staged
+from chartlake.sources.tables import Batch, Snapshot, Staged, Table
+from chartlake.versions import load_days
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +31,7 @@ class Mode(Enum):
 
     OVERWRITE = "overwrite"
     REPLACE_DAYS = "replace_days"
+    REPLACE_PAGES = "replace_pages"
     APPEND = "append"
 
 
@@ -50,8 +54,11 @@ def load_pages(
     """Flatten the pages of some or all resource types into their bronze tables.
 
     Repeats and resources without id are loaded; broken pages and entries that hold no resource
-    of their folder's type go to the quarantine. A type without rows leaves its table as it was.
-    One job reads, flattens and writes everything. A table takes a ``batch`` only once.
+    of their folder's type go to the quarantine. One job reads, flattens and writes everything. A
+    table takes a ``batch`` only once.
+
+    When overwriting or replacing days, a type without rows leaves its table as it was. When
+    replacing pages, each page replaces just the rows of its own path, even with none.
     """
     tables = {resource: lake.bronze(resource) for resource in resources or lake.config.resources}
     routes = {}
@@ -64,7 +71,8 @@ def load_pages(
 
     def publish(resource: str) -> Loaded:
         rows, rejects = staged[resource], staged[resource + _REJECTED]
-        return _publish(tables[resource], rows, rejects, mode, batch)
+        pages = page_files(landed, [resource])
+        return _publish(tables[resource], rows, rejects, pages, mode, batch)
 
     return for_each(lake.spark, publish, tables)
 
@@ -77,21 +85,49 @@ def _spread(landed: DataFrame) -> DataFrame:
 
 
 def _publish(
-    table: BronzeTable, rows: Staged, rejects: Staged, mode: Mode, batch: Batch | None
+    table: BronzeTable,
+    rows: Staged,
+    rejects: Staged,
+    pages: DataFrame,
+    mode: Mode,
+    batch: Batch | None,
 ) -> Loaded:
     """The rejects go first, so a stop cannot leave rows loaded and their rejects lost."""
     earlier = table.quarantine.snapshot()
-    outdated = earlier.folders if mode is Mode.OVERWRITE else []
-    table.quarantine.publish(earlier, [rejects], outdated, batch)
+    if mode is Mode.OVERWRITE:
+        table.quarantine.publish(earlier, [rejects], earlier.folders, batch)
+    else:
+        searched = [] if mode is Mode.APPEND else earlier.folders
+        _replace_pages(table.quarantine, earlier, rejects, searched, pages, batch)
 
     base = table.snapshot()
-    if mode is Mode.APPEND or not rows.row_count:
-        replaced = []
+    if mode is Mode.REPLACE_PAGES and base.folders:
+        same_days = base.folders_in({f"ingestion_date={day}" for day in load_days(pages)})
+        _replace_pages(table, base, rows, same_days, pages, batch)
+    elif mode is Mode.APPEND or not rows.row_count:
+        table.publish(base, [rows], [], batch)
     else:
         replaced = base.folders if mode is Mode.OVERWRITE else base.folders_in(rows.partitions)
-    table.publish(base, [rows], replaced, batch)
+        table.publish(base, [rows], replaced, batch)
 
     days = sorted(partition.removeprefix("ingestion_date=") for partition in rows.partitions)
     loaded = Loaded(rows.row_count, tuple(days), rejects.row_count)
     log.info("loaded %s: %s", table.location.path, loaded)
     return loaded
+
+
+def _replace_pages(
+    table: Table,
+    base: Snapshot,
+    rows: Staged,
+    searched: Sequence[str],
+    pages: DataFrame,
+    batch: Batch | None,
+) -> None:
+    """Add the rows, and rewrite those searched folders that hold one of the pages without it."""
+    paths = pages.select("file_path").distinct()
+    folders = [] if base.holds(batch) else table.folders_with_keys(base.columns, searched, paths)
+    staged = [rows]
+    if folders:
+        staged.append(table.stage(lacking_keys(table.scan(base.columns, folders), paths)))
+    table.publish(base, staged, folders, batch)

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.bronze.deliveries import delivered_pages, load_in_turn
 from chartlake.bronze.load import Mode, load_pages
 from chartlake.bronze.profiles import field_presence, time_forms
 from chartlake.bronze.selection import deduplicate, recently_updated
 from chartlake.config import load_config
 from chartlake.lakehouse import Lakehouse
 from chartlake.operators.frames import conform, union_all
-from chartlake.schemas import RESOURCE_TYPES, bronze_columns
+from chartlake.plans.setup import ensure_tables
+from chartlake.schemas import LISTED_ENTRY, RESOURCE_TYPES, bronze_columns
 from chartlake.session import for_each
 from chartlake.sources.extracts import Extracts
 from chartlake.sources.scratch import new_scratch_folder
@@ -66,6 +68,15 @@ def bronze_partition_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "ingestion_date", "right").fillna(0).withColumn("reloaded", reloaded)
 
 
+def bronze_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sites' runs delivery by delivery, and list the bronze rows with their delivery."""
+    lake = Lakehouse.sandbox(spark)
+    ensure_tables(lake)
+    load_in_turn(lake, Extracts(spark, data_dir).api_responses())
+    stored = union_all(conform(lake.bronze(name).read(), LISTED_ENTRY) for name in RESOURCE_TYPES)
+    return stored.join(delivered_pages(lake), "file_path")
+
+
 def bronze_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest bronze row per id and list it with the number of copies it stands for."""
     folder, data = new_scratch_folder(spark), Extracts(spark, data_dir)

@@ -4,8 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
-from functools import partial
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +16,11 @@ from chartlake.plans.refresh import Refresh
 from chartlake.queries import all_queries
 from chartlake.schemas import API_RESPONSES, LANDED_PAGES, ddl
 from chartlake.session import start_session
-from chartlake.sources.api import fetch_responses
 from chartlake.sources.extracts import Extracts
 from chartlake.sources.location import Location
 from chartlake.sources.page_files import read_page_files
 from chartlake.streaming.ingest import start_silver
-from chartlake.streaming.runner import read_inbox, watch_page_tree
+from chartlake.streaming.runner import BATCH_BYTES, read_inbox, watch_page_tree
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -65,9 +63,7 @@ def refresh(options: argparse.Namespace) -> None:
     """Bring all layers up to date. Repeating the command resumes a run that stopped."""
     lake = _open_lakehouse(options)
     spark, responses, landed = lake.spark, None, None
-    if options.sites:
-        responses = partial(_fetch, lake, options)
-    elif options.responses:
+    if options.responses:
         responses = spark.read.schema(ddl(API_RESPONSES)).parquet(options.responses)
     elif options.pages:
         landed = spark.read.schema(ddl(LANDED_PAGES)).parquet(options.pages)
@@ -111,13 +107,6 @@ def _open_lakehouse(options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(start_session(), config)
 
 
-def _fetch(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
-    sites = lake.spark.read.csv(options.sites, "site_id bigint, base_url string", header=True)
-    window = timedelta(days=lake.config.incremental_days)
-    since = options.day - window if options.incremental else None
-    return fetch_responses(sites, int(datetime.now(UTC).timestamp()), lake.config, since)
-
-
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -152,11 +141,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("refresh", refresh, lakehouse)
     source = run.add_mutually_exclusive_group(required=True)
-    source.add_argument("--sites", help="CSV file of site_id and base_url of the servers to ask")
     source.add_argument("--responses", help="Parquet data of API responses")
     source.add_argument("--pages", help="Parquet data of landed pages")
     source.add_argument("--page-tree", help="folder of <site>/raw/<type>/<day>/<page>.json files")
-    run.add_argument("--incremental", action="store_true", help="ask only for recent updates")
     run.add_argument("--histories", help="folder of history extracts for a first run to take over")
     run.add_argument("--run-name", help="tells apart several runs of one day")
     today = datetime.now(UTC).date()
@@ -166,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("inbox", help="folder in which Parquet files of landed pages arrive")
     live.add_argument("--page-tree", action="store_true", help="the inbox is a tree of JSON files")
     live.add_argument("--every", help='keep running with this interval, such as "5 minutes"')
-    live.add_argument("--batch-bytes", type=int, default=100 * 2**30, help="input per batch")
+    live.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
 
     add("compact", compact, lakehouse)
     add("leftovers", list_leftovers, lakehouse)

@@ -31,16 +31,14 @@ class Paging:
 
 
 @dataclass(frozen=True)
-class ApiSettings:
-    """How patiently and how politely a server is asked for pages."""
+class Paths:
+    """Where each layer lies: at an absolute path or URI, or else below the root."""
 
-    timeout_seconds: float
-    attempts: int
-    pause_seconds: float
-
-    def __post_init__(self) -> None:
-        if self.attempts < 1:
-            raise ValueError("attempts must be positive")
+    raw: str
+    bronze: str
+    silver: str
+    gold: str
+    checkpoints: str
 
 
 @dataclass(frozen=True)
@@ -62,13 +60,15 @@ class SilverSpec:
     """What identifies a record of a silver table and which edits open a new version.
 
     ``exact_compare`` compares the tracked columns one by one instead of through their hash.
-    With ``versioned`` off, a record is overwritten in place and no history is kept.
+    With ``versioned`` off, a record is overwritten in place and no history is kept. With
+    ``allow_backdating``, a merge that closes a version before it began is logged, not refused.
     """
 
     keys: tuple[str, ...]
     tracked: tuple[str, ...] = ()
     versioned: bool = True
     exact_compare: bool = False
+    allow_backdating: bool = False
     columns: TrackingColumns = TrackingColumns()
 
     def __post_init__(self) -> None:
@@ -89,12 +89,12 @@ class Config:
     """All settings. Without a ``schema``, tables are stored but get no name in the catalog."""
 
     root: str | None
+    paths: Paths
     schema: str | None
     run_log_table: str
     log_level: str
     resources: tuple[str, ...]
     paging: Paging
-    api: ApiSettings
     incremental_days: int
     keep_zero_quantities: bool
     silver: dict[str, SilverSpec]
@@ -116,7 +116,7 @@ def load_config(path: str | Path | None = None, **overrides: Any) -> Config:
     settings.update(
         resources=tuple(dict.fromkeys(settings["resources"])),
         paging=Paging(**settings["paging"]),
-        api=ApiSettings(**settings["api"]),
+        paths=Paths(**settings["paths"]),
         silver={name: _silver_spec(**spec) for name, spec in settings["silver"].items()},
     )
     return Config(**settings)

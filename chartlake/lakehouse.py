@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.config import Config, SilverSpec, load_config
 from chartlake.sources import catalog
@@ -15,6 +18,8 @@ from chartlake.sources.tables import Snapshot, Table
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 
+SECTION = "section"
+
 
 class BronzeTable(Table):
     """A table stored by load day, with a side table for what its pages held that is unusable."""
@@ -25,31 +30,49 @@ class BronzeTable(Table):
 
 
 class SilverTable(Table):
-    """A table with its merge rules and a side table for source rows that lack a key.
+    """A table with its merge rules, and side tables for keyless rows and for a feed of changes.
 
-    Current and closed versions lie in separate partitions. A merge therefore never reads or
-    rewrites closed versions, and queries on current rows skip their files.
+    Current rows lie in one section per month in which they became valid, and closed ones in a
+    section of their own. A merge rewrites only the folders with a current row of a changed key.
+    SQL can seed the empty table by name; after that, only merges change it.
     """
 
     def __init__(self, location: Location, spec: SilverSpec, sql_name: str | None = None):
-        super().__init__(location, [spec.columns.is_current] if spec.versioned else [], sql_name)
+        super().__init__(location, [SECTION], sql_name)
         self.spec = spec
         self.rejects = Table(location.with_suffix("_rejects"))
+        self.feed = Table(location.with_suffix("_feed"))
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        if SECTION in rows.columns:
+            return rows
+        if not self.spec.versioned:
+            return rows.withColumn(SECTION, F.expr("'loaded-' || left(ingestion_date, 7)"))
+        names = self.spec.columns
+        month = F.expr(f"'current-' || left(string({names.valid_from}), 7)")
+        return rows.withColumn(SECTION, F.when(F.col(names.is_current), month).otherwise("closed"))
 
     def current_folders(self, snapshot: Snapshot) -> list[str]:
-        return self._folders(snapshot, "true")
+        return sorted(set(snapshot.folders) - set(self.closed_folders(snapshot)))
 
     def closed_folders(self, snapshot: Snapshot) -> list[str]:
-        return self._folders(snapshot, "false")
+        return snapshot.folders_in({f"{SECTION}=closed"})
 
-    def _folders(self, snapshot: Snapshot, is_current: str) -> list[str]:
-        if not self.spec.versioned:
-            raise ValueError(f"{self.location.path} keeps no versions")
-        return snapshot.folders_in({f"{self.spec.columns.is_current}={is_current}"})
+    def register(self, snapshot: Snapshot, unmoved: Sequence[str] = ()) -> None:
+        """The name's location lists all folders, so SQL too sees a merge whole or not at all."""
+        if self.sql_name and snapshot.columns:
+            seed = f"{snapshot.sql_write}/{SECTION}=inserted"
+            (self.location / seed).make_folder()
+            folders = dict.fromkeys([*snapshot.folders, seed])
+            pattern = f"{{{','.join(folders)}}}" if len(folders) > 1 else seed
+            catalog.point_table(self.sql_name, self.location / pattern, snapshot.columns)
+
+    def _fit_for_catalog(self, snapshot: Snapshot) -> Snapshot:
+        return snapshot
 
 
 class Lakehouse:
-    """Handles on the tables below ``config.root``. It holds no state of its own."""
+    """Handles on the tables that a configuration describes. It holds no state of its own."""
 
     def __init__(self, spark: SparkSession, config: Config):
         if not config.root:
@@ -59,7 +82,7 @@ class Lakehouse:
         self.root = Location(spark, config.root).qualified()
         if config.schema:
             catalog.create_schema(config.schema, self.root / "catalog")
-        self.raw_pages = Table(self.root / "raw/pages", ["resource_type", "partition_date"])
+        self.raw_pages = Table(self.folder("raw") / "pages", ["resource_type", "partition_date"])
         self.run_log = Table(self.root / "logs/runs", sql_name=self.sql_name(config.run_log_table))
         self.stage_log = Table(self.root / "logs/stages", file_format="json")
 
@@ -72,21 +95,27 @@ class Lakehouse:
         config = load_config(root=new_scratch_folder(spark).path, **overrides)
         return cls(spark, replace(config, schema=f"{config.schema}_{job}" if job else None))
 
+    def folder(self, layer: str) -> Location:
+        """Where a layer, or the ``checkpoints``, are configured to lie."""
+        path = getattr(self.config.paths, layer)
+        is_absolute = re.match(r"/|[\w+.-]+:", path)
+        return Location(self.spark, path).qualified() if is_absolute else self.root / path
+
     def sql_name(self, table: str) -> str | None:
         return f"{self.config.schema}.{table}" if self.config.schema else None
 
     def bronze(self, resource: str) -> BronzeTable:
         name = resource.lower()
-        return BronzeTable(self.root / "bronze" / name, self.sql_name(f"bronze_{name}"))
+        return BronzeTable(self.folder("bronze") / name, self.sql_name(f"bronze_{name}"))
 
     def silver(self, name: str) -> SilverTable:
         """The silver table of a resource type, or any other that the configuration describes."""
         name = name.lower()
-        location = self.root / "silver" / name
+        location = self.folder("silver") / name
         return SilverTable(location, self.config.silver[name], self.sql_name(f"silver_{name}"))
 
     def gold(self, name: str) -> Table:
-        return Table(self.root / "gold" / name, sql_name=self.sql_name(f"gold_{name}"))
+        return Table(self.folder("gold") / name, sql_name=self.sql_name(f"gold_{name}"))
 
     def stream_checkpoint(self, stream: str) -> str:
-        return (self.root / "checkpoints" / stream).path
+        return (self.folder("checkpoints") / stream).path

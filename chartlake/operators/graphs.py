@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.frames import union_all
 from chartlake.operators.skew import HotKeys, salted_join
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import iterate, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,11 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which never increase the number of edges.
     """
     ordered = edges.toDF("a", "b").where("a != b").select(F.greatest("a", "b"), F.least("a", "b"))
-    links = materialize(ordered.toDF("high", "low").distinct())
-    while not _are_stars(links):
+
+    def contract(links: DataFrame) -> DataFrame:
         # The large-star step changes only the low ends, so the high ends keep their skew.
-        links = materialize(_small_star(_large_star(links), HotKeys.of(links, ["high"])))
-    return links.toDF("node", "component")
+        return _small_star(_large_star(links), HotKeys.of(links, ["high"]))
+
+    stars = iterate(ordered.toDF("high", "low").distinct(), contract, _are_stars)
+    return stars.toDF("node", "component")
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding a set of keys in a wide table without shuffling the table."""
+"""Finding a set of keys in a wide table that is read once, and shuffled only for many keys."""
 
 from collections.abc import Sequence
 
@@ -11,9 +11,6 @@ from chartlake.operators.skew import salted_join
 # A key list is broadcast only if it was measured to be at most this large.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Number of 64-bit words in the bit set that stands in for a key list too large to broadcast.
-SIEVE_WORDS = 4 * 1024 * 1024
-
 _BYTES_PER_ENTRY = 64
 
 
@@ -29,8 +26,8 @@ def look_up(
 ) -> DataFrame:
     """A left join of a wide table to a narrow lookup with one row each for far fewer keys.
 
-    A lookup that fits is broadcast. Otherwise a bit set of fixed size rules out most rows where
-    they lie, and only the rest are joined. ``size`` is the lookup's ``key_bytes``, if known.
+    A lookup that fits is broadcast, and a larger one takes a salted join. ``size`` is the lookup's
+    ``key_bytes``, if known.
     """
     keys = list(keys)
     if size is None:
@@ -39,9 +36,7 @@ def look_up(
         (size,) = lookup.agg(key_bytes(keys)).first()
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, "left")
-    ruled_out, possible = _sieve(rows, lookup.select(*keys))
-    joined = salted_join(possible, lookup, keys, "left")
-    return joined.unionByName(ruled_out, allowMissingColumns=True)
+    return salted_join(rows, lookup, keys, "left")
 
 
 def flag_keys(rows: DataFrame, wanted: DataFrame, flag: str, size: int | None = None) -> DataFrame:
@@ -58,25 +53,3 @@ def having_keys(rows: DataFrame, wanted: DataFrame, size: int | None = None) ->
 def lacking_keys(rows: DataFrame, unwanted: DataFrame, size: int | None = None) -> DataFrame:
     """The rows whose key is not among the distinct keys in ``unwanted``."""
     return flag_keys(rows, unwanted, "_unwanted", size).where("NOT _unwanted").drop("_unwanted")
-
-
-def _sieve(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose key is certainly not wanted and those whose key may be.
-
-    A key sets two bits of one word, both chosen by its hash: a blocked Bloom filter.
-    """
-    key_hash = F.xxhash64(*wanted.columns)
-    first, second = (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), _six_bits(key_hash, start))
-        for start in (40, 50)
-    )
-    place = {"_word": F.pmod(key_hash, F.lit(SIEVE_WORDS)), "_bits": first.bitwiseOR(second)}
-    words = wanted.withColumns(place).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    probed = rows.withColumns(place).join(F.broadcast(words), "_word", "left")
-    may_match = F.col("_set").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits"))
-    ruled_out, possible = probed.where(~may_match), probed.where(may_match)
-    return ruled_out.select(*rows.columns), possible.select(*rows.columns)
-
-
-def _six_bits(number: Column, start: int) -> Column:
-    return F.shiftright(number, start).bitwiseAND(63).cast("int")

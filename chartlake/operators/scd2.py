@@ -49,7 +49,7 @@ def hashed(rows: DataFrame, spec: SilverSpec) -> DataFrame:
 def classify(
     source: DataFrame, current: DataFrame, spec: SilverSpec, with_absent: bool = False
 ) -> DataFrame:
-    """Add the record hash, ``change_type`` and ``current_rows`` to a source's rows.
+    """Add the record hash, ``change_type``, ``current_rows`` and ``current_since`` to a source.
 
     A key is ``new`` without current rows, ``changed`` if any of them differs from the source,
     and else ``unchanged``. ``with_absent`` adds the keys that only the table has as ``absent``.
@@ -63,6 +63,7 @@ def classify(
         .agg(
             F.when(F.min(state) == F.max(state), F.max(state)).alias("_shared_state"),
             F.count("*").alias("current_rows"),
+            F.max(spec.columns.valid_from).alias("current_since"),
         )
     )
     paired = source.withColumn("_state", state).join(

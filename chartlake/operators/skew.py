@@ -66,8 +66,8 @@ def salted_join(
     """An inner or left join of possibly skewed ``rows`` to a lookup with few rows per key.
 
     The rows of a hot key are spread over many tasks and its lookup rows are copied to each.
-    Pass ``hot`` if it is cheaper to measure on another frame with the same skew. The salt hashes all
-    columns, which keeps Spark from pruning any; ``spread_by`` names fewer that tell rows apart.
+    Pass ``hot`` if it is cheaper to measure on another frame with the same skew. The salt hashes
+    all columns, which keeps Spark from pruning any; ``spread_by`` names fewer that tell rows apart.
     """
     hot = HotKeys.of(rows, keys) if hot is None else hot
     if not hot:

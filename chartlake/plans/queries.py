@@ -1,26 +1,60 @@
 """Whole runs on a folder of extracts, each in a sandbox lakehouse."""
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartlake.gold.views import read_view
+from chartlake.gold.views import publish_views, read_view
 from chartlake.lakehouse import Lakehouse
+from chartlake.operators.frames import literal_table
+from chartlake.plans.named import count_by_name, insert, merge_by_name
 from chartlake.plans.refresh import Refresh
-from chartlake.plans.setup import describe_tables, reset_tables
+from chartlake.plans.setup import describe_tables, reset_tables, table_names
 from chartlake.plans.stage_log import Stage
+from chartlake.session import for_each
+from chartlake.silver.queries import MERGE_DAY
 from chartlake.sources.extracts import Extracts
 
 REFRESH_DAY = date(2025, 6, 22)
 BUILD_DAY = date(2025, 6, 25)
 
+_OBJECT_COUNTS = {
+    "round_number": "int",
+    "object_name": "string",
+    "object_type": "string",
+    "row_count": "bigint",
+    "current_rows": "bigint",
+}
+
 
 def setup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a lakehouse to nine empty tables typed like the extracts, and list their columns."""
-    lake, data = Lakehouse.sandbox(spark, "setup"), Extracts(spark, data_dir)
-    bronze = {name: data.stored_columns(f"{name.lower()}_loads") for name in lake.config.resources}
-    reset_tables(lake, bronze, data.stored_columns("run_log"))
-    return describe_tables(lake)
+    return describe_tables(_empty_lakehouse(Extracts(spark, data_dir), "setup"))
+
+
+def named_table_workflow(spark: SparkSession, data_dir: str, day: date = MERGE_DAY) -> DataFrame:
+    """Load and merge twice through catalog names alone, and count all tables and views each time.
+
+    The first time brings the run log and all loads but the newest day, and the second that day.
+    """
+    data, counts = Extracts(spark, data_dir), []
+    lake = _empty_lakehouse(data, "named")
+    names = [*table_names(lake), *publish_views(lake)]
+    insert(lake, lake.config.run_log_table, data.run_log())
+
+    def load_and_merge(number: int, resource: str) -> None:
+        loads, name = data.loads(resource), resource.lower()
+        is_newest = F.col("ingestion_date") == loads.agg(F.max("ingestion_date")).first()[0]
+        insert(lake, f"bronze_{name}", loads.where(is_newest if number == 2 else ~is_newest))
+        merge_by_name(lake, f"bronze_{name}", f"silver_{name}", day + timedelta(days=number - 1))
+
+    for number in (1, 2):
+        for_each(spark, partial(load_and_merge, number), lake.config.resources)
+        counted = for_each(spark, partial(count_by_name, lake), names)
+        counts += [(number, name, *figures) for name, figures in counted.items()]
+    return literal_table(spark, _OBJECT_COUNTS, counts)
 
 
 def full_build_from_responses(
@@ -57,3 +91,10 @@ def refresh_resume_after_stop(
     Refresh(reopened, day, responses).run()
     stages = reopened.stage_log.read()
     return stages.select("layer", "resource", "status", "attempt", "record_count")
+
+
+def _empty_lakehouse(data: Extracts, job: str) -> Lakehouse:
+    lake = Lakehouse.sandbox(data.spark, job)
+    bronze = {name: data.stored_columns(f"{name.lower()}_loads") for name in lake.config.resources}
+    reset_tables(lake, bronze, data.stored_columns("run_log"))
+    return lake

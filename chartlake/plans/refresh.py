@@ -6,9 +6,10 @@ reads only the days from its first new one on, not everything that was ever land
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from chartlake.plans.setup import ensure_tables
 from chartlake.plans.stage_log import Outcome, Stage, StageLog
 from chartlake.raw.ingestion import land_responses
 from chartlake.session import for_each
-from chartlake.silver.merge import MergeStats, PreparedMerge, prepare_merge
+from chartlake.silver.merge import MergeStats, prepare_merge
 from chartlake.sources.tables import Batch
 
 log = logging.getLogger(__name__)
@@ -32,12 +33,11 @@ class Refresh:
 
     New versions are dated ``day``. Another attempt with the same ``name``, by default the day,
     resumes the run. A first run can take over ``histories`` that were kept elsewhere.
-    ``responses`` may be a function that fetches them, which a resumed run then need not call.
     """
 
     lake: Lakehouse
     day: date
-    responses: DataFrame | Callable[[], DataFrame] | None = None
+    responses: DataFrame | None = None
     landed: DataFrame | None = None
     histories: Mapping[str, DataFrame] = field(default_factory=dict)
     name: str | None = None
@@ -49,30 +49,31 @@ class Refresh:
         self.merges: dict[str, MergeStats] = {}
         self._batch = Batch(f"run {self.name}")
         self._stage_log = StageLog(self.lake.stage_log, self.name)
+        self._logging = Lock()
 
     def run(self) -> dict[str, MergeStats]:
         """Do all open stages. Returns the figures of the merges that this attempt made."""
         if not self._open("silver"):
             log.warning("run %s has finished before; new input needs a new name", self.name)
-        for stage in self.stages():
+        for stage in self.stages(merges_at_once=True):
             log.info("run %s finished %s %s", self.name, *stage)
         return self.merges
 
-    def stages(self) -> Iterator[Stage]:
+    def stages(self, merges_at_once: bool = False) -> Iterator[Stage]:
         """Do the open stages in order, yielding each once it is stored and logged.
 
         Raw and bronze handle all resource types in one pass over their input. The silver merges
-        are written side by side and take effect one after the other. The views come last.
+        run in turn or at once; each takes effect as soon as it is written. The views come last.
         """
         ensure_tables(self.lake)
         if self.responses is not None and (resources := self._open("raw")):
             yield from self._finish("raw", self._land(resources))
         if resources := self._open("bronze"):
             yield from self._finish("bronze", self._flatten(resources))
-        merges = for_each(self.lake.spark, self._prepare_merge, self._open("silver"))
-        for resource, prepared in merges.items():
-            self.merges[resource] = prepared.publish(self._batch)
-            yield from self._finish("silver", {resource: Outcome(prepared.stats.source_records)})
+        if merges_at_once:
+            yield from for_each(self.lake.spark, self._merge, self._open("silver")).values()
+        else:
+            yield from map(self._merge, self._open("silver"))
         if self.lake.config.schema:
             publish_views(self.lake)
 
@@ -82,13 +83,13 @@ class Refresh:
 
     def _finish(self, layer: str, outcomes: Mapping[str, Outcome]) -> list[Stage]:
         stages = {Stage(layer, resource): outcome for resource, outcome in outcomes.items()}
-        self._stage_log.record(stages)
+        with self._logging:
+            self._stage_log.record(stages)
         return list(stages)
 
     def _land(self, resources: list[str]) -> dict[str, Outcome]:
-        responses = self.responses() if callable(self.responses) else self.responses
         per_type = (
-            land_responses(self.lake, responses, self._batch)
+            land_responses(self.lake, self.responses, self._batch)
             .groupBy("resource_type")
             .agg(F.sum("entry_count"), F.min("partition_date"))
         )
@@ -103,18 +104,20 @@ class Refresh:
                 since = self._since(Stage("raw", resource), "partition_date")
                 is_new |= (F.col("resource_type") == resource) & since
             pages = self.lake.raw_pages.read().where(is_new)
-        loaded = load_pages(self.lake, pages, resources, Mode.REPLACE_DAYS, self._batch)
+        loaded = load_pages(self.lake, pages, resources, Mode.REPLACE_PAGES, self._batch)
         return {
             resource: Outcome(load.row_count, min(load.days, default=None))
             for resource, load in loaded.items()
         }
 
-    def _prepare_merge(self, resource: str) -> PreparedMerge:
+    def _merge(self, resource: str) -> Stage:
         since = self._since(Stage("bronze", resource), "ingestion_date")
         loads = self.lake.bronze(resource).read().where(since)
         table = self.lake.silver(resource)
         history = None if table.snapshot().holds(self._batch) else self.histories.get(resource)
-        return prepare_merge(table, loads, self.day, history)
+        stats = prepare_merge(table, loads, self.day, history).publish(self._batch)
+        self.merges[resource] = stats
+        return self._finish("silver", {resource: Outcome(stats.source_records)})[0]
 
     def _since(self, earlier: Stage, day_column: str) -> Column:
         """Later days are read too, so that a late day cannot bring old values back."""

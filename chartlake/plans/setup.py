@@ -21,9 +21,8 @@ def ensure_tables(lake: Lakehouse) -> None:
     declared = _declared_tables(lake, _BRONZE, RUN_LOG)
 
     def ensure(table: Table) -> None:
-        snapshot = table.snapshot()
-        if snapshot.columns:
-            table.register(snapshot)
+        if table.exists():
+            table.ensure_name()
         else:
             table.create(declared[table])
 
@@ -53,10 +52,16 @@ def reset_tables(
     for_each(lake.spark, reset, declared)
 
 
+def table_names(lake: Lakehouse) -> list[str]:
+    """The lakehouse's own tables among those that the catalog lists in its schema."""
+    own = {table.sql_name for table in _declared_tables(lake, _BRONZE, RUN_LOG)}
+    listed = catalog.table_names(lake.spark, lake.config.schema)
+    return [name for name in listed if lake.sql_name(name).lower() in map(str.lower, own)]
+
+
 def describe_tables(lake: Lakehouse) -> DataFrame:
-    """Each table that the catalog lists in the schema, with its columns and its row count."""
-    names = catalog.table_names(lake.spark, lake.config.schema)
-    tables = {name: lake.spark.table(lake.sql_name(name)) for name in names}
+    """Each of the lakehouse's tables in the catalog, with its columns and its row count."""
+    tables = {name: lake.spark.table(lake.sql_name(name)) for name in table_names(lake)}
     columns = [(name, *column) for name, rows in tables.items() for column in rows.dtypes]
     counts = (
         union_labelled(tables, lambda rows: rows.select(), "table_name")
@@ -82,7 +87,7 @@ def _all_tables(lake: Lakehouse) -> list[Table]:
 
 def _make_folders(lake: Lakehouse) -> None:
     for layer in LAYERS:
-        (lake.root / layer).make_folder()
+        lake.folder(layer).make_folder()
 
 
 def _declared_tables(
@@ -103,4 +108,5 @@ def _side_tables(lake: Lakehouse) -> list[Table]:
         lake.stage_log,
         *(lake.bronze(resource).quarantine for resource in resources),
         *(lake.silver(resource).rejects for resource in resources),
+        *(lake.silver(resource).feed for resource in resources),
     ]

@@ -5,6 +5,7 @@ A page is a JSON bundle, ``{"entry": [{"resource": {...}}, ...]}``, that lies at
 *landed* rows, as in ``schemas.LANDED_PAGES``, from a batch or from a stream.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ _STRICT_JSON = {
 
 _BARE_ENTRY = "fullUrl: string"
 
+# A field name that no page can know, and so none can forge.
+_END_MARKER = f"end_{uuid.uuid4().hex}"
+
 _LINEAGE = ("file_path", "resource_type", "ingestion_date", "api_url", "extraction_timestamp")
 
 
@@ -34,7 +38,7 @@ def with_entries(rows: DataFrame, text: str | Column, entry_fields: str = _BARE_
 
     # A nested field of an unexpected shape is reported like bad syntax; a bare parse tells which.
     is_sound = F.isnull("_parsed.broken") | _parse(text, _BARE_ENTRY)["broken"].isNull()
-    is_whole = F.get("_parsed.pages", 1)["_after_page"].eqNullSafe(True) & is_sound
+    is_whole = F.get("_parsed.pages", 1)[_END_MARKER].eqNullSafe(True) & is_sound
     page = F.when(is_whole, F.get("_parsed.pages", 0))
     is_readable, entries = page.isNotNull(), page["entry"]
     return parsed.select(
@@ -148,8 +152,8 @@ def _parse(text: str | Column, entry_fields: str) -> Column:
     Spark's parser ignores whatever follows the first value. The marker in second place is
     reached only if the page ends where its text does.
     """
-    enveloped = F.concat(F.lit('{"pages":['), text, F.lit(',{"_after_page":true}]}'))
-    page_type = f"struct<entry: array<struct<{entry_fields}>>, _after_page: boolean>"
+    enveloped = F.concat(F.lit('{"pages":['), text, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
+    page_type = f"struct<entry: array<struct<{entry_fields}>>, {_END_MARKER}: boolean>"
     return F.from_json(enveloped, f"pages array<{page_type}>, broken string", _STRICT_JSON)
 
 

@@ -74,6 +74,17 @@ RUN_LOG: Columns = {
     "record_count": "int",
 }
 
+# What a listing shows of the bronze rows of all types.
+LISTED_ENTRY: Columns = {
+    "file_path": "string",
+    "entry_index": "int",
+    "resource_type": "string",
+    "id": "string",
+    "subject_reference": "string",
+    "ingestion_date": "string",
+    "extraction_timestamp": "timestamp",
+}
+
 
 def load_columns(resource: str) -> Columns:
     """One fetched resource: its flat columns, its JSON and where and when it was fetched."""

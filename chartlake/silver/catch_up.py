@@ -3,45 +3,56 @@
 A day is recorded in the same step that makes its rows visible. So no reader sees half a day,
 and a restart needs nothing but the table to know where to go on.
 
-Merging day after day would rewrite all current rows each time. Instead one job writes, for every
-day, the *lasting* rows that it adds for good and the *passing* rows that are current after it but
-closed by a later day. Publishing a day adds both and takes the day before's passing rows away.
+One job prepares several days, so a stored folder with changed keys is rewritten once for them all.
+A row is written once as it ends up. If it is current after one of these days and closed by a later
+one, it is also written once as a *passing* row, which the first day adds and the later takes away.
 """
 
 from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import partial
+from itertools import chain, combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.config import SilverSpec
-from chartlake.lakehouse import SilverTable
+from chartlake.lakehouse import SECTION, SilverTable
 from chartlake.operators import scd2
+from chartlake.operators.frames import conform
 from chartlake.operators.membership import look_up
 from chartlake.session import side_by_side
 from chartlake.silver.merge import (
     MergeStats,
     PreparedMerge,
+    backdated_keys,
     change_figures,
-    keyless_rows,
     merge_source,
+    refuse_backdating,
+    set_aside,
 )
 from chartlake.sources.scratch import materialized
 from chartlake.sources.splits import Route, stage_split
 from chartlake.sources.tables import Batch, Staged
 from chartlake.versions import load_days
 
-# This bounds how often a passing row is written, and how much work a stop can cost.
-DAYS_PER_JOB = 14
+# This bounds the folders of passing rows, and how much work a stop can cost.
+DAYS_PER_JOB = 7
 
 _DAY = "load day "
-_REJECTS = "catch-up"
+_FEED_COLUMNS = {"merge_date": "date", "change_type": "string"}
 
 
-def catch_up(table: SilverTable, loads: DataFrame) -> dict[date, MergeStats]:
-    """Merge, in ascending order, each load day that the table has not recorded yet."""
-    return {day: publish_day(day, prepared) for day, prepared in prepared_days(table, loads)}
+def catch_up(
+    table: SilverTable, loads: DataFrame, with_feed: bool = False
+) -> dict[date, MergeStats]:
+    """Merge, in ascending order, each load day that the table has not recorded yet.
+
+    ``with_feed`` appends the rows that each merge closes or inserts to the table's feed, with the
+    ``merge_date`` and a ``change_type`` of "closed", "new" or "changed".
+    """
+    days = prepared_days(table, loads, with_feed)
+    return {day: publish_day(day, prepared) for day, prepared in days}
 
 
 def merged_days(table: SilverTable) -> list[date]:
@@ -53,7 +64,9 @@ def publish_day(day: date, prepared: PreparedMerge) -> MergeStats:
     return prepared.publish(Batch(f"{_DAY}{day}"))
 
 
-def prepared_days(table: SilverTable, loads: DataFrame) -> Iterator[tuple[date, PreparedMerge]]:
+def prepared_days(
+    table: SilverTable, loads: DataFrame, with_feed: bool = False
+) -> Iterator[tuple[date, PreparedMerge]]:
     """Prepare the open days in turn. Each must be published before the next is asked for."""
     done = merged_days(table)
     days = [day for day in load_days(loads) if day not in done]
@@ -61,77 +74,111 @@ def prepared_days(table: SilverTable, loads: DataFrame) -> Iterator[tuple[date,
         raise ValueError(f"{days[0]} came after {done[-1]} was merged; restate it instead")
     if not table.exists():
         table.create(dict(loads.dtypes) | table.spec.columns.types)
+    if with_feed and not table.feed.exists():
+        table.feed.create(_FEED_COLUMNS | table.snapshot().columns)
     for start in range(0, len(days), DAYS_PER_JOB):
-        yield from _prepare_together(table, loads, days[start : start + DAYS_PER_JOB])
+        yield from _prepare_together(table, loads, days[start : start + DAYS_PER_JOB], with_feed)
 
 
 def _prepare_together(
-    table: SilverTable, loads: DataFrame, days: Sequence[date]
+    table: SilverTable, loads: DataFrame, days: Sequence[date], with_feed: bool
 ) -> Iterator[tuple[date, PreparedMerge]]:
     spec, base = table.spec, table.snapshot()
-    replaced = table.current_folders(base)
-    current = table.scan(base.columns, replaced)
+    folders = table.current_folders(base)
+    current = table.scan(base.columns, folders).where(spec.columns.is_current)
     backlog = loads.where(F.col("ingestion_date").between(str(days[0]), str(days[-1])))
     daily = merge_source(backlog, spec, "ingestion_date")
 
     with materialized(scd2.classify_days(daily, current, spec, "ingestion_date")) as changes:
-        stats, size = _daily_stats(changes, backlog, spec)
-        staged, _ = side_by_side(
+        stats, size = _daily_stats(table, changes, backlog)
+        changed = changes.where("change_type = 'changed'").groupBy(*spec.keys)
+        closings = changed.agg(F.min("ingestion_date").alias("_closed_on"))
+        folders = table.folders_with_keys(base.columns, folders, closings[spec.keys], size)
+        stored = look_up(table.scan(base.columns, folders), closings, spec.keys, size)
+        versions = _lifetimes(stored, changes, spec)
+        shares, feeds, _ = side_by_side(
             table.spark,
-            partial(_stage_days, table, _lifetimes(current, changes, spec, size), days),
-            partial(_set_aside_once, table, backlog, days[-1]),
+            partial(_stage_shares, table, versions, list(base.columns), days),
+            partial(_stage_feeds, table, versions, days if with_feed else []),
+            partial(set_aside, table, backlog),
         )
     for number, day in enumerate(days, start=1):
-        lasting, passing = staged[f"{number}-lasting"], staged[f"{number}-passing"]
-        yield day, PreparedMerge(table, base, [lasting, passing], replaced, stats[day])
-        base, replaced = table.snapshot(), passing.folders
+        added = [share for (first, _), share in shares.items() if first == number]
+        ended = [share.folders for (_, last), share in shares.items() if last == number]
+        replaced = list(chain(folders, *ended))
+        yield day, PreparedMerge(table, base, added, replaced, stats[day], feed=feeds.get(str(day)))
+        base = table.snapshot()
 
 
 def _daily_stats(
-    changes: DataFrame, backlog: DataFrame, spec: SilverSpec
+    table: SilverTable, changes: DataFrame, backlog: DataFrame
 ) -> tuple[dict[date, MergeStats], int]:
     """Each day's figures, and the size of all changed keys."""
-    keyless = backlog.where(f"NOT ({spec.has_key})").select("ingestion_date")
+    day = F.col("ingestion_date")
+    keyless = backlog.where(f"NOT ({table.spec.has_key})").select(day)
+    rejected = F.count_if(F.isnull("change_type")).alias("rejected_records")
     per_day = (
         changes.unionByName(keyless, allowMissingColumns=True)
-        .groupBy(F.col("ingestion_date").cast("date").alias("day"))
-        .agg(F.count_if(F.isnull("change_type")).alias("rejected_records"), *change_figures(spec))
+        .groupBy(day.cast("date").alias("day"))
+        .agg(rejected, backdated_keys(day), *change_figures(table.spec))
         .collect()
     )
+    refuse_backdating(table, sum(row.backdated for row in per_day))
     stats = {row.day: MergeStats.from_figures(row.asDict()) for row in per_day}
     return stats, sum(row.size for row in per_day)
 
 
-def _lifetimes(current: DataFrame, changes: DataFrame, spec: SilverSpec, size: int) -> DataFrame:
+def _lifetimes(stored: DataFrame, changes: DataFrame, spec: SilverSpec) -> DataFrame:
     """Stored and new versions with the load days that open and close them, where any do."""
     day = F.col("ingestion_date")
-    first_change = changes.where("change_type = 'changed'").groupBy(*spec.keys)
-    stored = look_up(current, first_change.agg(F.min(day).alias("_closed_on")), spec.keys, size)
+    closed_on = F.when(F.col(spec.columns.is_current), F.col("_closed_on"))
     next_change = F.lead(day).over(Window.partitionBy(*spec.keys).orderBy(day))
-    opened = scd2.open_versions(changes.where("change_type != 'unchanged'"), spec, day).select(
-        *current.columns, day.alias("_opened_on"), next_change.alias("_closed_on")
-    )
-    return opened.unionByName(stored, allowMissingColumns=True)
+    opened = scd2.open_versions(changes.where("change_type != 'unchanged'"), spec, day)
+    opened = opened.withColumns({"_opened_on": day, "_closed_on": next_change})
+    columns = dict(stored.dtypes, _opened_on="string", change_type="string")
+    stored = stored.withColumn("_closed_on", closed_on)
+    return conform(opened, columns).union(conform(stored, columns))
 
 
-def _stage_days(table: SilverTable, versions: DataFrame, days: Sequence[date]) -> dict[str, Staged]:
-    """Write each version once as it ends up, and once more for each day that it only passes."""
+def _stage_shares(
+    table: SilverTable, versions: DataFrame, columns: Sequence[str], days: Sequence[date]
+) -> dict[tuple[int, int], Staged]:
+    """The rows by the number of the day that adds them and of the one that removes them, or 0."""
     all_days = F.lit([str(day) for day in days])
     first = F.coalesce(F.array_position(all_days, F.col("_opened_on")), F.lit(1))
     last = F.coalesce(F.array_position(all_days, F.col("_closed_on")), first)
-    is_lasting = F.col("_day") == last
-    names, valid_to = table.spec.columns, F.when(is_lasting, F.col("_closed_on").cast("date"))
-    rows = versions.withColumn("_day", F.explode(F.sequence(first, last))).withColumns(
-        {names.is_current: valid_to.isNull(), names.valid_to: valid_to}
-    )
-    share = F.concat_ws("-", "_day", F.when(is_lasting, "lasting").otherwise("passing"))
-    shares = (f"{day + 1}-{kind}" for day in range(len(days)) for kind in ("lasting", "passing"))
-    route = Route(table, versions.drop("_opened_on", "_closed_on").columns)
-    return stage_split(rows, share, dict.fromkeys(shares, route))
-
-
-def _set_aside_once(table: SilverTable, backlog: DataFrame, last_day: date) -> None:
-    """Set the backlog's keyless rows aside, except those that an earlier attempt has."""
-    through = date.fromordinal(table.rejects.snapshot().batches.get(_REJECTS, 1))
-    unseen = backlog.where(F.col("ingestion_date") > through.isoformat())
-    table.rejects.append(keyless_rows(table, unseen), Batch(_REJECTS, last_day.toordinal()))
+    states = F.when(first < last, F.lit([False, True])).otherwise(F.lit([True]))
+    is_final = F.col("_is_final")
+    rows = table.arranged(_closed(versions.withColumn("_is_final", F.explode(states)), table.spec))
+    rows = rows.withColumn(SECTION, F.when(is_final, F.col(SECTION)).otherwise("passing"))
+    share = F.when(is_final, F.concat(last, F.lit("-0"))).otherwise(F.concat_ws("-", first, last))
+
+    numbers = range(1, len(days) + 1)
+    spans = [*((number, 0) for number in numbers), *combinations(numbers, 2)]
+    names = [f"{added}-{removed}" for added, removed in spans]
+    staged = stage_split(rows, share, dict.fromkeys(names, Route(table, columns)))
+    return dict(zip(spans, map(staged.get, names), strict=True))
+
+
+def _stage_feeds(
+    table: SilverTable, versions: DataFrame, days: Sequence[date]
+) -> dict[str, Staged]:
+    """Per day, the rows that it inserts or closes, as they are right after it."""
+    if not days:
+        return {}
+    is_final = F.col("_is_final")
+    events = _closed(versions.withColumn("_is_final", F.explode(F.lit([False, True]))), table.spec)
+    day = F.when(is_final, F.col("_closed_on")).otherwise(F.col("_opened_on"))
+    kind = F.when(is_final, "closed").otherwise(F.col("change_type"))
+    rows = events.where(day.isNotNull())
+    rows = rows.withColumns({"merge_date": day.cast("date"), "change_type": kind})
+    route = Route(table.feed, list(table.feed.snapshot().columns))
+    return stage_split(rows, day, dict.fromkeys(map(str, days), route))
+
+
+def _closed(versions: DataFrame, spec: SilverSpec) -> DataFrame:
+    """Close the final state of each version that a day closes."""
+    names, ends = spec.columns, F.col("_is_final") & F.isnotnull("_closed_on")
+    end = F.when(ends, F.col("_closed_on").cast("date")).otherwise(F.col(names.valid_to))
+    is_current = F.col(names.is_current) & ~ends
+    return versions.withColumns({names.is_current: is_current, names.valid_to: end})

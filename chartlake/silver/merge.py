@@ -16,10 +16,11 @@ from chartlake.lakehouse import SilverTable
 from chartlake.operators import scd2
 from chartlake.operators.frames import conform
 from chartlake.operators.latest import latest
-from chartlake.operators.membership import key_bytes, lacking_keys
+from chartlake.operators.membership import flag_keys, key_bytes, lacking_keys
+from chartlake.schemas import Columns
 from chartlake.session import side_by_side
 from chartlake.sources.splits import Route, stage_split
-from chartlake.sources.tables import Batch, Snapshot, Staged
+from chartlake.sources.tables import FOLDER, Batch, Snapshot, Staged
 from chartlake.versions import load_order
 
 log = logging.getLogger(__name__)
@@ -54,13 +55,20 @@ class PreparedMerge:
     replacing: Sequence[str]
     stats: MergeStats
     rejects: Staged | None = None
+    feed: Staged | None = None
+
+    @property
+    def rows_written(self) -> int:
+        return sum(part.row_count for part in self.staged)
 
     def publish(self, batch: Batch | None = None) -> MergeStats:
         """Make the merge visible. A ``batch`` that was published before changes nothing."""
-        if self.rejects:
-            self.table.rejects.publish(self.table.rejects.snapshot(), [self.rejects], batch=batch)
+        for side_table, rows in ((self.table.rejects, self.rejects), (self.table.feed, self.feed)):
+            if rows:
+                side_table.publish(side_table.snapshot(), [rows], batch=batch)
         self.table.publish(self.base, self.staged, self.replacing, batch)
-        log.info("merged into %s: %s", self.table.location.path, self.stats)
+        path = self.table.location.path
+        log.info("merged into %s, writing %d rows: %s", path, self.rows_written, self.stats)
         return self.stats
 
 
@@ -71,7 +79,8 @@ def merge(
 
     A new key is inserted. A changed key has all its current rows closed and gets one new one.
     Everything else stays as stored, including keys that the loads lack and edits to untracked
-    columns. Rows without a key are set aside.
+    columns. Rows without a key are set aside. A merge that would close a version before the day on
+    which it began is refused with a ``ValueError``.
 
     An empty table can take over a ``history`` that was kept elsewhere. It is copied and merged
     in the same pass.
@@ -92,10 +101,10 @@ def prepare_merge(
         prepare = partial(_prepare_upsert, table, base, source)
     else:
         raise ValueError(f"{table.location.path} is unversioned and cannot take over a history")
-    prepared, rejects = side_by_side(
-        table.spark, prepare, partial(table.rejects.stage, keyless_rows(table, loads))
+    prepared, (rejects, keyless) = side_by_side(
+        table.spark, prepare, partial(stage_rejects, table, loads)
     )
-    stats = replace(prepared.stats, rejected_records=rejects.row_count)
+    stats = replace(prepared.stats, rejected_records=keyless)
     return replace(prepared, stats=stats, rejects=rejects)
 
 
@@ -110,6 +119,37 @@ def keyless_rows(table: SilverTable, loads: DataFrame) -> DataFrame:
     return conform(keyless, table.rejects.snapshot().columns or dict(loads.dtypes))
 
 
+def stage_rejects(table: SilverTable, loads: DataFrame) -> tuple[Staged, int]:
+    """Stage the keyless rows that are not set aside yet, and count all keyless rows."""
+    earlier, found = table.rejects.snapshot(), table.rejects.stage(keyless_rows(table, loads))
+    if not found.row_count or not earlier.folders:
+        return found, found.row_count
+    keyless = table.rejects.scan(found.columns, found.folders)
+    days = keyless.agg(F.min("ingestion_date"), F.max("ingestion_date")).first()
+    known = table.rejects.scan(earlier.columns, earlier.folders)
+    unseen = keyless.exceptAll(known.where(F.col("ingestion_date").between(*days)))
+    return table.rejects.stage(unseen), found.row_count
+
+
+def set_aside(table: SilverTable, loads: DataFrame, batch: Batch | None = None) -> None:
+    """Add the keyless rows to the table's rejects. Doing so again adds nothing."""
+    table.rejects.publish(table.rejects.snapshot(), [stage_rejects(table, loads)[0]], batch=batch)
+
+
+def refuse_backdating(table: SilverTable, backdated: int) -> None:
+    problem = f"{backdated} keys of {table.location.path} have a later version already"
+    if backdated and not table.spec.allow_backdating:
+        raise ValueError(problem)
+    if backdated:
+        log.warning(problem)
+
+
+def backdated_keys(day: date | Column) -> Column:
+    """Aggregate of classified rows: the keys whose version would be closed before it began."""
+    is_later = F.col("current_since") > F.lit(day).cast("date")
+    return F.count_if((F.col("change_type") == "changed") & is_later).alias("backdated")
+
+
 def change_figures(spec: SilverSpec) -> list[Column]:
     """Aggregates of classified rows: the ``MergeStats``, and the ``size`` of the changed keys."""
     change_type = F.col("change_type")
@@ -126,10 +166,9 @@ def change_figures(spec: SilverSpec) -> list[Column]:
 def _prepare_versions(
     table: SilverTable, base: Snapshot, source: DataFrame, day: date, history: DataFrame | None
 ) -> PreparedMerge:
-    """Write the new versions, then rewrite the current rows with the replaced ones closed.
+    """Write the new versions, then rewrite the folders that hold the replaced ones.
 
-    The comparison reads only the table's keys and hashes, and the rewrite does not shuffle the
-    table. It is skipped if no key changed, and closed versions are never touched.
+    The comparison reads only the table's keys and hashes. Closed versions are never read.
     """
     spec, folders = table.spec, table.current_folders(base)
     columns = base.columns or dict(source.dtypes) | spec.columns.types
@@ -139,25 +178,29 @@ def _prepare_versions(
         stored = conform(scd2.hashed(history, spec), columns)
 
     classified = scd2.classify(source, stored.where(spec.columns.is_current), spec)
-    new, changed, stats, size = _stage_changes(
-        table, scd2.open_versions(classified, spec, day), stored
-    )
-    if history is None and not changed.row_count:
-        return PreparedMerge(table, base, [new], [], stats)
-    keys = table.scan(columns, changed.folders).select(*spec.keys)
-    rewritten = table.stage(scd2.close_versions(stored, keys, spec, day, size))
+    opened = scd2.open_versions(classified, spec, day)
+    new, changed, figures = _stage_changes(table, opened, columns, backdated_keys(day))
+    refuse_backdating(table, figures["backdated"])
+    keys, stats = table.scan(columns, changed.folders)[spec.keys], MergeStats.from_figures(figures)
+    if history is None:
+        candidates = folders if changed.row_count else []
+        folders = table.folders_with_keys(columns, candidates, keys, figures["size"])
+        if not folders:
+            return PreparedMerge(table, base, [new], [], stats)
+        stored = table.scan(columns, folders)
+    rewritten = table.stage(scd2.close_versions(stored, keys, spec, day, figures["size"]))
     return PreparedMerge(table, base, [rewritten, new, changed], folders, stats)
 
 
 def _prepare_upsert(table: SilverTable, base: Snapshot, source: DataFrame) -> PreparedMerge:
-    """Write the source's rows, then the stored rows that they do not replace.
+    """Write the source's rows, then rewrite the folders that hold the replaced ones.
 
-    ``merge_action`` records what the latest upsert did to each row. Nothing is compared, so
-    every replaced row counts as changed.
+    ``merge_action`` records what the latest upsert did to each row, so the rows of the upsert
+    before it are rewritten too. Nothing is compared, and every replaced row counts as changed.
     """
-    keys = list(table.spec.keys)
+    names = list(table.spec.keys)
     columns = (base.columns or dict(source.dtypes)) | {"merge_action": "string"}
-    stored = table.scan(columns, base.folders)
+    known = table.scan(columns, base.folders).select(*names, F.lit(True).alias("_known"))
 
     is_known = F.isnotnull("_known")
     outcome = {
@@ -165,23 +208,29 @@ def _prepare_upsert(table: SilverTable, base: Snapshot, source: DataFrame) -> Pr
         "merge_action": F.when(is_known, "replaced").otherwise("inserted"),
         "current_rows": F.lit(0),
     }
-    paired = source.join(stored.select(*keys, F.lit(True).alias("_known")), keys, "left")
-    new, changed, stats, size = _stage_changes(table, paired.withColumns(outcome), stored)
-    others = lacking_keys(stored, table.scan(columns, changed.folders).select(*keys), size)
+    paired = source.join(known, names, "left").withColumns(outcome)
+    new, changed, figures = _stage_changes(table, paired, columns)
+    keys, size = table.scan(columns, changed.folders)[names], figures["size"]
+
+    def outdated(rows: DataFrame) -> DataFrame:
+        marked = flag_keys(rows.select(FOLDER, *names, "merge_action"), keys, "_replaced", size)
+        return marked.where("_replaced OR merge_action IS DISTINCT FROM 'kept'")
+
+    folders = table.folders_with(columns, base.folders, outdated)
+    others = lacking_keys(table.scan(columns, folders), keys, size)
     kept = table.stage(others.withColumn("merge_action", F.lit("kept")))
-    return PreparedMerge(table, base, [kept, new, changed], base.folders, stats)
+    stats = MergeStats.from_figures(figures)
+    return PreparedMerge(table, base, [kept, new, changed], folders, stats)
 
 
 def _stage_changes(
-    table: SilverTable, classified: DataFrame, stored: DataFrame
-) -> tuple[Staged, Staged, MergeStats, int]:
+    table: SilverTable, classified: DataFrame, columns: Columns, *more_figures: Column
+) -> tuple[Staged, Staged, Mapping[str, int]]:
     """Stage the new and the changed rows apart, counting all outcomes in the same job."""
     outcome = Observation()
-    counted = classified.observe(outcome, *change_figures(table.spec))
-    fresh = conform(
-        counted.where("change_type != 'unchanged'"), dict(stored.dtypes, change_type="string")
-    )
-    routes = dict.fromkeys(("new", "changed"), Route(table, stored.columns))
+    counted = classified.observe(outcome, *change_figures(table.spec), *more_figures)
+    fresh = conform(counted, dict(columns, change_type="string"))
+    fresh = fresh.where("change_type != 'unchanged'")
+    routes = dict.fromkeys(("new", "changed"), Route(table, list(columns)))
     staged = stage_split(fresh, F.col("change_type"), routes)
-    figures = outcome.get
-    return staged["new"], staged["changed"], MergeStats.from_figures(figures), figures["size"]
+    return staged["new"], staged["changed"], outcome.get

@@ -11,19 +11,24 @@ from pyspark.sql import functions as F
 from chartlake.config import load_config
 from chartlake.lakehouse import Lakehouse, SilverTable
 from chartlake.operators import scd2
-from chartlake.operators.frames import union_all, union_labelled
+from chartlake.operators.frames import literal_table, union_all, union_labelled
 from chartlake.operators.latest import latest
 from chartlake.schemas import FLAT_COLUMNS, RESOURCE_TYPES
 from chartlake.session import for_each
 from chartlake.silver.catch_up import catch_up, prepared_days, publish_day
+from chartlake.silver.details import build_detail_tables, field_values
+from chartlake.silver.freshest import merge_freshest
 from chartlake.silver.merge import MergeStats, PreparedMerge, merge, prepare_merge
 from chartlake.silver.preview import overlooked_changes, pending_changes
 from chartlake.silver.repair import repair
 from chartlake.silver.replay import backfill, restate
+from chartlake.silver.retention import Purged, purge_expired
+from chartlake.silver.takeover import Drift, take_over
 from chartlake.sources.extracts import Extracts
 from chartlake.versions import COUNTS_AS_CURRENT, VERSION_ORDER, load_days
 
 MERGE_DAY = date(2025, 6, 15)
+RETENTION_CUTOFF = date(2025, 1, 1)
 
 # One column list that serves all four bronze tables; each hashes those it has.
 SHARED_HASH_COLUMNS = (
@@ -113,13 +118,13 @@ def silver_catch_up_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The first attempt ends with the middle day's files written but not published, which is what
     a crash leaves. The second starts from nothing but the stored table.
     """
-    lake, data = Lakehouse.sandbox(spark), Extracts(spark, data_dir)
+    lake, data = _backlog_sandbox(spark, "condition"), Extracts(spark, data_dir)
     table, loads = lake.silver("Condition"), data.loads("Condition")
     table.overwrite(scd2.hashed(data.history("Condition"), table.spec))
     days = load_days(loads)
     with closing(prepared_days(table, loads)) as first_attempt:
         for day, prepared in first_attempt:
-            if day == days[len(days) // 2]:
+            if day == days[(len(days) - 1) // 2]:
                 break
             publish_day(day, prepared)
 
@@ -205,11 +210,71 @@ def silver_upsert_unversioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per observation, overwritten in place, in a table configured unversioned."""
     table, data = Lakehouse.sandbox(spark).silver("observation_latest"), Extracts(spark, data_dir)
     loads, current = data.loads("Observation"), data.history("Observation").where(COUNTS_AS_CURRENT)
-    table.overwrite(latest(current, ["id"], VERSION_ORDER).select(*loads.columns))
+    kept = F.lit("kept").alias("merge_action")
+    table.overwrite(latest(current, ["id"], VERSION_ORDER).select(*loads.columns, kept))
     merge(table, loads, MERGE_DAY)
     return table.read().select("id", *FLAT_COLUMNS["Observation"], "ingestion_date", "merge_action")
 
 
+def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the observation loads day by day, and return the feed of closed and inserted rows."""
+    lake, data = _backlog_sandbox(spark, "observation"), Extracts(spark, data_dir)
+    table = lake.silver("Observation")
+    table.overwrite(scd2.hashed(data.history("Observation"), table.spec))
+    catch_up(table, data.loads("Observation"), with_feed=True)
+    values = ("id", *FLAT_COLUMNS["Observation"], "extraction_timestamp", "record_hash")
+    return table.feed.read().select("merge_date", "change_type", *values, *_VALIDITY)
+
+
+def silver_freshest_merge(spark: SparkSession, data_dir: str, day: date = MERGE_DAY) -> DataFrame:
+    """Merge all four loads by the server's update time, and tell what became of each id."""
+    lake, data = Lakehouse.sandbox(spark), Extracts(spark, data_dir)
+    lineage = ("last_updated", "ingestion_date", "extraction_timestamp")
+
+    def merge_and_count(name: str) -> DataFrame:
+        table = lake.silver(name)
+        judged = merge_freshest(table, data.loads(name), day, data.history(name))
+        counts = (F.count("*").alias("total_rows"), F.count_if("is_current").alias("current_rows"))
+        outcomes = judged.select("id", *lineage, "outcome", "stale_copy_skipped")
+        return outcomes.join(table.read().groupBy("id").agg(*counts), "id")
+
+    return union_labelled(for_each(spark, merge_and_count, RESOURCE_TYPES))
+
+
+def silver_detail_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write tables of all names, addresses, identifiers and codings, and list their values."""
+    tables = build_detail_tables(Lakehouse.sandbox(spark), Extracts(spark, data_dir).histories())
+    return union_all(field_values(table.read()) for table in tables.values())
+
+
+def legacy_history_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the legacy histories flattened anew, and count per column the rows that had drifted."""
+    lake, data = Lakehouse.sandbox(spark), Extracts(spark, data_dir)
+    found = for_each(
+        spark, lambda name: take_over(lake.silver(name), data.legacy(name), name), RESOURCE_TYPES
+    )
+    rows = [(name, column, *drift) for name in found for column, drift in found[name].items()]
+    columns = {"resource_type": "string", "column_name": "string"}
+    return literal_table(spark, columns | dict.fromkeys(Drift._fields, "bigint"), rows)
+
+
+def patient_retention_purge(
+    spark: SparkSession, data_dir: str, cutoff: date = RETENTION_CUTOFF
+) -> DataFrame:
+    """Erase the patients not heard of since the cutoff from copies of the four histories."""
+    lake, data = Lakehouse.sandbox(spark), Extracts(spark, data_dir)
+    tables = {name: lake.silver(name) for name in RESOURCE_TYPES}
+    for_each(spark, lambda name: tables[name].overwrite(data.history(name)), tables)
+    purged = purge_expired(tables, data.all_loads(), cutoff)
+    columns = {"resource_type": "string"} | dict.fromkeys(Purged._fields, "bigint")
+    return literal_table(spark, columns, [(name, *counts) for name, counts in purged.items()])
+
+
+def _backlog_sandbox(spark: SparkSession, table: str) -> Lakehouse:
+    """Extracts may overlap in time, and on a copy every load day is merged all the same."""
+    return Lakehouse.sandbox(spark, silver={table: {"allow_backdating": True}})
+
+
 def _merge_into_history(lake: Lakehouse, data_dir: str, resource: str, day: date) -> DataFrame:
     table, data = lake.silver(resource), Extracts(lake.spark, data_dir)
     merge(table, data.loads(resource), day, data.history(resource))

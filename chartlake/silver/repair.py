@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartlake.lakehouse import SilverTable
 from chartlake.operators import scd2
 from chartlake.session import side_by_side
-from chartlake.silver.merge import keyless_rows
+from chartlake.silver.merge import set_aside
 from chartlake.versions import hot_ids, numbered_versions
 
 
@@ -40,7 +40,7 @@ def repair(table: SilverTable, history: DataFrame | None = None) -> int:
     mended, _ = side_by_side(
         table.spark,
         partial(table.stage, scd2.hashed(mended_chains(history), table.spec)),
-        partial(table.rejects.append, keyless_rows(table, history)),
+        partial(set_aside, table, history),
     )
     table.publish(base, [mended], replacing=base.folders)
     return mended.row_count

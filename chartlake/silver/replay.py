@@ -1,19 +1,18 @@
 """Deriving versions straight from the load days, for a rebuild or for days that come late."""
 
-from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.config import SilverSpec
 from chartlake.lakehouse import SilverTable
 from chartlake.operators import scd2
 from chartlake.operators.frames import conform
-from chartlake.operators.membership import flag_keys, having_keys, key_bytes
+from chartlake.operators.membership import key_bytes, look_up
 from chartlake.session import side_by_side
-from chartlake.silver.merge import keyless_rows, merge_source
-from chartlake.sources.tables import Batch, Snapshot, Staged
+from chartlake.silver.merge import keyless_rows, merge_source, set_aside
+from chartlake.sources.tables import FOLDER, Batch, Snapshot, Staged
 
 
 def replay(loads: DataFrame, spec: SilverSpec) -> DataFrame:
@@ -46,7 +45,7 @@ def restate(
     (staged, replaced), _ = side_by_side(
         table.spark,
         partial(_stage_restatement, table, base, loads, arrived),
-        partial(table.rejects.append, keyless_rows(table, arrived), batch),
+        partial(set_aside, table, arrived, batch),
     )
     table.publish(base, [staged], replaced, batch)
 
@@ -54,32 +53,49 @@ def restate(
 def _stage_restatement(
     table: SilverTable, base: Snapshot, loads: DataFrame, arrived: DataFrame
 ) -> tuple[Staged, list[str]]:
-    """Replay the arrived keys from the first arrived day on. Also returns the replaced folders.
+    """Replay each arrived key from its first arrived day on. Also returns the replaced folders.
 
-    A version that ended before that day cannot change, so folders that hold nothing else are not
-    rewritten. One that reaches into it stands in for all earlier loads, which are not read.
+    A version that ended before that day cannot change, and only folders with one that can are
+    rewritten. A version that reaches into that day stands in for all earlier loads.
     """
     spec, names = table.spec, table.spec.columns
     columns = base.columns or dict(loads.dtypes) | names.types
-    load_day = F.col("ingestion_date")
-    touched = arrived.where(spec.has_key).groupBy(*spec.keys).agg(F.min(load_day).alias("_day"))
-    since, size = touched.agg(F.min("_day"), key_bytes(spec.keys)).first()
-    if since is None:
+    load_day, since, start = F.col("ingestion_date"), F.col("_since"), F.col(names.valid_from)
+    touched = arrived.where(spec.has_key).groupBy(*spec.keys).agg(F.min(load_day).alias("_since"))
+    earliest, size = touched.agg(F.min(since), key_bytes([*spec.keys, "_since"])).first()
+    if earliest is None:
         return Staged(columns, [], 0), []
 
-    keys, first_day = touched.drop("_day"), date.fromisoformat(since)
-    can_change = F.isnull(names.valid_to) | (F.col(names.valid_to) >= first_day)
-    reopened = table.folders_with(columns, table.closed_folders(base), can_change)
-    folders = table.current_folders(base) + reopened
-    stored = flag_keys(table.scan(columns, folders), keys, "_touched", size)
-    is_restated = F.col("_touched") & can_change
+    def with_since(rows: DataFrame) -> DataFrame:
+        return look_up(rows, touched, spec.keys, size)
 
-    start = F.col(names.valid_from)
-    earlier = stored.where(is_restated & (load_day < since)).withColumn(
-        "_day", F.when(start < first_day, start.cast("string")).otherwise(load_day)
-    )
-    later = having_keys(loads.where(load_day >= since), keys, size).withColumn("_day", load_day)
-    shape = dict(later.dtypes)
-    daily = merge_source(conform(earlier, shape).union(conform(later, shape)), spec, "_day")
-    versions = conform(scd2.versions_from_days(daily, spec, "_day"), columns)
+    def restated(rows: DataFrame) -> DataFrame:
+        return with_since(rows.select(FOLDER, *spec.keys, names.valid_to)).where(is_restated)
+
+    reaches_in = F.isnull(names.valid_to) | (F.col(names.valid_to) >= since.cast("date"))
+    is_restated = since.isNotNull() & reaches_in
+    folders = table.folders_with(columns, base.folders, restated)
+    stored = with_since(table.scan(columns, folders))
+
+    is_reread = load_day >= since
+    place = F.when(~is_reread & (start < since.cast("date")), start.cast("string"))
+    replaced = stored.where(is_restated).withColumn("_day", place.otherwise(load_day))
+    later = with_since(loads.where(load_day >= earliest)).where(is_reread)
+    later = later.withColumn("_day", load_day).drop("_since")
+    earlier = conform(replaced.where(~is_reread), dict(later.dtypes))
+    daily = merge_source(earlier.union(later), spec, "_day")
+    versions = scd2.versions_from_days(daily, spec, "_day")
+    versions = conform(_with_stored_starts(versions, replaced, spec), columns)
     return table.stage(conform(stored.where(~is_restated), columns).union(versions)), folders
+
+
+def _with_stored_starts(versions: DataFrame, replaced: DataFrame, spec: SilverSpec) -> DataFrame:
+    """A version that was merged after its load day keeps that start, if it still comes in turn."""
+    names, place = spec.columns, [*spec.keys, "_day", spec.columns.record_hash]
+    late = replaced.where(F.col(names.valid_from) > F.col("_day").cast("date"))
+    starts = late.groupBy(*place).agg(F.min(names.valid_from).alias("_merged_on"))
+    in_turn = F.col("_merged_on") <= F.coalesce(names.valid_to, "_merged_on")
+    start = F.when(in_turn, F.col("_merged_on")).otherwise(F.col(names.valid_from))
+    end = F.lead(start).over(Window.partitionBy(*spec.keys).orderBy("_day"))
+    dated = {names.valid_from: start, names.valid_to: end}
+    return versions.join(starts, place, "left").withColumns(dated)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from chartlake.config import SilverSpec
 from chartlake.functions.digests import digest
 from chartlake.lakehouse import SilverTable
-from chartlake.silver.merge import MergeStats, prepare_merge
+from chartlake.operators import scd2
+from chartlake.operators.membership import having_keys
+from chartlake.silver.merge import MergeStats, merge_source, prepare_merge
 
 log = logging.getLogger(__name__)
 
@@ -32,23 +34,36 @@ class RowCounts:
 def merge_checked(
     table: SilverTable, loads: DataFrame, day: date, expected: DataFrame
 ) -> tuple[MergeStats, RowCounts]:
-    """A merge, such as a manual correction, that is published only if ``verify_merge`` passes."""
+    """A merge, such as a manual correction, that is published only if ``verify_merge`` passes.
+
+    Only the ``expected`` keys may change, and they must unless they hold the source's values.
+    """
     prepared = prepare_merge(table, loads, day)
     base = prepared.base
     kept = [folder for folder in base.folders if folder not in prepared.replacing]
     added = [folder for part in prepared.staged for folder in part.folders]
     before, after = table.scan(base.columns, base.folders), table.scan(base.columns, kept + added)
-    counts = verify_merge(before, after, table.spec, expected)
+    source = merge_source(having_keys(loads, expected), table.spec)
+    counts = verify_merge(before, after, table.spec, _due_keys(source, before, table.spec))
     return prepared.publish(), counts
 
 
+def _due_keys(source: DataFrame, stored: DataFrame, spec: SilverSpec) -> DataFrame:
+    """The source's keys that have no current row, or one that differs from the source."""
+    state = F.struct(*(spec.tracked if spec.exact_compare else [spec.columns.record_hash]))
+    wanted = scd2.hashed(source, spec).select(*spec.keys, state.alias("wanted"))
+    held = stored.where(spec.columns.is_current).select(*spec.keys, state.alias("held")).distinct()
+    paired = wanted.join(held, list(spec.keys), "left")
+    return paired.where("wanted IS DISTINCT FROM held").select(*spec.keys).distinct()
+
+
 def verify_merge(
     before: DataFrame, after: DataFrame, spec: SilverSpec, expected: DataFrame
 ) -> RowCounts:
     """Compare two states of a table, given the distinct keys that were ``expected`` to change.
 
-    Raises ``MergeCheckError`` if any other key's rows differ, or if a key that differs does not
-    have all its earlier rows closed and exactly one current row. Rows are compared by the sum of
+    Raises ``MergeCheckError`` if any other key's rows differ, or if an expected key does not
+    have all its earlier rows closed and one new current row. Rows are compared by the sum of
     their digests, so only one narrow row per key and task is shuffled.
     """
     content = digest(*before.columns).cast("decimal(20)")
@@ -68,7 +83,7 @@ def verify_merge(
             F.count_if(is_after & ~is_open).alias("historical_after"),
             (F.sum(F.col("sign") * F.col("digest")) != 0).alias("differs"),
         )
-        .join(expected.withColumn("is_expected", F.lit(True)), list(spec.keys), "left")
+        .join(expected.withColumn("is_expected", F.lit(True)), list(spec.keys), "full")
     )
     is_versioned = F.expr(
         "current_after = 1 AND historical_after = historical_before + current_before"
@@ -76,7 +91,7 @@ def verify_merge(
     *totals, stray, broken = per_key.agg(
         *(F.zeroifnull(F.sum(field.name)) for field in fields(RowCounts)),
         F.count_if(F.col("differs") & F.isnull("is_expected")),
-        F.count_if(F.col("differs") & ~is_versioned),
+        F.count_if(F.col("is_expected") & ~is_versioned.eqNullSafe(True)),
     ).first()
     if stray or broken:
         raise MergeCheckError(f"{stray} keys changed unexpectedly, {broken} are badly versioned")

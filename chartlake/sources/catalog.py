@@ -1,6 +1,6 @@
 """Names in Spark's catalog, through which SQL users reach the stored tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -25,36 +25,56 @@ def table_names(spark: SparkSession, schema: str) -> list[str]:
     return sorted(row.tableName for row in listed if not row.isTemporary)
 
 
-def name_folders(name: str, root: Location, columns: Columns, folders: Sequence[str]) -> None:
-    """Point a name at Parquet folders below ``root``.
-
-    The name is a view, because replacing a view is one step in every catalog, while moving the
-    partitions of a catalog table is not. Filters on partition columns still prune folders.
-    """
-    if folders:
-        values = [f"cast(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items()]
-        source = f"FROM {_files(root, folders)}"
-    else:
-        values = [f"cast(NULL AS {kind}) AS `{column}`" for column, kind in columns.items()]
-        source = "WHERE false"
-    root.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(values)} {source}")
-
-
 def name_external_table(name: str, location: Location, columns: Columns) -> None:
     """Give a name to Parquet data that is kept elsewhere; dropping the name keeps the data."""
     drop(location.spark, name)
-    path = _literal(location.qualified().path)
-    location.spark.sql(f"CREATE TABLE {name} ({ddl(columns)}) USING parquet LOCATION {path}")
-
-
-def _files(root: Location, folders: Sequence[str]) -> str:
-    """Folders as a SQL source. One is named on its own, as Spark warns about a lone pattern."""
-    first, *others = folders
-    options = {"basePath": root.path}
-    if others:
-        options["path"] = f"{root.path}/{{{','.join(others)}}}"
-    settings = ", ".join(f"{name} = {_literal(value)}" for name, value in options.items())
-    return f"parquet.`{(root / first).path.replace('`', '``')}` WITH ({settings})"
+    _create(name, location.qualified(), columns)
+
+
+def point_table(name: str, location: Location, columns: Columns, split: str | None = None) -> None:
+    """Let a name be an external table at a folder, or at a pattern of folders.
+
+    ``split`` names its partition column, if any. An existing table of the same columns moves in one
+    step.
+    """
+    spark = location.spark
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is another table with data of its own")
+        if kind == "EXTERNAL" and dict(spark.table(name).dtypes) == columns:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location.path)}")
+            return
+        drop(spark, name)
+    _create(name, location, columns, split)
+
+
+def point_partitions(
+    spark: SparkSession, name: str, paths: Mapping[str, str], unmoved: Sequence[str]
+) -> None:
+    """Give a table exactly these ``column=value`` partitions. It has the ``unmoved`` paths."""
+    known = {partition for (partition,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    added = [f"{_spec(new)} LOCATION {_literal(paths[new])}" for new in paths.keys() - known]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+    for partition in known:
+        if partition not in paths:
+            spark.sql(f"ALTER TABLE {name} DROP {_spec(partition)}")
+        elif paths[partition] not in unmoved:
+            path = _literal(paths[partition])
+            spark.sql(f"ALTER TABLE {name} {_spec(partition)} SET LOCATION {path}")
+
+
+def _create(name: str, location: Location, columns: Columns, split: str | None = None) -> None:
+    layout = f"PARTITIONED BY ({split})" if split else ""
+    path = _literal(location.path)
+    definition = f"({ddl(columns)}) USING parquet {layout} LOCATION {path}"
+    location.spark.sql(f"CREATE TABLE {name} {definition}")
+
+
+def _spec(partition: str) -> str:
+    column, _, value = partition.partition("=")
+    return f"PARTITION ({column} = {_literal(value)})"
 
 
 def _literal(text: str) -> str:

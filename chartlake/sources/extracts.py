@@ -12,6 +12,7 @@ TABLES: dict[str, Columns] = {
     "run_log": schemas.RUN_LOG,
     **{f"{name.lower()}_loads": schemas.load_columns(name) for name in RESOURCE_TYPES},
     **{f"{name.lower()}_history": schemas.history_columns(name) for name in RESOURCE_TYPES},
+    **{f"{name.lower()}_legacy": schemas.history_columns(name) for name in RESOURCE_TYPES},
 }
 
 
@@ -49,6 +50,10 @@ class Extracts:
         """The versions that earlier merges left."""
         return self.read(f"{resource.lower()}_history")
 
+    def legacy(self, resource: str) -> DataFrame:
+        """The versions of an older installation, whose flat columns may not match their JSON."""
+        return self.read(f"{resource.lower()}_legacy")
+
     def all_loads(self) -> dict[str, DataFrame]:
         return {resource: self.loads(resource) for resource in RESOURCE_TYPES}
 

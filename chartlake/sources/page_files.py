@@ -7,18 +7,25 @@ systems; ``root`` is a path or URI that Arrow can open on every executor. The ta
 nested, so they travel by value and the executors do not need this package.
 """
 
+import math
 import posixpath
 import re
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators.frames import conform
 from chartlake.schemas import LANDED_PAGES
+from chartlake.session import task_count
+from chartlake.sources.scratch import materialize
 
-_FILES_PER_BATCH = 64
+# A task reads about this much, and opening a file counts like reading the second size.
+TASK_BYTES = 128 * 1024 * 1024
+_OPENING_BYTES = 256 * 1024
+
+_BATCH_BYTES = 8 * 1024 * 1024
 
 
 def write_page_files(landed: DataFrame, root: str) -> int:
@@ -50,46 +57,54 @@ def write_page_files(landed: DataFrame, root: str) -> int:
 def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     """The JSON files at ``<site>/raw/<type>/<day>/`` below ``root``, whole, as landed rows.
 
-    The work is spread anew after each level, so neither a large site nor a large day stays in
-    one task.
+    The work is spread anew after each level, over as many tasks as that level's listing calls for,
+    so neither a large site nor a large day stays in one task.
     """
     store, base = _open(root)
-    cores = spark.sparkContext.defaultParallelism
 
     def children(folder, kind):
         listing = store.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-        return [posixpath.join(folder, item.base_name) for item in listing if item.type == kind]
+        found = (item for item in listing if item.type == kind)
+        return {posixpath.join(folder, item.base_name): item.size or 0 for item in found}
 
     def sites(top):
         return children(top, fs.FileType.Directory)
 
     def days(site):
         if store.get_file_info(f"{base}/{site}/raw").type != fs.FileType.Directory:
-            return []
+            return {}
         types = children(f"{site}/raw", fs.FileType.Directory)
-        return [day for folder in types for day in children(folder, fs.FileType.Directory)]
+        return {day: 0 for folder in types for day in children(folder, fs.FileType.Directory)}
 
     def pages(day):
-        return [path for path in children(day, fs.FileType.File) if path.endswith(".json")]
+        files = children(day, fs.FileType.File)
+        return {path: size for path, size in files.items() if path.endswith(".json")}
 
     def descend(folders: DataFrame, expand) -> DataFrame:
         def list_each(batches):
+            schema = pa.schema({"path": pa.string(), "size": pa.int64()})
             for batch in batches:
-                for folder in batch["path"].to_pylist():
-                    yield pa.record_batch({"path": pa.array(expand(folder), pa.string())})
-
-        return folders.mapInArrow(list_each, "path string").repartition(cores, "path")
+                for sizes in map(expand, batch["path"].to_pylist()):
+                    yield pa.record_batch([list(sizes), list(sizes.values())], schema=schema)
 
-    def content_of(path):
-        with store.open_input_stream(f"{base}/{path}", compression=None) as file:
-            return file.read()
+        work = Observation()
+        listing = folders.mapInArrow(list_each, "path string, size bigint")
+        cost = F.zeroifnull(F.sum(F.col("size") + _OPENING_BYTES)).alias("bytes")
+        listing = materialize(listing.observe(work, cost))
+        least = min(task_count(spark), 1 + work.get["bytes"] // _BATCH_BYTES)
+        return listing.repartition(max(least, math.ceil(work.get["bytes"] / TASK_BYTES)), "path")
 
     def read_each(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                paths = batch["path"].slice(start, _FILES_PER_BATCH)
-                contents = pa.array([content_of(path) for path in paths.to_pylist()], pa.binary())
-                yield pa.record_batch({"path": paths, "content": contents})
+        contents, size = {}, 0
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with store.open_input_stream(f"{base}/{path}", compression=None) as file:
+                contents[path] = file.read()
+            size += len(path) + len(contents[path])
+            if size >= _BATCH_BYTES:
+                yield pa.record_batch({"path": list(contents), "content": list(contents.values())})
+                contents, size = {}, 0
+        if contents:
+            yield pa.record_batch({"path": list(contents), "content": list(contents.values())})
 
     paths = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     for level in (sites, days, pages):

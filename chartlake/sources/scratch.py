@@ -6,17 +6,18 @@ Each one gets a new, randomly named folder, and only those folders are ever remo
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlake.session import with_defaults
 from chartlake.sources.location import Location
 
 # Nothing here looks for Spark's _SUCCESS file, so it is not written.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def new_scratch_folder(spark: SparkSession) -> Location:
@@ -34,13 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_and_free(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, and have Spark drop the shuffle files behind the rows at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with with_defaults(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 @contextmanager
@@ -50,8 +46,25 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _write_and_read(rows, folder)
     finally:
-        folder.file_system.delete(folder.hadoop_path, True)
-        folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+        _remove(folder)
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply a step until the rows are done. Each pass is written, and frees the one before."""
+    folder = new_scratch_folder(rows.sparkSession)
+    rows = _write_and_read(rows, folder)
+    while not is_done(rows):
+        outdated, folder = folder, new_scratch_folder(rows.sparkSession)
+        rows = _write_and_read(step(rows), folder)
+        _remove(outdated)
+    return rows
+
+
+def _remove(own_folder: Location) -> None:
+    own_folder.file_system.delete(own_folder.hadoop_path, True)
+    own_folder.file_system.cancelDeleteOnExit(own_folder.hadoop_path)
 
 
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:

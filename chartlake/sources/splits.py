@@ -30,7 +30,8 @@ def stage_split(rows: DataFrame, route: Column, routes: Mapping[str, Route]) ->
     chosen = F.col("_route")
     is_partitioned = chosen.isin([name for name in routes if routes[name].table.partition_by])
     routed = (
-        rows.select(*wanted, route.alias("_route"))
+        first.arranged(rows)
+        .select(*(wanted | dict.fromkeys(first.partition_by)), route.alias("_route"))
         .withColumns({name: F.when(is_partitioned, F.col(name)) for name in first.partition_by})
         .observe(written, *(F.count_if(chosen == name).alias(name) for name in routes))
     )

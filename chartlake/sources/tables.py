@@ -7,7 +7,7 @@ folders that make up the table::
     <table>/write_id=<random>/<partition>=<value>/part-*.parquet
     <table>/_published/0000000007.json
 
-Nothing is changed in place and nothing is deleted. A table has one writer at a time.
+No file is changed in place, and replaced ones stay. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,19 +15,22 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartlake.operators.frames import conform
+from chartlake.operators.membership import having_keys
 from chartlake.schemas import Columns, ddl
 from chartlake.sources import catalog
 from chartlake.sources.location import Location
 from chartlake.sources.scratch import WRITE_OPTIONS
 
+FOLDER = "_folder"
+
 
 class Batch(NamedTuple):
     """Names a delivery, so that a table takes it once. A source's numbers only rise."""
@@ -51,6 +54,11 @@ class Snapshot:
     last_source: str | None = None
     last_folders: list[str] = field(default_factory=list)
 
+    @property
+    def sql_write(self) -> str:
+        """The folder in which SQL inserts start new partitions while this snapshot is the last."""
+        return f"write_id=sql{self.version}"
+
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
@@ -73,7 +81,11 @@ class Staged:
 
 
 class Table:
-    """A table at a location. With a ``sql_name`` it can also be queried by name."""
+    """A table at a location.
+
+    With a ``sql_name`` it is also an external catalog table that SQL can read and append to. The
+    catalog knows one folder per partition, so adding to a stored partition then rewrites it.
+    """
 
     def __init__(
         self,
@@ -87,10 +99,18 @@ class Table:
         self.partition_by = tuple(partition_by)
         self.sql_name = sql_name
         self.file_format = file_format
+        self._own_writes: set[str] = set()
 
     def snapshot(self) -> Snapshot:
         pointer = (self.location / "_published").last("*.json")
-        return Snapshot(**json.loads(pointer.read_text())) if pointer else Snapshot()
+        if not pointer:
+            return Snapshot()
+        published = Snapshot(**json.loads(pointer.read_text()))
+        if not self.sql_name:
+            return published
+        inserted = self.location.glob(self._folder_pattern(published.sql_write))
+        filled = [folder for folder in inserted if (self.location / folder).count("part-*")]
+        return replace(published, folders=published.folders + filled)
 
     def exists(self) -> bool:
         return bool(self.snapshot().columns)
@@ -117,21 +137,36 @@ class Table:
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.location.path)
         return conform(reader.load(paths, self.file_format), columns)
 
-    def folders_with(self, columns: Columns, folders: Sequence[str], wanted: Column) -> list[str]:
-        """Those of some folders that hold at least one ``wanted`` row."""
+    def folders_with(
+        self, columns: Columns, folders: Sequence[str], choose: Callable[[DataFrame], DataFrame]
+    ) -> list[str]:
+        """Those of some folders of whose rows ``choose`` keeps one, with its ``FOLDER`` column."""
         if not folders:
             return []
-        levels = ["write_id", *self.partition_by]
-        rows = self.scan(columns | {"write_id": "string"}, folders).where(wanted)
+        levels = dict.fromkeys(["write_id", *self.partition_by], "string")
         folder = F.concat_ws("/", *(F.concat_ws("=", F.lit(level), level) for level in levels))
-        return [name for (name,) in rows.select(*levels).distinct().select(folder).collect()]
+        chosen = choose(self.scan(levels | columns, folders).withColumn(FOLDER, folder))
+        return sorted(name for (name,) in chosen.select(FOLDER).distinct().collect())
+
+    def folders_with_keys(
+        self, columns: Columns, folders: Sequence[str], keys: DataFrame, size: int | None = None
+    ) -> list[str]:
+        """Those of some folders that hold one of the distinct keys. Only the keys are read."""
+        return self.folders_with(
+            columns, folders, lambda rows: having_keys(rows[[FOLDER, *keys.columns]], keys, size)
+        )
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows with any partition column that the table derives from them."""
+        return rows
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows to a new folder without publishing them."""
         write, written = new_write(), Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted = self.arranged(rows).observe(written, F.count("*").alias("rows"))
         writer = counted.write.options(**WRITE_OPTIONS).partitionBy(*self.partition_by)
         writer.save((self.location / write).path, self.file_format)
+        self._own_writes.add(write)
         return self.staged(write, dict(rows.dtypes), written.get["rows"])
 
     def staged(self, write: str, columns: Columns, row_count: int) -> Staged:
@@ -164,7 +199,7 @@ class Table:
         if batch:
             batches = base.batches | {batch.source: batch.number}
             after = replace(after, batches=batches, last_source=batch.source, last_folders=added)
-        self._point_to(after)
+        self._point_to(self._fit_for_catalog(after) if self.sql_name else after, kept)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Replace all rows, unless the table holds the batch already. Returns rows written."""
@@ -178,12 +213,8 @@ class Table:
     def compact(self) -> int:
         """Rewrite the partitions that many writes have scattered. Returns rows rewritten."""
         base = self.snapshot()
-        writes = Counter(map(_partition_of, base.folders))
-        scattered = base.folders_in({partition for partition in writes if writes[partition] > 1})
-        if not scattered:
-            return 0
-        rows = self.scan(base.columns, scattered).hint("rebalance", *self.partition_by)
-        return self._write(base, rows, scattered, None)
+        scattered, rows = self._scattered(base)
+        return self._write(base, rows, scattered, None) if scattered else 0
 
     def leftovers(self) -> list[str]:
         """The paths of data folders that were replaced or never published.
@@ -195,14 +226,60 @@ class Table:
         written = self.location.glob(self._folder_pattern("write_id=*"))
         return [(self.location / folder).path for folder in written if folder not in needed]
 
+    def erase_own(self, replaced: Sequence[str]) -> list[str]:
+        """Remove the replaced folders that this very object wrote. Returns the others' paths."""
+        foreign = []
+        for folder in replaced:
+            place = self.location / folder
+            if folder.partition("/")[0] in self._own_writes:
+                place.file_system.delete(place.hadoop_path, True)
+            else:
+                foreign.append(place.path)
+        return foreign
+
     def create(self, columns: Columns) -> None:
         """Start the table anew: these columns, no rows and no recorded batches."""
         self._point_to(Snapshot(self.snapshot().version + 1, columns))
 
-    def register(self, snapshot: Snapshot) -> None:
-        """Let the table's SQL name show a snapshot."""
-        if self.sql_name and snapshot.columns:
-            catalog.name_folders(self.sql_name, self.location, snapshot.columns, snapshot.folders)
+    def register(self, snapshot: Snapshot, unmoved: Sequence[str] = ()) -> None:
+        """Let the SQL name show a snapshot, of which it shows the ``unmoved`` folders already."""
+        if not self.sql_name or not snapshot.columns:
+            return
+        home = self.location / snapshot.sql_write
+        if snapshot.folders and not self.partition_by:
+            home = self.location / snapshot.folders[0]
+        home.make_folder()
+        catalog.point_table(self.sql_name, home, snapshot.columns, *self.partition_by)
+        if self.partition_by:
+            paths = {_partition_of(f): (self.location / f).path for f in snapshot.folders}
+            unmoved = [(self.location / folder).path for folder in unmoved]
+            catalog.point_partitions(self.spark, self.sql_name, paths, unmoved)
+
+    def ensure_name(self) -> None:
+        """Name a stored table in a catalog that does not know it yet, or knows an older state."""
+        snapshot = self.snapshot()
+        fitted = self._fit_for_catalog(snapshot) if self.sql_name else snapshot
+        if fitted == snapshot:
+            self.register(snapshot)
+        else:
+            self._point_to(replace(fitted, version=snapshot.version + 1))
+
+    def _fit_for_catalog(self, snapshot: Snapshot) -> Snapshot:
+        """The same rows with one folder per partition."""
+        scattered, rows = self._scattered(snapshot)
+        if not scattered:
+            return snapshot
+        others = [folder for folder in snapshot.folders if folder not in scattered]
+        return replace(snapshot, folders=others + self.stage(rows).folders)
+
+    def _scattered(self, snapshot: Snapshot) -> tuple[list[str], DataFrame | None]:
+        """The folders that share their partition with another, and their rows."""
+        writes = Counter(map(_partition_of, snapshot.folders))
+        folders = snapshot.folders_in({partition for partition in writes if writes[partition] > 1})
+        if not folders:
+            return [], None
+        rows = self.arranged(self.scan(snapshot.columns, folders))
+        return folders, rows.hint("rebalance", *self.partition_by).select(*snapshot.columns)
 
     def _folder_pattern(self, write: str) -> str:
         return "/".join([write, *(f"{column}=*" for column in self.partition_by)])
@@ -216,10 +293,10 @@ class Table:
         self.publish(base, [staged], replacing, batch)
         return staged.row_count
 
-    def _point_to(self, snapshot: Snapshot) -> None:
+    def _point_to(self, snapshot: Snapshot, unmoved: Sequence[str] = ()) -> None:
         pointer = self.location / "_published" / f"{snapshot.version:010d}.json"
         pointer.create_text(json.dumps(asdict(snapshot), indent=1))
-        self.register(snapshot)
+        self.register(snapshot, unmoved)
 
 
 def new_write() -> str:

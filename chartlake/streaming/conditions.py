@@ -1,86 +1,80 @@
 """The condition analysis, maintained by increments while conditions stream in.
 
-An append-only ledger gets a row of weight +1 when a record becomes the newest of its id, and the
-same row with weight -1 when a newer one replaces it. A batch changes the gold table by exactly
-what it added to the ledger, so it shuffles only the ids and patients that it touches.
+Spark's state store keeps the newest record of each id, so a batch looks up only its own ids. A
+narrow table says under which group and patient each id is counted. It is cut into buckets by those
+two, so that distinct patients add up over buckets. A batch rewrites only the buckets that its ids
+enter or leave, and changes the gold table by the difference.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.operators.membership import having_keys
+from chartlake.operators.frames import union_all
+from chartlake.operators.membership import lacking_keys
+from chartlake.sources.location import Location
+from chartlake.sources.scratch import materialized
 from chartlake.sources.tables import Batch, Table
 from chartlake.streaming.runner import start_batches
 
 _GROUP = ("code_code", "code_display", "clinical_status")
-
-# The ranking columns come first, so the greatest record of an id is its newest.
-_RECORD = ("ingestion_date", "extraction_timestamp", "raw_json", *_GROUP, "subject_reference")
+_PLACE = (*_GROUP, "subject_reference", "bucket")
+_RANKING = ("ingestion_date", "extraction_timestamp", "raw_json")
+_FIGURES = ("condition_count", "unique_patients")
 
 
 def start_condition_analysis(
-    gold: Table, ledger: Table, conditions: DataFrame, checkpoint: str, every: str | None = None
+    gold: Table,
+    counted_at: Location,
+    conditions: DataFrame,
+    checkpoint: str,
+    buckets: int,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep conditions and distinct patients per diagnosis and status in ``gold``."""
+    """Keep conditions and distinct patients per diagnosis and status in ``gold``.
+
+    The number of ``buckets`` must stay the same for the life of the checkpoint.
+    """
+    counted = Table(counted_at, ["bucket"])
+    member = F.xxhash64(*_GROUP, F.coalesce("subject_reference", "id"))
+    record = F.struct(*_RANKING, *_PLACE)
+    newest = (
+        conditions.where("id IS NOT NULL")
+        .withColumn("bucket", F.pmod(member, F.lit(buckets)).cast("int"))
+        .groupBy("id")
+        .agg(F.max(record).alias("top"), F.collect_set("bucket").alias("seen"))
+        .select("id", *(f"top.{name}" for name in _PLACE), "seen")
+    )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        apply_conditions(gold, ledger, rows, batch)
+        # A batch that comes again is computed again, because only that saves the stream's state.
+        with materialized(rows) as updates:
+            _apply(gold, counted, updates, batch)
 
-    return start_batches(conditions.select("id", *_RECORD), handle, checkpoint, every)
+    return start_batches(newest, handle, checkpoint, every, "update", large_state=True)
 
 
-def apply_conditions(gold: Table, ledger: Table, conditions: DataFrame, batch: Batch) -> None:
-    """Book one batch. A stop between the two tables is made good when the batch comes again."""
-    if gold.snapshot().holds(batch):
+def _apply(gold: Table, counted: Table, updates: DataFrame, batch: Batch) -> None:
+    """Gold changes first. After a stop between the tables, the same difference is skipped."""
+    base, fresh = counted.snapshot(), updates.drop("seen")
+    if base.holds(batch):
         return
-    ledger.append(_bookings(conditions.where("id IS NOT NULL"), ledger), batch)
-    figures = _group_changes(ledger.read_batch(batch), ledger.read())
+    touched = updates.select(F.explode("seen")).distinct().collect()
+    folders = base.folders_in({f"bucket={bucket}" for (bucket,) in touched})
+    before = counted.scan(dict(fresh.dtypes), folders)
+    rewritten = lacking_keys(before, fresh.select("id")).union(fresh)
+    staged = counted.stage(rewritten.hint("rebalance", "bucket"))
+
+    parts = [_figures(counted.scan(staged.columns, staged.folders), 1), _figures(before, -1)]
     if gold.exists():
-        figures = figures.unionByName(gold.read())
-    totals = figures.groupBy(*_GROUP).agg(
-        *(F.sum(name).alias(name) for name in ("condition_count", "unique_patients"))
-    )
+        parts.append(gold.read())
+    totals = union_all(parts).groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _FIGURES))
     gold.overwrite(totals.where("condition_count > 0"), batch)
+    counted.publish(base, [staged], folders, batch)
 
 
-def _bookings(conditions: DataFrame, ledger: Table) -> DataFrame:
-    """The ledger rows for the ids of which the batch brings a newer record than was booked."""
-    record = F.struct(*_RECORD)
-    candidates = conditions.select("id", record.alias("record"), F.lit(False).alias("is_booked"))
-    if ledger.exists():
-        booked = having_keys(ledger.read().where("weight = 1"), conditions.select("id").distinct())
-        candidates = candidates.union(booked.select("id", record, F.lit(True)))
-    moves = candidates.groupBy("id").agg(
-        F.max("record").alias("new"),
-        F.max(F.when(F.col("is_booked"), F.col("record"))).alias("old"),
-    )
-    entries = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("weight", "record")
-    return (
-        moves.where("NOT (new <=> old)")
-        .select("id", entries)
-        .where("record IS NOT NULL")
-        .select("id", "record.*", "weight")
-    )
-
-
-def _group_changes(bookings: DataFrame, ledger: DataFrame) -> DataFrame:
-    """What the bookings, already part of the ledger, add to each group's two figures.
-
-    A patient enters a group when its conditions there rise from none, and leaves when they fall
-    to none. Only the patients that the bookings name are looked up in the ledger.
-    """
-    member = F.struct(*_GROUP, "subject_reference").alias("member")
-    moves = bookings.select(member, F.col("weight").alias("change"))
-    earlier = having_keys(ledger.select(member, "weight"), moves.select("member").distinct())
-    standing = (
-        moves.unionByName(earlier, allowMissingColumns=True)
-        .groupBy("member")
-        .agg(F.sum("change").alias("condition_count"), F.sum("weight").alias("held"))
-    )
-    is_in, was_in = F.col("held") > 0, F.col("held") > F.col("condition_count")
-    entered = F.when(F.isnull("member.subject_reference"), 0).otherwise(
-        is_in.cast("bigint") - was_in.cast("bigint")
+def _figures(counted: DataFrame, sign: int) -> DataFrame:
+    figures = counted.groupBy(*_GROUP).agg(
+        sign * F.count("*"), sign * F.count_distinct("subject_reference")
     )
-    changes = standing.select("member.*", "condition_count", entered.alias("unique_patients"))
-    return changes.drop("subject_reference")
+    return figures.toDF(*_GROUP, *_FIGURES)

@@ -1,14 +1,11 @@
 """Streams that fill the bronze and silver layers."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.bronze.load import Mode, load_pages
 from chartlake.bronze.selection import with_meta
 from chartlake.lakehouse import Lakehouse
-from chartlake.operators.latest import latest
-from chartlake.operators.membership import having_keys
 from chartlake.session import for_each
 from chartlake.silver.replay import restate
 from chartlake.sources.tables import Batch, Table
@@ -47,17 +44,13 @@ def start_first_seen(
 ) -> StreamingQuery:
     """Append each id's every server version to a table once, however often it is fetched.
 
-    Copies can come years apart, so no watermark could bound a stream state. The table itself is
-    the memory instead, and only its two key columns are read. Copies within a batch collapse
-    before they are shuffled.
+    Copies can come years apart, so there is no watermark. The state keeps two short keys per
+    version on disk, and a batch looks up only its own.
     """
-    version = F.struct("id", "version_id").alias("_version")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        fresh = latest(with_meta(rows).select("*", version), ["_version"], ["ingestion_date"])
-        if table.exists():
-            known = having_keys(table.read(), rows.select("id").distinct())
-            fresh = fresh.join(known.select(version), "_version", "left_anti")
-        table.append(fresh.drop("_version"), batch)
+        # A batch that comes again is computed again, because only that saves the stream's state.
+        table.publish(table.snapshot(), [table.stage(rows)], batch=batch)
 
-    return start_batches(loads.where("id IS NOT NULL"), handle, checkpoint, every)
+    versions = with_meta(loads.where("id IS NOT NULL")).dropDuplicates(["id", "version_id"])
+    return start_batches(versions, handle, checkpoint, every, large_state=True)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.lakehouse import Lakehouse
 from chartlake.operators.frames import conform, union_all
+from chartlake.schemas import LISTED_ENTRY
 from chartlake.sources.extracts import TABLES, Extracts
 from chartlake.sources.tables import Table
 from chartlake.streaming.conditions import start_condition_analysis
@@ -15,22 +16,17 @@ from chartlake.streaming.ingest import start_bronze, start_first_seen, start_sil
 from chartlake.streaming.monitors import start_arrival_monitor, start_fetch_monitor
 from chartlake.streaming.runner import replay
 
-_INGESTED = {
-    "file_path": "string",
-    "entry_index": "int",
-    "resource_type": "string",
-    "id": "string",
-    "subject_reference": "string",
-    "ingestion_date": "string",
-    "extraction_timestamp": "timestamp",
-}
+# The counted conditions of this much input share a bucket.
+_BUCKET_BYTES = 1024**3
+_LEAST_BUCKETS = 16
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten pages into the bronze tables as they land and list the rows that were stored."""
     lake = Lakehouse.sandbox(spark)
     _replay_extract(spark, data_dir, "landed_pages", partial(start_bronze, lake))
-    return union_all(conform(lake.bronze(name).read(), _INGESTED) for name in lake.config.resources)
+    tables = map(lake.bronze, lake.config.resources)
+    return union_all(conform(table.read(), LISTED_ENTRY) for table in tables)
 
 
 def stream_pages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +40,7 @@ def stream_pages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_observation_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each version of an observation once, however often it is fetched again."""
     lake = Lakehouse.sandbox(spark)
-    table = Table(lake.root / "bronze/observation_versions")
+    table = Table(lake.folder("bronze") / "observation_versions")
     start = partial(start_first_seen, table, checkpoint=lake.stream_checkpoint("first_seen"))
     _replay_extract(spark, data_dir, "observation_loads", start)
     columns = ("id", "version_id", "ingestion_date", "extraction_timestamp", "raw_json")
@@ -63,9 +59,15 @@ def stream_fetch_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the condition analysis current, taking back what a newer record replaces."""
     lake = Lakehouse.sandbox(spark)
-    gold, ledger = lake.gold("live_condition_analysis"), lake.gold("live_condition_ledger")
-    checkpoint = lake.stream_checkpoint("conditions")
-    start = partial(start_condition_analysis, gold, ledger, checkpoint=checkpoint)
+    gold, counted = lake.gold("live_condition_analysis"), lake.folder("gold") / "counted_conditions"
+    size = Extracts(spark, data_dir).location("condition_loads").size()
+    start = partial(
+        start_condition_analysis,
+        gold,
+        counted,
+        checkpoint=lake.stream_checkpoint("conditions"),
+        buckets=max(_LEAST_BUCKETS, size // _BUCKET_BYTES),
+    )
     _replay_extract(spark, data_dir, "condition_loads", start)
     return gold.read()
 

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.schemas import Columns, ddl
+from chartlake.session import with_defaults
 from chartlake.sources.location import Location
 from chartlake.sources.page_files import files_as_pages
 from chartlake.sources.scratch import new_scratch_folder
@@ -19,6 +21,20 @@ _DATA_FILES = "[!._]*.parquet"
 # By default Spark passes over files a week older than the newest one; here none is too old.
 _ANY_AGE = "36500d"
 
+# The most input that one batch takes by default.
+BATCH_BYTES = 100 * 1024**3
+
+# State on disk, of which a batch reads and uploads only what it touches.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
+
 
 def read_inbox(inbox: Location, columns: Columns, **options: str | int) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream.
@@ -46,6 +62,7 @@ def start_batches(
     checkpoint: str,
     every: str | None = None,
     output_mode: str = "append",
+    large_state: bool = False,
 ) -> StreamingQuery:
     """Pass each micro-batch to ``handle`` with a name under which tables take it only once.
 
@@ -59,7 +76,8 @@ def start_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver).trigger(**trigger)
-    return writer.start(checkpointLocation=checkpoint)
+    with _STARTING, with_defaults(stream.sparkSession, _LARGE_STATE if large_state else {}):
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def replay(
@@ -71,14 +89,19 @@ def replay(
     """Run all rows of stored Parquet data through a streaming job, as for a backfill.
 
     The job first gets a single file and stops, so that a faulty job fails early and cheaply. It
-    then resumes from its checkpoint and works off the other files in the remaining ``batches``.
+    then resumes from its checkpoint and works off the other files in the remaining ``batches``, or
+    in more if one would exceed ``BATCH_BYTES``.
     """
     if stored.count(_DATA_FILES) < batches:
         stored = _cut_into_files(stored, columns, batches)
     trial_file = stored.last(_DATA_FILES).name
     start(read_inbox(stored, columns, pathGlobFilter=trial_file)).awaitTermination()
-    per_batch = max(1, math.ceil((stored.count(_DATA_FILES) - 1) / (batches - 1)))
-    start(read_inbox(stored, columns, maxFilesPerTrigger=per_batch)).awaitTermination()
+    if stored.size() > BATCH_BYTES:
+        limit = {"maxBytesPerTrigger": BATCH_BYTES}
+    else:
+        files = math.ceil((stored.count(_DATA_FILES) - 1) / (batches - 1))
+        limit = {"maxFilesPerTrigger": max(1, files)}
+    start(read_inbox(stored, columns, **limit)).awaitTermination()
 
 
 def _cut_into_files(stored: Location, columns: Columns, files: int) -> Location:

@@ -27,7 +27,6 @@ def large_input_plans():
         patch.setattr(latest, "WIDE_SHUFFLE_BYTES", -1)
         patch.setattr(skew, "HOT_KEY_ROWS", 3)
         patch.setattr(membership, "BROADCAST_BYTES", 200)
-        patch.setattr(membership, "SIEVE_WORDS", 2)
         patch.setattr(conditions, "CODES_PER_BLOCK", 3)
         patch.setattr(catch_up, "DAYS_PER_JOB", 3)
         yield

@@ -98,3 +98,18 @@ def test_a_load_of_only_broken_pages_keeps_the_table(spark, lake):
     assert stored_ids(lake) == "a"
     rejects = lake.bronze("Patient").quarantine.read()
     assert values(rejects, "reason", "rejected_text") == [("corrupt_page", '{"entry')]
+
+
+def test_a_page_replaces_only_itself_and_its_own_rejects(spark, lake):
+    def deliver(site, content):
+        page = landed(spark, {page_path("Patient").replace("site_1", site): content})
+        load_pages(lake, page, ["Patient"], Mode.REPLACE_PAGES)
+        return stored_ids(lake), lake.bronze("Patient").quarantine.read().count()
+
+    def page(id):
+        return bundle({"resourceType": "Patient", "id": id}, {"resourceType": "Device"})
+
+    assert deliver("site_1", page("a")) == ("a", 1)
+    assert deliver("site_2", page("b")) == ("ab", 2)
+    assert deliver("site_1", page("c")) == ("bc", 2)
+    assert deliver("site_2", "{}") == ("c", 1)

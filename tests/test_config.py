@@ -23,7 +23,6 @@ def test_a_file_and_overrides_replace_only_what_they_name(tmp_path):
         {"resources": ["Device"]},
         {"resources": []},
         {"paging": {"page_size": 0}},
-        {"api": {"attempts": 0}},
         {"silver": {"patient": {"keys": []}}},
         {"silver": {"patient": {"tracked": []}}},
     ],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartlake.operators import membership
 from chartlake.operators.frames import literal_table
 from chartlake.operators.graphs import connected_components, trace_roots
-from chartlake.operators.latest import latest, latest_values
+from chartlake.operators.latest import latest, latest_values, only_where_tied
 from chartlake.operators.sequences import Walk
 from chartlake.operators.skew import HotKeys, salted_join
 from chartlake.operators.temporal import as_of_join
@@ -52,6 +52,26 @@ def test_latest_values_consults_the_wide_column_only_for_ties(spark):
     assert values(latest_values(guarded, ["key"], ["time", "wide"], ["n"])) == [(1, 10), (2, None)]
 
 
+@pytest.mark.parametrize("names", [[["Ann"], ["Ann", None]], [["Ann", None], ["Ann"]]])
+def test_latest_values_sees_a_null_inside_a_list(spark, names):
+    columns = {"key": "int", "time": "int", "wide": "string", "names": "array<string>"}
+    frame = literal_table(spark, columns, [(1, 1, "a", names[0]), (1, 1, "b", names[1])])
+    assert values(latest_values(frame, ["key"], ["time", "wide"], ["names"])) == [(1, names[1])]
+
+
+def test_a_wide_column_stays_only_where_it_breaks_a_tie(spark):
+    rows = [(1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, "d")]
+    frame = literal_table(spark, {"key": "int", "wide": "string"}, rows)
+    light = only_where_tied(frame, ["key"], "wide")
+    assert values(light) == [(1, "a"), (1, "b"), (2, None), (2, None), (3, None)]
+
+
+def test_a_look_up_of_many_keys_scans_the_wide_table_once(spark):
+    wide = materialize(literal_table(spark, COLUMNS, skewed_rows()))
+    flagged = membership.flag_keys(wide, spark.range(50).toDF("key"), "found")
+    assert plan_of(flagged).count("FileScan") == 1
+
+
 def test_only_keys_beyond_a_fair_share_are_hot(spark):
     assert len(HotKeys.of(literal_table(spark, COLUMNS, skewed_rows()), ["key"]).tasks) == 1
     assert not HotKeys.of(spark.range(600), ["id"])

@@ -11,7 +11,7 @@ from chartlake.gold.views import VIEWS, read_view
 from chartlake.lakehouse import LAYERS
 from chartlake.plans import refresh
 from chartlake.plans.refresh import Refresh
-from chartlake.plans.setup import describe_tables, reset_tables
+from chartlake.plans.setup import describe_tables, reset_tables, table_names
 from chartlake.plans.stage_log import StageLog
 from chartlake.queries import all_queries
 from chartlake.sources import catalog
@@ -43,12 +43,37 @@ def test_a_reset_replaces_whatever_held_the_names(spark, tmp_path):
     lake = named_lake(spark, tmp_path)
     spark.range(3).write.saveAsTable(lake.sql_name("silver_patient"))
     lake.run_log.overwrite(spark.range(3))
+    spark.sql(f"CREATE VIEW {lake.sql_name('unrelated')} AS SELECT 1 AS one")
     reset_tables(lake)
     listed = set(values(describe_tables(lake), "table_name", "row_count"))
     assert len(listed) == 9 and {count for _, count in listed} == {0}
     assert all((tmp_path / layer).is_dir() for layer in LAYERS)
 
 
+def test_all_nine_names_are_tables_that_take_an_insert(spark, tmp_path):
+    lake = named_lake(spark, tmp_path)
+    reset_tables(lake)
+    for name in table_names(lake):
+        column = "log_id" if name == "run_log" else "ingestion_date"
+        spark.sql(f"INSERT INTO {lake.sql_name(name)} ({column}) VALUES ('2025-06-01')")
+    assert set(values(describe_tables(lake), "row_count")) == {(1,)}
+    own = lake.run_log, lake.bronze("Patient"), lake.silver("Patient")
+    assert [table.read().count() for table in own] == [1, 1, 1]
+
+
+def test_two_sites_deliver_one_day_in_separate_runs_to_layers_at_own_paths(spark, tmp_path):
+    paths = {"bronze": str(tmp_path / "cold"), "silver": "versions"}
+    lake = named_lake(spark, tmp_path / "lake", resources=["Patient"], paths=paths)
+    for site in ("site_1", "site_2"):
+        page = bundle({"resourceType": "Patient", "id": site})
+        pages = landed(spark, {page_path("Patient").replace("site_1", site): page})
+        Refresh(lake, june(15), landed=pages, name=site).run()
+    for name, folder in (("bronze_patient", "/cold/"), ("silver_patient", "/lake/versions/")):
+        stored = spark.table(lake.sql_name(name))
+        assert values(stored, "id") == [("site_1",), ("site_2",)]
+        assert all(folder in path for path in stored.inputFiles())
+
+
 def test_views_show_later_merges_and_a_late_page_brings_no_old_value_back(spark, tmp_path):
     renamed = {"patient": {"columns": {"is_current": "is_live"}}}
     lake = named_lake(spark, tmp_path, resources=["Patient"], silver=renamed)

@@ -22,6 +22,11 @@ READ_ONLY = [
 JIT_LIMIT = 8000
 
 
+def formatted_plan(frame):
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
+
+
 @pytest.fixture(scope="module")
 def verbose(spark):
     """A session whose plans spell out all columns that a scan reads."""
@@ -61,7 +66,18 @@ def test_a_merge_does_not_shuffle_the_stored_rows(spark, lake, sample_dir, monke
     assert "BroadcastHashJoin" in plans["patient"]
     assert "Exchange hashpartitioning" not in plans["patient"]
     current = table.read().where("is_current")
-    assert re.search(r"PartitionFilters: \[[^]]*is_current", plan_of(current))
+    assert re.search(r"PushedFilters: \[[^]]*is_current", plan_of(current))
+    base = table.snapshot()
+    assert table.scan(base.columns, table.current_folders(base)).count() == current.count()
+
+
+@pytest.mark.parametrize(
+    "name", ["silver_change_classification", "silver_untracked_changes", "stale_merge_sources"]
+)
+def test_large_previews_settle_ties_before_their_main_plan(verbose, sample_dir, as_if_large, name):
+    plan = formatted_plan(QUERIES[name](verbose, sample_dir))
+    exchanges = re.findall(r"\) Exchange\nInput.*", plan)
+    assert not any("raw_json" in exchange for exchange in exchanges)
 
 
 def test_the_top_conditions_are_cut_in_every_task(spark, sample_dir):

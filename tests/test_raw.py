@@ -1,13 +1,6 @@
 """Fetching, landing, screening and exporting pages. All pages are made up for the test."""
 
 import json
-from datetime import date
-from io import BytesIO
-from urllib.error import HTTPError
-from urllib.parse import parse_qs, urlsplit
-from urllib.response import addinfourl
-
-import pytest
 
 from chartlake import Lakehouse, load_config
 from chartlake.bronze.flatten import flatten
@@ -17,7 +10,6 @@ from chartlake.raw.ingestion import land_responses
 from chartlake.raw.pages import page_manifest
 from chartlake.raw.quarantine import screen_pages
 from chartlake.schemas import API_RESPONSES, FLAT_COLUMNS, RESOURCE_TYPES
-from chartlake.sources.api import fetch_responses, http_get
 from chartlake.sources.extracts import Extracts
 from chartlake.sources.page_files import read_page_files, write_page_files
 from chartlake.sources.tables import Batch, Table
@@ -98,6 +90,7 @@ def test_resources_and_paging_come_from_the_configuration(spark, tmp_path):
 def test_only_one_whole_json_object_is_readable(spark):
     broken = ["", "[]", "null", "7", PAGE[:-1], PAGE + "x", PAGE + PAGE, f"{PAGE},{PAGE}"]
     broken += ["{'entry': []}", '{"total": NaN}', '{"entry": [],}', "{}]}", '{}], "more": [1']
+    broken += ['{"entry": [{}]},{"_after_page":true}']
     texts = [*broken, f" {PAGE}\n", "{}"]
     pages = landed(spark, {page_path("Patient", number=n): text for n, text in enumerate(texts)})
     counts = [count for _, count in values(page_manifest(pages), "page_number", "entry_count")]
@@ -146,51 +139,3 @@ def test_exported_pages_load_back_into_the_same_records(spark, lake, sample_dir)
     for resource in RESOURCE_TYPES:
         current = current_records(histories[resource], *FLAT_COLUMNS[resource])
         assert values(flatten(pages, resource), *current.columns) == values(current)
-
-
-def made_up_server(url, timeout):
-    """Has two pages of patients. The host called ``down`` never answers, ``closed`` refuses."""
-    address = urlsplit(url)
-    if address.hostname != "up.example":
-        return (None, None) if address.hostname == "down.example" else (403, "forbidden")
-    return 200, PAGE if int(parse_qs(address.query)["_offset"][0]) < 100 else "{}"
-
-
-def test_servers_are_paged_through_and_passing_failures_retried(spark, lake):
-    hosts = enumerate(["up", "down", "closed"])
-    sites = [{"site_id": site, "base_url": f"https://{host}.example/r4/"} for site, host in hosts]
-    config = load_config(resources=["Patient"], api={"pause_seconds": 0})
-    answers = fetch_responses(
-        table(spark, {"site_id": "bigint", "base_url": "string"}, sites),
-        run_id=9,
-        config=config,
-        updated_since=date(2025, 6, 1),
-        transport=made_up_server,
-    )
-    result = outcomes(judge_pages(answers, config.paging), config.paging)
-    assert values(result, "site_id", "pages_fetched", "stop_reason", "responses") == [
-        (0, 2, "no_entries", 3),
-        (1, 0, "timeout", 3),
-        (2, 0, "http_error", 1),
-    ]
-    assert values(land_responses(lake, answers), "api_url")[0] == (
-        "https://up.example/r4/Patient?_count=50&_offset=0&_format=json&_lastUpdated=ge2025-06-01",
-    )
-
-
-def test_the_default_transport_reports_answers_refusals_and_silence(monkeypatch):
-    def open_made_up_url(request, timeout):
-        if request.host == "down.example":
-            raise TimeoutError
-        if request.host == "busy.example":
-            raise HTTPError(request.full_url, 429, "busy", None, BytesIO(b"later"))
-        return addinfourl(BytesIO("é".encode()), {}, request.full_url, 200)
-
-    monkeypatch.setattr("chartlake.sources.api.urlopen", open_made_up_url)
-    answers = [http_get(f"https://{host}.example", 1) for host in ("up", "busy", "down")]
-    assert answers == [(200, "é"), (429, "later"), (None, None)]
-
-
-def test_only_http_addresses_are_fetched(tmp_path):
-    with pytest.raises(ValueError, match="no HTTP address"):
-        http_get(tmp_path.as_uri(), timeout=1)

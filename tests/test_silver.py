@@ -14,7 +14,7 @@ from chartlake.silver.catch_up import catch_up, merged_days, prepared_days, publ
 from chartlake.silver.merge import MergeStats, merge, prepare_merge
 from chartlake.silver.repair import repair
 from chartlake.silver.replay import backfill, replay, restate
-from chartlake.silver.verification import MergeCheckError, RowCounts, merge_checked
+from chartlake.silver.verification import MergeCheckError, RowCounts, merge_checked, verify_merge
 from chartlake.sources.extracts import Extracts
 from tests.support import history, june, load_row, loads, table, utc, values, version_row
 
@@ -71,13 +71,13 @@ def test_an_empty_table_takes_a_first_load_like_a_missing_one(spark, lake, patie
 def test_a_returning_value_opens_a_version_and_closed_ones_are_not_rewritten(spark, patients):
     merge(patients, living(spark, a="Elm"), june(1))
     merge(patients, living(spark, a="Fir"), june(2))
-    closed = set(patients.snapshot().folders_in({"is_current=false"}))
+    closed = set(patients.closed_folders(patients.snapshot()))
     merge(patients, living(spark, a="Elm"), june(2))
     assert values(patients.read(), *CHAIN)[1:] == [
         ("a", june(2), june(2), "Fir"),
         ("a", june(2), None, "Elm"),
     ]
-    assert closed < set(patients.snapshot().folders)
+    assert closed and closed < set(patients.snapshot().folders)
 
 
 def test_a_merge_without_changes_rewrites_nothing(spark, patients):
@@ -138,6 +138,7 @@ def test_an_unversioned_table_is_overwritten_in_place(spark, lake):
 
 
 def test_catching_up_shows_after_each_day_what_a_merge_of_that_day_leaves(lake, patients, awkward):
+    patients = SilverTable(patients.location, replace(patients.spec, allow_backdating=True))
     one_by_one, backlog = SilverTable(lake.root / "daily", patients.spec), awkward.loads("Patient")
     for target in (patients, one_by_one):
         target.overwrite(scd2.hashed(awkward.history("Patient"), patients.spec))
@@ -172,7 +173,7 @@ def test_a_late_day_splits_a_version_and_spares_the_distant_past(spark, patients
     on_time = living(spark, 1, a="Oak").union(living(spark, 2, a="Elm", b="Elm"))
     on_time, late = on_time.union(living(spark, 5, a="Elm")), living(spark, 4, a="Fir")
     backfill(patients, on_time)
-    distant = set(patients.snapshot().folders_in({"is_current=false"}))
+    distant = set(patients.closed_folders(patients.snapshot()))
     restate(patients, on_time.union(late), late)
     assert values(patients.read(), *CHAIN) == [
         ("a", june(1), june(2), "Oak"),
@@ -181,7 +182,7 @@ def test_a_late_day_splits_a_version_and_spares_the_distant_past(spark, patients
         ("a", june(5), None, "Elm"),
         ("b", june(2), None, "Elm"),
     ]
-    assert distant < set(patients.snapshot().folders)
+    assert distant and distant < set(patients.snapshot().folders)
 
 
 def test_restating_keeps_versions_whose_loads_are_gone(spark, patients):
@@ -215,3 +216,82 @@ def test_a_checked_merge_is_published_only_if_just_the_expected_keys_change(spar
     assert patients.read().count() == 2
     _, counts = merge_checked(patients, living(spark, a="Fir", b="Elm"), june(2), expected)
     assert counts == RowCounts(2, 0, 2, 1)
+
+
+def test_a_merge_that_did_nothing_fails_its_check(spark, patients):
+    merge(patients, living(spark, a="Elm"), june(1))
+    expected = table(spark, {"id": "string"}, [{"id": "a"}, {"id": "unknown"}])
+    with pytest.raises(MergeCheckError, match="2 are badly versioned"):
+        verify_merge(patients.read(), patients.read(), patients.spec, expected)
+
+
+@pytest.fixture
+def three_months(spark, patients):
+    """Ten current patients from each of three months. Returns the files of the later two."""
+    starts = {f"{month}-{n}": date(2025, month, 1) for month in (1, 2, 3) for n in range(10)}
+    rows = (version_row("Patient", id, start, address_city="Elm") for id, start in starts.items())
+    patients.overwrite(scd2.hashed(history(spark, *rows), patients.spec))
+    return {name for name in patients.read().inputFiles() if "2025-01" not in name}
+
+
+def test_a_merge_and_a_restatement_leave_other_months_alone(spark, patients, three_months):
+    prepared = prepare_merge(patients, living(spark, 2, **{"1-0": "Fir", "2-0": "Elm"}), june(2))
+    prepared.publish()
+    assert prepared.rows_written == 11
+    late = living(spark, 3, **{"1-1": "Oak"})
+    restate(patients, late, late)
+    assert three_months < set(patients.read().inputFiles())
+    assert patients.read().count() == 32
+
+
+def test_catching_up_writes_a_row_twice_at_most(spark, patients, three_months):
+    backlog = living(spark, 7, **{"1-0": "Fir"})
+    for day in range(1, 7):
+        backlog = backlog.union(living(spark, day, **{"2-0": "Elm"}))
+    written = 0
+    for day, prepared in prepared_days(patients, backlog):
+        publish_day(day, prepared)
+        written += prepared.rows_written
+    assert written == 10 + 1 + 1
+    assert three_months < set(patients.read().inputFiles())
+
+
+def test_a_backdated_merge_is_refused(spark, patients):
+    merge(patients, living(spark, a="Elm"), june(15))
+    with pytest.raises(ValueError, match="later version"):
+        merge(patients, living(spark, a="Fir"), june(10))
+    with pytest.raises(ValueError, match="later version"):
+        catch_up(patients, living(spark, 10, a="Fir"))
+    assert values(patients.read(), *CHAIN) == [("a", june(15), None, "Elm")]
+
+
+def test_restating_keeps_the_start_of_a_version_that_did_not_change(spark, patients):
+    merged, arrived = living(spark, 10, a="Elm", b="Elm"), living(spark, 12, a="Elm")
+    arrived = arrived.union(living(spark, 8, b="Oak"))
+    merge(patients, merged, june(15))
+    restate(patients, merged.union(arrived), arrived)
+    assert values(patients.read(), *CHAIN) == [
+        ("a", june(15), None, "Elm"),
+        ("b", june(8), june(15), "Oak"),
+        ("b", june(15), None, "Elm"),
+    ]
+
+
+def test_a_retried_merge_sets_no_row_aside_twice(spark, patients):
+    keyless = loads(spark, load_row("Patient", None), load_row("Patient", None))
+    for day in (1, 2):
+        assert merge(patients, keyless, june(day)) == MergeStats(rejected_records=2)
+    assert patients.rejects.read().count() == 2
+
+
+def test_a_stop_between_feed_and_table_repeats_no_feed_row(spark, patients, monkeypatch):
+    backlog = living(spark, 1, a="Elm").union(living(spark, 2, a="Fir"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(patients, "publish", lambda *arguments: 1 / 0)
+        catch_up(patients, backlog, with_feed=True)
+    catch_up(patients, backlog, with_feed=True)
+    assert values(patients.feed.read(), "merge_date", "change_type", "address_city") == [
+        (june(1), "new", "Elm"),
+        (june(2), "changed", "Fir"),
+        (june(2), "closed", "Elm"),
+    ]

@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from chartlake import Lakehouse
 from chartlake.bronze.flatten import flatten
@@ -90,11 +91,26 @@ def test_first_seen_versions_survive_crashes(lake, data, run_with_crashes):
 
 def test_the_condition_analysis_survives_crashes(lake, data, run_with_crashes):
     gold, checkpoint = lake.gold("conditions"), lake.stream_checkpoint("conditions")
-    start = partial(start_condition_analysis, gold, lake.gold("ledger"), checkpoint=checkpoint)
+    counted = lake.root / "counted"
+    start = partial(start_condition_analysis, gold, counted, checkpoint=checkpoint, buckets=4)
     run_with_crashes("condition_loads", start)
     assert_holds_result_of(gold, queries.stream_gold_conditions, data)
 
 
+def test_a_small_late_batch_rewrites_only_its_own_buckets(lake, data):
+    gold, inbox, counted = lake.gold("conditions"), lake.root / "inbox", lake.root / "counted"
+    earlier, folders = data.loads("Condition"), []
+    moved = {"ingestion_date": F.lit("2025-01-01"), "code_code": F.lit("new code")}
+    for rows in (earlier, earlier.where("id = 'r1'").limit(1).withColumns(moved)):
+        rows.write.mode("append").parquet(inbox.path)
+        stream = runner.read_inbox(inbox, TABLES["condition_loads"])
+        checkpoint = lake.stream_checkpoint("conditions")
+        start_condition_analysis(gold, counted, stream, checkpoint, 64).awaitTermination()
+        folders.append(set(Table(counted).snapshot().folders))
+    assert len(folders[0] - folders[1]) <= earlier.where("id = 'r1'").count() + 1 < len(folders[0])
+    assert values(gold.read().where("code_code = 'new code'"), "condition_count") == [(1,)]
+
+
 def test_the_fetch_monitor_survives_crashes(lake, data, run_with_crashes):
     table, checkpoint = lake.gold("fetches"), lake.stream_checkpoint("fetches")
     run_with_crashes("api_responses", partial(start_fetch_monitor, table, checkpoint=checkpoint))

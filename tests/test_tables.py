@@ -1,4 +1,4 @@
-"""Tables change all at once, take each batch once and never delete a file."""
+"""Tables change all at once, take each batch once and keep replaced files."""
 
 from pathlib import Path
 
@@ -114,7 +114,7 @@ def test_replaced_and_unpublished_folders_are_listed_but_kept(spark, numbers):
 def test_folders_are_found_by_their_rows(spark, numbers):
     numbers.append(rows(spark, 2))
     snapshot = numbers.snapshot()
-    found = numbers.folders_with(snapshot.columns, snapshot.folders, F.col("id") == 1)
+    found = numbers.folders_with_keys(snapshot.columns, snapshot.folders, spark.range(1, 2))
     assert found == snapshot.folders_in({"is_odd=true"})
 
 
@@ -126,6 +126,30 @@ def test_the_sql_name_follows_the_table(spark, root):
         assert values(spark.table("named_tables.numbers")) == values(rows(spark, count))
 
 
+@pytest.mark.parametrize("partition_by", [[], ["is_odd"]])
+def test_sql_and_the_library_can_append_in_turn(spark, root, partition_by):
+    catalog.create_schema("named_tables", root / "catalog")
+    table = Table(root / "shared", partition_by, f"named_tables.shared{len(partition_by)}")
+    table.create({"id": "bigint", "is_odd": "boolean"})
+    rows(spark, 1).write.insertInto(table.sql_name)
+    table.append(rows(spark, 2, 3))
+    rows(spark, 3, 5).write.insertInto(table.sql_name)
+    table.append(rows(spark, 5, 6))
+    assert stored(table) == [0, 2, 3, 4, 5]
+    assert values(spark.table(table.sql_name)) == values(table.read())
+    catalog.drop(spark, table.sql_name)
+    table.ensure_name()
+    assert values(spark.table(table.sql_name)) == values(table.read())
+
+
+def test_only_folders_that_the_same_object_wrote_are_erased(spark, numbers):
+    numbers.overwrite(rows(spark, 1))
+    replaced = numbers.snapshot().folders
+    numbers.overwrite(rows(spark, 1))
+    assert Table(numbers.location, ["is_odd"]).erase_own(replaced) == numbers.leftovers() != []
+    assert numbers.erase_own(replaced) == numbers.leftovers() == []
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_only_own_files_go(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = materialize(spark.range(3))
