@@ -1,9 +1,11 @@
 """Starting a Spark session and running independent jobs on it side by side."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,14 @@ def start_session(name: str = "chartlake") -> SparkSession:
     return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let a single-machine session's Python workers import this package, installed or not."""
+    context, home = spark.sparkContext, str(Path(__file__).resolve().parents[1])
+    known = context.environment.get("PYTHONPATH", "")
+    if context.master.partition("[")[0] == "local" and home not in known.split(os.pathsep):
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, (known, home)))
+
+
 @contextmanager
 def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a while, those of some settings that the session does not make itself."""
