@@ -9,6 +9,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlake.session import share_package
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Every job on a corpus folder starts here, so this also prepares the workers for it."""
+    share_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
