@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from chartlake.analytics.patients import linked_records
 from chartlake.functions.times import birth_year, parse_date
 from chartlake.operators.skew import salted_join
+from chartlake.session import task_count
 from chartlake.sources.scratch import materialize
 from chartlake.versions import current_records
 
@@ -134,9 +135,10 @@ def _candidates(profiles: DataFrame) -> DataFrame:
 
     own_tile = F.pmod(F.xxhash64("profile"), "tiles").alias("tile")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-    pairs = members.select("block", own_tile, _side("own")).join(
-        members.select("block", every_tile, _side("other")), ["block", "tile"]
-    )
+    # Spark sizes tasks by their input, which says little about the work on its pairs.
+    owners = members.select("block", own_tile, _side("own"))
+    owners = owners.repartition(task_count(profiles.sparkSession), "block", "tile")
+    pairs = owners.join(members.select("block", every_tile, _side("other")), ["block", "tile"])
     repeated = profiles.where("size > 1").select(_side("own"), _side("other"))
     return pairs.where("own.profile < other.profile").select("own", "other").union(repeated)
 

@@ -90,11 +90,7 @@ def accepted_pages(judged: DataFrame) -> DataFrame:
         "response_id",
         "entry_count",
     )
-    return newest_per_path(placed)
-
-
-def newest_per_path(pages: DataFrame) -> DataFrame:
-    return latest(pages, ["file_path"], ["run_id", "response_id"])
+    return latest(placed, ["file_path"], ["run_id", "response_id"])
 
 
 def run_log_rows(judged: DataFrame, resources: Sequence[str]) -> DataFrame:

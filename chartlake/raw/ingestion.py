@@ -1,16 +1,27 @@
 """Landing API responses as raw pages and logging the runs that brought them."""
 
 import logging
+import math
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.lakehouse import Lakehouse
-from chartlake.raw.fetches import accepted_pages, judge_pages, newest_per_path, run_log_rows
+from chartlake.operators.membership import lacking_keys
+from chartlake.operators.sizes import fits_one_task
+from chartlake.raw.fetches import accepted_pages, judge_pages, run_log_rows
 from chartlake.session import side_by_side
-from chartlake.sources.scratch import materialized
-from chartlake.sources.tables import Batch, Table
+from chartlake.sources.scratch import materialize, materialized
+from chartlake.sources.tables import FOLDER, Batch, Staged, Table
+
+# The manifest of up to this many pages, about 200 bytes each, is broadcast to their bodies.
+BROADCAST_PAGES = 320_000
+
+_RESPONSE = ["run_id", "response_id"]
 
 log = logging.getLogger(__name__)
 
@@ -22,16 +33,9 @@ def land_responses(lake: Lakehouse, responses: DataFrame, batch: Batch | None =
     calls name the same ``batch``. A run is logged only once its pages are stored.
     """
     resources = lake.config.resources
-    bodies = responses.where("http_status = 200").select(
-        "run_id",
-        "response_id",
-        "api_url",
-        F.col("received_at").alias("extraction_timestamp"),
-        F.col("body").alias("content"),
-    )
     with materialized(judge_pages(responses, lake.config.paging)) as judged:
         wanted = judged.where(F.col("resource_type").isin(*resources))
-        pages = accepted_pages(wanted).join(bodies, ["run_id", "response_id"])
+        pages = pages_with_bodies(accepted_pages(wanted), responses)
         stored, log_rows = side_by_side(
             lake.spark,
             partial(_store_pages, lake.raw_pages, pages),
@@ -41,19 +45,60 @@ def land_responses(lake: Lakehouse, responses: DataFrame, batch: Batch | None =
     return stored
 
 
-def _store_pages(table: Table, pages: DataFrame) -> DataFrame:
-    """Upsert pages by path. Only days that were landed before are read back and combined.
+def pages_with_bodies(manifest: DataFrame, responses: DataFrame) -> list[DataFrame]:
+    """The manifest's pages with their ``content``, in parts that need not shuffle it.
+
+    A part covers a share of the responses' files whose manifest is small enough to broadcast.
+    """
+    answered = responses.where("http_status = 200")
+    columns = (*_RESPONSE, "api_url", "received_at AS extraction_timestamp", "body AS content")
+    if fits_one_task(responses):
+        return [manifest.join(answered.selectExpr(*columns), _RESPONSE)]
+    try:
+        file = answered.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        file = F.lit("")
+    shares = max(1, math.ceil(2 * answered.count() / BROADCAST_PAGES))
+    share = F.pmod(F.xxhash64(file), F.lit(shares))
+    places = answered.select(*_RESPONSE, share.alias("share"))
+    placed = materialize(manifest.join(places, _RESPONSE))
+
+    parts = []
+    for number, size in placed.groupBy("share").count().collect() or [(0, 0)]:
+        listed = placed.where(F.col("share") == number).drop("share")
+        listed = F.broadcast(listed) if size <= BROADCAST_PAGES else listed
+        parts.append(listed.join(answered.where(share == number).selectExpr(*columns), _RESPONSE))
+    return parts
+
+
+def _store_pages(table: Table, parts: Sequence[DataFrame]) -> DataFrame:
+    """Upsert pages by path. Only folders with a page that another supersedes are rewritten.
 
     Pages share Parquet files, partitioned by type and day and sorted by path, hence by site. A
     file or folder per site and day would mean billions of tiny files.
     """
-    by_path = [*table.partition_by, "file_path"]
-    base = table.snapshot()
-    staged = table.stage(pages.sortWithinPartitions(*by_path))
-    log.info("landed %d pages", staged.row_count)
-    landed_before = base.folders_in(staged.partitions)
-    if landed_before:
-        combined = newest_per_path(table.scan(staged.columns, landed_before + staged.folders))
-        staged = table.stage(combined.sortWithinPartitions(*by_path))
-    table.publish(base, [staged], replacing=landed_before)
-    return table.scan(staged.columns, staged.folders)
+
+    def stage(pages: DataFrame) -> Staged:
+        return table.stage(pages.sortWithinPartitions(*table.partition_by, "file_path"))
+
+    base, outdated = table.snapshot(), []
+    staged = side_by_side(table.spark, *(partial(stage, pages) for pages in parts))
+    log.info("landed %d pages", sum(part.row_count for part in staged))
+    columns, days = staged[0].columns, set().union(*(part.partitions for part in staged))
+    if landed_before := base.folders_in(days):
+        folders = landed_before + [folder for part in staged for folder in part.folders]
+        with materialized(_superseded(table.scan_located(columns, folders))) as superseded:
+            outdated = [folder for (folder,) in superseded.select(FOLDER).distinct().collect()]
+            staged = [replace(s, folders=sorted({*s.folders} - {*outdated})) for s in staged]
+            if outdated:
+                others = lacking_keys(table.scan_located(columns, outdated), superseded)
+                staged.append(stage(others.drop(FOLDER)))
+    table.publish(base, staged, replacing=outdated)
+    return table.scan(columns, table.snapshot().folders_in(days))
+
+
+def _superseded(pages: DataFrame) -> DataFrame:
+    """The folder and path of each page but the one of the latest response."""
+    latest_first = Window.partitionBy("file_path").orderBy(*map(F.desc, _RESPONSE), FOLDER)
+    ranked = pages.select(FOLDER, "file_path", F.row_number().over(latest_first).alias("rank"))
+    return ranked.where("rank > 1").drop("rank")

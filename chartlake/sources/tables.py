@@ -137,15 +137,19 @@ class Table:
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.location.path)
         return conform(reader.load(paths, self.file_format), columns)
 
+    def scan_located(self, columns: Columns, folders: Sequence[str]) -> DataFrame:
+        """``scan`` with each row's folder in the column ``FOLDER``."""
+        levels = dict.fromkeys(["write_id", *self.partition_by], "string")
+        folder = F.concat_ws("/", *(F.concat_ws("=", F.lit(level), level) for level in levels))
+        return self.scan(levels | columns, folders).select(*columns, folder.alias(FOLDER))
+
     def folders_with(
         self, columns: Columns, folders: Sequence[str], choose: Callable[[DataFrame], DataFrame]
     ) -> list[str]:
         """Those of some folders of whose rows ``choose`` keeps one, with its ``FOLDER`` column."""
         if not folders:
             return []
-        levels = dict.fromkeys(["write_id", *self.partition_by], "string")
-        folder = F.concat_ws("/", *(F.concat_ws("=", F.lit(level), level) for level in levels))
-        chosen = choose(self.scan(levels | columns, folders).withColumn(FOLDER, folder))
+        chosen = choose(self.scan_located(columns, folders))
         return sorted(name for (name,) in chosen.select(FOLDER).distinct().collect())
 
     def folders_with_keys(

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from chartlake.analytics import conditions
 from chartlake.operators import latest, membership, sizes, skew
 from chartlake.operators.frames import literal_table
+from chartlake.raw import ingestion
 from chartlake.schemas import LANDED_PAGES, history_columns, load_columns
 from chartlake.silver import catch_up
 from chartlake.sources.extracts import TABLES
@@ -29,6 +30,7 @@ def large_input_plans():
         patch.setattr(membership, "BROADCAST_BYTES", 200)
         patch.setattr(conditions, "CODES_PER_BLOCK", 3)
         patch.setattr(catch_up, "DAYS_PER_JOB", 3)
+        patch.setattr(ingestion, "BROADCAST_PAGES", 100)
         yield
 
 

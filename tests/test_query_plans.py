@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from chartlake import load_config
 from chartlake.bronze.flatten import flat_entries
 from chartlake.queries import all_queries
+from chartlake.raw.fetches import accepted_pages, judge_pages
+from chartlake.raw.ingestion import pages_with_bodies
 from chartlake.schemas import RESOURCE_TYPES
 from chartlake.silver.merge import merge
 from chartlake.sources.extracts import Extracts
@@ -22,9 +25,10 @@ READ_ONLY = [
 JIT_LIMIT = 8000
 
 
-def formatted_plan(frame):
+def shuffled_columns(frame):
     explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
-    return explain(frame._jdf.queryExecution(), "formatted")
+    plan = explain(frame._jdf.queryExecution(), "formatted")
+    return " ".join(re.findall(r"\) Exchange\nInput(.*)", plan))
 
 
 @pytest.fixture(scope="module")
@@ -75,9 +79,17 @@ def test_a_merge_does_not_shuffle_the_stored_rows(spark, lake, sample_dir, monke
     "name", ["silver_change_classification", "silver_untracked_changes", "stale_merge_sources"]
 )
 def test_large_previews_settle_ties_before_their_main_plan(verbose, sample_dir, as_if_large, name):
-    plan = formatted_plan(QUERIES[name](verbose, sample_dir))
-    exchanges = re.findall(r"\) Exchange\nInput.*", plan)
-    assert not any("raw_json" in exchange for exchange in exchanges)
+    assert "raw_json" not in shuffled_columns(QUERIES[name](verbose, sample_dir))
+
+
+def test_bodies_are_landed_in_shares_of_files_without_a_shuffle(spark, awkward_dir, as_if_large):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    responses = Extracts(session, awkward_dir).api_responses()
+    manifest = accepted_pages(judge_pages(responses, load_config().paging))
+    parts = pages_with_bodies(manifest, responses)
+    assert len(parts) > 1 and not any(map(shuffled_columns, parts))
+    assert sum(part.count() for part in parts) == manifest.count()
 
 
 def test_the_top_conditions_are_cut_in_every_task(spark, sample_dir):

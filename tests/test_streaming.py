@@ -101,13 +101,14 @@ def test_a_small_late_batch_rewrites_only_its_own_buckets(lake, data):
     gold, inbox, counted = lake.gold("conditions"), lake.root / "inbox", lake.root / "counted"
     earlier, folders = data.loads("Condition"), []
     moved = {"ingestion_date": F.lit("2025-01-01"), "code_code": F.lit("new code")}
-    for rows in (earlier, earlier.where("id = 'r1'").limit(1).withColumns(moved)):
+    seen_once = earlier.groupBy("id").count().where("count = 1").dropna().first().id
+    for rows in (earlier, earlier.where(F.col("id") == seen_once).withColumns(moved)):
         rows.write.mode("append").parquet(inbox.path)
         stream = runner.read_inbox(inbox, TABLES["condition_loads"])
         checkpoint = lake.stream_checkpoint("conditions")
         start_condition_analysis(gold, counted, stream, checkpoint, 64).awaitTermination()
         folders.append(set(Table(counted).snapshot().folders))
-    assert len(folders[0] - folders[1]) <= earlier.where("id = 'r1'").count() + 1 < len(folders[0])
+    assert len(folders[0] - folders[1]) <= 2 and len(folders[0]) > 10
     assert values(gold.read().where("code_code = 'new code'"), "condition_count") == [(1,)]
 
 
