@@ -23,6 +23,7 @@ Example = tuple[str, str, str]
 _PARTS, _WIDTH, _DIMENSIONS, _FILTERS = 3, 5, 10, 24
 _SYMBOLS = 129
 _BATCH, _STEPS, _LEARNING_RATE = 48, 400, 0.01
+_CONTEXT_DROPOUT = 0.6
 
 # Activations are computed for this many characters at a time.
 TILE_CHARACTERS = 32_768
@@ -59,7 +60,11 @@ class CharNetwork:
 
     @classmethod
     def fit(cls, negatives: Sequence[Example], positives: Sequence[Example]) -> CharNetwork:
-        """Train with Adam on batches that hold as many of one label as of the other."""
+        """Train with Adam on batches that hold as many of one label as of the other.
+
+        Most examples are shown without their context. Otherwise a small sample is learned by the
+        words that happen to surround its values.
+        """
         random = np.random.default_rng(0)
         network, labels = cls.untrained(random), np.repeat([0.0, 1.0], _BATCH // 2)
         moments = [np.zeros((2, *value.shape), np.float32) for value in network.parameters]
@@ -69,6 +74,9 @@ class CharNetwork:
                 for examples in (negatives, positives)
                 for place in random.integers(len(examples), size=_BATCH // 2)
             ]
+            is_bare = random.random(_BATCH) < _CONTEXT_DROPOUT
+            for place in np.flatnonzero(is_bare):
+                batch[place] = "", batch[place][1], ""
             rate = _LEARNING_RATE * np.sqrt(1 - 0.99**step) / (1 - 0.9**step) * (1 - step / _STEPS)
             gradients = network.gradients(batch, labels)
             updates = zip(network.parameters, gradients, moments, strict=True)

@@ -26,6 +26,7 @@ from chartlake.sources.scratch import materialize
 LONGEST_TRAINING_EXAMPLE = 512
 
 _EXAMPLES_PER_CALL = 4096
+_KEYS_PER_SECRET = 8
 _SECRETS = "array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
 
 # Values that are plainly no credentials: words and paths of words, numbers, and UUIDs.
@@ -90,9 +91,8 @@ def weak_findings(docs: DataFrame) -> DataFrame:
     """Labelled findings from the documents alone, for as long as nobody has reviewed any.
 
     What the rules find is a secret, candidates of a plainly harmless shape are not, and the others
-    stay unlabelled. A network that saw only those would learn the rules again. So every rule's
-    finding and a share of the others also appear with a random key in place of their value, and a
-    share of the harmless ones in capitals.
+    stay unlabelled. A network that saw only those would learn the rules again. So every candidate
+    also appears with random keys in place of its value, and every harmless one in capitals.
     """
 
     def listed(texts: pa.Array) -> list:
@@ -105,17 +105,17 @@ def weak_findings(docs: DataFrame) -> DataFrame:
     found = docs.select(per_text(listed, fields)["found"].alias("found")).select(F.inline("found"))
     is_harmless = F.col("value").rlike(rf"\A(?:{'|'.join(_HARMLESS)})\z")
     seed = F.concat_ws(" ", "before", "value", "after")
-    is_ruled, lot = F.col("ruled"), F.pmod(F.xxhash64(seed), F.lit(8))
+    is_ruled, value = F.col("ruled"), F.col("value")
 
-    def variant(applies: Column, value: Column, is_secret: Column) -> Column:
-        return F.when(applies, F.struct(value.alias("value"), is_secret.alias("is_secret")))
+    def labelled(text: Column, is_secret: Column | bool) -> Column:
+        return F.struct(text.alias("value"), F.lit(is_secret).alias("is_secret"))
 
-    variants = F.array(
-        variant(is_ruled | is_harmless, F.col("value"), is_ruled),
-        variant(is_ruled | (lot == 0), _random_key(seed), F.lit(True)),
-        variant(~is_ruled & is_harmless & (lot < 2), F.upper("value"), F.lit(False)),
-    )
-    return found.select("before", "after", F.inline(F.array_compact(variants)))
+    as_found = F.when(is_ruled | is_harmless, labelled(value, is_ruled))
+    in_capitals = F.when(~is_ruled & is_harmless, labelled(F.upper(value), False))
+    draws = F.sequence(F.lit(1), F.when(is_ruled, _KEYS_PER_SECRET).otherwise(1))
+    keys = F.transform(draws, lambda draw: labelled(_random_key(F.concat(seed, draw)), True))
+    variants = F.concat(F.array_compact(F.array(as_found, in_capitals)), keys)
+    return found.select("before", "after", F.inline(variants))
 
 
 def find_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
