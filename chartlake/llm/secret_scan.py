@@ -27,6 +27,7 @@ LONGEST_TRAINING_EXAMPLE = 512
 
 _EXAMPLES_PER_CALL = 4096
 _KEYS_PER_SECRET = 8
+_LETTER_KINDS = ("aeiou", "bcdfghjklmnpqrstvwxyz")
 _SECRETS = "array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
 
 # Values that are plainly no credentials: words and paths of words, numbers, and UUIDs.
@@ -92,7 +93,7 @@ def weak_findings(docs: DataFrame) -> DataFrame:
 
     What the rules find is a secret, candidates of a plainly harmless shape are not, and the others
     stay unlabelled. A network that saw only those would learn the rules again. So every candidate
-    also appears with random keys in place of its value, and every harmless one in capitals.
+    also appears with random keys in place of its value, and every harmless one in other spellings.
     """
 
     def listed(texts: pa.Array) -> list:
@@ -110,11 +111,11 @@ def weak_findings(docs: DataFrame) -> DataFrame:
     def labelled(text: Column, is_secret: Column | bool) -> Column:
         return F.struct(text.alias("value"), F.lit(is_secret).alias("is_secret"))
 
-    as_found = F.when(is_ruled | is_harmless, labelled(value, is_ruled))
-    in_capitals = F.when(~is_ruled & is_harmless, labelled(F.upper(value), False))
+    harmless = F.array(*(labelled(text, False) for text in (value, *_look_alikes(value, seed))))
+    as_found = F.when(is_ruled, F.array(labelled(value, True))).when(is_harmless, harmless)
     draws = F.sequence(F.lit(1), F.when(is_ruled, _KEYS_PER_SECRET).otherwise(1))
     keys = F.transform(draws, lambda draw: labelled(_random_key(F.concat(seed, draw)), True))
-    variants = F.concat(F.array_compact(F.array(as_found, in_capitals)), keys)
+    variants = F.flatten(F.array_compact(F.array(as_found, keys)))
     return found.select("before", "after", F.inline(variants))
 
 
@@ -168,6 +169,22 @@ def _secrets(texts: pa.Array, model: SecretModel | None) -> Iterator[tuple[Candi
                 yield candidate, chance
 
 
+def _look_alikes(word: Column, seed: Column) -> list[Column]:
+    """A word in capitals, and with other vowels and consonants: alone, doubled and in parts."""
+
+    def respelled(draw: int) -> Column:
+        turn = F.pmod(F.hash(seed, F.lit(draw)), F.lit(2**16))
+        rotated = (
+            F.substr(F.lit(2 * letters), turn % len(letters) + 1, F.lit(len(letters)))
+            for letters in _LETTER_KINDS
+        )
+        return F.call_function("translate", word, F.lit("".join(_LETTER_KINDS)), F.concat(*rotated))
+
+    separator = F.get(F.lit(["$0-", "$0_", "$0/"]), F.pmod(F.hash(seed), F.lit(3)))
+    in_parts = F.regexp_replace(respelled(3), F.lit(".{5}(?=.)"), separator)
+    return [F.upper(word), respelled(0), F.concat(respelled(1), respelled(2)), in_parts]
+
+
 def _random_key(seed: Column) -> Column:
     """16 to 47 characters of a digest, in one of the alphabets that keys are written in."""
     digits = F.sha2(seed, 384)
