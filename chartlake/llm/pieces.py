@@ -4,19 +4,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chartlake.llm.arrays import offsets_of
+from chartlake.llm.arrays import Ragged, offsets_of, ranges
 from chartlake.llm.texts import Words, per_text
 
 ID_BYTES = 4
 
-# A Python worker remembers the ids of this many words of up to this length.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_WORD_BYTES = 48
+# A Python worker remembers up to this many words, with up to this many ids in all: 64 MB.
+REMEMBERED_WORDS = 2**21
+REMEMBERED_IDS = 2**23
 
 _WORDS_PER_CALL = 1024
 
@@ -63,35 +62,60 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _WordMemory()
 
     def by_text(self, texts: pa.Array) -> list[bytes]:
         encode = self._tokenizer.encode
         return [_as_bytes(encode(t, add_special_tokens=False).ids) for t in texts.to_pylist()]
 
-    def by_word(self, texts: pa.Array) -> pa.Array:
+    def by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
-        ids = list(map(self._known.get, words.spellings))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        if len(self._known) + len(missing) > REMEMBERED_WORDS:
-            self._known.clear()
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            spellings = words.spellings[places]
-            for place, word, found in zip(places, spellings, self._encode(spellings), strict=True):
-                ids[place] = found
-                if len(word) <= REMEMBERED_WORD_BYTES:
-                    self._known[word] = found
-        in_order = pa.array(ids, pa.binary()).take(words.codes.values)
-        return pc.binary_join(pa.ListArray.from_arrays(words.codes.offsets, in_order), b"")
-
-    def _encode(self, words: np.ndarray) -> list[bytes]:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        ids, bounds = _as_bytes(encoding.ids), (ID_BYTES * offsets_of(counts)).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:], strict=False)]
+        slots, marks = words.hashes(0) % REMEMBERED_WORDS, words.hashes(1)
+        is_known, known = self._memory.recall(slots, marks)
+        new = self._encode(words.vocabulary.filter(~is_known))
+        self._memory.learn(slots[~is_known], marks[~is_known], new)
+
+        lengths, ids = np.append(known.lengths, new.lengths), np.append(known.values, new.values)
+        places = np.where(is_known, np.cumsum(is_known), is_known.sum() + np.cumsum(~is_known)) - 1
+        stream = Ragged(offsets_of(lengths), ids).take(places[words.codes.values])
+        cuts = stream.offsets[words.codes.offsets[1:-1]]
+        return list(map(_as_bytes, np.split(stream.values, cuts)))
+
+    def _encode(self, words: pa.Array) -> Ragged:
+        lengths, ids = [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(first, _WORDS_PER_CALL).to_pylist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            owners = np.array(encoding.word_ids, np.int64)
+            lengths += np.bincount(owners, minlength=len(some)).tolist()
+            ids += encoding.ids
+        return Ragged(offsets_of(np.array(lengths, np.int64)), np.array(ids, np.uint32))
+
+
+class _WordMemory:
+    """The ids of words met before. One hash picks a word's slot, and another marks it there."""
+
+    def __init__(self):
+        self._marks = np.zeros(REMEMBERED_WORDS, np.uint64)
+        self._starts, self._lengths = np.zeros((2, REMEMBERED_WORDS), np.int32)
+        self._ids, self._used = np.zeros(REMEMBERED_IDS, np.uint32), 0
+
+    def recall(self, slots: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        is_known = self._marks[slots] == marks
+        starts, lengths = self._starts[slots[is_known]], self._lengths[slots[is_known]]
+        return is_known, Ragged(offsets_of(lengths), self._ids[ranges(starts, lengths)])
+
+    def learn(self, slots: np.ndarray, marks: np.ndarray, ids: Ragged) -> None:
+        """Everything is forgotten when the ids run out of room."""
+        if len(ids.values) > len(self._ids):
+            return
+        if self._used + len(ids.values) > len(self._ids):
+            self._marks[:], self._used = 0, 0
+        slots, owners = np.unique(slots, return_index=True)
+        self._marks[slots], self._lengths[slots] = marks[owners], ids.lengths[owners]
+        self._starts[slots] = self._used + ids.offsets[owners]
+        self._ids[self._used :][: len(ids.values)] = ids.values
+        self._used += len(ids.values)
 
 
 @lru_cache(maxsize=1)
@@ -99,5 +123,5 @@ def _encoder(path: str) -> _Encoder:
     return _Encoder(path)
 
 
-def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+def _as_bytes(ids: list[int] | np.ndarray) -> bytes:
+    return np.asarray(ids, "<u4").tobytes()

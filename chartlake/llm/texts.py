@@ -100,9 +100,9 @@ class Words:
         return self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
     def hashes(self, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of the word at each position."""
+        """A 64-bit hash of each word of the vocabulary."""
         digests = map(xxhash.xxh3_64_intdigest, self.spellings, repeat(seed))
-        return np.fromiter(digests, np.uint64, len(self.spellings))[self.codes.values]
+        return np.fromiter(digests, np.uint64, len(self.spellings))
 
     def window_starts(self, length: int, among: np.ndarray | bool = True) -> np.ndarray:
         """The positions where ``length`` words of one text begin, ``among`` the marked texts."""
@@ -123,7 +123,7 @@ class RollingHash:
         powers = np.cumprod(np.full(len(words), _BASE, np.uint64))
         self._inverses = np.cumprod(np.full(len(words), pow(_BASE, -1, 2**64), np.uint64))
         self._totals = np.zeros(len(words) + 1, np.uint64)
-        np.cumsum(words.hashes(seed) * powers, out=self._totals[1:])
+        np.cumsum(words.hashes(seed)[words.codes.values] * powers, out=self._totals[1:])
 
     def __call__(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         return (self._totals[starts + lengths] - self._totals[starts]) * self._inverses[starts]

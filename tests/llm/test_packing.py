@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,10 +13,10 @@ from tokenizers import Tokenizer
 
 from chartlake.llm import packing, queries
 from chartlake.llm.packing import assemble_sequences, best_fit_decreasing, lower_bound, pack
-from chartlake.llm.pieces import token_pieces
+from chartlake.llm.pieces import _Encoder, token_pieces
 from chartlake.llm.tables import read_table
 from chartlake.operators.frames import literal_table
-from tests.llm.corpus import ODD_TEXTS, documents, tokenizer_file, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_file, with_clashes
 from tests.support import values
 
 
@@ -76,6 +77,15 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, by_word):
     assert Counter(values(pieces)) == Counter(expected_pieces(rows, 3000))
 
 
+def test_clashing_and_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr("chartlake.llm.pieces.REMEMBERED_WORDS", 16)
+    monkeypatch.setattr("chartlake.llm.pieces.REMEMBERED_IDS", 60)
+    encoder, random = _Encoder(tokenizer_file("word_bpe_49k.json")), Random(1)
+    for count in [*range(12), 100, *range(12)]:
+        texts = pa.array([" ".join(prose(random, count))] * 2)
+        assert encoder.by_word(texts) == encoder.by_text(texts)
+
+
 def test_exchanges_close_the_gaps_that_partitions_leave(spark, monkeypatch):
     monkeypatch.setattr(packing, "PARTITION_PIECES", 40)
     lengths = Random(1).sample([60, 40, 75, 25] * 100, 400)
