@@ -18,9 +18,11 @@ from chartlake.llm.kd_tree import InnerProduct, KDTree, Metric
 from chartlake.llm.texts import arrow_schema
 from chartlake.sources.scratch import materialize
 
-# A task holds about this many vectors and queries at a time.
+# A task holds about this many vectors and queries of up to the usual width, and fewer wider ones.
+# Each vector is shuffled once per block, and each query once per shard.
 SHARD_VECTORS = 16_384
-BLOCK_QUERIES = 1_024
+BLOCK_QUERIES = 16_384
+_USUAL_WIDTH = 64
 
 _FOUND = "query_id bigint, place bigint, vec_id bigint, score double"
 
@@ -41,8 +43,8 @@ def top_neighbours(
     if k < 1:
         raise ValueError("k is at least 1")
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
-    shards = max(1, math.ceil(vectors.count() / SHARD_VECTORS))
-    blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
+    shards = _part_count(vectors, SHARD_VECTORS)
+    blocks = _part_count(queries, BLOCK_QUERIES)
     home, no_floor = _part("shard", shards), F.lit(-math.inf)
     vectors = vectors.withColumn("shard", home)
 
@@ -70,6 +72,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
+def _part_count(rows: DataFrame, size: int) -> int:
+    (components,) = rows.agg(F.sum(F.greatest(F.size("embedding"), F.lit(_USUAL_WIDTH)))).first()
+    return math.ceil((components or 1) / (size * _USUAL_WIDTH))
+
+
 def _part(salt: str, count: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(count)).cast("int")
 
