@@ -26,11 +26,11 @@ from chartlake.operators.frames import union_all
 from chartlake.session import task_count
 
 # A shard holds about this much text at most, and is not made smaller than the second size.
-SHARD_BYTES = 6 * 1024 * 1024
+SHARD_BYTES = 4 * 1024 * 1024
 LEAST_SHARD_BYTES = 256 * 1024
 
 # A shard sends to this many others at most, so that rows stay large enough to compress. With more
-# shards than that, records are regrouped in steps: two steps serve 6 TB and three serve 6 PB.
+# shards than that, records are regrouped in steps: two steps serve 4 TB and three serve 4 PB.
 FAN_OUT = 1024
 
 _ROW_OVERHEAD_BYTES = 32

@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.session import share_package
 
+# Spark's default of 64 MB suits narrow rows. Texts are held several times on their way to Python.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Every job on a corpus folder starts here, so this also prepares the workers for it."""
     share_package(spark)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_SIZE))
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from chartlake.llm.arrays import Ragged, offsets_of, ranges, runs
 
 # Texts are worked on in slices of about this many bytes. A single text is never cut.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -50,6 +50,7 @@ def per_text(function: Callable[..., Sequence], fields: str, *others: Column) ->
             pa.record_batch(list(function(*(c.slice(*run) for c in columns))), schema=schema)
             for run in zip(*runs(places // SLICE_BYTES), strict=True)
         ]
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
 
     # Spark would copy a deterministic function into every filter on its result.
