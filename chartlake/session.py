@@ -14,11 +14,12 @@ from pyspark.sql import SparkSession
 K = TypeVar("K")
 T = TypeVar("T")
 
-# No result depends on these settings. The last three cut the fixed cost of each small job.
+# No result depends on these settings. The last four cut the fixed cost of each small job.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -34,6 +34,7 @@ def purge_expired(
 
     Both mappings go by resource type. A row that is still waiting in ``loads`` keeps its patient.
     Each table changes in one step. The patients go last, so a purge that stopped can be repeated.
+    Raw pages, bronze tables and side tables are not purged.
     """
     spark, found = tables["Patient"].spark, Observation()
     histories = {name: table.read() for name, table in tables.items()}

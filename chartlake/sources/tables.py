@@ -188,10 +188,12 @@ class Table:
     ) -> None:
         """Swap some folders of ``base`` for staged ones and record the batch, in one step.
 
-        Does nothing if ``base`` holds the batch. Fails with ``FileExistsError`` if someone else
+        Adds nothing if ``base`` holds the batch. Fails with ``FileExistsError`` if someone else
         has published since ``base`` was read. Columns can change only if no earlier row stays.
         """
         if base.holds(batch):
+            # The attempt that took the batch may have stopped before the catalog knew of it.
+            self.register(base)
             return
         kept = sorted(set(base.folders) - set(replacing))
         columns = base.columns if kept or not staged else staged[0].columns
@@ -226,7 +228,8 @@ class Table:
         Nothing here removes them. That is safe once no reader or writer from before is running.
         """
         snapshot = self.snapshot()
-        needed = {*snapshot.folders, *snapshot.last_folders}
+        open_to_sql = self.location.glob(self._folder_pattern(snapshot.sql_write))
+        needed = {*snapshot.folders, *snapshot.last_folders, *open_to_sql}
         written = self.location.glob(self._folder_pattern("write_id=*"))
         return [(self.location / folder).path for folder in written if folder not in needed]
 
