@@ -66,7 +66,7 @@ class HeldOutScores:
 
     @classmethod
     def of(cls, rows: DataFrame, score: Column, label: Column) -> HeldOutScores:
-        """Count all the rows; only the counters reach the driver."""
+        """Count all the rows; only the counters are collected."""
         step = F.floor(F.greatest(F.least(score, F.lit(_LIMIT)), F.lit(-_LIMIT)) / _STEP)
         cells = rows.select(step.alias("step"), label.cast("int").alias("label"))
         table = np.array(sorted(cells.groupBy("step", "label").count().collect())).reshape(-1, 3)
