@@ -24,6 +24,7 @@ from chartlake.llm.arrays import runs
 from chartlake.llm.texts import arrow_schema, whole_text
 from chartlake.operators.frames import union_all
 from chartlake.session import task_count
+from chartlake.sources.scratch import materialize
 
 # A shard holds about this much text at most, and is not made smaller than the second size.
 SHARD_BYTES = 4 * 1024 * 1024
@@ -33,6 +34,9 @@ LEAST_SHARD_BYTES = 256 * 1024
 # shards than that, records are regrouped in steps: two steps serve 4 TB and three serve 4 PB.
 FAN_OUT = 1024
 
+# Ids that many rows share are listed by their hash bucket, which bounds that list.
+_ID_BUCKETS = 16_384
+
 _ROW_OVERHEAD_BYTES = 32
 _PARCELS = "shard int, size int, content binary"
 _PARCEL_SCHEMA = pa.schema({"shard": pa.int32(), "size": pa.int32(), "content": pa.binary()})
@@ -85,14 +89,12 @@ class ShardedCorpus:
     """The ``doc_id`` and ``text`` of documents, shuffled once into shards of bounded size."""
 
     def __init__(self, docs: DataFrame):
-        texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        (size,) = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()
-        self.size = size or 1
+        texts, self.size = _separable_texts(docs)
         tasks = min(task_count(docs.sparkSession), math.ceil(self.size / LEAST_SHARD_BYTES))
         self._tasks = max(tasks, 2)
         self._ranges = _KeyRanges.of(self._tasks * math.ceil(self.size / SHARD_BYTES / self._tasks))
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._ranges.count)).cast("int")
-        self._texts = self._by_shard(texts.withColumn("shard", shard))
+        shard = F.pmod(F.xxhash64(*texts.columns), F.lit(self._ranges.count)).cast("int")
+        self._texts = self._by_shard(texts.select("doc_id", "text", shard.alias("shard")))
         self._tally_numbers = itertools.count()
 
     @property
@@ -160,6 +162,27 @@ class ShardedCorpus:
         return rows.repartitionById(self._tasks, "shard")
 
 
+def _separable_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Ids and texts that a hash of all their columns spreads evenly, and their size in bytes.
+
+    Equal rows hash alike, so the rows of an id that weighs on a shard get a ``copy`` number. Those
+    are written down, because a retried task must send each row where the first attempt did.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(_ID_BUCKETS))
+    per_id = texts.groupBy("doc_id").agg(
+        F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES).alias("bytes"),
+        F.count("*").alias("rows"),
+    )
+    weighs = (F.col("rows") > 1) & (F.col("bytes") > LEAST_SHARD_BYTES)
+    size, crowded = per_id.agg(F.sum("bytes"), F.collect_set(F.when(weighs, bucket))).first()
+    if crowded:
+        numbered = texts.where(bucket.isin(crowded))
+        numbered = materialize(numbered.withColumn("copy", F.monotonically_increasing_id()))
+        texts = texts.where(~bucket.isin(crowded)).unionByName(numbered, allowMissingColumns=True)
+    return texts, size or 1
+
+
 @dataclass(frozen=True)
 class _KeyRanges:
     """Shard ``n`` tallies the n-th of equal ranges of keys. Each step settles one digit of n."""
