@@ -51,7 +51,8 @@ class KDTree:
     def __init__(self, ids: np.ndarray, points: np.ndarray):
         depth = ((len(ids) - 1) // LEAF_POINTS).bit_length()
         self._first_leaf = 2**depth - 1
-        self._lows, self._highs = np.zeros((2, 2 * self._first_leaf + 1, points.shape[1]))
+        shape = 2, 2 * self._first_leaf + 1, points.shape[1]
+        self._lows, self._highs = np.zeros(shape, points.dtype)
         self._leaves: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         pending = [(0, np.arange(len(ids)))]
         while pending:
@@ -74,7 +75,7 @@ class KDTree:
         In each step, every query opens its most promising node. It stops once that node's bound is
         below its floor, which rises to the kth score that it has found.
         """
-        best = _Best(ids, floors, k)
+        best = _Best(ids, floors.astype(queries.dtype), k)
         active = np.arange(len(queries))
         frontier = np.full((len(queries), len(self._lows)), -np.inf)
         frontier[:, 0] = metric.bounds(queries, self._lows[0], self._highs[0])
@@ -105,8 +106,8 @@ class _Best:
     """Each query's best points so far."""
 
     def __init__(self, own_ids: np.ndarray, floors: np.ndarray, k: int):
-        self.own_ids, self.floors, self.k = own_ids, floors.copy(), k
-        self.scores = np.full((len(floors), k), -np.inf)
+        self.own_ids, self.floors, self.k = own_ids, floors, k
+        self.scores = np.full((len(floors), k), -np.inf, floors.dtype)
         self.ids = np.full((len(floors), k), NO_ID)
 
     def contenders(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> tuple:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from chartlake.llm.arrays import Ragged
 from chartlake.llm.kd_tree import InnerProduct, KDTree, Metric
@@ -24,7 +25,8 @@ SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 16_384
 _USUAL_WIDTH = 64
 
-_FOUND = "query_id bigint, place bigint, vec_id bigint, score double"
+# ``whole`` is the score with all its digits before the point, if they fit.
+_FOUND = "query_id bigint, place bigint, vec_id bigint, score double, whole bigint"
 
 
 def top_neighbours(
@@ -33,8 +35,9 @@ def top_neighbours(
     """Each query's ``k`` best vectors, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and an ``embedding``. A query never finds its own id, and gets all
-    vectors if there are fewer than ``k``. Ties go to the smaller id. Scores are doubles, and so are
-    exact for whole-number vectors while they stay below 2**53.
+    vectors if there are fewer than ``k``. Ties go to the smaller id. Scores are doubles, unless both
+    inputs hold integers. Then they are exact 64-bit integers; one that is too large for that is
+    ranked by its leading digits and given as null.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. Of rows
     that share an id, the greatest vector counts. Shorter vectors, also empty ones, are filled up
@@ -42,7 +45,9 @@ def top_neighbours(
     """
     if k < 1:
         raise ValueError("k is at least 1")
-    vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
+    are_whole = _holds_integers(vectors) and _holds_integers(queries)
+    kind = "bigint" if are_whole else "double"
+    vectors, queries = (materialize(_usable(rows, kind)) for rows in (vectors, queries))
     shards = _part_count(vectors, SHARD_VECTORS)
     blocks = _part_count(queries, BLOCK_QUERIES)
     home, no_floor = _part("shard", shards), F.lit(-math.inf)
@@ -61,13 +66,19 @@ def top_neighbours(
         )
         found = found.union(_search(vectors, abroad, blocks, k, metric))
 
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("whole"), "vec_id")
+    rank = F.row_number().over(best_first).alias("rank")
+    score = F.col("whole" if are_whole else "score").alias("score")
+    return found.select("query_id", rank, "vec_id", score).where(F.col("rank") <= k)
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
-    is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
+def _holds_integers(rows: DataFrame) -> bool:
+    return isinstance(rows.schema["embedding"].dataType.elementType, IntegralType)
+
+
+def _usable(rows: DataFrame, kind: str) -> DataFrame:
+    typed = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{kind}>"))
+    is_finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < math.inf)
     usable = typed.where(F.col("vec_id").isNotNull() & is_finite)
     return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
@@ -93,9 +104,14 @@ def _search(
         points, asked = _matrices(shard["embedding"], block["embedding"])
         query_ids = block["vec_id"].to_numpy()
         tree = KDTree(shard["vec_id"].to_numpy(), points)
-        scores, ids = tree.search(query_ids, asked, block["floor"].to_numpy(), k, metric)
+        # A floor travels as a double, which may have rounded it up.
+        floors = np.nextafter(block["floor"].to_numpy(), -np.inf)
+        scores, ids = tree.search(query_ids, asked, floors, k, metric)
         used = rows, places = np.nonzero(scores > -np.inf)
-        return pa.table([query_ids[rows], places + 1, ids[used], scores[used]], schema=schema)
+        fits = np.abs(scores[used]) < 2.0**63
+        whole = pa.array(np.where(fits, scores[used], 0).astype(np.int64), mask=~fits)
+        columns = [query_ids[rows], places + 1, ids[used], scores[used].astype(float), whole]
+        return pa.table(columns, schema=schema)
 
     copies = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     own_block = _part("block", blocks).alias("block")
@@ -105,10 +121,16 @@ def _search(
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Columns of vectors as matrices of one width."""
+    """Columns of vectors as matrices of one width.
+
+    Doubles are fast. Integers whose scores could outgrow them get the 64 bits of a long double.
+    """
     lists = [Ragged.from_arrow(column) for column in columns]
     width = max(1, *(vectors.lengths.max() for vectors in lists))
-    matrices = [np.zeros((len(vectors.lengths), width)) for vectors in lists]
+    largest = max(np.abs(vectors.values, dtype=float).max(initial=0) for vectors in lists)
+    is_wide = lists[0].values.dtype.kind == "i" and width * (2 * largest) ** 2 >= 2**53
+    kind = np.longdouble if is_wide else np.float64
+    matrices = [np.zeros((len(vectors.lengths), width), kind) for vectors in lists]
     for matrix, vectors in zip(matrices, lists, strict=True):
         matrix[np.arange(width) < vectors.lengths[:, None]] = vectors.values
     return matrices

@@ -65,8 +65,7 @@ def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.withColumn("embedding", F.transform("embedding", quantized))
-    found = top_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
-    return found.withColumn("score", F.col("score").try_cast("bigint"))
+    return top_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

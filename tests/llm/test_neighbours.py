@@ -13,8 +13,8 @@ from tests.llm.corpus import with_clashes
 from tests.support import values
 
 
-def vectors_table(spark, rows):
-    return literal_table(spark, {"vec_id": "bigint", "embedding": "array<double>"}, rows)
+def vectors_table(spark, rows, kind="double"):
+    return literal_table(spark, {"vec_id": "bigint", "embedding": f"array<{kind}>"}, rows)
 
 
 def brute_force(points, queries, k, metric):
@@ -36,6 +36,21 @@ def test_results_are_exact_over_many_shards_blocks_and_ties(spark, monkeypatch,
     assert values(found) == list(brute_force(points, range(0, 4000, 50), 7, metric))
 
 
+def test_integer_scores_keep_the_digits_that_a_double_would_lose(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 300)
+    points = np.random.default_rng(3).integers(-9, 10, (900, 3))
+    points[:, 0] = 2**31 + 1
+    vectors = vectors_table(spark, enumerate(points.tolist()), "bigint")
+    found = top_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 7)
+    assert values(found) == list(brute_force(points, range(0, 900, 50), 7, InnerProduct))
+
+
+def test_an_integer_score_beyond_64_bits_is_ranked_and_null(spark):
+    vectors = vectors_table(spark, enumerate([[4], [-(2**63)], [3], [2**62], [None], []]), "bigint")
+    found = top_neighbours(vectors, vectors.where("vec_id = 0"), 9)
+    assert values(found) == [(0, 1, 3, None), (0, 2, 2, 12), (0, 3, 5, 0), (0, 4, 1, None)]
+
+
 def test_boxes_and_floors_prune_most_points():
     scored = []
 
