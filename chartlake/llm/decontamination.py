@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import Ragged, covered, distinct_pairs, marked_spans
 from chartlake.llm.texts import SPANS, Words, per_text, text_bytes, whole_text
-from chartlake.llm.wu_manber import PatternSet
+from chartlake.llm.wu_manber import PatternSet, windows_at
 from chartlake.operators.frames import spare_name, union_all, with_fields
 from chartlake.operators.skew import salted_join
 from chartlake.sources.scratch import materialize
 
-# The search tables of about this much benchmark text are broadcast at once. They are up to 30 times
-# its size.
-PART_BYTES = 4 * 1024 * 1024
+# The search tables of about this much benchmark text are broadcast at once. For prose they are about
+# 6 times its size.
+PART_BYTES = 12 * 1024 * 1024
 
 _FINDINGS = f"n_words bigint, hit_spans {SPANS}, items array<string>"
 
@@ -117,10 +117,10 @@ class _Search:
         lengths, owners = np.minimum(words.codes.lengths, window), words.codes.owners
         for length in np.unique(lengths[lengths > 0]):
             starts = words.window_starts(length, lengths == length)
-            windows = words.codes.values[starts[:, None] + np.arange(length)]
-            patterns, pattern_of = np.unique(windows, axis=0, return_inverse=True)
-            holders = Ragged.grouped(*distinct_pairs(pattern_of, owners[starts]), len(patterns))
-            self._sets.append((PatternSet(patterns), holders))
+            firsts, pattern_of = _distinct_rows(windows_at(words.codes.values, starts, length))
+            holders = Ragged.grouped(*distinct_pairs(pattern_of, owners[starts]), len(firsts))
+            holders = Ragged(*(numbers.astype(np.int32) for numbers in holders))
+            self._sets.append((PatternSet(words.codes.values, starts[firsts], length), holders))
 
     def scan(self, texts: pa.Array) -> tuple:
         words = _folded_words(texts)
@@ -138,6 +138,12 @@ class _Search:
         return words.codes.lengths, marked_spans(is_hit, offsets), names
 
 
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct row, and for every row the number of its distinct one."""
+    as_bytes = rows.view(f"V{rows[0].nbytes}").ravel()
+    return np.unique(as_bytes, return_index=True, return_inverse=True)[1:]
+
+
 def _folded_words(texts: pa.Array) -> Words:
     offsets, values = text_bytes(texts)
     folded = pa.py_buffer(values.tobytes().translate(_FOLDED))

@@ -11,17 +11,24 @@ _LANE_SYMBOLS = 512
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def windows_at(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The ``length`` symbols from each start on, one row per start."""
+    return np.column_stack([symbols[starts + step] for step in range(length)])
+
+
 class PatternSet:
-    """Distinct patterns of one length, one per row.
+    """Distinct patterns of one length, numbered like their ``starts`` among the ``symbols``.
 
-    A shift can never exceed the shortest pattern, so each length has a set of its own.
+    Overlapping patterns share their symbols, which keeps the set small. A shift can never exceed
+    the shortest pattern, so each length has a set of its own.
     """
 
-    def __init__(self, patterns: np.ndarray):
-        self.patterns = patterns
-        self.length = patterns.shape[1]
-        self._block = min(self.length, 3 if self.length > 6 else 2)
-        self._slot_bits = max(10, (4 * patterns.size).bit_length())
+    def __init__(self, symbols: np.ndarray, starts: np.ndarray, length: int):
+        self.length = length
+        self._symbols, self._starts = symbols, starts.astype(np.int32)
+        self._block = min(length, 3 if length > 6 else 2)
+        patterns = windows_at(symbols, starts, length)
+        self._slot_bits = max(16, (8 * min(len(symbols), patterns.size)).bit_length())
 
         # How far a cursor may move when a block ends under it: to that block's last place in any
         # pattern, or past the block if no pattern has it.
@@ -32,19 +39,20 @@ class PatternSet:
             self._shifts[self._slots(blocks)] = longest - 1 - start
 
         keys = self._bucket_keys(patterns)
-        self._bucketed = np.argsort(keys)
+        self._bucketed = np.argsort(keys).astype(np.int32)
         self._keys = keys[self._bucketed]
 
     def find(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the pattern's row for every occurrence, overlapping ones included."""
+        """The start and the pattern's number for every occurrence, overlapping ones included."""
         starts = self._stops(symbols) - self.length
-        windows = symbols[starts[:, None] + np.arange(self.length)]
+        windows = windows_at(symbols, starts, self.length)
         keys = self._bucket_keys(windows)
         first = np.searchsorted(self._keys, keys)
         counts = np.searchsorted(self._keys, keys, side="right") - first
         tested = np.repeat(np.arange(len(starts)), counts)
         patterns = self._bucketed[ranges(first, counts)]
-        equal = (windows[tested] == self.patterns[patterns]).all(axis=1)
+        wanted = windows_at(self._symbols, self._starts[patterns], self.length)
+        equal = (windows[tested] == wanted).all(axis=1)
         return starts[tested[equal]], patterns[equal]
 
     def _stops(self, symbols: np.ndarray) -> np.ndarray:

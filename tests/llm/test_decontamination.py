@@ -47,7 +47,8 @@ def test_no_shift_skips_an_occurrence(length):
     windows = np.lib.stride_tricks.sliding_window_view(symbols, length)
     patterns = np.unique(windows[[0, 500, 511, 512, -1]], axis=0)
     expected = np.argwhere((windows[:, None] == patterns).all(axis=2))
-    assert sorted(np.transpose(PatternSet(patterns).find(symbols)).tolist()) == expected.tolist()
+    found = PatternSet(patterns.ravel(), length * np.arange(len(patterns)), length).find(symbols)
+    assert sorted(np.transpose(found).tolist()) == expected.tolist()
 
 
 @pytest.mark.parametrize("part_bytes", [10**6, 1500])
