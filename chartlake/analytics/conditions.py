@@ -7,7 +7,7 @@ from chartlake.functions.links import patient_pointer
 from chartlake.functions.times import age_in
 from chartlake.operators.sequences import Walk
 from chartlake.operators.sizes import reusable
-from chartlake.operators.skew import salted_join
+from chartlake.operators.skew import HotKeys, salted_join
 from chartlake.sources.scratch import materialize
 from chartlake.versions import current_records, hot_subjects
 
@@ -44,11 +44,10 @@ def co_occurrence(conditions: DataFrame) -> DataFrame:
     blocks = materialize(_code_blocks(conditions))
     per_code = blocks.select(F.explode("codes").alias("code")).groupBy("code").count()
     everyone = blocks.agg(F.count_if(F.col("block") == 1).cast("double")).scalar()
-    counted = (
-        _count_code_pairs(blocks)
-        .join(per_code.toDF("code_a", "patients_a"), "code_a")
-        .join(per_code.toDF("code_b", "patients_b"), "code_b")
-    )
+    counted = pairs = reusable(_count_code_pairs(blocks))
+    for code, patients in (("code_a", "patients_a"), ("code_b", "patients_b")):
+        hot = HotKeys.of(pairs, [code])
+        counted = salted_join(counted, per_code.toDF(code, patients), [code], hot=hot)
     by_chance = F.col("patients_a").cast("double") * F.col("patients_b")
     lift = F.col("patients_both") * everyone / by_chance
     return counted.select(
