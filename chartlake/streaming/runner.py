@@ -24,6 +24,9 @@ _ANY_AGE = "36500d"
 # The most input that one batch takes by default.
 BATCH_BYTES = 100 * 1024**3
 
+# A replay keeps the state of this much input in one store, unless the session sizes its shuffles.
+STORE_BYTES = 1024**3
+
 # State on disk, of which a batch reads and uploads only what it touches.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -94,14 +97,16 @@ def replay(
     """
     if stored.count(_DATA_FILES) < batches:
         stored = _cut_into_files(stored, columns, batches)
-    trial_file = stored.last(_DATA_FILES).name
-    start(read_inbox(stored, columns, pathGlobFilter=trial_file)).awaitTermination()
-    if stored.size() > BATCH_BYTES:
+    size, trial = stored.size(), {"pathGlobFilter": stored.last(_DATA_FILES).name}
+    if size > BATCH_BYTES:
         limit = {"maxBytesPerTrigger": BATCH_BYTES}
     else:
         files = math.ceil((stored.count(_DATA_FILES) - 1) / (batches - 1))
         limit = {"maxFilesPerTrigger": max(1, files)}
-    start(read_inbox(stored, columns, **limit)).awaitTermination()
+    stores = max(stored.spark.sparkContext.defaultParallelism, math.ceil(size / STORE_BYTES))
+    with with_defaults(stored.spark, {"spark.sql.shuffle.partitions": str(stores)}):
+        for options in (trial, limit):
+            start(read_inbox(stored, columns, **options)).awaitTermination()
 
 
 def _cut_into_files(stored: Location, columns: Columns, files: int) -> Location:
