@@ -60,14 +60,16 @@ _PATHS = {
 }
 
 
-def flat_entries(landed: DataFrame, resources: Sequence[str], keep_zero: bool = False) -> DataFrame:
+def flat_entries(
+    landed: DataFrame, resources: Sequence[str], keep_zero: bool = False, keep_digits: bool = False
+) -> DataFrame:
     """``page_entries`` with the flat columns of all the given types, so one pass serves them all.
 
     A quantity of numeric zero becomes null, as in existing histories, unless ``keep_zero``.
     Observations also get ``value_number``, the quantity as a finite number.
     """
     kinds = {name: kind for resource in resources for name, kind in FLAT_COLUMNS[resource].items()}
-    entries = page_entries(landed, _json_fields(kinds), resources)
+    entries = page_entries(landed, _json_fields(kinds), resources, keep_digits)
     return _with_flat_columns(entries, kinds, keep_zero)
 
 
@@ -120,4 +122,6 @@ def _stored_quantity(text: Column, keep_zero: bool) -> Column:
     is_zero = text.isin("0", "0.0", "-0.0")
     respelled = F.when(is_zero, text if keep_zero else None).otherwise(stored_spelling(text))
     is_special = (is_zero | text.contains("E")) & is_json_number(typed)
-    return F.when(is_special, respelled).when(text != "", text)
+    # Spark gives a number beyond the range of a double in quotes.
+    unquoted = F.when(text.isin('"Infinity"', '"-Infinity"'), F.btrim(text, F.lit('"')))
+    return F.when(is_special, respelled).when(text != "", unquoted.otherwise(text))

@@ -66,7 +66,8 @@ def load_pages(
         routes[resource] = Route(table, list(bronze_columns(resource)))
         routes[resource + _REJECTED] = Route(table.quarantine, _QUARANTINED)
     route = F.concat("resource_type", F.when(F.col("is_record"), "").otherwise(_REJECTED))
-    entries = flat_entries(_spread(landed), list(tables), lake.config.keep_zero_quantities)
+    keep_zero, keep_digits = lake.config.keep_zero_quantities, lake.config.keep_decimal_digits
+    entries = flat_entries(_spread(landed), list(tables), keep_zero, keep_digits)
     staged = stage_split(entries, route, routes)
 
     def publish(resource: str) -> Loaded:

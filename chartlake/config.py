@@ -97,6 +97,7 @@ class Config:
     paging: Paging
     incremental_days: int
     keep_zero_quantities: bool
+    keep_decimal_digits: bool
     silver: dict[str, SilverSpec]
 
     def __post_init__(self) -> None:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.decimals import hide_decimals, show_decimals
 from chartlake.operators.frames import compute_once
 from chartlake.schemas import RESOURCE_TYPES
 
@@ -92,21 +93,28 @@ def page_records(
 
 
 def page_entries(
-    landed: DataFrame, fields: str = "id: string", resources: Sequence[str] = RESOURCE_TYPES
+    landed: DataFrame,
+    fields: str = "id: string",
+    resources: Sequence[str] = RESOURCE_TYPES,
+    keep_digits: bool = False,
 ) -> DataFrame:
     """One row per entry or broken page, with the resource as ``raw_json`` and as parsed ``doc``.
 
     ``fields`` are those to parse and must include the id. ``is_record`` marks the resources of
     their folder's type. ``reason`` says what is wrong with a row, if anything, and
-    ``rejected_text`` then holds the text at fault.
+    ``rejected_text`` then holds the text at fault. Decimals in ``raw_json`` are those of a double,
+    unless ``keep_digits`` pays for another pass over the text to leave them as they were sent.
     """
-    pages = with_entries(page_files(landed, resources), "content", "resource: string")
+    content = hide_decimals(F.col("content")) if keep_digits else "content"
+    pages = with_entries(page_files(landed, resources), content, "resource: string")
     entries = pages.withColumn("leftovers", _leftovers()).select(
         *_LINEAGE,
         "is_readable",
         "leftovers",
         F.posexplode_outer("entries.resource").alias("entry_index", "raw_json"),
     )
+    if keep_digits:
+        entries = entries.withColumn("raw_json", show_decimals(F.col("raw_json")))
     parsed = compute_once(
         entries.where("entry_index IS NOT NULL OR NOT is_readable"),
         "doc",

@@ -1,10 +1,12 @@
 """Flattening resources and storing them by day. All resources are made up for the test."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
-from chartlake.bronze.flatten import flatten
+from chartlake import Lakehouse
+from chartlake.bronze.flatten import flat_entries, flatten
 from chartlake.bronze.load import Loaded, Mode, load_pages
 from chartlake.bronze.profiles import time_forms
 from chartlake.schemas import RESOURCE_TYPES, bronze_columns
@@ -46,6 +48,25 @@ def test_only_the_first_name_and_address_count(spark):
     assert json.loads(rows.first().raw_json) == {"resourceType": "Patient"} | patient
 
 
+def test_raw_json_can_keep_numbers_digit_for_digit(spark, lake):
+    stored = {"1.50": "1.5", "0.12345678901234567890123": "0.12345678901234568", "-2E+3": "-2000.0"}
+    stored |= {"1e400": "Infinity", "1e-400": None, "7": "7", '"1.50"': "1.50"}
+    shape = r'{"resourceType":"Observation","a":["\":1.10,\\",3,0.10],"valueQuantity":{"value":%s}}'
+    entries = ", ".join(f'{{"resource": {shape % number} }}' for number in stored)
+    page = landed(spark, {page_path("Observation"): f'{{"total": 7.0, "entry": [{entries}]}}'})
+    load_pages(Lakehouse(spark, replace(lake.config, keep_decimal_digits=True)), page)
+    found = values(lake.bronze("Observation").read(), "raw_json", "value_quantity")
+    assert dict(found) == {shape % number: quantity for number, quantity in stored.items()}
+
+
+def test_keeping_digits_mends_no_malformed_number(spark):
+    broken = ["01.5", "1.", "+1.5", "1.5.5", "1-2.5", "1e", "{1.5 : 2}", "{1.5}", "1.5 2.5"]
+    shape = '{"entry": [{"resource": {"resourceType": "Patient", "a": %s}}]}'
+    pages = {page_path("Patient", number=n): shape % text for n, text in enumerate(broken)}
+    entries = flat_entries(landed(spark, pages), ["Patient"], keep_digits=True)
+    assert values(entries, "reason") == [("corrupt_page",)] * len(broken)
+
+
 def test_a_field_of_an_unexpected_shape_costs_only_that_field(spark, lake):
     odd = {"name": "pulse", "code": [{"coding": 1}], "period": [1], "id": "7", "status": "final"}
     load_pages(lake, page_of(spark, "Observation", odd))
