@@ -1,6 +1,7 @@
 """Streams neither lose nor repeat rows, wherever they are stopped."""
 
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -156,3 +157,23 @@ def test_a_replay_delivers_every_row_once_in_several_batches(request, spark, lak
     runner.replay(source.location("run_log"), TABLES["run_log"], start)
     assert len(sizes) == 3 and all(sizes)
     assert sum(sizes) == source.run_log().count()
+
+
+def test_a_replay_sizes_its_state_unless_the_session_does(spark, data, monkeypatch):
+    setting, stored, seen = "spark.sql.shuffle.partitions", data.location("condition_loads"), []
+
+    def start(stream):
+        seen.append(int(spark.conf.get(setting)))
+        return SimpleNamespace(awaitTermination=lambda: None)
+
+    monkeypatch.setattr(runner, "STORE_BYTES", 1)
+    own = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        runner.replay(stored, TABLES["condition_loads"], start)
+        assert spark.conf.get(setting, None) is None
+    finally:
+        spark.conf.set(setting, own)
+    runner.replay(stored, TABLES["condition_loads"], start)
+    assert seen[0] == seen[1] > 1000
+    assert seen[2:] == [int(own)] * 2
