@@ -7,6 +7,9 @@ import numpy as np
 
 from chartlake.llm.arrays import ranges
 
+# An emptier shift table allows longer skips, so it is kept sparse up to about this size.
+_CHEAP_SLOTS = 4_000_000
+
 _LANE_SYMBOLS = 512
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -28,7 +31,8 @@ class PatternSet:
         self._symbols, self._starts = symbols, starts.astype(np.int32)
         self._block = min(length, 3 if length > 6 else 2)
         patterns = windows_at(symbols, starts, length)
-        self._slot_bits = max(16, (8 * min(len(symbols), patterns.size)).bit_length())
+        slots = min(4 * patterns.size, max(_CHEAP_SLOTS, 8 * len(symbols)))
+        self._slot_bits = max(10, slots.bit_length())
 
         # How far a cursor may move when a block ends under it: to that block's last place in any
         # pattern, or past the block if no pattern has it.
