@@ -22,8 +22,8 @@ from chartlake.operators.frames import spare_name, union_all, with_fields
 from chartlake.operators.skew import salted_join
 from chartlake.sources.scratch import materialize
 
-# The search tables of about this much benchmark text are broadcast at once. For prose they are about
-# 6 times its size.
+# The search tables of about this much benchmark text are broadcast at once. For prose they are
+# about 6 times its size.
 PART_BYTES = 12 * 1024 * 1024
 
 _FINDINGS = f"n_words bigint, hit_spans {SPANS}, items array<string>"

@@ -35,9 +35,9 @@ def top_neighbours(
     """Each query's ``k`` best vectors, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and an ``embedding``. A query never finds its own id, and gets all
-    vectors if there are fewer than ``k``. Ties go to the smaller id. Scores are doubles, unless both
-    inputs hold integers. Then they are exact 64-bit integers; one that is too large for that is
-    ranked by its leading digits and given as null.
+    vectors if there are fewer than ``k``. Ties go to the smaller id. Scores are doubles, unless
+    both inputs hold integers. Then they are exact 64-bit integers; one that is too large for that
+    is ranked by its leading digits and given as null.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. Of rows
     that share an id, the greatest vector counts. Shorter vectors, also empty ones, are filled up
