@@ -1,9 +1,10 @@
 """Proposing patient records that are the same person, learned from those already linked.
 
 Records with the same names, addresses, birth date and gender collapse into one profile. Profiles
-that share the values of two attributes form a block, and all pairs in a block are scored. A large
-block, such as that of a placeholder name, is split by each further attribute in turn. Nothing
-depends on how ids are spelled.
+form a block for each combination of values that they could share, which bounds the odds of a pair
+that shares just those. Where that bound reaches the threshold, all pairs of the block are scored,
+however large it is. So the result is that of scoring every pair, while sharing only a placeholder
+name costs no comparison. Nothing depends on how ids are spelled.
 
 A pair is scored as in Fellegi and Sunter, "A Theory for Record Linkage" (1969). Each attribute is
 the same, close or different, and weighs by how much likelier that is between linked records than
@@ -11,9 +12,8 @@ between strangers. Sharing a rare value weighs more than sharing a common one.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from itertools import combinations
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -27,16 +27,12 @@ from chartlake.versions import current_records
 
 ATTRIBUTES = ("family", "given", "born", "gender", "city")
 
-# A block of more profiles is split by further attributes, and where none is left, over tasks.
+# A block of more profiles is split over tasks.
 BLOCK_PROFILES = 48
 
-_BLOCKED_BY = ("family", "given", "born", "birth_year", "city")
-_BLOCKING_KEYS = [
-    key
-    for size in (2, 3, 4)
-    for key in combinations(_BLOCKED_BY, size)
-    if not {"born", "birth_year"} <= set(key)
-]
+# These attributes are close where a coarser trait is the same.
+_COARSER = {"born": "birth_year", "city": "state"}
+_NAMES = ("family", "given")
 
 _LISTS = (
     "name array<struct<family: string, given: array<string>>>, "
@@ -59,20 +55,42 @@ def propose_duplicates(patients: DataFrame, threshold: float = 0.5) -> DataFrame
     total, linked = max(sizes.get["records"], 1), sizes.get["linked"]
     profiles = materialize(_profiles(records))
 
-    counts = _level_counts(records, profiles, total)
-    ratios = (_likelihood_ratio(attribute, counts, total) for attribute in ATTRIBUTES)
-    odds = math.prod(ratios, start=F.lit(2 * linked / total**2))
+    weights = _Weights(_level_counts(records, profiles, total), total, linked)
+    ratios = (_likelihood_ratio(attribute, weights) for attribute in ATTRIBUTES)
     differs = (F.when(F.col(attribute) != "same", attribute) for attribute in ATTRIBUTES)
-    scored = _compared(_candidates(profiles)).select(
+    scored = _compared(_candidates(profiles, weights, threshold)).select(
         F.col("own.profile").alias("profile"),
         F.col("other.profile").alias("match"),
-        (1 - 1 / (1 + odds)).alias("match_probability"),
+        weights.probability(ratios).alias("match_probability"),
         F.concat_ws(",", *differs).alias("differs"),
     )
     matches = materialize(scored.where(F.col("match_probability") >= threshold))
     return _record_pairs(matches, records, profiles)
 
 
+@dataclass(frozen=True)
+class _Weights:
+    """How much likelier each level of agreement is between linked records than strangers."""
+
+    counts: Mapping[str, int]
+    total: int
+    linked: int
+
+    def of_value(self, attribute: str, bearers: Column) -> Column:
+        return self._rate("linked", attribute, "same") * self.total / bearers
+
+    def of_level(self, attribute: str, level: str) -> float:
+        return self._rate("linked", attribute, level) / self._rate("strangers", attribute, level)
+
+    def probability(self, ratios: Iterable[Column]) -> Column:
+        odds = math.prod(ratios, start=F.lit(2 * self.linked / self.total**2))
+        return 1 - 1 / (1 + odds)
+
+    def _rate(self, kind: str, attribute: str, level: str) -> float:
+        smoothed = {each: self.counts[f"{kind}_{attribute}_{each}"] + 1 for each in _LEVELS}
+        return smoothed[level] / sum(smoothed.values())
+
+
 def _records(patients: DataFrame) -> DataFrame:
     """Each record's ``traits`` as sets of values, their digest, and the ``person`` of its links."""
     columns = ("name_family", "name_given", "gender", "birth_date", "address_city", "address_state")
@@ -119,19 +137,12 @@ def _side(name: str) -> Column:
     return F.struct("profile", "traits.*", "bearers").alias(name)
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
+def _candidates(profiles: DataFrame, weights: _Weights, threshold: float) -> DataFrame:
     """The pairs in each block, and each profile of several records with itself."""
-    finest = F.array(F.xxhash64(F.to_json(F.struct(*(f"traits.{name}" for name in _BLOCKED_BY)))))
-    keys = F.concat(finest, *map(_blocks_of, _BLOCKING_KEYS))
-    blocks = F.posexplode(keys).alias("place", "block")
-    sizes = profiles.select(blocks).groupBy("block").agg(
-        F.count("*").alias("members"), F.min("place").alias("place")
-    )
-    tiles = F.ceil(F.col("members") / BLOCK_PROFILES).alias("tiles")
-    is_unsplit = (F.col("members") <= BLOCK_PROFILES) | (F.col("place") == 0)
-    scored = sizes.where(is_unsplit & (F.col("members") > 1)).select("block", tiles)
-    members = salted_join(profiles.select("profile", blocks), scored, ["block"])
-    members = materialize(members).join(profiles, "profile")
+    blocks = materialize(_blocks(profiles, weights, threshold))
+    tiles = F.ceil(F.col("count") / BLOCK_PROFILES).alias("tiles")
+    shared = blocks.groupBy("block").count().where("count > 1").select("block", tiles)
+    members = materialize(salted_join(blocks, shared, ["block"])).join(profiles, "profile")
 
     own_tile = F.pmod(F.xxhash64("profile"), "tiles").alias("tile")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
@@ -143,18 +154,43 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     return pairs.where("own.profile < other.profile").select("own", "other").union(repeated)
 
 
-def _blocks_of(key: Sequence[str]) -> Column:
-    """One block per combination of values. Beyond two attributes, lacking one is a value too."""
+def _blocks(profiles: DataFrame, weights: _Weights, threshold: float) -> DataFrame:
+    """Each profile's blocks: the combinations of agreements with which it can reach the threshold.
 
-    def refined(blocks: Column, values: Column) -> Column:
-        values = F.when(F.size(values) > 0, values).otherwise(F.lit([""]))
-        finer = F.transform(blocks, lambda b: F.transform(values, lambda v: F.xxhash64(b, v)))
-        return F.flatten(finer)
+    Both profiles of a match are in the block of the rarest values that they share.
+    """
+    combined = profiles.select(_side("own"))
+    for attribute in ATTRIBUTES:
+        combined = combined.withColumn(attribute, F.explode(_agreements(attribute, weights)))
+    at_best = weights.probability(F.col(f"{attribute}.ratio") for attribute in ATTRIBUTES)
+    block = F.xxhash64(*(f"{attribute}.value" for attribute in ATTRIBUTES))
+    return combined.where(at_best >= threshold).select("own.profile", block.alias("block"))
+
+
+def _agreements(attribute: str, weights: _Weights) -> Column:
+    """What another profile could share of an attribute, or nothing, each with its highest ratio."""
+
+    def option(value: Column, ratio: Column | float) -> Column:
+        return F.struct(value.alias("value"), F.lit(ratio).alias("ratio"))
+
+    def same(value: Column) -> Column:
+        return option(value, weights.of_value(attribute, _bearers(attribute, value)))
 
-    lists = [F.col(f"traits.{name}") for name in key]
-    known = sum(F.least(F.size(values), F.lit(1)) for values in lists)
-    blocks = reduce(refined, lists, F.array(F.xxhash64(F.lit(" ".join(key)))))
-    return F.when(known >= 2, blocks).otherwise(F.array())
+    close = weights.of_level(attribute, "close")
+    # The other profile may lack the attribute, which has the ratio 1.
+    unshared = F.lit(max(weights.of_level(attribute, "different"), 1.0))
+    shareable = F.filter(f"own.{attribute}", lambda value: _bearers(attribute, value) > 1)
+    options = [F.transform(shareable, same)]
+    if attribute in _COARSER:
+        coarser = F.col(f"own.{_COARSER[attribute]}")
+        options.append(F.transform(coarser, lambda v: option(F.concat(F.lit("~"), v), close)))
+    if attribute in _NAMES:
+        unshared = F.greatest(unshared, F.when(F.size(f"own.{attribute}") > 0, close))
+    return F.concat(*options, F.array(option(F.lit("*"), unshared)))
+
+
+def _bearers(attribute: str, value: Column) -> Column:
+    return F.map_from_entries("own.bearers")[F.concat(F.lit(f"{attribute} "), value)]
 
 
 def _compared(pairs: DataFrame) -> DataFrame:
@@ -199,18 +235,13 @@ def _level_counts(records: DataFrame, profiles: DataFrame, total: int) -> Mappin
     return _compared(pairs.where("count > 0")).agg(*sums).fillna(0).first().asDict()
 
 
-def _likelihood_ratio(attribute: str, counts: Mapping[str, int], total: int) -> Column:
-    def rate(kind: str, level: str) -> float:
-        smoothed = {each: counts[f"{kind}_{attribute}_{each}"] + 1 for each in _LEVELS}
-        return smoothed[level] / sum(smoothed.values())
-
+def _likelihood_ratio(attribute: str, weights: _Weights) -> Column:
     shared = F.array_intersect(f"own.{attribute}", f"other.{attribute}")
-    bearers, prefix = F.map_from_entries("own.bearers"), F.lit(f"{attribute} ")
-    fewest = F.array_min(F.transform(shared, lambda value: bearers[F.concat(prefix, value)]))
+    fewest = F.array_min(F.transform(shared, lambda value: _bearers(attribute, value)))
     level = F.col(attribute)
-    ratio = F.when(level == "same", rate("linked", "same") * total / fewest)
+    ratio = F.when(level == "same", weights.of_value(attribute, fewest))
     for other in ("close", "different"):
-        ratio = ratio.when(level == other, rate("linked", other) / rate("strangers", other))
+        ratio = ratio.when(level == other, weights.of_level(attribute, other))
     return ratio.otherwise(1.0)
 
 

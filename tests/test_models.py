@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartlake.analytics.patients import link_groups
 from chartlake.analytics.queries import inpatient_readmissions, patient_overview
-from chartlake.models import queries
+from chartlake.models import duplicates, queries
 from chartlake.models.duplicates import propose_duplicates
 from chartlake.models.length_of_stay import predict_lengths
 from chartlake.models.readmission import score_discharges
@@ -209,6 +209,44 @@ def test_further_names_count_and_a_strangers_id_changes_nothing(spark, stranger)
     assert found == [("q", "p", "family"), ("s", "r", "")]
 
 
+def crowded_registrations():
+    """Made-up people: 200 linked pairs with a typo, and 60 who share all but the family name."""
+    random, rows = Random(3), []
+
+    def word():
+        return "".join(random.choices(ascii_lowercase, k=9))
+
+    for n in range(200):
+        family, given, *rest = word(), word(), f"{1900 + n % 90}-03-{10 + n % 19}", word()
+        slipped = (family[1:], given) if n % 2 else (family, given[1:])
+        rows.append(registration(f"a{n}", family, given, *rest))
+        rows.append(registration(f"b{n}", *slipped, *rest, link=f"a{n}"))
+    families = {f"x{n}": word() for n in range(58)} | {"p": "Marlowe", "q": "Marlow"}
+    return rows + [registration(*named, "Kim", "1999-01-01", "Leeds") for named in families.items()]
+
+
+def test_a_typo_is_found_in_a_block_that_spans_several_tasks(spark):
+    proposals = propose_duplicates(history(spark, *crowded_registrations()))
+    assert values(proposals, "patient_id", "duplicate_of", "differs") == [("q", "p", "family")]
+
+
+def test_blocks_give_the_result_of_scoring_every_pair(spark, monkeypatch):
+    """The people are made up. The last two share no value exactly."""
+    rows = crowded_registrations()
+    rows += [registration("r", "Vantongeren", "Louisa", "2001-02-02")]
+    rows += [registration("s", "Vantongern", "Luisa", None)]
+    patients = history(spark, *rows)
+    found = values(propose_duplicates(patients))
+
+    def every_pair(profiles, *_):
+        own, other = (profiles.select(duplicates._side(name)) for name in ("own", "other"))
+        return own.crossJoin(other).where("own.profile <= other.profile")
+
+    monkeypatch.setattr(duplicates, "_candidates", every_pair)
+    assert found == values(propose_duplicates(patients))
+    assert [pair[:2] for pair in found] == [("q", "p"), ("s", "r")]
+
+
 def test_proposals_are_ordered_pairs_with_a_probability(spark, unusual_dir):
     proposals = values(queries.duplicate_patient_matching(spark, unusual_dir))
     assert len({(id, other) for id, other, *_ in proposals}) == len(proposals)
