@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,25 +28,43 @@ class Logistic:
         cls, features: np.ndarray, targets: np.ndarray, counts: np.ndarray, ridge: float
     ) -> Logistic:
         """Minimize the log loss of rows that occur ``counts`` times, by damped Newton steps."""
-        design = np.column_stack([features, np.ones(len(features))])
-        penalty = np.append(np.full(features.shape[1], ridge), 1e-6)
-
-        def loss(point: np.ndarray) -> float:
-            logits = design @ point
-            return counts @ (np.logaddexp(0, logits) - targets * logits) + penalty @ point**2 / 2
-
-        point = np.zeros(design.shape[1])
+        start = cls(np.zeros(features.shape[1]), 0.0)
+        return start.refitted(lambda model: model.loss_terms(features, targets, counts), ridge)
+
+    def refitted(self, loss_terms: Callable[[Logistic], np.ndarray], ridge: float) -> Logistic:
+        """Like ``fit``, from this model on, for rows known only by their summed ``loss_terms``."""
+        point = np.append(self.weights, self.bias)
+        size, penalty = len(point), np.append(np.full(len(self.weights), ridge), 1e-6)
+
+        def penalized(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+            terms = loss_terms(Logistic(point[:-1], point[-1]))
+            return (
+                terms[0] + penalty @ point**2 / 2,
+                terms[1 : size + 1] + penalty * point,
+                terms[size + 1 :].reshape(size, size) + np.diag(penalty),
+            )
+
+        loss, gradient, curvature = penalized(point)
         for _ in range(50):
-            chances = sigmoid(design @ point)
-            gradient = design.T @ (counts * (chances - targets)) + penalty * point
-            curvature = (design.T * (counts * chances * (1 - chances))) @ design + np.diag(penalty)
-            step, before = np.linalg.solve(curvature, gradient), loss(point)
+            step = np.linalg.solve(curvature, gradient)
             if gradient @ step < 1e-4:
                 break
-            while loss(point - step) > before:
+            while (after := penalized(point - step))[0] > loss:
                 step /= 2
-            point -= step
-        return cls(point[:-1], point[-1])
+            point, (loss, gradient, curvature) = point - step, after
+        return Logistic(point[:-1], point[-1])
+
+    def loss_terms(
+        self, features: np.ndarray, targets: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
+        """The log loss, its gradient and its curvature in one vector, which adds up over rows."""
+        design = np.column_stack([features, np.ones(len(features))])
+        logits = design @ np.append(self.weights, self.bias)
+        chances = sigmoid(logits)
+        loss = counts @ (np.logaddexp(0, logits) - targets * logits)
+        gradient = design.T @ (counts * (chances - targets))
+        curvature = (design.T * (counts * chances * (1 - chances))) @ design
+        return np.concatenate([[loss], gradient, curvature.ravel()])
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         return features @ self.weights + self.bias

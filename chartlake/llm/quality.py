@@ -9,7 +9,7 @@ calibrated to the prior and so adds nothing.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +28,12 @@ from chartlake.llm.quality_features import (
 from chartlake.llm.texts import per_text
 from chartlake.operators.frames import with_fields
 from chartlake.operators.skew import HotKeys, salted_join
-from chartlake.sources.scratch import materialize
+from chartlake.session import for_each
+from chartlake.sources.scratch import materialize, materialized
 
 # How each view's stored column becomes a matrix, and how strongly its weights are held back.
 _VIEWS = {"content": (stored_features, 0.05), "metadata": (metadata_features, 2.0)}
+_TEACHERS = {"content": "metadata", "metadata": "content"}
 
 # A pseudo-label counts this share of a real one, and all of them never more than the real ones.
 _PSEUDO_WEIGHT = 0.2
@@ -39,7 +41,7 @@ _PSEUDO_WEIGHT = 0.2
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two calibrated views, the log odds that both include, and the pseudo-labels each got."""
+    """Two calibrated views, the log odds that both include, and the pseudo-labels each got last."""
 
     content: Logistic
     metadata: Logistic
@@ -55,14 +57,13 @@ def fit_quality_model(
     rounds: int = 3,
     confidence: float = 0.97,
     max_labelled: int = 30_000,
-    max_exchanged: int = 3_000,
 ) -> QualityModel | None:
     """Learn from ``labels`` that give some ``doc_id`` a ``quality`` of 0 or 1.
 
     ``metadata_fields`` are SQL expressions over the documents, each taken as a category. A quarter
     of the labelled texts is held out. Of the others, ``max_labelled`` at most are sampled for
-    fitting. In each round, each view looks at a new share of all unlabelled documents and hands the
-    other a sample of ``max_exchanged`` of those that it judges with ``confidence``.
+    fitting. In each round, each view judges all unlabelled documents anew, and the other learns
+    from all that it judges with ``confidence``. Those equal in text and metadata count once.
 
     Null labels and labels of no document are ignored. Repeated labels count once, and a document
     with contradicting ones is unlabelled. Null metadata is a category of its own. Without examples
@@ -75,24 +76,27 @@ def fit_quality_model(
     if not 0 < good < len(seed):
         return None
 
-    received = dict.fromkeys(_VIEWS, seed.slice(0, 0))
-    views = {view: _fit_view(view, seed, received[view]) for view in _VIEWS}
-    for turn in range(rounds):
-        is_due = F.pmod(F.hash("draw"), F.lit(rounds)) == turn
-        pool = examples.where(~is_labelled & ~is_held_out & is_due)
-        for teacher, pupil in zip(_VIEWS, reversed(_VIEWS), strict=True):
+    views = {view: Logistic.fit(*_rows(view, seed), ridge) for view, (_, ridge) in _VIEWS.items()}
+    exchanged = dict.fromkeys(_VIEWS, 0)
+    with materialized(examples.where(~is_labelled).distinct()) as pool:
+
+        def teach(pupil: str) -> Logistic:
+            teacher = _TEACHERS[pupil]
             judged = pool.withColumn("logit", _logit(teacher, views[teacher]))
             sure = judged.where(F.abs("logit") >= math.log(confidence / (1 - confidence)))
-            taught = _sample(sure.withColumn("label", F.col("logit") > 0), max_exchanged)
-            received[pupil] = pa.concat_tables([received[pupil], taught])
-        views = {view: _fit_view(view, seed, received[view]) for view in _VIEWS}
+            counted = sure.groupBy(pupil, (F.col("logit") > 0).alias("label")).count()
+            with materialized(counted) as received:
+                exchanged[pupil] = received.agg(F.sum("count")).first()[0] or 0
+                return _refit_view(pupil, views[pupil], seed, received, exchanged[pupil])
+
+        for _ in range(rounds):
+            views = for_each(docs.sparkSession, teach, _VIEWS)
 
     held_out = examples.where(is_labelled & is_held_out)
     for view, model in views.items():
         scores = HeldOutScores.of(held_out, _logit(view, model), F.col("label"))
         views[view] = model.then(scores.calibration())
     bad, good = scores.totals if all(scores.totals) else (len(seed) - good, good)
-    exchanged = {view: len(rows) for view, rows in received.items()}
     return QualityModel(*views.values(), math.log(good / bad), tuple(metadata_fields), exchanged)
 
 
@@ -144,13 +148,37 @@ def _sample(examples: DataFrame, size: int) -> pa.Table:
     return ordered.limit(size).select(*_VIEWS, "label").toArrow()
 
 
-def _fit_view(view: str, labelled: pa.Table, received: pa.Table) -> Logistic:
-    features, ridge = _VIEWS[view]
-    rows = pa.concat_tables([labelled, received])
-    share = _PSEUDO_WEIGHT * min(1, len(labelled) / max(len(received), 1))
-    counts = np.repeat([1, share], [len(labelled), len(received)])
-    matrix = features(rows[view].combine_chunks())
-    return Logistic.fit(matrix, rows["label"].to_numpy(), counts, ridge)
+def _rows(view: str, examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One view's features, the labels, and each row's ``count``, which is 1 if there is none."""
+    features, _ = _VIEWS[view]
+    is_counted = "count" in examples.column_names
+    counts = examples["count"].to_numpy() if is_counted else np.ones(len(examples))
+    return features(examples[view].combine_chunks()), examples["label"].to_numpy(), counts
+
+
+def _refit_view(
+    view: str, start: Logistic, labelled: pa.Table, received: DataFrame, received_count: int
+) -> Logistic:
+    """The pseudo-labels stay on the executors, which sum their part of each step of the fit."""
+    (_, ridge), known = _VIEWS[view], _rows(view, labelled)
+    share = _PSEUDO_WEIGHT * min(1, len(labelled) / max(received_count, 1))
+
+    def loss_terms(model: Logistic) -> np.ndarray:
+        taught = _summed_loss_terms(view, model, received) if received_count else 0
+        return model.loss_terms(*known) + share * taught
+
+    return start.refitted(loss_terms, ridge)
+
+
+def _summed_loss_terms(view: str, model: Logistic, examples: DataFrame) -> np.ndarray:
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = sum(model.loss_terms(*_rows(view, pa.table(batch))) for batch in batches)
+        if np.ndim(terms):
+            yield pa.record_batch({"place": np.arange(len(terms)), "term": terms})
+
+    terms = examples.mapInArrow(per_task, "place bigint, term double")
+    sums = terms.groupBy("place").agg(F.sum("term").alias("term"))
+    return sums.toArrow().sort_by("place")["term"].to_numpy()
 
 
 def _logit(view: str, model: Logistic) -> Column:

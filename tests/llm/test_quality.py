@@ -43,6 +43,18 @@ def test_the_text_view_teaches_the_metadata_view_about_unlabelled_sources(spark)
     assert model.pseudo_labels["metadata"] > 300
 
 
+def test_every_confident_document_teaches_and_its_copies_count_once(spark):
+    """The spam is made up. 4,000 texts have no label, and one of them has 2,000 more copies."""
+    random = Random(2)
+    texts = [("!! " if id % 2 else " ").join(prose(random, 60)) for id in range(4400)]
+    source = F.get(F.lit(["press", "farm"]), (F.col("doc_id") % 2).cast("int"))
+    copies = [(4401 + 2 * number, texts[-1]) for number in range(2000)]
+    docs = with_metadata(documents(spark, texts + copies)).withColumn("source", source)
+    labels = literal_table(spark, LABELS, [(id, 1 - id % 2) for id in range(400)])
+    always_sure = fit_quality_model(docs, labels, ["source"], confidence=0.5)
+    assert always_sure.pseudo_labels == {"content": 4000, "metadata": 4000}
+
+
 def test_odd_rows_get_a_score_and_blank_ones_go(spark, model):
     docs = with_clashes(with_metadata(documents(spark, [*ODD_TEXTS, (3, "one"), (None, "one")])))
     scored = score_quality(docs.withColumn("lang", F.lit(None).cast("string")), model)
