@@ -36,8 +36,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         raise ValueError("a repeat has at least one word")
     corpus = ShardedCorpus(docs)
     search = _Search(min_words, corpus.short_key_mask)
-    hits = corpus.tally(search.probe, _is_hit)
-    repeats = corpus.tally(search.extend, _has_earlier, hits)
+    hits = corpus.tally(search.probe, ["is_block", "occurrences"], _is_hit)
+    repeats = corpus.tally(search.extend, ["checks", "ids"], _has_earlier, hits)
     columns = f"doc_id bigint, n_words bigint, removed {SPANS}, text string"
     return corpus.map(search.cut, columns, hits, repeats)
 

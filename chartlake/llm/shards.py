@@ -1,9 +1,9 @@
-"""Corpus-wide statistics of word windows, at a few shuffled bytes per window.
+"""Corpus-wide statistics of word windows, without a shuffled row per window.
 
 A corpus has one window per word, and a Spark row per window would shuffle many times the corpus.
-So documents are grouped into shards. A shard reduces its windows to distinct keys and sends them
-sorted and compressed, one row per key range. Each range is tallied and answers the shards. However
-often a window occurs, its range gets one record per shard at most.
+So documents are grouped into shards. A shard reduces its windows to distinct keys and lists them
+in arrays, one row per bucket of keys. Spark groups those rows by bucket to be tallied, and joins
+the answers back by shard. However often a window occurs, it makes one record per shard at most.
 """
 
 from __future__ import annotations
@@ -11,16 +11,14 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.arrays import runs
+from chartlake.llm.arrays import Ragged, offsets_of, ranges, runs
 from chartlake.llm.texts import arrow_schema, whole_text
 from chartlake.operators.frames import union_all
 from chartlake.session import task_count
@@ -30,16 +28,14 @@ from chartlake.sources.scratch import materialize
 SHARD_BYTES = 4 * 1024 * 1024
 LEAST_SHARD_BYTES = 256 * 1024
 
-# A shard sends to this many others at most, so that rows stay large enough to compress. With more
-# shards than that, records are regrouped in steps: two steps serve 4 TB and three serve 4 PB.
-FAN_OUT = 1024
-
 # Ids that many rows share are listed by their hash bucket, which bounds that list.
 _ID_BUCKETS = 16_384
 
 _ROW_OVERHEAD_BYTES = 32
-_PARCELS = "shard int, size int, content binary"
-_PARCEL_SCHEMA = pa.schema({"shard": pa.int32(), "size": pa.int32(), "content": pa.binary()})
+
+# ``start`` is the place of a row's first key among all keys of its shard.
+_REQUESTS = "bucket int, shard int, start bigint, keys array<bigint>"
+_REPLIES = "shard int, places array<int>, answers array<bigint>"
 
 
 class Shard(NamedTuple):
@@ -61,6 +57,10 @@ class Answers(NamedTuple):
     places: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, replies: pa.Table) -> Answers:
+        return cls(*(Ragged.from_arrow(replies[name]).values for name in ("places", "answers")))
+
     def for_keys(self, count: int) -> np.ndarray:
         dense = np.zeros(count, np.int64)
         dense[self.places] = self.values
@@ -71,11 +71,11 @@ class Tally(NamedTuple):
     """The answers to all shards, not yet computed."""
 
     number: int
-    parcels: DataFrame
+    replies: DataFrame
 
 
 class EqualKeys(NamedTuple):
-    """The runs of equal keys among the records of one key range."""
+    """The runs of equal keys among the records of one bucket."""
 
     starts: np.ndarray
     lengths: np.ndarray
@@ -92,8 +92,8 @@ class ShardedCorpus:
         texts, self.size = _separable_texts(docs)
         tasks = min(task_count(docs.sparkSession), math.ceil(self.size / LEAST_SHARD_BYTES))
         self._tasks = max(tasks, 2)
-        self._ranges = _KeyRanges.of(self._tasks * math.ceil(self.size / SHARD_BYTES / self._tasks))
-        shard = F.pmod(F.xxhash64(*texts.columns), F.lit(self._ranges.count)).cast("int")
+        self._count = self._tasks * math.ceil(self.size / SHARD_BYTES / self._tasks)
+        shard = F.pmod(F.xxhash64(*texts.columns), F.lit(self._count)).cast("int")
         self._texts = self._by_shard(texts.select("doc_id", "text", shard.alias("shard")))
         self._tally_numbers = itertools.count()
 
@@ -105,15 +105,15 @@ class ShardedCorpus:
 
     def map(self, function: Callable[..., Sequence], ddl: str, *tallies: Tally) -> DataFrame:
         """The columns that ``function`` makes of each ``Shard`` and its ``Answers`` per tally."""
-        schema, ranges = arrow_schema(ddl), self._ranges
+        schema = arrow_schema(ddl)
         numbers = [tally.number for tally in tallies]
 
-        def with_answers(key: tuple, docs: pa.Table, parcels: pa.Table) -> pa.Table:
+        def with_answers(key: tuple, docs: pa.Table, replies: pa.Table) -> pa.Table:
             number, ids = key[0].as_py(), docs["doc_id"]
             texts = docs["text"].combine_chunks()
             shard = Shard(number, ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(), texts)
             answers = [
-                ranges.answers(number, parcels.filter(parcels["tally"].to_numpy() == tally))
+                Answers.of(replies.filter(replies["tally"].to_numpy() == tally))
                 for tally in numbers
             ]
             return pa.table(list(function(shard, *answers)), schema=schema)
@@ -121,42 +121,50 @@ class ShardedCorpus:
         shards = self._texts.groupBy("shard")
         if not tallies:
             return shards.applyInArrow(lambda key, docs: with_answers(key, docs, None), ddl)
-        parcels = union_all(tally.parcels for tally in tallies)
-        paired = shards.cogroup(self._by_shard(parcels).groupBy("shard"))
+        replies = union_all(tally.replies for tally in tallies)
+        paired = shards.cogroup(self._by_shard(replies).groupBy("shard"))
         return paired.applyInArrow(with_answers, ddl)
 
     def tally(
-        self, ask: Callable[..., Sequence], answer: Callable[..., np.ndarray], *earlier: Tally
+        self,
+        ask: Callable[..., Sequence],
+        columns: Sequence[str],
+        answer: Callable[..., np.ndarray],
+        *earlier: Tally,
     ) -> Tally:
         """Bring equal keys of all shards together and answer each shard.
 
         ``ask`` is called like the function of ``map``. It returns ascending, evenly spread 64-bit
-        keys, then arrays of whole numbers beside them. ``answer`` gets ``EqualKeys`` and those
-        arrays for one key range of all shards, and returns a whole number per record.
+        keys, then an array of whole numbers for each of ``columns``. ``answer`` gets ``EqualKeys``
+        and those arrays for one bucket of all shards, and returns a whole number per record.
         """
-        ranges = self._ranges
+        bucket_width = np.uint64(-(-(2**64) // self._count))
+        reply_schema = arrow_schema(_REPLIES)
 
-        def send(shard: Shard, *answers: Answers) -> list:
+        def request(shard: Shard, *answers: Answers) -> list:
             keys, *values = ask(shard, *answers)
-            return ranges.request(shard.number, keys, values).columns
-
-        def reply(key: tuple, parcels: pa.Table) -> pa.Table:
-            keys, senders, *values = _unpack(parcels)
-            found = answer(EqualKeys(*runs(keys)), *(value.view(np.int64) for value in values))
-            return ranges.reply(key[0].as_py(), senders, found)
-
-        requests = self._relay(self.map(send, _PARCELS, *earlier))
-        replies = self._by_shard(requests).groupBy("shard").applyInArrow(reply, _PARCELS)
+            buckets = (keys // bucket_width).astype(np.int64)
+            starts, lengths = runs(buckets)
+            lists = (_lists(lengths, column) for column in (keys, *values))
+            return [buckets[starts], np.full(len(starts), shard.number), starts, *lists]
+
+        def reply(requests: pa.Table) -> pa.Table:
+            keys = Ragged.from_arrow(requests["keys"])
+            order = np.argsort(keys.values)
+            values = (Ragged.from_arrow(requests[name]).values[order] for name in columns)
+            found = np.zeros(len(order), np.int64)
+            found[order] = answer(EqualKeys(*runs(keys.values[order])), *values)
+            places, is_given = ranges(requests["start"].to_numpy(), keys.lengths), found != 0
+            lengths = keys.sums(is_given)
+            lists = (_lists(lengths, column[is_given]) for column in (places, found))
+            return pa.table([requests["shard"], *lists], schema=reply_schema).filter(lengths > 0)
+
+        ddl = ", ".join([_REQUESTS, *(f"{name} array<bigint>" for name in columns)])
+        requests = self.map(request, ddl, *earlier).repartitionById(self._tasks, "bucket")
+        replies = requests.groupBy("bucket").applyInArrow(reply, _REPLIES)
         number = next(self._tally_numbers)
         # Ending in a shuffle lets Spark reuse the answers for every step that reads them.
-        parcels = self._by_shard(self._relay(replies).withColumn("tally", F.lit(number)))
-        return Tally(number, parcels)
-
-    def _relay(self, parcels: DataFrame) -> DataFrame:
-        for step in range(1, self._ranges.steps):
-            grouped = self._by_shard(parcels).groupBy("shard")
-            parcels = grouped.applyInArrow(self._ranges.forwarder(step), _PARCELS)
-        return parcels
+        return Tally(number, self._by_shard(replies.withColumn("tally", F.lit(number))))
 
     def _by_shard(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._tasks, "shard")
@@ -183,74 +191,5 @@ def _separable_texts(docs: DataFrame) -> tuple[DataFrame, int]:
     return texts, size or 1
 
 
-@dataclass(frozen=True)
-class _KeyRanges:
-    """Shard ``n`` tallies the n-th of equal ranges of keys. Each step settles one digit of n."""
-
-    base: int
-    steps: int
-
-    @classmethod
-    def of(cls, least_count: int) -> _KeyRanges:
-        steps = math.ceil(math.log(least_count, FAN_OUT))
-        return cls(math.ceil(least_count ** (1 / steps)), steps)
-
-    @property
-    def count(self) -> int:
-        return self.base**self.steps
-
-    @property
-    def width(self) -> int:
-        return -(-(2**64) // self.count)
-
-    def request(self, sender: int, keys: np.ndarray, values: Sequence[np.ndarray]) -> pa.Table:
-        """A record's return address is a key in the sender's own range."""
-        addresses = np.arange(len(keys), dtype=np.uint64) + np.uint64(sender * self.width)
-        columns = [keys, addresses, *(value.astype(np.uint64) for value in values)]
-        return self._parcels(sender, np.stack(columns), 0)
-
-    def reply(self, sender: int, addresses: np.ndarray, answers: np.ndarray) -> pa.Table:
-        given = np.flatnonzero(answers)
-        given = given[np.argsort(addresses[given])]
-        records = np.stack([addresses[given], answers[given].astype(np.uint64)])
-        return self._parcels(sender, records, 0)
-
-    def answers(self, receiver: int, parcels: pa.Table) -> Answers:
-        addresses, values = _unpack(parcels) if len(parcels) else np.zeros((2, 0), np.uint64)
-        places = addresses - np.uint64(receiver * self.width)
-        return Answers(places.astype(np.int64), values.astype(np.int64))
-
-    def forwarder(self, step: int) -> Callable[[tuple, pa.Table], pa.Table]:
-        return lambda key, parcels: self._parcels(key[0].as_py(), _unpack(parcels), step)
-
-    def _parcels(self, sender: int, records: np.ndarray, step: int) -> pa.Table:
-        weight = self.base ** (self.steps - 1 - step)
-        digits = (records[0] // np.uint64(self.width * weight)).astype(np.int64)
-        starts, sizes = runs(digits)
-        receivers = sender + (digits[starts] % self.base - sender // weight % self.base) * weight
-        compressor = zstandard.ZstdCompressor(level=1)
-        contents = [
-            compressor.compress(_byte_planes(records[:, start : start + size]))
-            for start, size in zip(starts, sizes, strict=True)
-        ]
-        return pa.table([receivers, sizes, contents], schema=_PARCEL_SCHEMA)
-
-
-def _byte_planes(records: np.ndarray) -> np.ndarray:
-    """The first two columns as differences, and bytes of equal weight together: mostly zeros."""
-    small = records.astype("<u8", order="C")
-    small[:2, 1:] -= records[:2, :-1]
-    return small.view(np.uint8).reshape(len(small), -1, 8).transpose(0, 2, 1).copy()
-
-
-def _unpack(parcels: pa.Table) -> np.ndarray:
-    """The records of all parcels, one row per column, in ascending order of their keys."""
-    decompressor, parts = zstandard.ZstdDecompressor(), []
-    sizes, contents = parcels["size"].to_numpy(), parcels["content"].to_numpy()
-    for size, content in zip(sizes, contents, strict=True):
-        planes = np.frombuffer(decompressor.decompress(content), np.uint8).reshape(-1, 8, size)
-        part = planes.transpose(0, 2, 1).copy().view("<u8")[:, :, 0]
-        np.cumsum(part[:2], axis=1, out=part[:2])
-        parts.append(part)
-    records = np.concatenate(parts, axis=1)
-    return records.take(np.argsort(records[0]), axis=1)
+def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets_of(lengths), values.astype(np.int64, copy=False))

@@ -26,7 +26,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, longest_scan: int) -
     """
     corpus = ShardedCorpus(docs)
     shingler = _Shingler(words, percent, longest_scan, corpus.short_key_mask)
-    frequencies = corpus.tally(shingler.count, _other_holders)
+    frequencies = corpus.tally(shingler.count, ["counts"], _other_holders)
     columns = (
         "doc_id bigint, row bigint, size bigint, "
         "digest binary, shingles array<bigint>, scan_cost bigint"

@@ -4,7 +4,7 @@ from chartlake.llm import shards
 
 
 @pytest.fixture
-def relayed_shards(monkeypatch):
-    """More shards than one may send to, so that records take two steps to their key range."""
+def many_shards(monkeypatch):
+    """Several shards per task, so that equal keys come from many of them."""
     monkeypatch.setattr(shards, "LEAST_SHARD_BYTES", 1)
-    monkeypatch.setattr(shards, "FAN_OUT", 3)
+    monkeypatch.setattr(shards, "SHARD_BYTES", 500)

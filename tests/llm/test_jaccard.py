@@ -64,7 +64,7 @@ def test_components_are_exact_wherever_the_boundary_lies(spark, width, percent,
     assert_equals_brute_force(spark, corpus(boundary or 1), width, percent, boundary)
 
 
-def test_no_link_is_lost_when_groups_are_cut_into_tiles(spark, monkeypatch, relayed_shards):
+def test_no_link_is_lost_when_groups_are_cut_into_tiles(spark, monkeypatch, many_shards):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 2)
     assert_equals_brute_force(spark, corpus(2))
 

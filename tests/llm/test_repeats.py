@@ -49,7 +49,7 @@ def test_exactly_the_words_of_earlier_windows_go(spark, size):
     assert_equals_brute_force(spark, size)
 
 
-def test_relaying_records_between_many_shards_changes_nothing(spark, relayed_shards):
+def test_spreading_records_over_many_shards_changes_nothing(spark, many_shards):
     assert_equals_brute_force(spark, 10)
 
 

@@ -1,5 +1,6 @@
 """Shards stay small, whatever the documents have in common."""
 
+import numpy as np
 import pytest
 
 from chartlake.llm import shards
@@ -17,3 +18,18 @@ def test_a_row_that_makes_up_a_third_of_the_corpus_is_spread(spark, monkeypatch,
     sizes = [size for (size,) in counted.collect()]
     assert sum(sizes) == len(rows)
     assert max(sizes) < 1.5 * len(rows) / len(sizes)
+
+
+def test_a_tally_counts_over_all_shards_in_columns_that_spark_can_read(spark, many_shards):
+    corpus = ShardedCorpus(documents(spark, [(id, "text") for id in range(700)]))
+
+    def ask(shard):
+        keys = (shard.ids % 7).astype(np.uint64) * np.uint64(2**64 // 6)
+        return np.unique(keys, return_counts=True)
+
+    def totals(shard, answers):
+        return [answers.for_keys(len(ask(shard)[0]))]
+
+    tally = corpus.tally(ask, ["counts"], lambda keys, counts: keys.reduce(np.add, counts))
+    assert set(tally.replies.selectExpr("explode(answers)").collect()) == {(100,)}
+    assert set(corpus.map(totals, "total bigint", tally).collect()) == {(100,)}
