@@ -17,6 +17,7 @@ from chartlake.llm.pieces import token_pieces
 from chartlake.llm.pseudonyms import pseudonymize
 from chartlake.llm.quality import fit_quality_model, score_quality
 from chartlake.llm.repeats import remove_repeats
+from chartlake.llm.secret_candidates import KINDS
 from chartlake.llm.secret_scan import find_secrets, fit_secret_model, weak_findings
 from chartlake.llm.tables import read_table
 from chartlake.llm.token_counts import count_tokens
@@ -69,11 +70,18 @@ def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's credentials, by rule and by a network that the corpus itself trains."""
+    """List each document's credentials, by rule and by a network that the corpus itself trains.
+
+    A rule's span is its whole match, so an assignment is listed from its name on.
+    """
+
+    def sortable(span: Column) -> Column:
+        kind, start, end = span["kind"], span["match_start"], span["end"]
+        entry = F.concat_ws(":", kind, start, end).alias("entry")
+        return F.struct(start, F.array_position(F.lit(list(KINDS)), kind), end, entry)
 
     def listing(spans: Column) -> Column:
-        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(parts, ",")
+        return F.array_join(F.sort_array(F.transform(spans, sortable))["entry"], ",")
 
     def count(kind: str) -> Column:
         spans = F.filter("secrets", lambda span: span["kind"] == kind)

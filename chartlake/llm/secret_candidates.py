@@ -49,12 +49,16 @@ _PROPOSALS = (
 
 
 class Candidate(NamedTuple):
-    """A span in code points, with the end excluded, of the text at place ``row``."""
+    """A span in code points, with the end excluded, of the text at place ``row``.
+
+    ``match_start`` is where an assignment's name begins, and ``start`` for the other kinds.
+    """
 
     row: int
     kind: str
     start: int
     end: int
+    match_start: int
     example: Example
 
 
@@ -63,23 +67,26 @@ def candidates(texts: pa.Array) -> Iterator[Candidate]:
     ruled, proposed = _matches(texts, _RULES), _matches(texts, _PROPOSALS)
     for row in sorted(ruled.keys() | proposed.keys()):
         text, certain = texts[row].as_py(), sorted(ruled.get(row, ()))
-        starts = [start for start, _, _ in certain]
-        reach = list(accumulate((end for _, _, end in certain), max, initial=0))
+        starts = [start for start, _, _, _ in certain]
+        reach = list(accumulate((end for _, _, end, _ in certain), max, initial=0))
         doubtful = [s for s in proposed.get(row, ()) if s[2] > reach[bisect_right(starts, s[0])]]
-        for start, kind, end in sorted(certain + doubtful):
+        for start, kind, end, match_start in sorted(certain + doubtful):
             before = text[max(0, start - CONTEXT_CHARACTERS) : start]
             example = before, text[start:end], text[end : end + CONTEXT_CHARACTERS]
-            yield Candidate(row, KINDS[kind], start, end, example)
+            yield Candidate(row, KINDS[kind], start, end, match_start, example)
 
 
 def _matches(texts: pa.Array, patterns: tuple[_Pattern, ...]) -> dict[int, set[tuple]]:
-    """Per text, the start, kind number and end of each pattern's leftmost, disjoint matches."""
+    """Per text, each pattern's leftmost, disjoint matches: start, kind number, end, match start."""
     found: dict[int, set[tuple]] = {}
     for kind, expression, least_length in patterns:
         pattern, number = re.compile(expression, re.ASCII), KINDS.index(kind)
+        # A value that several patterns propose is one candidate, whatever they matched before it.
+        group = 1 if kind == "model" else 0
         for row, text in matching_texts(texts, expression):
-            spans = (match.span(1) for match in pattern.finditer(text))
             found.setdefault(row, set()).update(
-                (start, number, end) for start, end in spans if end - start >= least_length
+                (match.start(1), number, match.end(1), match.start(group))
+                for match in pattern.finditer(text)
+                if len(match[1]) >= least_length
             )
     return found

@@ -28,7 +28,7 @@ LONGEST_TRAINING_EXAMPLE = 512
 _EXAMPLES_PER_CALL = 4096
 _KEYS_PER_SECRET = 8
 _LETTER_KINDS = ("aeiou", "bcdfghjklmnpqrstvwxyz")
-_SECRETS = "array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
+_SECRET = "kind: string, start: bigint, end: bigint, probability: double, match_start: bigint"
 
 # Values that are plainly no credentials: words and paths of words, numbers, and UUIDs.
 _HARMLESS = (
@@ -120,11 +120,12 @@ def weak_findings(docs: DataFrame) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
-    """Add ``secrets``: each span's ``kind``, ``start``, ``end`` and ``probability``.
+    """Add ``secrets``: each span's ``kind``, ``start``, ``end``, ``probability``, ``match_start``.
 
     Spans count code points, exclude their end, may overlap and are ordered by start and kind. The
     rules' spans always stay; the model adds those of the kind "model". Without a model there are
-    only the former, with a null probability.
+    only the former, with a null probability. The secret itself begins at ``start``. An assignment's
+    match begins earlier, with its name, at ``match_start``; for other kinds the two are equal.
 
     A null or empty text has no spans. Each row is judged alone. Its columns are kept, except that
     one named ``secrets`` is replaced.
@@ -133,10 +134,11 @@ def find_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
     def spans(texts: pa.Array) -> list:
         found = [[] for _ in range(len(texts))]
         for secret, chance in _secrets(texts, model):
-            found[secret.row].append((secret.kind, secret.start, secret.end, chance))
+            span = secret.kind, secret.start, secret.end, chance, secret.match_start
+            found[secret.row].append(span)
         return [found]
 
-    return docs.withColumn("secrets", per_text(spans, f"spans {_SECRETS}")["spans"])
+    return docs.withColumn("secrets", per_text(spans, f"spans array<struct<{_SECRET}>>")["spans"])
 
 
 def mask_secrets(docs: DataFrame, model: SecretModel | None, mask: str = "<SECRET>") -> DataFrame:

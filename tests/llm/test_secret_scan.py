@@ -12,9 +12,15 @@ import numpy as np
 import pytest
 
 from chartlake.llm import char_network, queries
-from chartlake.llm.calibration import HeldOutScores, sigmoid
+from chartlake.llm.calibration import HeldOutScores, Logistic, sigmoid
 from chartlake.llm.char_network import CharNetwork
-from chartlake.llm.secret_scan import find_secrets, fit_secret_model, mask_secrets, weak_findings
+from chartlake.llm.secret_scan import (
+    SecretModel,
+    find_secrets,
+    fit_secret_model,
+    mask_secrets,
+    weak_findings,
+)
 from chartlake.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import table, values
@@ -31,9 +37,10 @@ TEXTS = [
 ]
 
 
-def by_rule(text):
+def by_rule(text, group=2):
+    """An assignment's span is its value, or with group 0 its whole match."""
     text = text or ""
-    assigned = [m.span(2) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6]
+    assigned = [m.span(group) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6]
     access = [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     digits = [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     kinds = {"assign": assigned, "access": access, "hex": digits}
@@ -121,7 +128,35 @@ def test_the_query_digests_the_rules_spans(spark, sample_dir):
     rows = queries.secret_scan(spark, sample_dir).collect()
     assert len(rows) == len(texts) and sum(row.n_model for row in rows) <= 2
     for row in rows:
-        listing = ",".join(":".join(map(str, span)) for span in by_rule(texts[row.doc_id]))
+        listing = ",".join(":".join(map(str, span)) for span in by_rule(texts[row.doc_id], group=0))
         assert row.base_sha256 == hashlib.sha256(listing.encode()).hexdigest()
         assert row[1:4] == tuple(map(listing.count, ("assign", "access", "hex")))
         assert row.n_model or row.spans == listing
+
+
+def test_the_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    listings = {
+        None: "",
+        "token=short": "",
+        "password=hunter2": "assign:0:16",
+        f"😀 é Token' : \"{'ab12' * 6}\"": "assign:4:38,hex:14:38",
+        f"my_API_KEY=AKIA{'Q7' * 8}": "assign:3:31,access:11:31",
+        f"{'0' * 23}apikey: abcdef": "hex:0:24,assign:23:37",
+        "secret=token:longenough passwd = 'abcdef'": "assign:24:40",
+    }
+    documents(spark, listings).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    for row, listing in zip(rows, listings.values(), strict=True):
+        assert ",".join(s for s in row.spans.split(",") if not s.startswith("model")) == listing
+        assert row.base_sha256 == hashlib.sha256(listing.encode()).hexdigest()
+        assert row[1:4] == tuple(map(listing.count, ("assign", "access", "hex")))
+
+
+def test_added_spans_are_listed_once_and_after_a_match_of_equal_start(spark, tmp_path, monkeypatch):
+    network = CharNetwork.untrained(np.random.default_rng(1))
+    accepts_all = SecretModel(network, Logistic(np.ones(1), 0.0), floor=-np.inf)
+    monkeypatch.setattr(queries, "fit_secret_model", lambda findings: accepts_all)
+    texts = ["key: token=abcdefgh!", f"Bearer {'Zq' * 10}"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = values(queries.secret_scan(spark, str(tmp_path)), "doc_id", "spans")
+    assert found == [(0, "assign:5:19,model:5:20"), (1, "model:7:27")]
