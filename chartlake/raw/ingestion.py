@@ -1,13 +1,12 @@
 """Landing API responses as raw pages and logging the runs that brought them."""
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.lakehouse import Lakehouse
@@ -58,8 +57,7 @@ def pages_with_bodies(manifest: DataFrame, responses: DataFrame) -> list[DataFra
         file = answered.metadataColumn("_metadata")["file_path"]
     except AnalysisException:
         file = F.lit("")
-    shares = max(1, math.ceil(2 * answered.count() / BROADCAST_PAGES))
-    share = F.pmod(F.xxhash64(file), F.lit(shares))
+    share = _share_of(answered, F.xxhash64(file))
     places = answered.select(*_RESPONSE, share.alias("share"))
     placed = materialize(manifest.join(places, _RESPONSE))
 
@@ -71,6 +69,18 @@ def pages_with_bodies(manifest: DataFrame, responses: DataFrame) -> list[DataFra
     return parts
 
 
+def _share_of(responses: DataFrame, file_key: Column) -> Column:
+    """Each file's share. Only a share of a single file can exceed ``BROADCAST_PAGES`` responses."""
+    sizes = responses.select(file_key.alias("key")).groupBy("key").count()
+    first_keys, room = [], 0
+    for key, size in sorted(sizes.collect()):
+        if size > room:
+            first_keys.append(key)
+            room = BROADCAST_PAGES
+        room -= size
+    return F.size(F.filter(F.lit(first_keys).cast("array<bigint>"), lambda key: key <= file_key))
+
+
 def _store_pages(table: Table, parts: Sequence[DataFrame]) -> DataFrame:
     """Upsert pages by path. Only folders with a page that another supersedes are rewritten.
 

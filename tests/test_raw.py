@@ -6,7 +6,7 @@ from chartlake import Lakehouse, load_config
 from chartlake.bronze.flatten import flatten
 from chartlake.raw import export
 from chartlake.raw.fetches import judge_pages, outcomes
-from chartlake.raw.ingestion import land_responses
+from chartlake.raw.ingestion import land_responses, pages_with_bodies
 from chartlake.raw.pages import page_manifest
 from chartlake.raw.quarantine import screen_pages
 from chartlake.schemas import API_RESPONSES, FLAT_COLUMNS, RESOURCE_TYPES
@@ -87,6 +87,16 @@ def test_resources_and_paging_come_from_the_configuration(spark, tmp_path):
     assert values(stored, "resource_type", "page_number") == [("Patient", 1), ("Patient", 2)]
 
 
+def test_shares_of_files_are_filled_by_size_whatever_their_names(spark, tmp_path, as_if_large):
+    folder = str(tmp_path / "responses")
+    responses(spark, *[{}] * 400).coalesce(1).write.option("maxRecordsPerFile", 50).parquet(folder)
+    stored = spark.read.parquet(folder)
+    parts = pages_with_bodies(stored.select("run_id", "response_id"), stored)
+    ids = [[id for (id,) in values(part, "response_id")] for part in parts]
+    assert list(map(len, ids)) == [100] * 4
+    assert sorted(id for share in ids for id in share) == list(range(400))
+
+
 def test_only_one_whole_json_object_is_readable(spark):
     broken = ["", "[]", "null", "7", PAGE[:-1], PAGE + "x", PAGE + PAGE, f"{PAGE},{PAGE}"]
     broken += ["{'entry': []}", '{"total": NaN}', '{"entry": [],}', "{}]}", '{}], "more": [1']
