Work out each change once in silver_change_feed

Symptom: silver_change_feed read 4,899,546 rows to merge 150,000 loaded rows into a table of 394,455.
Evidence: In each job of seven days, the table write and the feed write both scanned all touched folders and both shuffled the new versions and the closing keys. The classified loads, about two thirds of them unchanged, were read six times, and the loads once more just to count rejects.
Fix: A catch-up now finds closing days while it classifies and keeps only new and changed rows. The feed is made of those and of the closed rows just written. Unchanged and rejected rows are counted by the jobs that already read them.
Effect: at 1 GB of input CPU 928 -> 871 s, shuffle 1.04 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.69 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 491 -> 491 MB; at 6 GB of input CPU 2852 -> 2555 s, shuffle 6.28 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 25.15 -> 15.90 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1112 -> 1027 s, shuffle 1.28 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.01 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -8,12 +8,13 @@ A row is written once as it ends up. If it is current after one of these days an
 one, it is also written once as a *passing* row, which the first day adds and the later takes away.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from itertools import chain, combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from chartlake.config import SilverSpec
@@ -21,6 +22,7 @@ from chartlake.lakehouse import SECTION, SilverTable
 from chartlake.operators import scd2
 from chartlake.operators.frames import conform
 from chartlake.operators.membership import look_up
+from chartlake.schemas import Columns
 from chartlake.session import side_by_side
 from chartlake.silver.merge import (
     MergeStats,
@@ -33,7 +35,7 @@ from chartlake.silver.merge import (
 )
 from chartlake.sources.scratch import materialized
 from chartlake.sources.splits import Route, stage_split
-from chartlake.sources.tables import Batch, Staged
+from chartlake.sources.tables import Batch, Snapshot, Staged
 from chartlake.versions import load_days
 
 # This bounds the folders of passing rows, and how much work a stop can cost.
@@ -88,39 +90,68 @@ def _prepare_together(
     current = table.scan(base.columns, folders).where(spec.columns.is_current)
     backlog = loads.where(F.col("ingestion_date").between(str(days[0]), str(days[-1])))
     daily = merge_source(backlog, spec, "ingestion_date")
-
-    with materialized(scd2.classify_days(daily, current, spec, "ingestion_date")) as changes:
-        stats, size = _daily_stats(table, changes, backlog)
-        changed = changes.where("change_type = 'changed'").groupBy(*spec.keys)
-        closings = changed.agg(F.min("ingestion_date").alias("_closed_on"))
+    classified = _linked(scd2.classify_days(daily, current, spec, "ingestion_date"), spec)
+    classified, unchanged = _counting(classified, days, "change_type = 'unchanged'")
+    keyless, rejected = _counting(backlog.where(f"NOT ({spec.has_key})"), days)
+
+    with materialized(classified.where("change_type != 'unchanged'")) as changes:
+        stats, size = _daily_stats(table, changes)
+        changed = changes.where("change_type = 'changed' AND _is_first_change")
+        closings = changed.select(*spec.keys, F.col("ingestion_date").alias("_closed_on"))
         folders = table.folders_with_keys(base.columns, folders, closings[spec.keys], size)
         stored = look_up(table.scan(base.columns, folders), closings, spec.keys, size)
-        versions = _lifetimes(stored, changes, spec)
-        shares, feeds, _ = side_by_side(
+        opened = scd2.open_versions(changes, spec, F.col("ingestion_date"))
+        versions = _lifetimes(stored, opened, spec)
+        shares, _ = side_by_side(
             table.spark,
             partial(_stage_shares, table, versions, list(base.columns), days),
-            partial(_stage_feeds, table, versions, days if with_feed else []),
-            partial(set_aside, table, backlog),
+            partial(set_aside, table, keyless),
         )
+        feeds = _stage_feeds(table, opened, shares, base.columns, days if with_feed else [])
     for number, day in enumerate(days, start=1):
-        added = [share for (first, _), share in shares.items() if first == number]
+        added = [share for (first, _), share in shares.items() if max(first, 1) == number]
         ended = [share.folders for (_, last), share in shares.items() if last == number]
         replaced = list(chain(folders, *ended))
-        yield day, PreparedMerge(table, base, added, replaced, stats[day], feed=feeds.get(str(day)))
+        figures = replace(
+            stats.get(day, MergeStats()),
+            unchanged_records=unchanged.get[str(day)],
+            rejected_records=rejected.get[str(day)],
+        )
+        yield day, PreparedMerge(table, base, added, replaced, figures, feed=feeds.get(str(day)))
         base = table.snapshot()
 
 
-def _daily_stats(
-    table: SilverTable, changes: DataFrame, backlog: DataFrame
-) -> tuple[dict[date, MergeStats], int]:
-    """Each day's figures, and the size of all changed keys."""
+def _linked(classified: DataFrame, spec: SilverSpec) -> DataFrame:
+    """Add the day of each key's next change, and whether no earlier day has changed it.
+
+    Classifying has sorted the rows by key and day already, so this takes no shuffle.
+    """
+    by_day = Window.partitionBy(*spec.keys).orderBy("ingestion_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    later = by_day.rowsBetween(1, Window.unboundedFollowing)
+    changed_on = F.when(F.col("change_type") != "unchanged", F.col("ingestion_date"))
+    links = {
+        "_closed_on": F.min(changed_on).over(later),
+        "_is_first_change": F.count(changed_on).over(earlier) == 0,
+    }
+    return classified.withColumns(links)
+
+
+def _counting(
+    rows: DataFrame, days: Sequence[date], condition: str = "true"
+) -> tuple[DataFrame, Observation]:
+    """Have the job that writes the rows count, per load day, those that meet a condition."""
+    counts, counted_on = Observation(), F.when(F.expr(condition), F.col("ingestion_date"))
+    per_day = (F.count_if(counted_on == day).alias(day) for day in map(str, days))
+    return rows.observe(counts, *per_day), counts
+
+
+def _daily_stats(table: SilverTable, changes: DataFrame) -> tuple[dict[date, MergeStats], int]:
+    """The figures of each day's new and changed keys, and the size of all changed keys."""
     day = F.col("ingestion_date")
-    keyless = backlog.where(f"NOT ({table.spec.has_key})").select(day)
-    rejected = F.count_if(F.isnull("change_type")).alias("rejected_records")
     per_day = (
-        changes.unionByName(keyless, allowMissingColumns=True)
-        .groupBy(day.cast("date").alias("day"))
-        .agg(rejected, backdated_keys(day), *change_figures(table.spec))
+        changes.groupBy(day.cast("date").alias("day"))
+        .agg(backdated_keys(day), *change_figures(table.spec))
         .collect()
     )
     refuse_backdating(table, sum(row.backdated for row in per_day))
@@ -128,14 +159,11 @@ def _daily_stats(
     return stats, sum(row.size for row in per_day)
 
 
-def _lifetimes(stored: DataFrame, changes: DataFrame, spec: SilverSpec) -> DataFrame:
+def _lifetimes(stored: DataFrame, opened: DataFrame, spec: SilverSpec) -> DataFrame:
     """Stored and new versions with the load days that open and close them, where any do."""
-    day = F.col("ingestion_date")
     closed_on = F.when(F.col(spec.columns.is_current), F.col("_closed_on"))
-    next_change = F.lead(day).over(Window.partitionBy(*spec.keys).orderBy(day))
-    opened = scd2.open_versions(changes.where("change_type != 'unchanged'"), spec, day)
-    opened = opened.withColumns({"_opened_on": day, "_closed_on": next_change})
-    columns = dict(stored.dtypes, _opened_on="string", change_type="string")
+    opened = opened.withColumn("_opened_on", F.col("ingestion_date"))
+    columns = dict(stored.dtypes, _opened_on="string")
     stored = stored.withColumn("_closed_on", closed_on)
     return conform(opened, columns).union(conform(stored, columns))
 
@@ -143,7 +171,10 @@ def _lifetimes(stored: DataFrame, changes: DataFrame, spec: SilverSpec) -> DataF
 def _stage_shares(
     table: SilverTable, versions: DataFrame, columns: Sequence[str], days: Sequence[date]
 ) -> dict[tuple[int, int], Staged]:
-    """The rows by the number of the day that adds them and of the one that removes them, or 0."""
+    """The rows by the number of the day that adds them and of the one that removes them, or 0.
+
+    A folder seeded by SQL also holds rows that were closed before. They get the share (0, 0).
+    """
     all_days = F.lit([str(day) for day in days])
     first = F.coalesce(F.array_position(all_days, F.col("_opened_on")), F.lit(1))
     last = F.coalesce(F.array_position(all_days, F.col("_closed_on")), first)
@@ -151,28 +182,40 @@ def _stage_shares(
     is_final = F.col("_is_final")
     rows = table.arranged(_closed(versions.withColumn("_is_final", F.explode(states)), table.spec))
     rows = rows.withColumn(SECTION, F.when(is_final, F.col(SECTION)).otherwise("passing"))
-    share = F.when(is_final, F.concat(last, F.lit("-0"))).otherwise(F.concat_ws("-", first, last))
+    share = (
+        F.when((F.col(SECTION) == "closed") & F.isnull("_closed_on"), "0-0")
+        .when(is_final, F.concat(last, F.lit("-0")))
+        .otherwise(F.concat_ws("-", first, last))
+    )
 
     numbers = range(1, len(days) + 1)
-    spans = [*((number, 0) for number in numbers), *combinations(numbers, 2)]
+    spans = [(0, 0), *((number, 0) for number in numbers), *combinations(numbers, 2)]
     names = [f"{added}-{removed}" for added, removed in spans]
     staged = stage_split(rows, share, dict.fromkeys(names, Route(table, columns)))
     return dict(zip(spans, map(staged.get, names), strict=True))
 
 
 def _stage_feeds(
-    table: SilverTable, versions: DataFrame, days: Sequence[date]
+    table: SilverTable,
+    opened: DataFrame,
+    shares: Mapping[tuple[int, int], Staged],
+    columns: Columns,
+    days: Sequence[date],
 ) -> dict[str, Staged]:
-    """Per day, the rows that it inserts or closes, as they are right after it."""
+    """Per day, the rows that it inserts or closes, as they are right after it.
+
+    The closed rows come from the folders just staged for them, so no other stored row is read.
+    """
     if not days:
         return {}
-    is_final = F.col("_is_final")
-    events = _closed(versions.withColumn("_is_final", F.explode(F.lit([False, True]))), table.spec)
-    day = F.when(is_final, F.col("_closed_on")).otherwise(F.col("_opened_on"))
-    kind = F.when(is_final, "closed").otherwise(F.col("change_type"))
-    rows = events.where(day.isNotNull())
-    rows = rows.withColumns({"merge_date": day.cast("date"), "change_type": kind})
+    written = [folder for (first, _), share in shares.items() if first for folder in share.folders]
+    closed = table.scan(columns, table.closed_folders(Snapshot(folders=written)))
+    names, shape = table.spec.columns, _FEED_COLUMNS | columns
+    closing = {"merge_date": F.col(names.valid_to).cast("date"), "change_type": F.lit("closed")}
+    inserted = opened.withColumn("merge_date", F.col(names.valid_from))
+    rows = conform(inserted, shape).union(conform(closed.withColumns(closing), shape))
     route = Route(table.feed, list(table.feed.snapshot().columns))
+    day = F.col("merge_date").cast("string")
     return stage_split(rows, day, dict.fromkeys(map(str, days), route))
 
 

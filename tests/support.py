@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -96,6 +97,21 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark, job):
+    """The number of rows that Spark's tasks read from files while a job runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for found in jobs for stage in found.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over a folder of extracts."""
     with duckdb.connect() as database:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.config import SilverSpec, TrackingColumns
-from chartlake.lakehouse import SilverTable
+from chartlake.lakehouse import Lakehouse, SilverTable
 from chartlake.operators import scd2
 from chartlake.silver.catch_up import catch_up, merged_days, prepared_days, publish_day
 from chartlake.silver.merge import MergeStats, merge, prepare_merge
@@ -16,7 +16,8 @@ from chartlake.silver.repair import repair
 from chartlake.silver.replay import backfill, replay, restate
 from chartlake.silver.verification import MergeCheckError, RowCounts, merge_checked, verify_merge
 from chartlake.sources.extracts import Extracts
-from tests.support import history, june, load_row, loads, table, utc, values, version_row
+from chartlake.sources.scratch import materialize
+from tests.support import history, june, load_row, loads, rows_read, table, utc, values, version_row
 
 CHAIN = ("id", "valid_from", "valid_to", "address_city")
 
@@ -295,3 +296,69 @@ def test_a_stop_between_feed_and_table_repeats_no_feed_row(spark, patients, monk
         (june(2), "changed", "Fir"),
         (june(2), "closed", "Elm"),
     ]
+
+
+def test_the_feed_reads_no_rows_but_its_own(spark, lake, patients):
+    stored = history(spark, *(version_row("Patient", f"p{n}") for n in range(100)))
+    backlog = materialize(living(spark, 1, p0="Fir", q="Elm").union(living(spark, 2, p0="Oak")))
+    plain = SilverTable(lake.root / "plain", patients.spec)
+    for target in (patients, plain):
+        target.overwrite(scd2.hashed(stored, patients.spec))
+    with_feed = rows_read(spark, lambda: catch_up(patients, backlog, with_feed=True))
+    without_feed = rows_read(spark, lambda: catch_up(plain, backlog))
+    assert with_feed - without_feed == patients.feed.read().count() == 5
+
+
+def test_unchanged_rows_are_not_read_again_once_they_are_classified(spark, patients):
+    """Loads are read for days, rows and rejects; the table for hashes, folders and rewriting."""
+    cities = {f"p{n}": "Elm" for n in range(100)}
+    patients.overwrite(scd2.open_versions(living(spark, **cities), patients.spec, june(1)))
+    backlog = materialize(living(spark, 2, **cities | {"p0": "Fir"}))
+    assert rows_read(spark, lambda: catch_up(patients, backlog)) // len(cities) <= 3 + 3
+
+
+def test_the_feed_of_a_seeded_table_with_repeated_and_keyless_rows(spark):
+    patients = Lakehouse.sandbox(spark, "seeded_feed").silver("Patient")
+    stored = history(
+        spark,
+        *[version_row("Patient", "a", address_city="Elm")] * 2,
+        version_row("Patient", "a", valid_to=june(1), address_city="Ash"),
+        version_row("Patient", "b", valid_to=june(2), address_city="Ash"),
+        version_row("Patient", "c", address_city="Elm"),
+        version_row("Patient", None),
+    )
+    stored = scd2.hashed(stored, patients.spec)
+    patients.create(dict(stored.dtypes))
+    stored.write.insertInto(patients.sql_name)
+    backlog = (
+        living(spark, 1, a="Fir", b=None, c="Elm")
+        .union(living(spark, 2, a="Fir", b="Oak", c="Oak"))
+        .union(loads(spark, *[load_row("Patient", None, 3)] * 2))
+        .union(loads(spark, *[load_row("Patient", "a", 4, address_city="Elm")] * 2))
+    )
+    assert catch_up(patients, backlog, with_feed=True) == {
+        june(1): MergeStats(1, 1, 1, 0, 2),
+        june(2): MergeStats(0, 2, 1, 0, 2),
+        june(3): MergeStats(rejected_records=2),
+        june(4): MergeStats(changed_records=1, closed_versions=1),
+    }
+    feed = patients.feed.read()
+    assert values(feed, "merge_date", "id", "change_type", "address_city", "valid_to") == [
+        (june(1), "a", "changed", "Fir", None),
+        (june(1), "a", "closed", "Elm", june(1)),
+        (june(1), "a", "closed", "Elm", june(1)),
+        (june(1), "b", "new", None, None),
+        (june(2), "b", "changed", "Oak", None),
+        (june(2), "b", "closed", None, june(2)),
+        (june(2), "c", "changed", "Oak", None),
+        (june(2), "c", "closed", "Elm", june(2)),
+        (june(4), "a", "changed", "Elm", None),
+        (june(4), "a", "closed", "Fir", june(4)),
+    ]
+    assert (patients.read().count(), patients.rejects.read().count()) == (6 + 5, 2)
+
+
+def test_a_backlog_without_any_key_gives_an_empty_feed(spark, patients):
+    keyless = materialize(loads(spark, load_row("Patient", None)))
+    assert catch_up(patients, keyless, with_feed=True) == {june(1): MergeStats(rejected_records=1)}
+    assert patients.feed.read().isEmpty() and patients.read().isEmpty()
