@@ -6,7 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from chartlake.operators.frames import literal_table
+from chartlake.operators.sizes import ONE_TASK_BYTES, input_bytes
 from chartlake.operators.skew import HotKeys
+from chartlake.session import task_count
 from chartlake.sources.scratch import materialize
 
 
@@ -43,22 +46,25 @@ class Walk:
         """Walk each group in one task, for groups that are known to fit."""
         return self._in_windows(rows, self.keys)
 
-    def in_slices(self, rows: DataFrame) -> DataFrame:
+    def in_slices(self, rows: DataFrame, few_groups: bool = False) -> DataFrame:
         """Cut the sorted rows into even slices, walk each, and carry values across the cuts.
 
         The slices are written down, because range boundaries come from a sample and would
-        differ between the two reads. The input partition lets a cut fall between equal rows.
+        differ between two reads. The input partition lets a cut fall between equal rows.
+
+        ``few_groups`` promises a handful of groups, named by texts or numbers. A walk that only
+        counts rows then counts them as it writes the slices, and reads those once, not twice.
         """
         spread = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
             *self.keys, *self.order, "_slice"
         )
-        slices = Observation()
         marked = spread.withColumn("_slice", F.spark_partition_id())
-        sliced = materialize(marked.observe(slices, F.zeroifnull(F.max("_slice")).alias("last")))
-        one_per_task = sliced.repartitionById(slices.get["last"] + 1, "_slice")
+        if few_groups and not (self.totals or self.before or self.after):
+            walked, pieces = self._walk_then_write(marked)
+        else:
+            walked, pieces = self._write_then_walk(marked)
         piece = F.struct(*self.keys, "_slice")
-        walked = self._in_windows(one_per_task, [*self.keys, "_slice"]).withColumn("_piece", piece)
-        carried = self._carried(sliced).select(piece.alias("_piece"), "_carried")
+        carried = self._carried(pieces).select(piece.alias("_piece"), "_carried")
 
         mended = {
             name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))
@@ -66,9 +72,37 @@ class Walk:
         }
         for name in (*self.before, *self.after):
             mended[name] = F.coalesce(name, f"_carried.{name}")
-        joined = walked.join(F.broadcast(carried), "_piece", "left")
+        joined = walked.withColumn("_piece", piece).join(F.broadcast(carried), "_piece", "left")
         return joined.withColumns(mended).drop("_piece", "_slice", "_carried")
 
+    def _write_then_walk(self, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The walked slices, and a summary of each piece: the part of a group in one slice."""
+        slices, piece = Observation(), [*self.keys, "_slice"]
+        sliced = materialize(marked.observe(slices, F.zeroifnull(F.max("_slice")).alias("last")))
+        one_per_task = sliced.repartitionById(slices.get["last"] + 1, "_slice")
+
+        position = F.struct(*self.order)
+        own = [F.sum(column).alias(name) for name, column in self.totals.items()]
+        for pick, wanted in ((F.max_by, self.before), (F.min_by, self.after)):
+            for name, column in wanted.items():
+                own.append(pick(column, F.when(F.isnotnull(column), position)).alias(name))
+        pieces = sliced.groupBy(*piece).agg(F.count("*").alias("_rows"), *own)
+        return self._in_windows(one_per_task, piece), pieces
+
+    def _walk_then_write(self, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The same with row counts only, which the write reports: one per group and one per cut."""
+        spark, found, piece = marked.sparkSession, Observation(), [*self.keys, "_slice"]
+        tasks = min(task_count(spark), input_bytes(marked) // ONE_TASK_BYTES + 1)
+        walked = self._in_windows(marked.repartitionById(tasks, "_slice"), piece)
+
+        ordered = Window.partitionBy(*piece).orderBy(*self.order)
+        is_last = F.lead("_slice").over(ordered).isNull()
+        counted = walked.withColumn("_rows", F.when(is_last, F.row_number().over(ordered)))
+        counts = F.collect_list(F.when(F.isnotnull("_rows"), F.struct(*piece, "_rows")))
+        written = materialize(counted.observe(found, counts.alias("pieces")).drop("_rows"))
+        columns = dict(counted.select(*piece, "_rows").dtypes)
+        return written, literal_table(spark, columns, found.get["pieces"]).coalesce(1)
+
     def _in_windows(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         ordered = Window.partitionBy(*partition_by).orderBy(*self.order)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -86,19 +120,12 @@ class Walk:
             added[name] = _nearest("lead", column).over(ordered)
         return rows.withColumns(added)
 
-    def _carried(self, sliced: DataFrame) -> DataFrame:
+    def _carried(self, pieces: DataFrame) -> DataFrame:
         """What the other slices of a group contribute to each of its slices.
 
         Only the first and the last group of a slice can continue elsewhere, so the result has
         at most two rows per slice, whatever the size of the data.
         """
-        position = F.struct(*self.order)
-        own = [F.sum(column).alias(name) for name, column in self.totals.items()]
-        for pick, wanted in ((F.max_by, self.before), (F.min_by, self.after)):
-            for name, column in wanted.items():
-                own.append(pick(column, F.when(F.isnotnull(column), position)).alias(name))
-        pieces = sliced.groupBy(*self.keys, "_slice").agg(F.count("*").alias("_rows"), *own)
-
         ordered = Window.partitionBy(*self.keys).orderBy("_slice")
         earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -44,7 +44,7 @@ def bundle_pages(histories: Mapping[str, DataFrame], page_size: int) -> DataFram
         histories, lambda rows: rows.where(COUNTS_AS_CURRENT).select("id", *VERSION_ORDER)
     )
     places = Walk(["resource_type"], ["id"], number="place").in_slices(
-        current.select(*key).distinct()
+        current.select(*key).distinct(), few_groups=True
     )
     entries = (
         latest(current, key, VERSION_ORDER).join(places, key).withColumn("text", _entry_text())

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chartlake.analytics import conditions
-from chartlake.operators import latest, membership, sizes, skew
+from chartlake.operators import latest, membership, sequences, sizes, skew
 from chartlake.operators.frames import literal_table
 from chartlake.raw import ingestion
 from chartlake.schemas import LANDED_PAGES, history_columns, load_columns
@@ -26,6 +26,7 @@ def large_input_plans():
     """Lower every size limit, so that a few rows take the paths meant for huge, skewed tables."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(sizes, "ONE_TASK_BYTES", -1)
+        patch.setattr(sequences, "ONE_TASK_BYTES", 1)
         patch.setattr(latest, "WIDE_SHUFFLE_BYTES", -1)
         patch.setattr(skew, "HOT_KEY_ROWS", 3)
         patch.setattr(membership, "BROADCAST_BYTES", 200)

@@ -130,6 +130,13 @@ def test_equal_rows_are_numbered_across_slices(shuffles_everything):
     assert values(numbered, "n") == [(number,) for number in range(1, 401)]
 
 
+@pytest.mark.parametrize("totals", [{}, {"sum": "value"}])
+def test_few_groups_are_walked_like_any_others(shuffles_everything, totals):
+    rows = literal_table(shuffles_everything, COLUMNS, [*skewed_rows(), (None, -1, None)])
+    walk = Walk(["key"], ["time"], "n", "size", totals)
+    assert values(walk.in_slices(rows, few_groups=True)) == values(walk.in_windows(rows))
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_equals_a_search(shuffles_everything, forward):
     events = [(key, time // 3) for key, time, _ in skewed_rows()] + [(0, None)]

@@ -12,9 +12,21 @@ from chartlake.raw.quarantine import screen_pages
 from chartlake.schemas import API_RESPONSES, FLAT_COLUMNS, RESOURCE_TYPES
 from chartlake.sources.extracts import Extracts
 from chartlake.sources.page_files import read_page_files, write_page_files
+from chartlake.sources.scratch import materialize
 from chartlake.sources.tables import Batch, Table
 from chartlake.versions import current_records
-from tests.support import bundle, june, landed, page_path, table, utc, values
+from tests.support import (
+    bundle,
+    history,
+    june,
+    landed,
+    page_path,
+    rows_read,
+    table,
+    utc,
+    values,
+    version_row,
+)
 
 PATIENT = {"resourceType": "Patient", "id": "1"}
 PAGE = bundle(PATIENT)
@@ -149,3 +161,32 @@ def test_exported_pages_load_back_into_the_same_records(spark, lake, sample_dir)
     for resource in RESOURCE_TYPES:
         current = current_records(histories[resource], *FLAT_COLUMNS[resource])
         assert values(flatten(pages, resource), *current.columns) == values(current)
+
+
+def test_an_export_reads_its_sorted_ids_once(spark, lake):
+    """The history is read for its ids and for its JSON; the third read is of the sorted ids."""
+    stored = materialize(history(spark, *(version_row("Patient", f"p{n}") for n in range(100))))
+    exported = export.export_table(lake.root / "export")
+    read = rows_read(spark, lambda: exported.overwrite(export.bundle_pages({"Patient": stored}, 7)))
+    assert read == 3 * 100
+
+
+def test_pages_run_across_slices_and_hold_each_current_id_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ids = sorted(["", "Z", "é", *(f"p{n}" for n in range(20))], key=str.encode)
+    newest = [version_row("Patient", id, june(2), gender="other") for id in ids]
+    older = [version_row("Patient", id, june(1)) for id in ("p1", "p2", None, None)]
+    histories = {
+        "Patient": history(session, *newest, *newest[:5], *older),
+        "Encounter": history(session, version_row("Encounter", "p1")),
+        "Condition": history(session, version_row("Condition", "closed", valid_to=june(1))),
+    }
+    pages = [(kind, json.loads(text)) for kind, text in values(export.bundle_pages(histories, 5))]
+    found = [(kind, page["id"], [one["resource"] for one in page["entry"]]) for kind, page in pages]
+    patients = [{"id": id, "gender": "other"} for id in ids]
+    assert found == [
+        ("Encounter", "page-1", [{"id": "p1"}]),
+        *(("Patient", f"page-{n + 1}", patients[5 * n : 5 * n + 5]) for n in range(5)),
+    ]
+    assert export.bundle_pages({"Condition": materialize(histories["Condition"])}, 5).isEmpty()
